@@ -1,0 +1,76 @@
+"""Sets of frame numbers as 64-bit masks.
+
+The frame axis is cut into *words* of 64 frames, and a set of frames is one row per word with one
+bit per frame. However long a video or its list of deleted frames is, rows stay fixed in size,
+membership is an equi-join on the word, and counting needs no row per frame.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_WORD_SHIFT = 6
+WORD_SIZE = 1 << _WORD_SHIFT
+
+
+def _shifted(function: str, value: int, places: Column) -> Column:
+    return F.call_function(function, F.lit(value).cast("bigint"), places.cast("int"))
+
+
+def _place(frame: Column) -> Column:
+    return frame.bitwiseAND(WORD_SIZE - 1)
+
+
+def word_of(frame: Column) -> Column:
+    """The word that holds `frame`. Negative frames have negative words."""
+    return F.shiftright(frame.cast("bigint"), _WORD_SHIFT)
+
+
+def frame_mask(frame: Column) -> Column:
+    """The mask, within its word, of `frame` alone."""
+    return _shifted("shiftleft", 1, _place(frame))
+
+
+def range_mask(word: Column, first: Column, last: Column) -> Column:
+    """The mask of the frames `first` through `last` within a word that they reach into."""
+    base = word * WORD_SIZE
+    skipped_low = F.greatest(first - base, F.lit(0))
+    skipped_high = F.greatest(base + (WORD_SIZE - 1) - last, F.lit(0))
+    return _shifted("shiftleft", -1, skipped_low).bitwiseAND(
+        _shifted("shiftrightunsigned", -1, skipped_high)
+    )
+
+
+def without(mask: Column, removed: Column) -> Column:
+    """The frames of `mask` that aren't in `removed`. A null `removed` removes none."""
+    return mask.bitwiseAND(F.bitwise_not(F.coalesce(removed, F.lit(0))))
+
+
+def has_frame(mask: Column, frame: Column) -> Column:
+    """Whether `frame` is in `mask`, the mask of its own word."""
+    return mask.bitwiseAND(frame_mask(frame)) != 0
+
+
+def frames_before(mask: Column, frame: Column) -> Column:
+    """The part of `mask`, the mask of `frame`'s word, that lies before `frame`."""
+    return mask.bitwiseAND(F.bitwise_not(_shifted("shiftleft", -1, _place(frame))))
+
+
+def last_frame_of(word: Column, mask: Column) -> Column:
+    """The greatest frame in `mask`, null if it is empty."""
+    return F.when(mask != 0, word * WORD_SIZE + F.length(F.bin(mask)) - 1)
+
+
+def frames_of(word: Column, first: Column | None = None, last: Column | None = None) -> Column:
+    """The frame numbers of `word` as an array, cut to `first` and `last` where they are given."""
+    low, high = word * WORD_SIZE, word * WORD_SIZE + (WORD_SIZE - 1)
+    if first is not None:
+        low = F.greatest(low, first)
+    if last is not None:
+        high = F.least(high, last)
+    return F.sequence(low.cast("int"), high.cast("int"))
+
+
+def named_frame(text: Column) -> Column:
+    """The frame whose plain decimal form is exactly `text`; null for `05`, ` 5`, `+5` or `None`."""
+    frame = text.try_cast("int")
+    return F.when(frame.cast("string") == text, frame)

@@ -1,0 +1,171 @@
+"""Frames that several jobs of a task cover, where the same object is drawn more than once."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from labelyard.functions import frames
+from labelyard.operators.box_matching import (
+    in_home_cell,
+    in_search_cells,
+    join_matches,
+    link_tracks,
+)
+from labelyard.operators.components import connected_components
+from labelyard.operators.corrected_fill import label_table
+from labelyard.operators.jobs import STAGES, jobs_with_task
+from labelyard.operators.live_frames import split_into_words
+from labelyard.operators.outlines import readable
+from labelyard.operators.relations import as_lookup
+from labelyard.sources import Source, Tables, open_source
+from labelyard.storage.scratch import materialize
+from labelyard.storage.warehouse import Destination, open_warehouse
+
+_PAIR = ["job_a", "job_b"]
+
+
+def _overlapping_jobs(tables: Tables) -> DataFrame:
+    """Return job_a, job_b and the first and last frame that two jobs of a task have in common.
+
+    Two ranges overlap if the later start lies in the other range, so each start is looked up only
+    among the ranges that reach its word of frames.
+    """
+    jobs = tables.jobs.join(tables.segments, "segment_id").where("start_frame <= stop_frame")
+    jobs = jobs.select("task_id", F.struct("start_frame", "job_id", "stop_frame").alias("range"))
+    earlier = split_into_words(jobs, "range.start_frame", "range.stop_frame")
+    later = jobs.select(
+        "task_id", frames.word_of(F.col("range.start_frame")).alias("word"), F.col("range").alias("later")
+    )
+    return (
+        earlier.join(later, ["task_id", "word"])
+        .where("range < later AND later.start_frame <= range.stop_frame")
+        .select(
+            F.least("range.job_id", "later.job_id").alias("job_a"),
+            F.greatest("range.job_id", "later.job_id").alias("job_b"),
+            F.col("later.start_frame").alias("first_frame"),
+            F.least("range.stop_frame", "later.stop_frame").alias("last_frame"),
+        )
+    )
+
+
+def _shared_boxes(tables: Tables, pairs: DataFrame) -> DataFrame:
+    """Count the copies of each box that either job of a pair drew on their common frames."""
+    frame = F.col("frame")
+    common = split_into_words(pairs, "first_frame", "last_frame")
+    shapes = (
+        tables.shapes.withColumn("word", frames.word_of(frame))
+        .join(common.withColumn("job_id", F.explode(F.array(*_PAIR))), ["job_id", "word"])
+        .where(frame.between(F.col("first_frame"), F.col("last_frame")))
+    )
+    of_a = (F.col("job_id") == F.col("job_a")).alias("of_a")
+    return readable(shapes).groupBy(*_PAIR, of_a, "frame", "label_id", "box").count()
+
+
+def overlap_agreement(spark: SparkSession, source: Source) -> DataFrame:
+    """Measure how well two jobs of a task agree on the frames that both of them cover.
+
+    n_a and n_b count each job's readable static shapes there. A shape is matched if the other job
+    has one with the same frame and label that overlaps it by at least half.
+    """
+    tables = open_source(spark, source)
+    pairs = materialize(_overlapping_jobs(tables), "job-pairs")
+    drawn = materialize(_shared_boxes(tables, pairs), "shared-boxes")
+    of_a = F.col("of_a")
+    matched = join_matches(
+        in_search_cells(drawn),
+        in_home_cell(drawn.withColumn("of_a", ~of_a)),
+        [*_PAIR, "of_a", "frame", "label_id"],
+        "left_semi",
+    )
+
+    def per_side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*_PAIR).agg(
+            F.sum(F.when(of_a, F.col("count"))).alias(f"{name}_a"),
+            F.sum(F.when(~of_a, F.col("count"))).alias(f"{name}_b"),
+        )
+
+    n_frames = F.col("last_frame").cast("bigint") - F.col("first_frame") + 1
+    return (
+        pairs.select(*_PAIR, n_frames.alias("n_frames"))
+        .join(per_side(drawn, "n"), _PAIR, "left")
+        .join(per_side(matched.select(*drawn.columns).distinct(), "n_matched"), _PAIR, "left")
+        .fillna(0)
+    )
+
+
+def track_stitching(spark: SparkSession, source: Source) -> DataFrame:
+    """Give one object id to the tracks that follow the same object through a task's segments.
+
+    Tracks of different jobs are linked if they have the same label and, on a common frame, visible
+    keyframes that overlap by at least half. object_id is the least track id that chains of such
+    links reach, and n_tracks the number of tracks that share it.
+    """
+    tables = open_source(spark, source)
+    place = ["task_id", "label_id", "frame"]
+    tracks = tables.tracks.join(tables.jobs.join(tables.segments, "segment_id"), "job_id")
+    visible = tables.keyframes.where(~F.col("outside")).join(tracks, "track_id")
+    # Most places are seen by one job only. Finding that out needs no outline to be parsed.
+    contested = (
+        visible.groupBy(*place)
+        .agg((F.min("job_id") < F.max("job_id")).alias("contested"))
+        .where("contested")
+    )
+    sightings = readable(visible.join(as_lookup(contested, "frame"), place))
+    objects = connected_components(tracks.select("track_id"), link_tracks(sightings, place))
+    return objects.toDF("track_id", "object_id", "n_tracks")
+
+
+def _outranked(contested: DataFrame) -> DataFrame:
+    """Return the place, rank and points of labels whose object a better-ranked job shows too."""
+    outlines = contested.select("place", "rank", "points", "best", "worst").distinct()
+    outlines = materialize(outlines.withColumn("outline", F.struct("points")), "contested")
+    rank = F.col("rank")
+
+    first_drawn = outlines.groupBy("place", "outline").agg(F.min(rank).alias("first_rank"))
+    same_text = outlines.join(as_lookup(first_drawn, "place"), ["place", "outline"])
+
+    filed = readable(outlines.where(rank < F.col("worst"))).groupBy("place", "box")
+    same_object = join_matches(
+        in_search_cells(readable(outlines.where(rank > F.col("best"))).drop("coordinates")),
+        in_home_cell(filed.agg(F.min(rank).alias("rank"))),
+        ["place"],
+        "left_semi",
+        F.col("match_rank") < rank,
+    )
+    columns = ["place", "rank", "outline"]
+    return same_text.where(F.col("first_rank") < rank).select(*columns).union(same_object.select(*columns))
+
+
+def overlap_merged_export(
+    spark: SparkSession, source: Source, warehouse: Destination = None
+) -> DataFrame:
+    """Export each task's corrected labels so that an object on a shared frame appears once.
+
+    Jobs are ranked by how far their review has come, then by lower id. A label is left out if a
+    better-ranked job of the task has one of the same class on the same image that has the same
+    points or overlaps it by at least half. Labels of a single job never displace each other, and
+    what only one job drew stays. The result replaces `merged_labels`, divided by project.
+    """
+    tables, store = open_source(spark, source), open_warehouse(spark, warehouse)
+    progress = F.zeroifnull(F.array_position(F.lit(list(STAGES)), F.col("stage")))
+    jobs = jobs_with_task(tables).withColumn("progress", progress)
+    labels = materialize(label_table(tables, jobs, "task_id", "progress"), "labels")
+    columns = ["project_id", "task_id", *labels.drop("project_id", "task_id", "progress").columns]
+
+    ranked = labels.withColumns(
+        {
+            "place": F.struct("task_id", "image_id", "class"),
+            "rank": F.struct(-F.col("progress"), "job_id"),
+            "outline": F.struct("points"),
+        }
+    )
+    rivals = (
+        ranked.groupBy("place")
+        .agg(F.min("rank").alias("best"), F.max("rank").alias("worst"))
+        .where(F.col("best") < F.col("worst"))
+    )
+    outranked = _outranked(ranked.join(as_lookup(rivals, "place"), "place"))
+    merged = ranked.join(outranked, outranked.columns, "left_anti").select(*columns)
+
+    stored = store.replace("merged_labels", merged, partition_by=["project_id"])
+    store.register_parquet("merged_labels", stored.schema, partition_by=["project_id"])
+    return stored
