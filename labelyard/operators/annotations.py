@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelyard.operators.images import on_images
 from labelyard.sources import Tables
 
 # Values of the `kind` column wherever the two sorts of annotation are listed together.
@@ -22,22 +23,16 @@ def drawn_annotations(tables: Tables, keep_trackless: bool = False) -> DataFrame
     ).union(keyframes.select(F.lit(TRACK), "keyframe_id", *shared))
 
 
-def on_images(rows: DataFrame, tables: Tables) -> DataFrame:
-    """Pair each row with every image of its data_id and frame, adding image_id and path."""
-    # Paths compress so well that the table's size on disk would invite an oversized broadcast.
-    return rows.join(tables.images.hint("merge"), ["data_id", "frame"])
-
-
 def resolve_shapes(shapes: DataFrame, jobs: DataFrame, tables: Tables) -> DataFrame:
     """Return one row per shape of `jobs` and image of its frame, with the class as `name`.
 
     Shapes without a label or an image drop out. The columns of `jobs`, which must include data_id,
     are passed on. `shapes` may be a stream.
     """
-    return on_images(shapes.join(jobs, "job_id"), tables).join(tables.labels, "label_id")
+    return on_images(shapes.join(jobs, "job_id"), tables.images).join(tables.labels, "label_id")
 
 
 def resolve_keyframes(jobs: DataFrame, tables: Tables) -> DataFrame:
     """Like `resolve_shapes`, for the keyframes of the tracks of `jobs`."""
-    keyframes = tables.keyframes.join(tables.tracks.join(jobs, "job_id"), "track_id")
-    return on_images(keyframes, tables).join(tables.labels, "label_id")
+    keyframes = tables.keyframes.join(tables.tracks, "track_id").join(jobs, "job_id")
+    return on_images(keyframes, tables.images).join(tables.labels, "label_id")

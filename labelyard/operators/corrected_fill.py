@@ -1,125 +1,173 @@
 """Track filling over a job's whole segment, and the label table built on it.
 
-Only keyframes on live frames with a known `outside` flag *count*. Each frame with counting
-keyframes opens an interval that lasts until the track's next such frame or the segment's end. In
-it, the track shows the distinct outlines of the keyframes that have `outside` false.
-
-Intervals are worked out from frame numbers alone. Outlines, which are long, join in afterwards.
+A job's *live* frames are those of its segment that aren't deleted. Only keyframes on live frames
+with a known `outside` flag *count*. Each frame with counting keyframes opens an interval that lasts
+until the track's next such frame or the segment's end. In it, the track shows the distinct outlines
+of those keyframes that have `outside` false.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelyard.operators.annotations import SHAPE, TRACK, on_images
+from labelyard.functions import masks
+from labelyard.operators.annotations import SHAPE, TRACK
+from labelyard.operators.images import across_images
 from labelyard.operators.jobs import jobs_with_segment
-from labelyard.operators.live_frames import LiveFrames, deleted_words
-from labelyard.operators.ordered import along
+from labelyard.operators.keyed_words import (
+    first_keyed,
+    in_track_order,
+    keyed_words,
+    link_words,
+    next_in_word,
+    next_keyed,
+)
+from labelyard.operators.live_frames import (
+    DeletedFrames,
+    each_frame,
+    live_rank,
+    previous_live,
+    with_earlier_frames,
+    with_word,
+)
+from labelyard.operators.relations import as_lookup
 from labelyard.sources import Tables
+from labelyard.storage.scratch import materialize
 
-FILL_COLUMNS = ("job_id", "track_id", "frame", "points", "key_frame")
 LABEL_TABLE_SCHEMA = (
     "project_id bigint, job_id bigint, kind string, source_id bigint, image_id bigint, "
     "frame int, file_name string, class string, points string"
 )
 
-
-def segment_frames(tables: Tables) -> LiveFrames:
-    """Return the live frames, with `stop_frame`, of every job that has a segment."""
-    return LiveFrames.of(jobs_with_segment(tables), deleted_words(tables.uploads), "stop_frame")
+_SEGMENT = ("start_frame", "stop_frame")
 
 
-def interval_end() -> Column:
-    """The last frame before the track's `next_frame`, or the segment's last without one."""
-    return F.coalesce(F.col("next_frame") - 1, "stop_frame")
+def in_segment() -> Column:
+    """Whether a row's frame lies in its job's segment."""
+    return F.col("frame").between(*map(F.col, _SEGMENT))
 
 
-def _keyed_frames(keyframes: DataFrame, tracks: DataFrame) -> DataFrame:
-    return (
-        keyframes.where(F.col("outside").isNotNull())
-        .groupBy("track_id", "frame")
-        .agg(F.bool_or(~F.col("outside")).alias("visible"))
-        .join(tracks, "track_id")
-    )
+def _interval() -> dict[str, Column]:
+    frame = F.col("frame")
+    last_frame = F.coalesce(next_keyed(frame) - 1, "stop_frame").cast("int")
+    return {"first_frame": frame, "last_frame": last_frame}
 
 
-def intervals(keyframes: DataFrame, tracks: DataFrame, live: LiveFrames) -> DataFrame:
-    """Return the columns of `tracks` with first_frame, last_frame and visible of each interval."""
-    counting = live.keep(_keyed_frames(keyframes, tracks))
-    return (
-        along(["track_id"], "frame")
-        .neighbours(counting, following={"next_frame": "frame"})
-        .select(
-            *tracks.columns,
-            F.col("frame").alias("first_frame"),
-            interval_end().alias("last_frame"),
-            "visible",
-        )
-    )
+@dataclass(frozen=True)
+class CorrectedFill:
+    """Some jobs of a source, whose tracks and labels follow the corrected rules.
 
+    Attributes:
+        jobs: job_id, project_id, data_id, start_frame, stop_frame and the `job_columns`.
+    """
 
-def measured_intervals(keyframes: DataFrame, tracks: DataFrame, live: LiveFrames) -> DataFrame:
-    """Return `intervals` with what can be said about their frames without listing them.
+    tables: Tables
+    jobs: DataFrame
+    deleted: DeletedFrames
+    job_columns: tuple[str, ...]
+
+    @classmethod
+    def of(cls, tables: Tables, jobs: DataFrame | None = None, *job_columns: str) -> "CorrectedFill":
+        """Take `jobs`, by default all that have a segment. Labels will carry the `job_columns`."""
+        jobs = jobs_with_segment(tables) if jobs is None else jobs
+        jobs = jobs.select("job_id", "project_id", "data_id", *_SEGMENT, *job_columns)
+        return cls(tables, materialize(jobs, "jobs"), DeletedFrames.of(tables.uploads), job_columns)
+
+    def job_words(self) -> DataFrame:
+        """Return each job once per word of its segment, with the mask of its `live` frames."""
+        return self.deleted.live_words(self.jobs, *_SEGMENT)
+
+    def on_live_frames(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows whose frame is live in their job, adding the job's columns."""
+        flagged = self.deleted.flag(rows.join(self.jobs, "job_id").where(in_segment()))
+        return flagged.where(~F.col("deleted")).drop("deleted")
+
+    def track_spans(self, keyframes: DataFrame) -> DataFrame:
+        """Return each outline that a track shows, with the first_frame and last_frame of its interval.
+
+        The columns of the track and of its job come along.
+        """
+        words = self.deleted.with_live(self._keyed(keyframes).join(self.jobs, "job_id"), *_SEGMENT)
+        outlines = keyframes.where(~F.col("outside")).select("track_id", "frame", "points")
+        return (
+            with_word(outlines.distinct())
+            .join(self._counting(words), ["track_id", "word"])
+            .where(masks.contains(F.col("keyed"), F.col("frame")))
+            .withColumns(_interval())
+            .select(*self.jobs.columns, "track_id", "label_id", *_interval(), "points")
+        )
 
-    n_frames counts an interval's live frames and last_live is the greatest of them. is_last marks
-    a track's final interval, and was_visible is the `visible` of the interval before.
-    """
-    counting = live.locate(_keyed_frames(keyframes, tracks.join(live.totals(), "job_id")))
-    return (
-        along(["track_id"], "frame")
-        .neighbours(
-            counting,
-            previous={"was_visible": "visible"},
-            following={"next_frame": "frame", "n_by_end": "n_earlier", "end": "prev_frame"},
+    def fill(self, spans: DataFrame) -> DataFrame:
+        """Expand `track_spans` to one row per live frame and outline, which was drawn at key_frame."""
+        key_frame = F.col("first_frame").alias("key_frame")
+        return self.deleted.expand(spans).select("job_id", "track_id", "frame", "points", key_frame)
+
+    def intervals(self) -> DataFrame:
+        """Return all intervals, hidden ones too, without listing their frames.
+
+        Besides job_id, track_id, first_frame, last_frame and visible there are n_frames, the number
+        of live frames, and last_live, the greatest of them. next_visible is the `visible` of the
+        track's next interval, null for its last.
+        """
+        job_words = self.job_words()
+        job_ends = job_words.groupBy("job_id").agg(
+            F.struct(
+                F.sum(F.bit_count("live")).alias("rank"),
+                F.max(masks.highest(F.col("word"), F.col("live"))).cast("int").alias("previous"),
+                F.lit(None).cast("boolean").alias("visible"),
+            ).alias("job_end")
         )
-        .select(
-            *tracks.columns,
-            F.col("frame").alias("first_frame"),
-            interval_end().alias("last_frame"),
-            "visible",
-            (F.coalesce("n_by_end", "n_live") - F.col("n_earlier")).alias("n_frames"),
-            F.coalesce("end", "last_live").alias("last_live"),
-            F.col("next_frame").isNull().alias("is_last"),
-            "was_visible",
+        ranked = with_earlier_frames(job_words).join(as_lookup(job_ends, "job_id"), "job_id")
+
+        def boundary(frame: Column) -> Column:
+            facts = F.struct(
+                live_rank(frame).alias("rank"),
+                previous_live(frame).alias("previous"),
+                masks.contains(F.col("shown"), frame).alias("visible"),
+            )
+            return F.when(frame.isNotNull(), facts)
+
+        words = (
+            self._counting(self._keyed(self.tables.keyframes).join(ranked, ["job_id", "word"]))
+            .withColumn("first_key", first_keyed())
+            .withColumn("next_word", F.lead(boundary(F.col("first_key"))).over(in_track_order()))
+        )
+        frame = F.col("frame")
+        return (
+            each_frame(words, "keyed")
+            .withColumns({**_interval(), "next_key": next_in_word(frame)})
+            .withColumn("end", F.coalesce(boundary(F.col("next_key")), "next_word", "job_end"))
+            .select(
+                "job_id",
+                "track_id",
+                *_interval(),
+                masks.contains(F.col("shown"), frame).alias("visible"),
+                (F.col("end.rank") - live_rank(frame)).alias("n_frames"),
+                F.col("end.previous").alias("last_live"),
+                F.col("end.visible").alias("next_visible"),
+            )
         )
-    )
-
-
-def fill_intervals(spans: DataFrame, keyframes: DataFrame, live: LiveFrames) -> DataFrame:
-    """Expand intervals to one row per live `frame` and outline, drawn at `key_frame`."""
-    outlines = (
-        keyframes.where(~F.col("outside"))
-        .select("track_id", F.col("frame").alias("first_frame"), "points")
-        .distinct()
-    )
-    shown = outlines.join(spans.where("visible"), ["track_id", "first_frame"])
-    return live.expand(shown).withColumnRenamed("first_frame", "key_frame")
-
-
-def filled_tracks(tables: Tables, live: LiveFrames) -> DataFrame:
-    """Return one row per track of the jobs in `live`, frame where it is visible, and outline."""
-    spans = intervals(tables.keyframes, tables.tracks, live)
-    return fill_intervals(spans, tables.keyframes, live)
 
+    def label_spans(self) -> DataFrame:
+        """Return static shapes, as spans of one frame, and `track_spans` with kind and class."""
+        shapes = self.tables.shapes.join(self.jobs, "job_id").where(in_segment())
+        shapes = shapes.withColumns(dict.fromkeys(_interval(), F.col("frame")))
+        shared = (*self.jobs.columns, "label_id", *_interval(), "points")
+        return (
+            shapes.select(*shared, F.lit(SHAPE).alias("kind"), F.col("shape_id").alias("source_id"))
+            .union(self.track_spans(self.tables.keyframes).select(*shared, F.lit(TRACK), "track_id"))
+            .join(self.tables.labels.withColumnRenamed("name", "class"), "label_id")
+        )
 
-def label_table(tables: Tables, jobs: DataFrame, *job_columns: str) -> DataFrame:
-    """Return each static shape and visible track of `jobs` on each image of a live frame.
+    def labels(self) -> DataFrame:
+        """Return each static shape and visible track on each image of a live frame.
 
-    The columns are those of `LABEL_TABLE_SCHEMA`, where source_id is the shape's or the track's id,
-    and any further `job_columns`.
-    """
-    of_job = ("project_id", "data_id", *job_columns)
-    live = LiveFrames.of(jobs, deleted_words(tables.uploads), "stop_frame", *of_job)
-    shared = (*of_job, "job_id", "label_id", "frame", "points")
-    shapes = live.keep(tables.shapes).select(
-        *shared, F.lit(SHAPE).alias("kind"), F.col("shape_id").alias("source_id")
-    )
-    tracks = filled_tracks(tables, live).select(
-        *shared, F.lit(TRACK).alias("kind"), F.col("track_id").alias("source_id")
-    )
-    return (
-        on_images(shapes.unionByName(tracks), tables)
-        .join(tables.labels, "label_id")
-        .select(
+        The columns are those of `LABEL_TABLE_SCHEMA`, where source_id is the shape's or the track's
+        id, and the `job_columns`.
+        """
+        images = self.deleted.flag(self.tables.images).where(~F.col("deleted"))
+        return across_images(self.label_spans(), images).select(
             "project_id",
             "job_id",
             "kind",
@@ -127,8 +175,20 @@ def label_table(tables: Tables, jobs: DataFrame, *job_columns: str) -> DataFrame
             "image_id",
             "frame",
             F.col("path").alias("file_name"),
-            F.col("name").alias("class"),
+            "class",
             "points",
-            *job_columns,
+            *self.job_columns,
         )
-    )
+
+    def _keyed(self, keyframes: DataFrame) -> DataFrame:
+        flagged = keyframes.where(F.col("outside").isNotNull())
+        return keyed_words(flagged, "frame", ~F.col("outside")).join(self.tables.tracks, "track_id")
+
+    @staticmethod
+    def _counting(words: DataFrame) -> DataFrame:
+        return link_words(words.withColumn("keyed", F.col("keyed").bitwiseAND(F.col("live"))))
+
+
+def label_table(tables: Tables, jobs: DataFrame | None = None) -> DataFrame:
+    """Return the corrected labels of `jobs`, by default of all. See `CorrectedFill.labels`."""
+    return CorrectedFill.of(tables, jobs).labels()

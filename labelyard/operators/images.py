@@ -1,9 +1,44 @@
-"""An upload's images as a numbered list."""
+"""Finding the images that belong to frames, to ranges of frames and to places in an upload."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from labelyard.operators.ordered import slice_large_groups
 
+# Ranges meet images in blocks of 2^4 frames.
+_BLOCK_SHIFT = 4
+
+
+def _never_broadcast(images: DataFrame) -> DataFrame:
+    # Paths compress so well that the table's size on disk would invite an oversized broadcast.
+    return images.hint("merge")
+
+
+def on_images(rows: DataFrame, images: DataFrame) -> DataFrame:
+    """Pair each row with every image of its data_id and frame."""
+    return rows.join(_never_broadcast(images), ["data_id", "frame"])
+
+
+def across_images(spans: DataFrame, images: DataFrame, how: str = "inner") -> DataFrame:
+    """Pair each row with every image of its data_id from first_frame through last_frame.
+
+    A span is shuffled once per block of frames and only becomes one row per frame inside the join.
+    Long spans are spread over many tasks. With `how` set to `left`, images without a span stay.
+    The result still has the `block` by which, with data_id, it is partitioned.
+    """
+    first, last = F.col("first_frame"), F.col("last_frame")
+    blocks = F.sequence(F.shiftright(first, _BLOCK_SHIFT), F.shiftright(last, _BLOCK_SHIFT))
+    pieces = spans.withColumnRenamed("data_id", "_upload").withColumn("_block", F.explode(blocks))
+    meet = [
+        F.col("data_id") == F.col("_upload"),
+        F.col("block") == F.col("_block"),
+        F.col("frame").between(first, last),
+    ]
+    blocked = _never_broadcast(images.withColumn("block", F.shiftright("frame", _BLOCK_SHIFT)))
+    # The join buffers its right side key by key, and a block has few images but any number of spans.
+    joined = pieces.join(blocked, meet) if how == "inner" else blocked.join(pieces, meet, how)
+    return joined.drop("_upload", "_block")
+
 
 def with_list_position(images: DataFrame) -> DataFrame:
     """Add `pos`, an image's zero-based place in its upload by frame and then id.
@@ -12,6 +47,6 @@ def with_list_position(images: DataFrame) -> DataFrame:
     upload drop out.
     """
     sliced, window = slice_large_groups(
-        images.dropna(subset="data_id"), ["data_id"], ["frame", "image_id"]
+        images.where(F.col("data_id").isNotNull()), ["data_id"], ["frame", "image_id"]
     )
     return window.positions(sliced, "pos").select(*images.columns, "pos")

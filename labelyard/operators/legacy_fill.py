@@ -24,11 +24,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelyard.functions import frames
 from labelyard.operators.annotations import SHAPE, TRACK, resolve_keyframes, resolve_shapes
-from labelyard.operators.images import with_list_position
-from labelyard.operators.live_frames import LiveFrames, deleted_words
-from labelyard.operators.ordered import along
+from labelyard.operators.images import across_images, with_list_position
+from labelyard.operators.keyed_words import keyed_words, link_words, next_keyed
+from labelyard.operators.live_frames import DeletedFrames, with_word
 from labelyard.operators.relations import as_lookup, union_all
 from labelyard.sources import Tables
 from labelyard.storage.scratch import materialize
@@ -58,7 +57,7 @@ def namesake_ranges(tables: Tables) -> DataFrame:
     )
 
 
-def _job_setups(tables: Tables, jobs: DataFrame, deleted: DataFrame) -> DataFrame:
+def _job_setups(tables: Tables, jobs: DataFrame, deleted: DeletedFrames) -> DataFrame:
     """Return what the fill must know about each job, and any fault that shows without tracks."""
     uploads = tables.uploads.select(
         "data_id",
@@ -71,15 +70,12 @@ def _job_setups(tables: Tables, jobs: DataFrame, deleted: DataFrame) -> DataFram
         .when(~F.col("has_list"), NULL_DELETED_FRAMES)
         .when(start.isNull(), NO_BOUNDS)
     )
-    seed_frame = F.when(frames.has_frame(F.col("deleted"), start), 0).otherwise(start - 1)
+    seed_frame = F.when(F.col("deleted"), 0).otherwise(start - 1)
+    ranges = jobs.select("job_id", "data_id").join(namesake_ranges(tables), "job_id", "left")
     return (
-        jobs.select("job_id", "data_id")
-        .join(uploads, "data_id", "left")
-        .join(namesake_ranges(tables), "job_id", "left")
-        .withColumn("word", frames.word_of(start))
-        .join(deleted, ["data_id", "word"], "left")
+        deleted.flag(ranges.join(uploads, "data_id", "left"), "start_frame")
         .withColumns({"reason": reason, "seed_frame": seed_frame})
-        .drop("word", "deleted", "has_list")
+        .drop("deleted", "has_list")
     )
 
 
@@ -97,27 +93,24 @@ def _anchors(keyframes: DataFrame) -> DataFrame:
     )
 
 
-def _gaps(keyframes: DataFrame) -> DataFrame:
-    """Return the frames, first_frame through last_frame, over which each anchor is repeated."""
-    anchor = F.col("anchor")
-    reach = F.least("stop_frame", F.when((anchor < 0) & ~F.col("zero_deleted"), -1))
-    anchors = (
-        _anchors(keyframes)
-        .groupBy("job_id", "list_id", "track_id", "anchor", reach.alias("reach"))
-        .agg(F.bool_or("repeats").alias("repeats"))
-    )
+def _spans(keyframes: DataFrame, *payload: str) -> DataFrame:
+    """Return the frames, first_frame through last_frame, over which each anchor is repeated.
+
+    An anchor has one span for each distinct value of the keyframe columns `payload`.
+    """
+    anchors, anchor = _anchors(keyframes), F.col("anchor")
+    of_job = ("job_id", "data_id", "list_id", "start_frame", "stop_frame", "zero_deleted")
+    words = link_words(keyed_words(anchors, "anchor", F.col("repeats"), *of_job))
+    before_zero = F.when((anchor < 0) & ~F.col("zero_deleted"), -1)
+    last_frame = F.least(next_keyed(anchor) - 1, "stop_frame", before_zero)
     return (
-        along(["track_id"], "anchor")
-        .neighbours(anchors, following={"next_anchor": "anchor"})
-        .withColumns(
-            {"first_frame": anchor + 1, "last_frame": F.least("reach", F.col("next_anchor") - 1)}
-        )
-        .where(F.col("repeats") & (F.col("first_frame") <= F.col("last_frame")))
-        .select("job_id", "list_id", "track_id", "anchor", "first_frame", "last_frame")
+        with_word(anchors.where("repeats").select("track_id", anchor, *payload).distinct(), "anchor")
+        .join(words, ["track_id", "word"])
+        .withColumns({"first_frame": anchor + 1, "last_frame": last_frame})
     )
 
 
-def _faults(tables: Tables, setups: DataFrame, active: LiveFrames, gaps: DataFrame) -> DataFrame:
+def _faults(tables: Tables, setups: DataFrame, deleted: DeletedFrames, gaps: DataFrame) -> DataFrame:
     """Return job_id and reason of the faulty jobs, without expanding any gap into frames."""
     list_sizes = tables.images.groupBy(F.col("data_id").alias("list_id")).count()
     first, last = F.col("first_frame"), F.col("last_frame")
@@ -125,26 +118,30 @@ def _faults(tables: Tables, setups: DataFrame, active: LiveFrames, gaps: DataFra
     after_list = F.struct(F.greatest(first, F.zeroifnull("count")).alias("first_frame"), last)
     overhangs = (
         gaps.join(as_lookup(list_sizes, "list_id"), "list_id", "left")
-        .select("job_id", F.inline(F.array(before_list, after_list)))
-        .where(first <= last)
+        .select("job_id", "data_id", F.inline(F.array(before_list, after_list)))
+    )
+    short = (
+        deleted.live_words(overhangs, "first_frame", "last_frame")
+        .where(F.col("live") != 0)
+        .select("job_id", F.lit(SHORT_PATHS).alias("reason"))
+        .distinct()
     )
-    short = active.jobs_reached(overhangs).withColumn("reason", F.lit(SHORT_PATHS))
     return setups.select("job_id", "reason").dropna().unionByName(short)
 
 
-def _prepare(tables: Tables, jobs: DataFrame) -> tuple[DataFrame, LiveFrames, DataFrame]:
-    deleted = deleted_words(tables.uploads, trim=False)
+def _prepare(tables: Tables, jobs: DataFrame) -> tuple[DataFrame, DeletedFrames, DataFrame]:
+    deleted = DeletedFrames.of(tables.uploads, trim=False)
     setups = materialize(_job_setups(tables, jobs, deleted), "job-setups")
     usable = setups.where(F.col("reason").isNull()).drop("reason")
-    active = LiveFrames.of(usable, deleted)
-    keyframes = active.flag(resolve_keyframes(usable, tables), "active")
-    return setups, active, keyframes.drop("keyframe_id", "image_id", "label_id", "data_id")
+    active = F.col("frame").between(F.col("start_frame"), F.col("stop_frame")) & ~F.col("deleted")
+    keyframes = deleted.flag(resolve_keyframes(usable, tables)).withColumn("active", active)
+    return setups, deleted, keyframes.drop("keyframe_id", "image_id", "label_id", "deleted")
 
 
 def find_faults(tables: Tables, jobs: DataFrame) -> DataFrame:
     """Return job_id and reason of the faulty ones among `jobs`. No points or paths are read."""
-    setups, active, keyframes = _prepare(tables, jobs)
-    return _faults(tables, setups, active, _gaps(keyframes))
+    setups, deleted, keyframes = _prepare(tables, jobs)
+    return _faults(tables, setups, deleted, _gaps(keyframes))
 
 
 @dataclass(frozen=True)
@@ -158,18 +155,18 @@ class LegacyFill:
     faults: DataFrame
     _tables: Tables
     _setups: DataFrame
-    _active: LiveFrames
+    _deleted: DeletedFrames
     _keyframes: DataFrame
     _gaps: DataFrame
 
     @classmethod
     def of(cls, tables: Tables, jobs: DataFrame) -> "LegacyFill":
         """Check `jobs` (job_id, data_id) and store the steps that the check and the fill share."""
-        setups, active, keyframes = _prepare(tables, jobs)
+        setups, deleted, keyframes = _prepare(tables, jobs)
         keyframes = materialize(keyframes, "keyframes")
         gaps = materialize(_gaps(keyframes), "gaps")
-        faults = materialize(_faults(tables, setups, active, gaps), "faults")
-        return cls(faults, tables, setups, active, keyframes, gaps)
+        faults = materialize(_faults(tables, setups, deleted, gaps), "faults")
+        return cls(faults, tables, setups, deleted, keyframes, gaps)
 
     def verdicts(self) -> DataFrame:
         """Return job_id and reason of every checked job. The reason is null for a sound one."""
@@ -231,7 +228,7 @@ class LegacyFill:
             F.col("data_id").alias("list_id"), "pos", "path"
         )
         return (
-            self._active.expand(outlines.join(self._sound(self._gaps), ["track_id", "anchor"]))
+            self._deleted.expand(outlines.join(self._sound(self._gaps), ["track_id", "anchor"]))
             .withColumn("pos", F.col("frame").cast("bigint"))
             .join(paths.hint("merge"), ["list_id", "pos"])
             .select(*TRACK_COLUMNS, "origin")

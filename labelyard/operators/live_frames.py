@@ -1,130 +1,100 @@
-"""The frames that a job really covers: its frame range without the upload's deleted frames."""
+"""The frames that a job really covers: its frame range without the upload's deleted frames.
+
+Sets of frames are kept as masks (see `labelyard.functions.masks`), so that neither a long video nor
+a long list of deleted frames is ever attached to a row or gathered in a task.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelyard.functions import frames
+from labelyard.functions import masks
 from labelyard.operators.ordered import along
 from labelyard.operators.relations import as_lookup
 
-_KEY = ["job_id", "word"]
 
+def named_frame(text: Column) -> Column:
+    """The frame whose plain decimal form is exactly `text`; null for `05`, ` 5`, `+5` or `None`."""
+    frame = text.try_cast("int")
+    return F.when(frame.cast("string") == text, frame)
 
-def deleted_words(uploads: DataFrame, trim: bool = True) -> DataFrame:
-    """Return each upload's deleted frames as masks: data_id, word, deleted.
 
-    Without `trim`, an element with a space beside it, like the second of `2, 5`, names no frame.
-    """
-    element = F.trim("element") if trim else F.col("element")
-    frame = F.col("frame")
-    words = (
-        uploads.select("data_id", F.explode(F.split("deleted_frames", ",")).alias("element"))
-        .select("data_id", frames.named_frame(element).alias("frame"))
-        .where(frame.isNotNull())
-        .groupBy("data_id", frames.word_of(frame).alias("word"))
-        .agg(F.bit_or(frames.frame_mask(frame)).alias("deleted"))
-    )
-    return as_lookup(words, "word")
+def with_word(rows: DataFrame, frame: str = "frame") -> DataFrame:
+    """Add the `word` that holds each row's frame."""
+    return rows.withColumn("word", masks.word_of(F.col(frame)))
 
 
 def split_into_words(ranges: DataFrame, first: str, last: str) -> DataFrame:
-    """Repeat each row for every word that its frame range reaches. Empty ranges drop out."""
-    words = F.sequence(frames.word_of(F.col(first)), frames.word_of(F.col(last)))
-    return ranges.where(F.col(first) <= F.col(last)).withColumn("word", F.explode(words))
-
+    """Repeat each row for every `word` that its frame range reaches. Empty ranges drop out."""
+    words = F.sequence(masks.word_of(F.col(first)), masks.word_of(F.col(last)))
+    return ranges.withColumn("word", F.explode(F.when(F.col(first) <= F.col(last), words)))
 
-def _with_word(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("word", frames.word_of(F.col("frame")))
 
-
-def _is_live():
-    return frames.has_frame(F.col("live"), F.col("frame"))
+def each_frame(words: DataFrame, mask: str) -> DataFrame:
+    """Repeat each row for every `frame` in its `mask`."""
+    word, members = F.col("word"), F.col(mask)
+    ends = [end(word, members).cast("int") for end in (masks.lowest, masks.highest)]
+    spanned = words.withColumn("frame", F.explode(F.sequence(*ends)))
+    return spanned.where(masks.contains(members, F.col("frame")))
 
 
 @dataclass(frozen=True)
-class LiveFrames:
-    """The live frames of some jobs, as one `live` mask per job_id and word.
-
-    Rows are matched on job and word together, which spreads a long job over many tasks. Any further
-    columns of `words` are passed on to the rows that they match.
-    """
+class DeletedFrames:
+    """The deleted frames of all uploads: one `deleted` mask per data_id and word that has any."""
 
     words: DataFrame
 
     @classmethod
-    def of(cls, jobs: DataFrame, deleted: DataFrame, *job_columns: str) -> "LiveFrames":
-        """Take `start_frame` through `stop_frame` of each job, less its upload's `deleted_words`."""
-        covered = frames.range_mask(F.col("word"), F.col("start_frame"), F.col("stop_frame"))
-        return cls(
-            split_into_words(jobs, "start_frame", "stop_frame")
-            .join(deleted, ["data_id", "word"], "left")
-            .select(*_KEY, frames.without(covered, F.col("deleted")).alias("live"), *job_columns)
+    def of(cls, uploads: DataFrame, trim: bool = True) -> "DeletedFrames":
+        """Parse the uploads' lists. Without `trim`, the second element of `2, 5` names no frame."""
+        element = F.trim("element") if trim else F.col("element")
+        frame = F.col("frame")
+        words = (
+            uploads.select("data_id", F.explode(F.split("deleted_frames", ",")).alias("element"))
+            .select("data_id", named_frame(element).alias("frame"))
+            .where(frame.isNotNull())
+            .groupBy("data_id", masks.word_of(frame).alias("word"))
+            .agg(F.bit_or(masks.bit_of(frame)).alias("deleted"))
         )
+        return cls(as_lookup(words, "word"))
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Keep the rows whose job_id and frame are live."""
-        return _with_word(rows).join(self.words, _KEY).where(_is_live()).drop("word", "live")
-
-    def flag(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add a column that says whether a row's job_id and frame are live."""
-        return (
-            _with_word(rows)
-            .join(self.words, _KEY, "left")
-            .withColumn(name, F.coalesce(_is_live(), F.lit(False)))
-            .drop("word", "live")
-        )
+    def flag(self, rows: DataFrame, frame: str = "frame") -> DataFrame:
+        """Add `deleted`, which says whether a row's frame is deleted in its upload. Never null."""
+        deleted = F.coalesce(masks.contains(F.col("deleted"), F.col(frame)), F.lit(False))
+        joined = with_word(rows, frame).join(self.words, ["data_id", "word"], "left")
+        return joined.withColumn("deleted", deleted).drop("word")
+
+    def with_live(self, words: DataFrame, first: str, last: str) -> DataFrame:
+        """Add `live`: the undeleted frames of each row's word that lie in its frame range."""
+        covered = masks.range_mask(F.col("word"), F.col(first), F.col(last))
+        joined = words.join(self.words, ["data_id", "word"], "left")
+        return joined.withColumn("live", masks.without(covered, F.col("deleted"))).drop("deleted")
+
+    def live_words(self, ranges: DataFrame, first: str, last: str) -> DataFrame:
+        """Split frame ranges into words, each with its `live` mask."""
+        return self.with_live(split_into_words(ranges, first, last), first, last)
 
     def expand(self, spans: DataFrame) -> DataFrame:
-        """Repeat each row for every live `frame` from its first_frame through its last_frame."""
-        spanned = frames.frames_of(F.col("word"), F.col("first_frame"), F.col("last_frame"))
-        return (
-            self._pieces(spans)
-            .withColumn("frame", F.explode(spanned))
-            .where(_is_live())
-            .drop("word", "live")
-        )
+        """Repeat each row for every undeleted `frame` from first_frame through last_frame."""
+        return each_frame(self.live_words(spans, "first_frame", "last_frame"), "live")
 
-    def jobs_reached(self, spans: DataFrame) -> DataFrame:
-        """Return the distinct job_id of the spans that hold at least one live frame."""
-        spanned = frames.range_mask(F.col("word"), F.col("first_frame"), F.col("last_frame"))
-        reached = self._pieces(spans).where(spanned.bitwiseAND(F.col("live")) != 0)
-        return reached.select("job_id").distinct()
-
-    def totals(self) -> DataFrame:
-        """Return job_id, n_live and last_live for the jobs whose range isn't empty."""
-        totals = self.words.groupBy("job_id").agg(
-            F.sum(F.bit_count("live")).alias("n_live"),
-            F.max(frames.last_frame_of(F.col("word"), F.col("live"))).cast("int").alias("last_live"),
-        )
-        return as_lookup(totals, "job_id")
 
-    def locate(self, rows: DataFrame) -> DataFrame:
-        """Like `keep`, adding `n_earlier`, the job's live frames before the row, and `prev_frame`."""
-        return self._located(_with_word(rows).join(self._ranked_words(), _KEY))
+def with_earlier_frames(job_words: DataFrame) -> DataFrame:
+    """Add to the live words of jobs what `live_rank` and `previous_live` need of earlier words."""
+    return along(["job_id"], "word").preceding(
+        job_words,
+        sums={"n_earlier": F.bit_count("live")},
+        maxima={"last_earlier": masks.highest(F.col("word"), F.col("live"))},
+    )
 
-    def grid(self) -> DataFrame:
-        """Return one row per job_id and live frame, with the columns that `locate` adds."""
-        every_frame = F.explode(frames.frames_of(F.col("word")))
-        return self._located(self._ranked_words().withColumn("frame", every_frame))
 
-    def _pieces(self, spans: DataFrame) -> DataFrame:
-        return split_into_words(spans, "first_frame", "last_frame").join(self.words, _KEY)
+def live_rank(frame: Column) -> Column:
+    """The number of the job's live frames before `frame`, a frame of the row's word."""
+    return F.col("n_earlier") + F.bit_count(masks.below(F.col("live"), frame))
 
-    def _ranked_words(self) -> DataFrame:
-        return along(["job_id"], "word").preceding(
-            self.words,
-            sums={"n_earlier": F.bit_count("live")},
-            maxima={"prev_frame": frames.last_frame_of(F.col("word"), F.col("live"))},
-        )
 
-    @staticmethod
-    def _located(rows: DataFrame) -> DataFrame:
-        earlier = frames.frames_before(F.col("live"), F.col("frame"))
-        prev_frame = F.coalesce(frames.last_frame_of(F.col("word"), earlier), "prev_frame")
-        located = {
-            "n_earlier": F.col("n_earlier") + F.bit_count(earlier),
-            "prev_frame": prev_frame.cast("int"),
-        }
-        return rows.where(_is_live()).withColumns(located).drop("word", "live")
+def previous_live(frame: Column) -> Column:
+    """The job's last live frame before `frame`, a frame of the row's word; null if it has none."""
+    in_word = masks.highest(F.col("word"), masks.below(F.col("live"), frame))
+    return F.coalesce(in_word, "last_earlier").cast("int")

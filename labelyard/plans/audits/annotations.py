@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelyard.functions import frames
 from labelyard.operators.annotations import drawn_annotations
 from labelyard.operators.jobs import jobs_with_segment
-from labelyard.operators.live_frames import deleted_words
+from labelyard.operators.live_frames import DeletedFrames
 from labelyard.sources import Source, open_source
 
 
@@ -16,15 +15,11 @@ def dead_frame_annotations(spark: SparkSession, source: Source) -> DataFrame:
     The legacy exports let them through. The reason is `out_of_range`, or else `deleted`.
     """
     tables = open_source(spark, source)
-    frame = F.col("frame")
-    in_range = frame.between(F.col("start_frame"), F.col("stop_frame"))
-    is_deleted = frames.has_frame(F.col("deleted"), frame)
+    in_range = F.col("frame").between(F.col("start_frame"), F.col("stop_frame"))
     return (
-        drawn_annotations(tables)
-        .join(jobs_with_segment(tables), "job_id")
-        .withColumn("word", frames.word_of(frame))
-        .join(deleted_words(tables.uploads), ["data_id", "word"], "left")
-        .withColumn("reason", F.when(~in_range, "out_of_range").when(is_deleted, "deleted"))
+        DeletedFrames.of(tables.uploads)
+        .flag(drawn_annotations(tables).join(jobs_with_segment(tables), "job_id"))
+        .withColumn("reason", F.when(~in_range, "out_of_range").when(F.col("deleted"), "deleted"))
         .where(F.col("reason").isNotNull())
         .select("kind", "row_id", "job_id", "frame", "reason")
     )

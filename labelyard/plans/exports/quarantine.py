@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from labelyard.errors import FaultyJobs
 from labelyard.operators.jobs import all_jobs
 from labelyard.operators.legacy_fill import LegacyFill, find_faults
 from labelyard.sources import Source, Tables, open_source
@@ -10,21 +11,12 @@ from labelyard.storage.warehouse import Destination, Warehouse, open_warehouse
 _JOBS_NAMED_IN_ERROR = 5
 
 
-class FaultyJobs(RuntimeError):
-    """A strict run met jobs that can't be exported. `faults` lists them all."""
-
-    def __init__(self, faults: DataFrame):
-        first = faults.orderBy("job_id").take(_JOBS_NAMED_IN_ERROR)
-        named = ", ".join(f"{row.job_id} ({row.reason})" for row in first)
-        super().__init__(f"{faults.count()} job(s) can't be exported, among them {named}")
-        self.faults = faults
-
-
 def checked_fill(tables: Tables, jobs: DataFrame, strict: bool) -> LegacyFill:
     """Check `jobs`. If `strict`, a single faulty one raises `FaultyJobs`."""
     fill = LegacyFill.of(tables, jobs)
-    if strict and not fill.faults.isEmpty():
-        raise FaultyJobs(fill.faults)
+    if strict and (first := fill.faults.orderBy("job_id").take(_JOBS_NAMED_IN_ERROR)):
+        named = ", ".join(f"{row.job_id} ({row.reason})" for row in first)
+        raise FaultyJobs(f"{fill.faults.count()} job(s) can't be exported, among them {named}")
     return fill
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from labelyard import defaults
+from labelyard.errors import SourceKeptChanging
 from labelyard.operators.relations import union_all
 from labelyard.sources import Database, Source, Tables, open_source
 from labelyard.sources.database import pinned
@@ -21,10 +22,6 @@ from labelyard.storage.warehouse import Destination, Warehouse, open_warehouse
 _TABLES_AT_ONCE = 4
 
 
-class SourceKeptChanging(RuntimeError):
-    """No two successive readings of the source agreed."""
-
-
 class _Snapshot:
     """The folder `snapshots/YYYYMMDD`. Once complete, any job can take it as its source."""
 

@@ -55,7 +55,7 @@ def track_interpolation(spark: SparkSession, source: Source) -> DataFrame:
         _with_next(counting)
         .where(~F.col("outside") & F.col("box").isNotNull())
         .withColumns({"first_frame": F.col("frame"), "last_frame": interval_end()})
-        .select("job_id", "track_id", "first_frame", "last_frame", "next_frame", "box", "next_box")
+        .select("data_id", "track_id", "first_frame", "last_frame", "next_frame", "box", "next_box")
     )
     start = F.col("first_frame").cast("double")
     progress = (F.col("frame") - start) / (F.col("next_frame") - start)
@@ -64,7 +64,7 @@ def track_interpolation(spark: SparkSession, source: Source) -> DataFrame:
         here, there = F.col("box")[corner], F.col("next_box")[corner]
         return F.coalesce(here + (there - here) * progress, here).alias(corner)
 
-    return live.expand(spans).select("track_id", "frame", *map(moved, boxes.CORNERS))
+    return live.deleted.expand(spans).select("track_id", "frame", *map(moved, boxes.CORNERS))
 
 
 def stale_carry_spans(spark: SparkSession, source: Source) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, ShortType, StructType
 
-from labelyard.sources.schemas import SCHEMAS, SchemaMismatch, schema_faults
+from labelyard.errors import SchemaMismatch
+from labelyard.sources.schemas import SCHEMAS, schema_faults
 from labelyard.sources.tables import Tables
 
 # Stored and declared types between which nothing is lost.

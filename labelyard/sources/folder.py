@@ -5,6 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from labelyard.errors import IncompleteSnapshot
 from labelyard.sources.schemas import SCHEMAS
 from labelyard.sources.tables import Tables
 from labelyard.storage import files
@@ -14,10 +15,6 @@ STATUS_FILE = "_STATUS"
 COPYING, COMPLETE = "copying", "complete"
 
 
-class IncompleteSnapshot(RuntimeError):
-    """The folder is a snapshot whose copy is still running or was stopped."""
-
-
 class FolderTables(Tables):
     """A folder with one Parquet file, or one folder of Parquet files, per table."""
 

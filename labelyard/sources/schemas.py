@@ -49,10 +49,6 @@ SCHEMAS = {
 }
 
 
-class SchemaMismatch(ValueError):
-    """A source table lacks a declared column or stores it under another type."""
-
-
 def schema_faults(table: str, found: StructType) -> list[str]:
     """Describe each declared column of `table` that `found` lacks or types differently."""
     faults = []

@@ -6,7 +6,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from labelyard.sources.schemas import ANNOTATION_SCHEMAS, SchemaMismatch, schema_faults
+from labelyard.errors import SchemaMismatch
+from labelyard.sources.schemas import ANNOTATION_SCHEMAS, schema_faults
 
 
 class Tables(ABC):

@@ -1,6 +1,7 @@
 """Labels kept current while shapes and keyframes are being saved."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,6 @@ from labelyard import defaults
 from labelyard.operators.annotations import resolve_shapes
 from labelyard.operators.corrected_fill import fill_intervals, intervals, segment_frames
 from labelyard.operators.jobs import project_jobs
-from labelyard.operators.live_frames import LiveFrames
 from labelyard.sources import Source
 from labelyard.storage.scratch import materialize
 from labelyard.storage.warehouse import Destination
@@ -56,7 +56,8 @@ def stream_track_fill(
     that it cuts short. Only those are filled again. Returns the stored table.
     """
     job = StreamJob(spark, "track_fill", source, warehouse, pace)
-    live = LiveFrames(materialize(segment_frames(job.tables).words, "live-frames"))
+    live = segment_frames(job.tables)
+    live = replace(live, words=materialize(live.words, "live-frames"))
     received = job.table("keyframes", _KEYFRAMES)
     filled = job.table("filled", _FILLED, ["track_id", "key_frame"])
 
