@@ -15,19 +15,20 @@ differ from the corrected ones in `labelyard.operators.corrected_fill` as follow
 
 Jobs for which these rules have no answer are *faulty* and yield no rows; see `FAULTS`.
 
-No step walks through frames. Each keyframe learns the track's next one from a window, and the gap
-between them is expanded last, so the work is proportional to the output.
+No step walks through frames. The gaps between a track's keyframes are worked out from frame numbers
+alone and only become rows inside the join with the images, so the work is proportional to the output.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labelyard.functions import masks
 from labelyard.operators.annotations import SHAPE, TRACK, resolve_keyframes, resolve_shapes
 from labelyard.operators.images import across_images, with_list_position
 from labelyard.operators.keyed_words import keyed_words, link_words, next_keyed
-from labelyard.operators.live_frames import DeletedFrames, with_word
+from labelyard.operators.live_frames import DeletedFrames, each_frame
 from labelyard.operators.relations import as_lookup, union_all
 from labelyard.sources import Tables
 from labelyard.storage.scratch import materialize
@@ -57,28 +58,47 @@ def namesake_ranges(tables: Tables) -> DataFrame:
     )
 
 
-def _job_setups(tables: Tables, jobs: DataFrame, deleted: DeletedFrames) -> DataFrame:
+def job_setups(tables: Tables, jobs: DataFrame, deleted: DeletedFrames) -> DataFrame:
     """Return what the fill must know about each job, and any fault that shows without tracks."""
     uploads = tables.uploads.select(
         "data_id",
         F.col("deleted_frames").isNotNull().alias("has_list"),
         (F.find_in_set(F.lit("0"), "deleted_frames") > 0).alias("zero_deleted"),
     )
+    list_sizes = tables.images.groupBy(F.col("data_id").alias("list_id")).count()
+    ranges = (
+        jobs.select("job_id", "data_id")
+        .join(namesake_ranges(tables), "job_id", "left")
+        .join(as_lookup(list_sizes, "list_id"), "list_id", "left")
+        .join(uploads, "data_id", "left")
+    )
     start = F.col("start_frame")
     reason = (
         F.when(F.col("has_list").isNull(), NO_DATA)
         .when(~F.col("has_list"), NULL_DELETED_FRAMES)
         .when(start.isNull(), NO_BOUNDS)
     )
-    seed_frame = F.when(F.col("deleted"), 0).otherwise(start - 1)
-    ranges = jobs.select("job_id", "data_id").join(namesake_ranges(tables), "job_id", "left")
-    return (
-        deleted.flag(ranges.join(uploads, "data_id", "left"), "start_frame")
-        .withColumns({"reason": reason, "seed_frame": seed_frame})
-        .drop("deleted", "has_list")
+    return deleted.flag(ranges, "start_frame").select(
+        "job_id",
+        "data_id",
+        "start_frame",
+        "stop_frame",
+        "zero_deleted",
+        "list_id",
+        F.zeroifnull("count").alias("list_size"),
+        F.when(F.col("deleted"), 0).otherwise(start - 1).alias("seed_frame"),
+        reason.alias("reason"),
     )
 
 
+def _keyframes(tables: Tables, setups: DataFrame, deleted: DeletedFrames) -> DataFrame:
+    """Return the resolved keyframes of jobs without a fault so far, marked as `active` or not."""
+    usable = setups.where(F.col("reason").isNull()).drop("reason")
+    active = F.col("frame").between(F.col("start_frame"), F.col("stop_frame")) & ~F.col("deleted")
+    keyframes = deleted.flag(resolve_keyframes(usable, tables)).withColumn("active", active)
+    return keyframes.drop("keyframe_id", "image_id", "label_id", "deleted")
+
+
 def _anchors(keyframes: DataFrame) -> DataFrame:
     """Return the keyframes that decide what follows them, each at the frame `anchor`.
 
@@ -93,32 +113,30 @@ def _anchors(keyframes: DataFrame) -> DataFrame:
     )
 
 
-def _spans(keyframes: DataFrame, *payload: str) -> DataFrame:
-    """Return the frames, first_frame through last_frame, over which each anchor is repeated.
-
-    An anchor has one span for each distinct value of the keyframe columns `payload`.
-    """
-    anchors, anchor = _anchors(keyframes), F.col("anchor")
-    of_job = ("job_id", "data_id", "list_id", "start_frame", "stop_frame", "zero_deleted")
-    words = link_words(keyed_words(anchors, "anchor", F.col("repeats"), *of_job))
+def _gaps(keyframes: DataFrame) -> DataFrame:
+    """Return the frames, first_frame through last_frame, over which each anchor is repeated."""
+    of_job = ("job_id", "data_id", "list_id", "list_size", "stop_frame", "zero_deleted")
+    words = link_words(keyed_words(_anchors(keyframes), "anchor", F.col("repeats"), *of_job))
+    anchor = F.col("anchor")
     before_zero = F.when((anchor < 0) & ~F.col("zero_deleted"), -1)
     last_frame = F.least(next_keyed(anchor) - 1, "stop_frame", before_zero)
-    return (
-        with_word(anchors.where("repeats").select("track_id", anchor, *payload).distinct(), "anchor")
-        .join(words, ["track_id", "word"])
-        .withColumns({"first_frame": anchor + 1, "last_frame": last_frame})
+    return each_frame(words, "shown", "anchor", "bigint").withColumns(
+        {"first_frame": anchor + 1, "last_frame": last_frame}
     )
 
 
-def _faults(tables: Tables, setups: DataFrame, deleted: DeletedFrames, gaps: DataFrame) -> DataFrame:
+def _exceeds_list() -> Column:
+    """Whether a job's range has frames without a position. No other job can run short of paths."""
+    return (F.col("start_frame") < 0) | (F.col("stop_frame") >= F.col("list_size"))
+
+
+def _faults(setups: DataFrame, keyframes: DataFrame, deleted: DeletedFrames) -> DataFrame:
     """Return job_id and reason of the faulty jobs, without expanding any gap into frames."""
-    list_sizes = tables.images.groupBy(F.col("data_id").alias("list_id")).count()
     first, last = F.col("first_frame"), F.col("last_frame")
     before_list = F.struct(first, F.least(last, F.lit(-1)).alias("last_frame"))
-    after_list = F.struct(F.greatest(first, F.zeroifnull("count")).alias("first_frame"), last)
-    overhangs = (
-        gaps.join(as_lookup(list_sizes, "list_id"), "list_id", "left")
-        .select("job_id", "data_id", F.inline(F.array(before_list, after_list)))
+    after_list = F.struct(F.greatest(first, "list_size").alias("first_frame"), last)
+    overhangs = _gaps(keyframes.where(_exceeds_list())).select(
+        "job_id", "data_id", F.inline(F.array(before_list, after_list))
     )
     short = (
         deleted.live_words(overhangs, "first_frame", "last_frame")
@@ -129,19 +147,11 @@ def _faults(tables: Tables, setups: DataFrame, deleted: DeletedFrames, gaps: Dat
     return setups.select("job_id", "reason").dropna().unionByName(short)
 
 
-def _prepare(tables: Tables, jobs: DataFrame) -> tuple[DataFrame, DeletedFrames, DataFrame]:
-    deleted = DeletedFrames.of(tables.uploads, trim=False)
-    setups = materialize(_job_setups(tables, jobs, deleted), "job-setups")
-    usable = setups.where(F.col("reason").isNull()).drop("reason")
-    active = F.col("frame").between(F.col("start_frame"), F.col("stop_frame")) & ~F.col("deleted")
-    keyframes = deleted.flag(resolve_keyframes(usable, tables)).withColumn("active", active)
-    return setups, deleted, keyframes.drop("keyframe_id", "image_id", "label_id", "deleted")
-
-
 def find_faults(tables: Tables, jobs: DataFrame) -> DataFrame:
     """Return job_id and reason of the faulty ones among `jobs`. No points or paths are read."""
-    setups, deleted, keyframes = _prepare(tables, jobs)
-    return _faults(tables, setups, deleted, _gaps(keyframes))
+    deleted = DeletedFrames.of(tables.uploads, trim=False)
+    setups = materialize(job_setups(tables, jobs, deleted), "job-setups")
+    return _faults(setups, _keyframes(tables, setups, deleted), deleted)
 
 
 @dataclass(frozen=True)
@@ -157,16 +167,15 @@ class LegacyFill:
     _setups: DataFrame
     _deleted: DeletedFrames
     _keyframes: DataFrame
-    _gaps: DataFrame
 
     @classmethod
     def of(cls, tables: Tables, jobs: DataFrame) -> "LegacyFill":
         """Check `jobs` (job_id, data_id) and store the steps that the check and the fill share."""
-        setups, deleted, keyframes = _prepare(tables, jobs)
-        keyframes = materialize(keyframes, "keyframes")
-        gaps = materialize(_gaps(keyframes), "gaps")
-        faults = materialize(_faults(tables, setups, deleted, gaps), "faults")
-        return cls(faults, tables, setups, deleted, keyframes, gaps)
+        deleted = DeletedFrames.of(tables.uploads, trim=False)
+        setups = materialize(job_setups(tables, jobs, deleted), "job-setups")
+        keyframes = materialize(_keyframes(tables, setups, deleted), "keyframes")
+        faults = materialize(_faults(setups, keyframes, deleted), "faults")
+        return cls(faults, tables, setups, deleted, keyframes)
 
     def verdicts(self) -> DataFrame:
         """Return job_id and reason of every checked job. The reason is null for a sound one."""
@@ -223,13 +232,26 @@ class LegacyFill:
             .select("track_id", "anchor", "name", "points", "outside", origin.alias("origin"))
             .distinct()
         )
-        lists = self._setups.select(F.col("list_id").alias("data_id"))
-        paths = with_list_position(self._tables.images.join(lists, "data_id", "left_semi")).select(
-            F.col("data_id").alias("list_id"), "pos", "path"
+        word, active = F.col("word"), F.col("live")
+        stretches = (
+            self._deleted.live_words(self._sound(_gaps(self._keyframes)), "first_frame", "last_frame")
+            .where(active != 0)
+            .select(
+                "job_id",
+                "track_id",
+                "anchor",
+                active,
+                F.col("list_id").alias("data_id"),
+                masks.lowest(word, active).alias("first_frame"),
+                masks.highest(word, active).alias("last_frame"),
+            )
         )
+        lists = self._setups.select(F.col("list_id").alias("data_id"))
+        listed = with_list_position(self._tables.images.join(lists, "data_id", "left_semi"))
+        by_position = listed.select("data_id", F.col("pos").alias("frame"), "path")
         return (
-            self._deleted.expand(outlines.join(self._sound(self._gaps), ["track_id", "anchor"]))
-            .withColumn("pos", F.col("frame").cast("bigint"))
-            .join(paths.hint("merge"), ["list_id", "pos"])
+            across_images(outlines.join(stretches, ["track_id", "anchor"]), by_position)
+            .where(masks.contains(active, F.col("frame")))
+            .withColumn("frame", F.col("frame").cast("int"))
             .select(*TRACK_COLUMNS, "origin")
         )

@@ -31,12 +31,12 @@ def split_into_words(ranges: DataFrame, first: str, last: str) -> DataFrame:
     return ranges.withColumn("word", F.explode(F.when(F.col(first) <= F.col(last), words)))
 
 
-def each_frame(words: DataFrame, mask: str) -> DataFrame:
-    """Repeat each row for every `frame` in its `mask`."""
+def each_frame(words: DataFrame, mask: str, name: str = "frame", kind: str = "int") -> DataFrame:
+    """Repeat each row for every frame in its `mask`, in a column of the given name and type."""
     word, members = F.col("word"), F.col(mask)
-    ends = [end(word, members).cast("int") for end in (masks.lowest, masks.highest)]
-    spanned = words.withColumn("frame", F.explode(F.sequence(*ends)))
-    return spanned.where(masks.contains(members, F.col("frame")))
+    ends = [end(word, members).cast(kind) for end in (masks.lowest, masks.highest)]
+    spanned = words.withColumn(name, F.explode(F.sequence(*ends)))
+    return spanned.where(masks.contains(members, F.col(name)))
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelyard.functions import boxes
-from labelyard.operators.corrected_fill import interval_end, segment_frames
+from labelyard.operators.corrected_fill import CorrectedFill
 from labelyard.operators.ordered import along
 from labelyard.operators.outlines import with_box
 from labelyard.sources import Source, open_source
@@ -49,12 +49,13 @@ def track_interpolation(spark: SparkSession, source: Source) -> DataFrame:
     frame only the last saved counts. A box stands still if no readable keyframe comes next.
     """
     tables = open_source(spark, source)
-    live = segment_frames(tables)
-    counting = live.keep(_latest_keyframes(tables.keyframes).join(tables.tracks, "track_id"))
+    corrected = CorrectedFill.of(tables)
+    latest = _latest_keyframes(tables.keyframes).join(tables.tracks, "track_id")
+    last_frame = F.coalesce(F.col("next_frame") - 1, "stop_frame")
     spans = (
-        _with_next(counting)
+        _with_next(corrected.on_live_frames(latest))
         .where(~F.col("outside") & F.col("box").isNotNull())
-        .withColumns({"first_frame": F.col("frame"), "last_frame": interval_end()})
+        .withColumns({"first_frame": F.col("frame"), "last_frame": last_frame})
         .select("data_id", "track_id", "first_frame", "last_frame", "next_frame", "box", "next_box")
     )
     start = F.col("first_frame").cast("double")
@@ -64,7 +65,7 @@ def track_interpolation(spark: SparkSession, source: Source) -> DataFrame:
         here, there = F.col("box")[corner], F.col("next_box")[corner]
         return F.coalesce(here + (there - here) * progress, here).alias(corner)
 
-    return live.deleted.expand(spans).select("track_id", "frame", *map(moved, boxes.CORNERS))
+    return corrected.deleted.expand(spans).select("track_id", "frame", *map(moved, boxes.CORNERS))
 
 
 def stale_carry_spans(spark: SparkSession, source: Source) -> DataFrame:

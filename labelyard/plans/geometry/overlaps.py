@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelyard.functions import frames
+from labelyard.functions import masks
 from labelyard.operators.box_matching import (
     in_home_cell,
     in_search_cells,
@@ -11,7 +11,7 @@ from labelyard.operators.box_matching import (
     link_tracks,
 )
 from labelyard.operators.components import connected_components
-from labelyard.operators.corrected_fill import label_table
+from labelyard.operators.corrected_fill import CorrectedFill
 from labelyard.operators.jobs import STAGES, jobs_with_task
 from labelyard.operators.live_frames import split_into_words
 from labelyard.operators.outlines import readable
@@ -33,7 +33,7 @@ def _overlapping_jobs(tables: Tables) -> DataFrame:
     jobs = jobs.select("task_id", F.struct("start_frame", "job_id", "stop_frame").alias("range"))
     earlier = split_into_words(jobs, "range.start_frame", "range.stop_frame")
     later = jobs.select(
-        "task_id", frames.word_of(F.col("range.start_frame")).alias("word"), F.col("range").alias("later")
+        "task_id", masks.word_of(F.col("range.start_frame")).alias("word"), F.col("range").alias("later")
     )
     return (
         earlier.join(later, ["task_id", "word"])
@@ -52,7 +52,7 @@ def _shared_boxes(tables: Tables, pairs: DataFrame) -> DataFrame:
     frame = F.col("frame")
     common = split_into_words(pairs, "first_frame", "last_frame")
     shapes = (
-        tables.shapes.withColumn("word", frames.word_of(frame))
+        tables.shapes.withColumn("word", masks.word_of(frame))
         .join(common.withColumn("job_id", F.explode(F.array(*_PAIR))), ["job_id", "word"])
         .where(frame.between(F.col("first_frame"), F.col("last_frame")))
     )
@@ -148,7 +148,7 @@ def overlap_merged_export(
     tables, store = open_source(spark, source), open_warehouse(spark, warehouse)
     progress = F.zeroifnull(F.array_position(F.lit(list(STAGES)), F.col("stage")))
     jobs = jobs_with_task(tables).withColumn("progress", progress)
-    labels = materialize(label_table(tables, jobs, "task_id", "progress"), "labels")
+    labels = materialize(CorrectedFill.of(tables, jobs, "task_id", "progress").labels(), "labels")
     columns = ["project_id", "task_id", *labels.drop("project_id", "task_id", "progress").columns]
 
     ranked = labels.withColumns(

@@ -29,7 +29,7 @@ def class_distribution(spark: SparkSession, source: Source) -> DataFrame:
         "n_images": F.count_distinct("image_id"),
     }
     return (
-        label_table(tables, jobs_with_task(tables))
+        label_table(tables)
         .rollup("project_id", "class")
         .agg(level.alias("level"), *[count.alias(name) for name, count in counts.items()])
         .select("level", "project_id", "class", *counts)

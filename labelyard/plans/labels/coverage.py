@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labelyard.functions import frames
+from labelyard.functions import masks
 from labelyard.functions.dates import utc_day
-from labelyard.operators.corrected_fill import label_table, segment_frames
+from labelyard.operators.corrected_fill import CorrectedFill, label_table
 from labelyard.operators.jobs import is_accepted, jobs_with_segment, jobs_with_task
+from labelyard.operators.live_frames import each_frame
 from labelyard.operators.ordered import along
 from labelyard.sources import Source, Tables, open_source
 from labelyard.storage.scratch import materialize
@@ -14,13 +15,13 @@ from labelyard.storage.scratch import materialize
 
 def _labelled_words(tables: Tables) -> DataFrame:
     """Return the `live` and `labelled` masks, and n_labels, of each job_id and word of frames."""
-    frame = F.col("frame")
+    corrected, frame = CorrectedFill.of(tables), F.col("frame")
     labelled = (
-        label_table(tables, jobs_with_task(tables))
-        .groupBy("job_id", frames.word_of(frame).alias("word"))
-        .agg(F.bit_or(frames.frame_mask(frame)).alias("labelled"), F.count("*").alias("n_labels"))
+        corrected.labels()
+        .groupBy("job_id", masks.word_of(frame).alias("word"))
+        .agg(F.bit_or(masks.bit_of(frame)).alias("labelled"), F.count("*").alias("n_labels"))
     )
-    live = segment_frames(tables).words.select("job_id", "word", "live")
+    live = corrected.job_words().select("job_id", "word", "live")
     return live.join(labelled, ["job_id", "word"], "left").fillna(0, ["labelled", "n_labels"])
 
 
@@ -56,15 +57,12 @@ def unlabelled_frame_runs(spark: SparkSession, source: Source) -> DataFrame:
     """
     words = materialize(_labelled_words(open_source(spark, source)), "labelled-frames")
     frame, labelled = F.col("frame"), F.col("labelled")
-    bare = frames.without(F.col("live"), labelled)
+    bare = masks.without(F.col("live"), labelled)
     # Bare frames belong to one stretch if the same number of labelled frames precedes them.
-    stretch = F.col("n_labelled") + F.bit_count(frames.frames_before(labelled, frame))
+    stretch = F.col("n_labelled") + F.bit_count(masks.below(labelled, frame))
+    counted = along(["job_id"], "word").preceding(words, sums={"n_labelled": F.bit_count(labelled)})
     return (
-        along(["job_id"], "word")
-        .preceding(words, sums={"n_labelled": F.bit_count(labelled)})
-        .where(bare != 0)
-        .withColumn("frame", F.explode(frames.frames_of(F.col("word"))))
-        .where(frames.has_frame(bare, frame))
+        each_frame(counted.withColumn("bare", bare), "bare")
         .groupBy("job_id", stretch.alias("stretch"))
         .agg(
             F.min(frame).alias("first_frame"),

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from labelyard.operators.annotations import TRACK
 from labelyard.operators.corrected_fill import label_table
-from labelyard.operators.jobs import jobs_with_task
 from labelyard.sources import Source, open_source
 
 
@@ -18,7 +17,7 @@ def image_label_sets(spark: SparkSession, source: Source) -> DataFrame:
     # A shape or track has one class, so sorting whole elements gives the stated order.
     annotation = F.struct("kind", "source_id", "class", "points")
     nested = (
-        label_table(tables, jobs_with_task(tables))
+        label_table(tables)
         .groupBy("image_id")
         .agg(F.sort_array(F.collect_list(annotation)).alias("annotations"))
     )
@@ -39,7 +38,7 @@ def busiest_images(spark: SparkSession, source: Source, top: int = 20) -> DataFr
     tables = open_source(spark, source)
     ranking = Window.partitionBy("project_id").orderBy(F.desc("n_labels"), "image_id")
     return (
-        label_table(tables, jobs_with_task(tables))
+        label_table(tables)
         .groupBy("project_id", "image_id", "file_name")
         .agg(
             F.count("*").alias("n_labels"),

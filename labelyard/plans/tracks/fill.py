@@ -4,20 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelyard.operators.annotations import TRACK
-from labelyard.operators.corrected_fill import (
-    FILL_COLUMNS,
-    filled_tracks,
-    label_table,
-    measured_intervals,
-    segment_frames,
-)
-from labelyard.operators.jobs import all_jobs, jobs_with_task
+from labelyard.operators.corrected_fill import CorrectedFill, label_table
+from labelyard.operators.jobs import all_jobs
 from labelyard.operators.legacy_fill import TRACK_COLUMNS, LegacyFill
-from labelyard.sources import Source, Tables, open_source
-
-
-def _intervals(tables: Tables) -> DataFrame:
-    return measured_intervals(tables.keyframes, tables.tracks, segment_frames(tables))
+from labelyard.sources import Source, open_source
 
 
 def track_fill(spark: SparkSession, source: Source) -> DataFrame:
@@ -36,7 +26,8 @@ def track_fill_intended(spark: SparkSession, source: Source) -> DataFrame:
     the outline was drawn. A track that is never closed runs to the end of its segment.
     """
     tables = open_source(spark, source)
-    return filled_tracks(tables, segment_frames(tables)).select(*FILL_COLUMNS)
+    corrected = CorrectedFill.of(tables)
+    return corrected.fill(corrected.track_spans(tables.keyframes))
 
 
 def keyframe_intervals(spark: SparkSession, source: Source) -> DataFrame:
@@ -45,9 +36,8 @@ def keyframe_intervals(spark: SparkSession, source: Source) -> DataFrame:
     A track's intervals, hidden ones included, neither overlap nor leave gaps. n_frames counts only
     live frames.
     """
-    return _intervals(open_source(spark, source)).select(
-        "job_id", "track_id", "first_frame", "last_frame", "visible", "n_frames"
-    )
+    intervals = CorrectedFill.of(open_source(spark, source)).intervals()
+    return intervals.drop("last_live", "next_visible")
 
 
 def track_summary(spark: SparkSession, source: Source) -> DataFrame:
@@ -58,7 +48,8 @@ def track_summary(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_source(spark, source)
     seen = (
-        _intervals(tables)
+        CorrectedFill.of(tables)
+        .intervals()
         .where("visible")
         .groupBy("track_id")
         .agg(
@@ -66,7 +57,7 @@ def track_summary(spark: SparkSession, source: Source) -> DataFrame:
             F.max("last_live").alias("last_frame"),
             F.sum("n_frames").alias("n_visible"),
             F.count("*").alias("n_drawn"),
-            F.count_if(~F.col("was_visible").eqNullSafe(True)).alias("n_appearances"),
+            F.count_if(~F.col("next_visible").eqNullSafe(True)).alias("n_appearances"),
         )
     )
     summary = tables.tracks.join(seen, "track_id", "left")
@@ -85,8 +76,9 @@ def unclosed_tracks(spark: SparkSession, source: Source) -> DataFrame:
     )
     closed_later = F.coalesce(F.col("closed_at") > F.col("first_frame"), F.lit(False))
     return (
-        _intervals(tables)
-        .where(F.col("is_last") & F.col("visible") & (F.col("n_frames") > 1))
+        CorrectedFill.of(tables)
+        .intervals()
+        .where(F.col("next_visible").isNull() & F.col("visible") & (F.col("n_frames") > 1))
         .join(closings, "track_id", "left")
         .select(
             "track_id",
@@ -108,7 +100,7 @@ def fill_mode_diff(spark: SparkSession, source: Source) -> DataFrame:
     label = ["job_id", "track_id", "frame", "path", "points"]
     legacy = LegacyFill.of(tables, all_jobs(tables)).track_rows()
     corrected = (
-        label_table(tables, jobs_with_task(tables))
+        label_table(tables)
         .where(F.col("kind") == TRACK)
         .withColumnsRenamed({"source_id": "track_id", "file_name": "path"})
     )

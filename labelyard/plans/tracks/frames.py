@@ -3,8 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelyard.functions.frames import named_frame
-from labelyard.operators.corrected_fill import segment_frames
+from labelyard.operators.corrected_fill import CorrectedFill
+from labelyard.operators.live_frames import (
+    each_frame,
+    named_frame,
+    previous_live,
+    with_earlier_frames,
+)
 from labelyard.sources import Source, open_source
 
 # Elements of a deleted-frame list outside these bounds are taken for noise.
@@ -16,7 +21,9 @@ def frame_grid(spark: SparkSession, source: Source) -> DataFrame:
 
     A frame is live if it is in the job's segment and not deleted, whether or not it has an image.
     """
-    return segment_frames(open_source(spark, source)).grid().select("job_id", "frame", "prev_frame")
+    words = with_earlier_frames(CorrectedFill.of(open_source(spark, source)).job_words())
+    previous = previous_live(F.col("frame")).alias("prev_frame")
+    return each_frame(words, "live").select("job_id", "frame", previous)
 
 
 def deleted_frame_runs(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,14 +1,13 @@
 """Labels kept current while shapes and keyframes are being saved."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelyard import defaults
 from labelyard.operators.annotations import resolve_shapes
-from labelyard.operators.corrected_fill import fill_intervals, intervals, segment_frames
+from labelyard.operators.corrected_fill import CorrectedFill
 from labelyard.operators.jobs import project_jobs
 from labelyard.sources import Source
 from labelyard.storage.scratch import materialize
@@ -56,8 +55,7 @@ def stream_track_fill(
     that it cuts short. Only those are filled again. Returns the stored table.
     """
     job = StreamJob(spark, "track_fill", source, warehouse, pace)
-    live = segment_frames(job.tables)
-    live = replace(live, words=materialize(live.words, "live-frames"))
+    corrected = CorrectedFill.of(job.tables)
     received = job.table("keyframes", _KEYFRAMES)
     filled = job.table("filled", _FILLED, ["track_id", "key_frame"])
 
@@ -67,7 +65,7 @@ def stream_track_fill(
         ends = F.array(F.col("first_frame").cast("bigint"), F.col("last_frame").cast("bigint") + 1)
         changed = job.keep(
             "changed_intervals",
-            intervals(keyframes, job.tables.tracks, live)
+            corrected.track_spans(keyframes)
             .withColumn("frame", F.explode(ends))
             .join(batch, ["track_id", "frame"], "left_semi")
             .drop("frame")
@@ -75,7 +73,7 @@ def stream_track_fill(
         )
         filled.write_delta(
             number,
-            fill_intervals(changed, keyframes, live),
+            corrected.fill(changed),
             keys=changed.withColumnRenamed("first_frame", "key_frame"),
         )
 

@@ -49,11 +49,15 @@ def _close(one, other) -> bool:
     return one == other
 
 
+def _sql_types(table: pa.Table) -> list:
+    return duckdb.connect().from_arrow(table).types
+
+
 def assert_same(result: DataFrame, expected: pa.Table) -> None:
     """Assert equal columns, types and rows, in any order and allowing for floating-point error."""
     actual = result.toArrow()
     assert actual.column_names == expected.column_names
-    assert duckdb.from_arrow(actual).types == duckdb.from_arrow(expected).types
+    assert _sql_types(actual) == _sql_types(expected), _sql_types(actual)
     got, wanted = rows_of(actual), rows_of(expected)
     extra = sorted((got - wanted).elements(), key=_exact_part)
     missing = sorted((wanted - got).elements(), key=_exact_part)

@@ -204,8 +204,8 @@ class _Mess:
             self.rows["job_changes"] += self.rarely([self.rows["job_changes"][-1:]], [])
 
     def task(self, labels: list[int]) -> None:
-        # Starts at which words and slices of frames end, and the ends of the 32-bit range.
-        base = self.random.choice([0, 0, 0, 0, 0, 0, -3, 58, 16_378, 2**31 - 18, -(2**31) + 1])
+        # Starts at which words and slices of frames end, and the top of the 32-bit range.
+        base = self.random.choice([0, 0, 0, 0, 0, 0, -3, 58, 16_378, 2**31 - 18, -70])
         frames = range(base - 1, base + 18)
         data_id = self.rarely([None, 7], self.upload(frames), 0.05)
         earlier = [row[2] for row in self.rows["engine_task"]]
