@@ -31,6 +31,11 @@ def bit_of(number: Column) -> Column:
     return _shifted("shiftleft", 1, _place(number))
 
 
+def gather(number: Column, test: Column | None = None) -> Column:
+    """The aggregate that makes a mask of one word's numbers, or of those whose row meets `test`."""
+    return F.bit_or(bit_of(number) if test is None else F.when(test, bit_of(number)).otherwise(0))
+
+
 def range_mask(word: Column, first: Column, last: Column) -> Column:
     """The mask, within `word`, of the numbers `first` through `last`."""
     skipped_low = F.greatest(first - word * WORD_SIZE, F.lit(0))

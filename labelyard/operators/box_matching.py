@@ -86,6 +86,22 @@ def join_matches(
     return searching.join(matches, [*same_place, *conditions, same_object], how)
 
 
+def visits_to_others(
+    searching: DataFrame, filed: DataFrame, keys: Sequence[str], owner: str
+) -> DataFrame:
+    """Return `in_search_cells` once for each other `owner` that has boxes filed in the cell.
+
+    A row's own owner becomes `visitor`. With the other owner among the keys of `join_matches`, the
+    boxes of one owner never meet, however many of them lie on top of each other.
+    """
+    residents = filed.select(*keys, *CELL, owner).distinct()
+    return (
+        in_search_cells(searching.withColumnRenamed(owner, "visitor"))
+        .join(residents, [*keys, *CELL])
+        .where(F.col("visitor") != F.col(owner))
+    )
+
+
 def _with_owner(sightings: DataFrame, keys: list[str]) -> DataFrame:
     """Add `owner`: the `crowd` to which a box belongs, or else its `job`.
 
@@ -118,12 +134,7 @@ def link_tracks(sightings: DataFrame, keys: Sequence[str]) -> DataFrame:
             sole_job.alias("job_id"), F.min("track_id").alias("track_id")
         )
     )
-    # Naming the other owner in the join key means that boxes of one owner never meet.
-    visits = (
-        in_search_cells(owned.withColumnRenamed("owner", "visitor"))
-        .join(as_lookup(filed.select(*keys, *CELL, "owner").distinct(), "_row"), [*keys, *CELL])
-        .where(F.col("visitor") != F.col("owner"))
-    )
+    visits = visits_to_others(owned, filed, keys, "owner")
     of_other_job = ~F.col("job_id").eqNullSafe(F.col("match_job_id"))
     to_crowds = join_matches(
         visits.where(crowd.isNotNull()), filed, [*keys, "owner"], "left_semi", of_other_job

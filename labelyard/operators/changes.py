@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from labelyard.functions.dates import utc_day
 from labelyard.operators.jobs import is_accepted
-from labelyard.operators.ordered import slice_large_groups
+from labelyard.operators.ordered import AnyWindow, in_order
 
 # A job's changes happened in this order. When they arrived is of no account.
 CHANGE_ORDER = ("updated_date", "change_id")
@@ -60,30 +60,33 @@ def arrival_batches(changes: DataFrame, cuts: Sequence[datetime]) -> list[DataFr
     return [*batches, rest]
 
 
-def stage_history(changes: DataFrame) -> DataFrame:
-    """Return one row per job and unbroken stay in a state: a stage, or `deleted`.
-
-    The columns are job_id, version (from 1), state, valid_from, valid_to, n_changes and next_state.
-    valid_to and next_state are null for the stay that still lasts.
-    """
-    state = F.when(is_delete(), "deleted").otherwise(F.col("stage")).alias("state")
-    rows, window = slice_large_groups(
-        changes.select("job_id", *CHANGE_ORDER, state).distinct(), ["job_id"], CHANGE_ORDER
+def _stays(window: AnyWindow, steps: DataFrame) -> DataFrame:
+    steps = window.neighbours(
+        steps,
+        previous={"previous_id": "change_id", "previous_state": "state"},
+        following={"next_date": "updated_date", "next_state": "state"},
     )
-    rows = window.neighbours(
-        rows.withColumn("step", F.struct(*CHANGE_ORDER, "state")),
-        previous={"before": "step"},
-        following={"after": "step"},
-    )
-    enters = (F.col("before").isNull() | ~F.col("before.state").eqNullSafe(F.col("state"))).cast("int")
-    rows = window.preceding(rows, sums={"earlier_stays": enters})
-    leaving = F.when(F.count("after") == F.count("*"), F.max("after"))
+    state = F.col("state")
+    enters = (F.isnull("previous_id") | ~state.eqNullSafe(F.col("previous_state"))).cast("int")
+    leaves = ~state.eqNullSafe(F.col("next_state"))
     return (
-        rows.groupBy("job_id", (F.col("earlier_stays") + enters).alias("version"), "state")
+        window.sum_before(steps, "earlier_stays", enters)
+        .groupBy("job_id", (F.col("earlier_stays") + enters).alias("version"), "state")
         .agg(
             F.min("updated_date").alias("valid_from"),
-            leaving["updated_date"].alias("valid_to"),
+            F.max(F.when(leaves, F.col("next_date"))).alias("valid_to"),
             F.count("*").alias("n_changes"),
-            leaving["state"].alias("next_state"),
+            F.max(F.when(leaves, F.col("next_state"))).alias("next_state"),
         )
     )
+
+
+def stage_history(changes: DataFrame) -> DataFrame:
+    """Return one row per job and unbroken stay in a state: a stage, or `deleted`.
+
+    The columns are job_id, version (from 1), state, valid_from, valid_to, n_changes and next_state.
+    valid_to and next_state are null for the stay that still lasts.
+    """
+    state = F.when(is_delete(), "deleted").otherwise(F.col("stage")).alias("state")
+    steps = changes.select("job_id", *CHANGE_ORDER, state).distinct()
+    return in_order(steps, ["job_id"], CHANGE_ORDER, _stays)

@@ -1,9 +1,11 @@
 """Track filling over a job's whole segment, and the label table built on it.
 
-A job's *live* frames are those of its segment that aren't deleted. Only keyframes on live frames
-with a known `outside` flag *count*. Each frame with counting keyframes opens an interval that lasts
-until the track's next such frame or the segment's end. In it, the track shows the distinct outlines
-of those keyframes that have `outside` false.
+Only keyframes on live frames with a known `outside` flag *count*. Each frame with counting
+keyframes opens an interval that lasts until the track's next such frame or the segment's end. In
+it, the track shows the distinct outlines of those keyframes that have `outside` false.
+
+Intervals are worked out from masks of frame numbers. Outlines, which are long, join in afterwards
+and are repeated for each frame as late as possible.
 """
 
 from dataclasses import dataclass
@@ -13,25 +15,17 @@ from pyspark.sql import functions as F
 
 from labelyard.functions import masks
 from labelyard.operators.annotations import SHAPE, TRACK
-from labelyard.operators.images import across_images
+from labelyard.operators.images import across_images, by_image_count
 from labelyard.operators.jobs import jobs_with_segment
 from labelyard.operators.keyed_words import (
-    first_keyed,
-    in_track_order,
+    counting_only,
+    from_later_word,
     keyed_words,
-    link_words,
     next_in_word,
     next_keyed,
 )
-from labelyard.operators.live_frames import (
-    DeletedFrames,
-    each_frame,
-    live_rank,
-    previous_live,
-    with_earlier_frames,
-    with_word,
-)
-from labelyard.operators.relations import as_lookup
+from labelyard.operators.live_frames import live_rank, live_words, previous_live, with_other_words
+from labelyard.operators.words import as_words, each_frame, split_into_words, with_word
 from labelyard.sources import Tables
 from labelyard.storage.scratch import materialize
 
@@ -40,18 +34,53 @@ LABEL_TABLE_SCHEMA = (
     "frame int, file_name string, class string, points string"
 )
 
-_SEGMENT = ("start_frame", "stop_frame")
 
+def _track_words(keyframes: DataFrame, tracks: DataFrame, job_words: DataFrame) -> DataFrame:
+    words = keyed_words(keyframes).join(tracks, "track_id").join(job_words, ["job_id", "word"])
+    return counting_only(words, F.col("live"))
 
-def in_segment() -> Column:
-    """Whether a row's frame lies in its job's segment."""
-    return F.col("frame").between(*map(F.col, _SEGMENT))
 
-
-def _interval() -> dict[str, Column]:
+def _interval() -> list[Column]:
     frame = F.col("frame")
     last_frame = F.coalesce(next_keyed(frame) - 1, "stop_frame").cast("int")
-    return {"first_frame": frame, "last_frame": last_frame}
+    return [frame.alias("first_frame"), last_frame.alias("last_frame")]
+
+
+def intervals(tables: Tables) -> DataFrame:
+    """Return the intervals of all tracks, hidden ones too, without listing their frames.
+
+    Besides job_id, track_id, first_frame, last_frame and visible there are n_frames, the number of
+    live frames, and last_live, the greatest of them. next_visible is the `visible` of the track's
+    next interval, null for its last.
+    """
+
+    def boundary(frame: Column) -> Column:
+        facts = F.struct(
+            live_rank(frame).alias("n_live"),
+            previous_live(frame).alias("last_live"),
+            masks.contains(F.col("shown"), frame).alias("visible"),
+        )
+        return F.when(frame.isNotNull(), facts)
+
+    job_words = with_other_words(live_words(tables, jobs_with_segment(tables)))
+    words = _track_words(tables.keyframes, tables.tracks, job_words)
+    words = words.withColumn("later", from_later_word(boundary(F.col("first_key"))))
+    job_end = F.struct("n_live", "last_live", F.lit(None).cast("boolean").alias("visible"))
+    frame = F.col("frame")
+    return (
+        each_frame(words, "keyed")
+        .withColumn("next_key", next_in_word(frame))
+        .withColumn("end", F.coalesce(boundary(F.col("next_key")), "later", job_end))
+        .select(
+            "job_id",
+            "track_id",
+            *_interval(),
+            masks.contains(F.col("shown"), frame).alias("visible"),
+            (F.col("end.n_live") - live_rank(frame)).alias("n_frames"),
+            "end.last_live",
+            F.col("end.visible").alias("next_visible"),
+        )
+    )
 
 
 @dataclass(frozen=True)
@@ -59,115 +88,75 @@ class CorrectedFill:
     """Some jobs of a source, whose tracks and labels follow the corrected rules.
 
     Attributes:
-        jobs: job_id, project_id, data_id, start_frame, stop_frame and the `job_columns`.
+        job_words: the jobs' `live_words`, with project_id, data_id and the `job_columns`.
+        images: at least the images of the jobs' uploads.
     """
 
     tables: Tables
-    jobs: DataFrame
-    deleted: DeletedFrames
+    job_words: DataFrame
+    images: DataFrame
     job_columns: tuple[str, ...]
 
     @classmethod
-    def of(cls, tables: Tables, jobs: DataFrame | None = None, *job_columns: str) -> "CorrectedFill":
+    def of(
+        cls, tables: Tables, jobs: DataFrame | None = None, *job_columns: str
+    ) -> "CorrectedFill":
         """Take `jobs`, by default all that have a segment. Labels will carry the `job_columns`."""
-        jobs = jobs_with_segment(tables) if jobs is None else jobs
-        jobs = jobs.select("job_id", "project_id", "data_id", *_SEGMENT, *job_columns)
-        return cls(tables, materialize(jobs, "jobs"), DeletedFrames.of(tables.uploads), job_columns)
-
-    def job_words(self) -> DataFrame:
-        """Return each job once per word of its segment, with the mask of its `live` frames."""
-        return self.deleted.live_words(self.jobs, *_SEGMENT)
-
-    def on_live_frames(self, rows: DataFrame) -> DataFrame:
-        """Keep the rows whose frame is live in their job, adding the job's columns."""
-        flagged = self.deleted.flag(rows.join(self.jobs, "job_id").where(in_segment()))
-        return flagged.where(~F.col("deleted")).drop("deleted")
+        words = live_words(tables, jobs_with_segment(tables) if jobs is None else jobs)
+        kept = ("job_id", "word", "live", "stop_frame", "project_id", "data_id", *job_columns)
+        words = materialize(words.select(*kept), "live-frames")
+        images = tables.images
+        if jobs is not None:
+            images = images.join(words, "data_id", "left_semi")
+        return cls(tables, words, images, job_columns)
+
+    def live_only(self, words: DataFrame) -> DataFrame:
+        """Narrow the mask `frames` of each row to its job's live frames; add the job's columns."""
+        frames = F.col("frames").bitwiseAND(F.col("live"))
+        joined = words.join(self.job_words, ["job_id", "word"])
+        return joined.withColumn("frames", frames).where(F.col("frames") != 0)
 
     def track_spans(self, keyframes: DataFrame) -> DataFrame:
-        """Return each outline that a track shows, with the first_frame and last_frame of its interval.
-
-        The columns of the track and of its job come along.
-        """
-        words = self.deleted.with_live(self._keyed(keyframes).join(self.jobs, "job_id"), *_SEGMENT)
-        outlines = keyframes.where(~F.col("outside")).select("track_id", "frame", "points")
+        """Return each outline that a track shows, with first_frame and last_frame of its interval."""
+        words = _track_words(keyframes, self.tables.tracks, self.job_words)
         return (
-            with_word(outlines.distinct())
-            .join(self._counting(words), ["track_id", "word"])
+            with_word(keyframes.where(~F.col("outside")))
+            .join(words, ["track_id", "word"])
             .where(masks.contains(F.col("keyed"), F.col("frame")))
-            .withColumns(_interval())
-            .select(*self.jobs.columns, "track_id", "label_id", *_interval(), "points")
+            .select("job_id", "track_id", "label_id", "points", *_interval())
+            .distinct()
         )
 
     def fill(self, spans: DataFrame) -> DataFrame:
-        """Expand `track_spans` to one row per live frame and outline, which was drawn at key_frame."""
+        """Expand `track_spans` to one row per live frame and outline, drawn at key_frame."""
+        filled = each_frame(self.live_only(split_into_words(spans)))
         key_frame = F.col("first_frame").alias("key_frame")
-        return self.deleted.expand(spans).select("job_id", "track_id", "frame", "points", key_frame)
+        return filled.select("job_id", "track_id", "frame", "points", key_frame)
 
-    def intervals(self) -> DataFrame:
-        """Return all intervals, hidden ones too, without listing their frames.
-
-        Besides job_id, track_id, first_frame, last_frame and visible there are n_frames, the number
-        of live frames, and last_live, the greatest of them. next_visible is the `visible` of the
-        track's next interval, null for its last.
-        """
-        job_words = self.job_words()
-        job_ends = job_words.groupBy("job_id").agg(
-            F.struct(
-                F.sum(F.bit_count("live")).alias("rank"),
-                F.max(masks.highest(F.col("word"), F.col("live"))).cast("int").alias("previous"),
-                F.lit(None).cast("boolean").alias("visible"),
-            ).alias("job_end")
-        )
-        ranked = with_earlier_frames(job_words).join(as_lookup(job_ends, "job_id"), "job_id")
-
-        def boundary(frame: Column) -> Column:
-            facts = F.struct(
-                live_rank(frame).alias("rank"),
-                previous_live(frame).alias("previous"),
-                masks.contains(F.col("shown"), frame).alias("visible"),
-            )
-            return F.when(frame.isNotNull(), facts)
-
-        words = (
-            self._counting(self._keyed(self.tables.keyframes).join(ranked, ["job_id", "word"]))
-            .withColumn("first_key", first_keyed())
-            .withColumn("next_word", F.lead(boundary(F.col("first_key"))).over(in_track_order()))
+    def label_words(self) -> DataFrame:
+        """Return the labels before they meet the images: one row per word, with a mask `frames`."""
+        shared = ("job_id", "label_id", "points", "word", "frames")
+        shapes = as_words(self.tables.shapes).select(
+            *shared, F.lit(SHAPE).alias("kind"), F.col("shape_id").alias("source_id")
         )
-        frame = F.col("frame")
+        tracks = split_into_words(self.track_spans(self.tables.keyframes))
         return (
-            each_frame(words, "keyed")
-            .withColumns({**_interval(), "next_key": next_in_word(frame)})
-            .withColumn("end", F.coalesce(boundary(F.col("next_key")), "next_word", "job_end"))
-            .select(
-                "job_id",
-                "track_id",
-                *_interval(),
-                masks.contains(F.col("shown"), frame).alias("visible"),
-                (F.col("end.rank") - live_rank(frame)).alias("n_frames"),
-                F.col("end.previous").alias("last_live"),
-                F.col("end.visible").alias("next_visible"),
-            )
-        )
-
-    def label_spans(self) -> DataFrame:
-        """Return static shapes, as spans of one frame, and `track_spans` with kind and class."""
-        shapes = self.tables.shapes.join(self.jobs, "job_id").where(in_segment())
-        shapes = shapes.withColumns(dict.fromkeys(_interval(), F.col("frame")))
-        shared = (*self.jobs.columns, "label_id", *_interval(), "points")
-        return (
-            shapes.select(*shared, F.lit(SHAPE).alias("kind"), F.col("shape_id").alias("source_id"))
-            .union(self.track_spans(self.tables.keyframes).select(*shared, F.lit(TRACK), "track_id"))
+            self.live_only(shapes.union(tracks.select(*shared, F.lit(TRACK), "track_id")))
             .join(self.tables.labels.withColumnRenamed("name", "class"), "label_id")
+            .drop("label_id", "live", "stop_frame")
         )
 
-    def labels(self) -> DataFrame:
+    def counted_words(self) -> DataFrame:
+        """Return `label_words` on frames that have images, with the columns of `by_image_count`."""
+        return by_image_count(self.label_words(), self.images)
+
+    def labels(self, words: DataFrame | None = None) -> DataFrame:
         """Return each static shape and visible track on each image of a live frame.
 
         The columns are those of `LABEL_TABLE_SCHEMA`, where source_id is the shape's or the track's
-        id, and the `job_columns`.
+        id, and the `job_columns`. `words` stands in for `label_words`.
         """
-        images = self.deleted.flag(self.tables.images).where(~F.col("deleted"))
-        return across_images(self.label_spans(), images).select(
+        return across_images(self.label_words() if words is None else words, self.images).select(
             "project_id",
             "job_id",
             "kind",
@@ -180,14 +169,6 @@ class CorrectedFill:
             *self.job_columns,
         )
 
-    def _keyed(self, keyframes: DataFrame) -> DataFrame:
-        flagged = keyframes.where(F.col("outside").isNotNull())
-        return keyed_words(flagged, "frame", ~F.col("outside")).join(self.tables.tracks, "track_id")
-
-    @staticmethod
-    def _counting(words: DataFrame) -> DataFrame:
-        return link_words(words.withColumn("keyed", F.col("keyed").bitwiseAND(F.col("live"))))
-
 
 def label_table(tables: Tables, jobs: DataFrame | None = None) -> DataFrame:
     """Return the corrected labels of `jobs`, by default of all. See `CorrectedFill.labels`."""

@@ -1,12 +1,12 @@
-"""Finding the images that belong to frames, to ranges of frames and to places in an upload."""
+"""Finding the images that belong to frames, to masks of frames and to places in an upload."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelyard.operators.ordered import slice_large_groups
-
-# Ranges meet images in blocks of 2^4 frames.
-_BLOCK_SHIFT = 4
+from labelyard.functions import masks
+from labelyard.operators.ordered import with_position
+from labelyard.operators.relations import as_lookup
+from labelyard.operators.words import with_word
 
 
 def _never_broadcast(images: DataFrame) -> DataFrame:
@@ -19,25 +19,46 @@ def on_images(rows: DataFrame, images: DataFrame) -> DataFrame:
     return rows.join(_never_broadcast(images), ["data_id", "frame"])
 
 
-def across_images(spans: DataFrame, images: DataFrame, how: str = "inner") -> DataFrame:
-    """Pair each row with every image of its data_id from first_frame through last_frame.
+def across_images(
+    words: DataFrame, images: DataFrame, *conditions: Column, keep_bare: bool = False
+) -> DataFrame:
+    """Pair each row with every image of its data_id whose frame is in the row's mask `frames`.
 
-    A span is shuffled once per block of frames and only becomes one row per frame inside the join.
-    Long spans are spread over many tasks. With `how` set to `left`, images without a span stay.
-    The result still has the `block` by which, with data_id, it is partitioned.
+    A label is shuffled once per word and only becomes one row per frame inside the join. Pairs must
+    also meet the `conditions`. With `keep_bare`, images that no row reaches stay. The result is
+    partitioned by data_id and word.
     """
-    first, last = F.col("first_frame"), F.col("last_frame")
-    blocks = F.sequence(F.shiftright(first, _BLOCK_SHIFT), F.shiftright(last, _BLOCK_SHIFT))
-    pieces = spans.withColumnRenamed("data_id", "_upload").withColumn("_block", F.explode(blocks))
+    words = words.withColumnsRenamed({"data_id": "_upload", "word": "_word"})
+    images = _never_broadcast(with_word(images))
     meet = [
         F.col("data_id") == F.col("_upload"),
-        F.col("block") == F.col("_block"),
-        F.col("frame").between(first, last),
+        F.col("word") == F.col("_word"),
+        masks.contains(F.col("frames"), F.col("frame")),
+        *conditions,
     ]
-    blocked = _never_broadcast(images.withColumn("block", F.shiftright("frame", _BLOCK_SHIFT)))
-    # The join buffers its right side key by key, and a block has few images but any number of spans.
-    joined = pieces.join(blocked, meet) if how == "inner" else blocked.join(pieces, meet, how)
-    return joined.drop("_upload", "_block")
+    # The join buffers its right side key by key, and a word has few images but any number of rows.
+    joined = images.join(words, meet, "left") if keep_bare else words.join(images, meet)
+    return joined.drop("_upload", "_word", "frames")
+
+
+def by_image_count(words: DataFrame, images: DataFrame) -> DataFrame:
+    """Split each row's mask `frames` by the number of images that a frame has, `n_copies`.
+
+    Frames without an image drop out. `n_labels` is the number of rows that `across_images` would
+    make, so reports can count labels without producing them.
+    """
+    layers = (
+        with_word(images.groupBy("data_id", "frame").agg(F.count("*").alias("n_copies")))
+        .groupBy("data_id", "word", "n_copies")
+        .agg(masks.gather(F.col("frame")).alias("pictured"))
+    )
+    frames = F.col("frames").bitwiseAND(F.col("pictured"))
+    return (
+        words.join(as_lookup(layers, "word"), ["data_id", "word"])
+        .where(frames != 0)
+        .withColumns({"frames": frames, "n_labels": F.bit_count(frames) * F.col("n_copies")})
+        .drop("pictured")
+    )
 
 
 def with_list_position(images: DataFrame) -> DataFrame:
@@ -46,7 +67,5 @@ def with_list_position(images: DataFrame) -> DataFrame:
     The place equals the frame only while an upload has each frame exactly once. Images without an
     upload drop out.
     """
-    sliced, window = slice_large_groups(
-        images.where(F.col("data_id").isNotNull()), ["data_id"], ["frame", "image_id"]
-    )
-    return window.positions(sliced, "pos").select(*images.columns, "pos")
+    in_upload = images.where(F.col("data_id").isNotNull())
+    return with_position(in_upload, ["data_id"], ["frame", "image_id"], "pos")

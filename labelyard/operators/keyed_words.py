@@ -1,42 +1,61 @@
 """Finding the next keyframe of a track without sorting the track's keyframes.
 
-A track's keyed frames are first merged into one mask per word of 64 frames. Within a word, the next
-keyed frame is the next bit. Only the words go through a window, so even a track with a third of all
-keyframes sends one task no more than a short row for each 64 frames that it spans.
+A track's keyframes are first merged into one row of masks per word of 64 frames. Within a word, the
+next keyframe is the next bit. Only the words go through a window, so even a track with a third of
+all keyframes sends one task no more than a short row for each 64 frames that it spans.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelyard.functions import masks
+from labelyard.operators.words import with_word
 
 
-def in_track_order() -> WindowSpec:
-    """The window over a track's words."""
-    return Window.partitionBy("track_id").orderBy("word")
+def keyed_words(keyframes: DataFrame) -> DataFrame:
+    """Return three masks per track_id and word.
+
+    They hold the frames with any keyframe (`drawn`), with one whose `outside` flag is known
+    (`keyed`), and with one that shows the object (`shown`).
+    """
+    frame, outside = F.col("frame"), F.col("outside")
+    return (
+        with_word(keyframes)
+        .groupBy("track_id", "word")
+        .agg(
+            masks.gather(frame).alias("drawn"),
+            masks.gather(frame, outside.isNotNull()).alias("keyed"),
+            masks.gather(frame, ~outside).alias("shown"),
+        )
+    )
 
 
-def keyed_words(keyframes: DataFrame, frame: str, shows: Column, *constants: str) -> DataFrame:
-    """Return per track_id and word the masks of all frames, `keyed`, and of those that are `shown`.
+def counting_only(words: DataFrame, counting: Column) -> DataFrame:
+    """Narrow `keyed` and `shown` to the mask `counting`, and prepare the words for `next_keyed`.
 
-    `constants` are columns that have one value per track, and are passed on.
+    This adds `first_key`, the word's first keyed frame, which is null if none is left.
     """
-    bit = masks.bit_of(F.col(frame))
-    word = masks.word_of(F.col(frame)).alias("word")
-    return keyframes.groupBy("track_id", word, *constants).agg(
-        F.bit_or(bit).alias("keyed"), F.bit_or(F.when(shows, bit).otherwise(0)).alias("shown")
+    narrowed = {name: F.col(name).bitwiseAND(counting) for name in ("keyed", "shown")}
+    first_key = masks.lowest(F.col("word"), narrowed["keyed"])
+    return words.withColumns({**narrowed, "first_key": first_key}).withColumn(
+        "later_key", from_later_word(F.col("first_key"))
     )
 
 
-def first_keyed() -> Column:
-    """The first keyed frame of the row's word."""
-    return masks.lowest(F.col("word"), F.col("keyed"))
+def _backwards():
+    return Window.partitionBy("track_id").orderBy(F.desc("word"))
+
+
+def from_later_word(value: Column) -> Column:
+    """`value` in the nearest later word of the track in which it isn't null."""
+    later = _backwards().rowsBetween(Window.unboundedPreceding, -1)
+    return F.last(value, ignorenulls=True).over(later)
 
 
-def link_words(words: DataFrame) -> DataFrame:
-    """Add `next_word_key`, the first keyed frame of the track's next word that has one."""
-    keyed = words.where(F.col("keyed") != 0)
-    return keyed.withColumn("next_word_key", F.lead(first_keyed()).over(in_track_order()))
+def first_keyed_of_track() -> Column:
+    """The track's first keyed frame, null if it has none."""
+    whole = _backwards().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.min("first_key").over(whole)
 
 
 def next_in_word(frame: Column) -> Column:
@@ -45,5 +64,5 @@ def next_in_word(frame: Column) -> Column:
 
 
 def next_keyed(frame: Column) -> Column:
-    """The track's keyed frame after `frame`, on a row of `link_words`; null after the last."""
-    return F.coalesce(next_in_word(frame), "next_word_key")
+    """The track's keyed frame after `frame`, a frame of the row's word; null after the last."""
+    return F.coalesce(next_in_word(frame), "later_key")

@@ -3,144 +3,145 @@
 A keyframe is repeated on the frames after it until the track's next keyframe. The *legacy* rules
 differ from the corrected ones in `labelyard.operators.corrected_fill` as follows.
 
-* The frame range is taken from the job's *namesake*, the segment whose id equals the job's id. It
-  runs from that segment's start_frame through stop_frame minus start_frame. The frames in it that
-  aren't deleted are *active*; spaces in the list of deleted frames are not trimmed.
+* The frame range is the one of `labelyard.operators.legacy_jobs`. The frames in it that aren't
+  deleted are *active*; spaces in the list of deleted frames are not trimmed.
+* A keyframe on a frame without an image is ignored.
 * A keyframe on an inactive frame is exported as it is, even if it says that the object has left,
   and neither starts nor ends a repetition.
 * All keyframes just before the range, or on frame 0 if the range's first frame is deleted, *seed*
   it: they are repeated whatever their `outside` flag says.
-* Nothing is repeated onto or across an active frame 0, and only there do equal rows stay doubled.
-* A repeated row takes the path at its frame's *position* in the namesake's image list.
+* Nothing is repeated onto or across an active frame 0, and there equal rows stay doubled.
+* A repeated row takes the path at its frame's *position* in the image list.
 
-Jobs for which these rules have no answer are *faulty* and yield no rows; see `FAULTS`.
+Jobs for which these rules have no answer are *faulty* and yield no rows.
 
-No step walks through frames. The gaps between a track's keyframes are worked out from frame numbers
-alone and only become rows inside the join with the images, so the work is proportional to the output.
+No step walks through frames. What becomes of a keyframe is read off masks of frame numbers, and its
+repetitions only turn into rows inside the one join with the images.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelyard.functions import masks
-from labelyard.operators.annotations import SHAPE, TRACK, resolve_keyframes, resolve_shapes
+from labelyard.operators.annotations import SHAPE, TRACK
+from labelyard.operators.deleted_frames import DeletedFrames, listed_frames
 from labelyard.operators.images import across_images, with_list_position
-from labelyard.operators.keyed_words import keyed_words, link_words, next_keyed
-from labelyard.operators.live_frames import DeletedFrames, each_frame
-from labelyard.operators.relations import as_lookup, union_all
+from labelyard.operators.keyed_words import (
+    counting_only,
+    first_keyed_of_track,
+    keyed_words,
+    next_keyed,
+)
+from labelyard.operators.legacy_jobs import SHORT_PATHS, job_setups
+from labelyard.operators.relations import as_lookup
+from labelyard.operators.words import as_words, each_frame, split_into_words, with_word
 from labelyard.sources import Tables
 from labelyard.storage.scratch import materialize
 
-# Why a job can't be exported, in order of precedence.
-NO_DATA, NULL_DELETED_FRAMES, NO_BOUNDS, SHORT_PATHS = FAULTS = (
-    "no_data",  # its segment, task or upload is missing
-    "null_deleted_frames",  # its upload's list of deleted frames is null
-    "no_bounds",  # it has no namesake that some job works on
-    "short_paths",  # a row would be repeated onto a position that the image list doesn't have
+# Where an exported row comes from.
+STATIC, DRAWN, STRAY, CARRIED, SEEDED = (
+    "static",  # a static shape
+    "drawn",  # a visible keyframe on an active frame
+    "stray",  # any keyframe on an inactive frame
+    "carried",  # the repetition of a drawn keyframe
+    "seeded",  # the repetition of a seed
 )
 
 TRACK_COLUMNS = ("job_id", "path", "name", "track_id", "points", "outside", "frame")
 
 
-def namesake_ranges(tables: Tables) -> DataFrame:
-    """Return job_id, start_frame, stop_frame and the upload `list_id` that the legacy rules use."""
-    return (
-        tables.segments.join(tables.jobs, "segment_id", "left_semi")
-        .join(tables.tasks, "task_id", "left")
-        .select(
-            F.col("segment_id").alias("job_id"),
-            F.col("start_frame").cast("bigint"),
-            (F.col("stop_frame").cast("bigint") - F.col("start_frame")).alias("stop_frame"),
-            F.col("data_id").alias("list_id"),
+def _upload_words(tables: Tables) -> DataFrame:
+    """Return per data_id and word the frames that have an image and those that are deleted."""
+    frame, is_image = F.col("frame"), F.col("is_image")
+    images = tables.images.select("data_id", frame, F.lit(True).alias("is_image"))
+    listed = listed_frames(tables.uploads, trim=False).withColumn("is_image", F.lit(False))
+    words = (
+        with_word(images.union(listed))
+        .groupBy("data_id", "word")
+        .agg(
+            masks.gather(frame, is_image).alias("pictured"),
+            masks.gather(frame, ~is_image).alias("deleted"),
         )
     )
+    return as_lookup(words, "word")
 
 
-def job_setups(tables: Tables, jobs: DataFrame, deleted: DeletedFrames) -> DataFrame:
-    """Return what the fill must know about each job, and any fault that shows without tracks."""
-    uploads = tables.uploads.select(
-        "data_id",
-        F.col("deleted_frames").isNotNull().alias("has_list"),
-        (F.find_in_set(F.lit("0"), "deleted_frames") > 0).alias("zero_deleted"),
-    )
-    list_sizes = tables.images.groupBy(F.col("data_id").alias("list_id")).count()
-    ranges = (
-        jobs.select("job_id", "data_id")
-        .join(namesake_ranges(tables), "job_id", "left")
-        .join(as_lookup(list_sizes, "list_id"), "list_id", "left")
-        .join(uploads, "data_id", "left")
-    )
-    start = F.col("start_frame")
-    reason = (
-        F.when(F.col("has_list").isNull(), NO_DATA)
-        .when(~F.col("has_list"), NULL_DELETED_FRAMES)
-        .when(start.isNull(), NO_BOUNDS)
+def _track_words(tables: Tables, setups: DataFrame) -> DataFrame:
+    """Return the `keyed_words` of jobs without a fault so far, with their `active` frames."""
+    usable = setups.where(F.col("reason").isNull()).drop("reason")
+    tracks = tables.tracks.join(usable, "job_id").join(tables.labels, "label_id")
+    in_range = masks.range_mask(F.col("word"), F.col("range_start"), F.col("range_stop"))
+    pictured = F.col("pictured")
+    words = (
+        keyed_words(tables.keyframes)
+        .join(tracks, "track_id")
+        .join(_upload_words(tables), ["data_id", "word"])
+        .withColumns(
+            {
+                "active": masks.without(in_range, F.col("deleted")),
+                "drawn": F.col("drawn").bitwiseAND(pictured),
+            }
+        )
     )
-    return deleted.flag(ranges, "start_frame").select(
-        "job_id",
-        "data_id",
-        "start_frame",
-        "stop_frame",
-        "zero_deleted",
-        "list_id",
-        F.zeroifnull("count").alias("list_size"),
-        F.when(F.col("deleted"), 0).otherwise(start - 1).alias("seed_frame"),
-        reason.alias("reason"),
+    return (
+        counting_only(words, F.col("active").bitwiseAND(pictured))
+        .withColumn("track_first_key", first_keyed_of_track())
+        .drop("label_id", "pictured", "deleted", "first_key")
     )
 
 
-def _keyframes(tables: Tables, setups: DataFrame, deleted: DeletedFrames) -> DataFrame:
-    """Return the resolved keyframes of jobs without a fault so far, marked as `active` or not."""
-    usable = setups.where(F.col("reason").isNull()).drop("reason")
-    active = F.col("frame").between(F.col("start_frame"), F.col("stop_frame")) & ~F.col("deleted")
-    keyframes = deleted.flag(resolve_keyframes(usable, tables)).withColumn("active", active)
-    return keyframes.drop("keyframe_id", "image_id", "label_id", "deleted")
+def _uses(keyframes: DataFrame, *columns: str) -> DataFrame:
+    """Return up to three rows for each keyframe, which must have the columns of its word.
 
+    Each names an `origin` and the frames, first_frame through last_frame, that it is meant for.
+    """
+    frame, start = F.col("frame"), F.col("range_start")
 
-def _anchors(keyframes: DataFrame) -> DataFrame:
-    """Return the keyframes that decide what follows them, each at the frame `anchor`.
+    def use(origin: str, first: Column, last: Column) -> Column:
+        return F.struct(
+            F.lit(origin).alias("origin"), first.alias("first_frame"), last.alias("last_frame")
+        )
 
-    A seed acts from just before the range. `repeats` is false for a keyframe that ends the track.
-    """
-    as_seed = F.when(F.col("frame") == F.col("seed_frame"), F.col("start_frame") - 1)
-    in_place = F.when(F.col("active") & F.col("outside").isNotNull(), F.col("frame"))
-    return (
-        keyframes.withColumn("anchor", F.explode(F.array(as_seed, in_place)))
-        .where(F.col("anchor").isNotNull())
-        .withColumn("repeats", (F.col("anchor") < F.col("start_frame")) | ~F.col("outside"))
+    def repetition(origin: str, first: Column, next_key: Column) -> Column:
+        before_zero = F.when((first <= 0) & ~F.col("zero_deleted"), -1)
+        return use(origin, first, F.least(next_key - 1, "range_stop", before_zero))
+
+    here, is_active = frame.cast("bigint"), masks.contains(F.col("active"), frame)
+    shows = is_active & ~F.col("outside")
+    uses = F.array(
+        F.when(shows, use(DRAWN, here, here)).when(~is_active, use(STRAY, here, here)),
+        F.when(shows, repetition(CARRIED, here + 1, next_keyed(frame))),
+        F.when(frame == F.col("seed_frame"), repetition(SEEDED, start, F.col("track_first_key"))),
     )
+    return keyframes.select(*columns, F.inline(uses)).where("first_frame <= last_frame")
 
 
-def _gaps(keyframes: DataFrame) -> DataFrame:
-    """Return the frames, first_frame through last_frame, over which each anchor is repeated."""
-    of_job = ("job_id", "data_id", "list_id", "list_size", "stop_frame", "zero_deleted")
-    words = link_words(keyed_words(_anchors(keyframes), "anchor", F.col("repeats"), *of_job))
-    anchor = F.col("anchor")
-    before_zero = F.when((anchor < 0) & ~F.col("zero_deleted"), -1)
-    last_frame = F.least(next_keyed(anchor) - 1, "stop_frame", before_zero)
-    return each_frame(words, "shown", "anchor", "bigint").withColumns(
-        {"first_frame": anchor + 1, "last_frame": last_frame}
-    )
+def _is_repetition() -> Column:
+    return F.col("origin").isin(CARRIED, SEEDED)
+
+
+def _placed(uses: DataFrame, deleted: DeletedFrames) -> DataFrame:
+    """Turn each use into masks of `frames`. Repetitions skip deleted frames."""
+    frames = masks.without(F.col("frames"), F.when(_is_repetition(), F.col("deleted")))
+    return deleted.beside(split_into_words(uses)).withColumn("frames", frames)
 
 
 def _exceeds_list() -> Column:
     """Whether a job's range has frames without a position. No other job can run short of paths."""
-    return (F.col("start_frame") < 0) | (F.col("stop_frame") >= F.col("list_size"))
+    return (F.col("range_start") < 0) | (F.col("range_stop") >= F.col("list_size"))
 
 
-def _faults(setups: DataFrame, keyframes: DataFrame, deleted: DeletedFrames) -> DataFrame:
-    """Return job_id and reason of the faulty jobs, without expanding any gap into frames."""
-    first, last = F.col("first_frame"), F.col("last_frame")
-    before_list = F.struct(first, F.least(last, F.lit(-1)).alias("last_frame"))
-    after_list = F.struct(F.greatest(first, "list_size").alias("first_frame"), last)
-    overhangs = _gaps(keyframes.where(_exceeds_list())).select(
-        "job_id", "data_id", F.inline(F.array(before_list, after_list))
-    )
+def _faults(setups: DataFrame, track_words: DataFrame, deleted: DeletedFrames) -> DataFrame:
+    """Return job_id and reason of the faulty jobs."""
+    hidden = ~masks.contains(F.col("shown"), F.col("frame"))
+    keyframes = each_frame(track_words.where(_exceeds_list()), "drawn").withColumn("outside", hidden)
+    repetitions = _uses(keyframes, "job_id", "data_id", "list_size").where(_is_repetition())
+    in_list = masks.range_mask(F.col("word"), F.lit(0), F.col("list_size") - 1)
     short = (
-        deleted.live_words(overhangs, "first_frame", "last_frame")
-        .where(F.col("live") != 0)
+        _placed(repetitions, deleted)
+        .where(masks.without(F.col("frames"), in_list) != 0)
         .select("job_id", F.lit(SHORT_PATHS).alias("reason"))
         .distinct()
     )
@@ -150,8 +151,8 @@ def _faults(setups: DataFrame, keyframes: DataFrame, deleted: DeletedFrames) ->
 def find_faults(tables: Tables, jobs: DataFrame) -> DataFrame:
     """Return job_id and reason of the faulty ones among `jobs`. No points or paths are read."""
     deleted = DeletedFrames.of(tables.uploads, trim=False)
-    setups = materialize(job_setups(tables, jobs, deleted), "job-setups")
-    return _faults(setups, _keyframes(tables, setups, deleted), deleted)
+    setups = materialize(job_setups(tables, jobs.select("job_id", "data_id"), deleted), "setups")
+    return _faults(setups, _track_words(tables, setups.where(_exceeds_list())), deleted)
 
 
 @dataclass(frozen=True)
@@ -164,94 +165,86 @@ class LegacyFill:
 
     faults: DataFrame
     _tables: Tables
+    _job_columns: tuple[str, ...]
     _setups: DataFrame
     _deleted: DeletedFrames
-    _keyframes: DataFrame
+    _track_words: DataFrame
 
     @classmethod
-    def of(cls, tables: Tables, jobs: DataFrame) -> "LegacyFill":
-        """Check `jobs` (job_id, data_id) and store the steps that the check and the fill share."""
+    def of(cls, tables: Tables, jobs: DataFrame, *job_columns: str) -> "LegacyFill":
+        """Check `jobs` (job_id, data_id). Verdicts and labels will carry the `job_columns`."""
         deleted = DeletedFrames.of(tables.uploads, trim=False)
-        setups = materialize(job_setups(tables, jobs, deleted), "job-setups")
-        keyframes = materialize(_keyframes(tables, setups, deleted), "keyframes")
-        faults = materialize(_faults(setups, keyframes, deleted), "faults")
-        return cls(faults, tables, setups, deleted, keyframes)
+        jobs = jobs.select("job_id", "data_id", *job_columns)
+        setups = materialize(job_setups(tables, jobs, deleted), "setups")
+        track_words = materialize(_track_words(tables, setups), "track-words")
+        faults = materialize(_faults(setups, track_words, deleted), "faults")
+        return cls(faults, tables, job_columns, setups, deleted, track_words)
 
     def verdicts(self) -> DataFrame:
         """Return job_id and reason of every checked job. The reason is null for a sound one."""
-        return self._setups.select("job_id").join(self.faults, "job_id", "left")
+        return self._setups.select("job_id", *self._job_columns).join(self.faults, "job_id", "left")
 
     def track_rows(self) -> DataFrame:
-        """Return the filled tracks as `TRACK_COLUMNS` and `origin`.
-
-        The origin is `drawn` for a keyframe on an active frame, `stray` for one on any other
-        frame, `carried` for the repetition of a drawn keyframe and `seeded` for that of a seed.
-        """
-        active, frame = F.col("active"), F.col("frame")
-        origin = F.when(active, "drawn").otherwise("stray").alias("origin")
-        shown = self._sound(self._keyframes).where(~active | ~F.col("outside"))
-        keeps_copies = ~active | (frame == 0)
-        return union_all(
-            [
-                shown.where(keeps_copies).select(*TRACK_COLUMNS, origin),
-                shown.where(~keeps_copies).select(*TRACK_COLUMNS, origin).distinct(),
-                self._repetitions(),
-            ]
-        )
+        """Return the filled tracks as `TRACK_COLUMNS` and `origin`."""
+        return self._on_images(self._filled_words()).select(*TRACK_COLUMNS, "origin")
 
     def labels(self) -> DataFrame:
         """Return job_id, kind, frame, file_name, class and points of all shapes and track rows.
 
         Static shapes are exported wherever they lie, on deleted frames too.
         """
-        jobs = self._sound(self._setups).select("job_id", "data_id")
-        parts = {
-            SHAPE: resolve_shapes(self._tables.shapes, jobs, self._tables),
-            TRACK: self.track_rows(),
-        }
-        return union_all(
-            rows.select(
-                "job_id",
-                F.lit(kind).alias("kind"),
-                "frame",
-                F.col("path").alias("file_name"),
-                F.col("name").alias("class"),
-                "points",
-            )
-            for kind, rows in parts.items()
+        jobs = self._sound(self._setups).select("job_id", "data_id", *self._job_columns)
+        shapes = as_words(self._tables.shapes).join(jobs, "job_id")
+        shapes = shapes.join(self._tables.labels, "label_id").select(
+            *jobs.columns, "name", "points", "word", "frames", F.lit(STATIC).alias("origin")
+        )
+        words = shapes.unionByName(self._filled_words().select(*shapes.columns))
+        return self._on_images(words).select(
+            "job_id",
+            F.when(F.col("origin") == STATIC, SHAPE).otherwise(TRACK).alias("kind"),
+            "frame",
+            F.col("path").alias("file_name"),
+            F.col("name").alias("class"),
+            "points",
+            *self._job_columns,
         )
 
     def _sound(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.faults, "job_id", "left_anti")
 
-    def _repetitions(self) -> DataFrame:
-        origin = F.when(F.col("anchor") < F.col("start_frame"), "seeded").otherwise("carried")
-        outlines = (
-            _anchors(self._keyframes)
-            .where("repeats")
-            .select("track_id", "anchor", "name", "points", "outside", origin.alias("origin"))
+    def _filled_words(self) -> DataFrame:
+        """Return the track rows as masks of `frames`, with the data_id that gives their paths."""
+        keyframes = (
+            with_word(self._tables.keyframes)
+            .join(self._sound(self._track_words), ["track_id", "word"])
+            .where(masks.contains(F.col("drawn"), F.col("frame")))
+        )
+        passed_on = ("job_id", *self._job_columns, "track_id", "name", "points", "outside")
+        origin = F.col("origin")
+        keeps_copies = (origin == STRAY) | ((origin == DRAWN) & (F.col("first_frame") == 0))
+        uses = (
+            _uses(keyframes, *passed_on, "data_id", "list_id", "keyframe_id")
+            .withColumn("keyframe_id", F.when(keeps_copies, F.col("keyframe_id")))
             .distinct()
         )
-        word, active = F.col("word"), F.col("live")
-        stretches = (
-            self._deleted.live_words(self._sound(_gaps(self._keyframes)), "first_frame", "last_frame")
-            .where(active != 0)
-            .select(
-                "job_id",
-                "track_id",
-                "anchor",
-                active,
-                F.col("list_id").alias("data_id"),
-                masks.lowest(word, active).alias("first_frame"),
-                masks.highest(word, active).alias("last_frame"),
-            )
+        upload = F.when(_is_repetition(), F.col("list_id")).otherwise(F.col("data_id"))
+        return _placed(uses, self._deleted).select(
+            *passed_on, "origin", "word", "frames", upload.alias("data_id")
         )
-        lists = self._setups.select(F.col("list_id").alias("data_id"))
-        listed = with_list_position(self._tables.images.join(lists, "data_id", "left_semi"))
-        by_position = listed.select("data_id", F.col("pos").alias("frame"), "path")
-        return (
-            across_images(outlines.join(stretches, ["track_id", "anchor"]), by_position)
-            .where(masks.contains(active, F.col("frame")))
-            .withColumn("frame", F.col("frame").cast("int"))
-            .select(*TRACK_COLUMNS, "origin")
+
+    def _on_images(self, words: DataFrame) -> DataFrame:
+        """Give each frame of `words` its paths: by position for repetitions, else by frame."""
+        uploads = self._setups.select(F.explode(F.array("data_id", "list_id")).alias("data_id"))
+        same_file = Window.partitionBy("data_id", "own_frame", "path").orderBy("pos")
+        # An image whose position isn't its frame is offered under both numbers.
+        images = (
+            with_list_position(self._tables.images.join(uploads, "data_id", "left_semi"))
+            .select("data_id", "path", "pos", F.col("frame").alias("own_frame"))
+            .withColumn("is_copy", F.row_number().over(same_file) > 1)
+            .withColumn("frame", F.explode(F.array_distinct(F.array("own_frame", "pos"))))
         )
+        frame = F.col("frame")
+        wanted = F.when(_is_repetition(), F.col("pos")).otherwise(F.col("own_frame"))
+        merged = F.col("is_copy") & (F.col("origin") == DRAWN) & (frame != 0)
+        found = across_images(words, images, (frame == wanted) & ~merged)
+        return found.withColumn("frame", frame.cast("int"))

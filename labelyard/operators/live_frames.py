@@ -1,91 +1,41 @@
-"""The frames that a job really covers: its frame range without the upload's deleted frames.
+"""A job's *live* frames: those of its segment that aren't deleted from its upload."""
 
-Sets of frames are kept as masks (see `labelyard.functions.masks`), so that neither a long video nor
-a long list of deleted frames is ever attached to a row or gathered in a task.
-"""
-
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelyard.functions import masks
-from labelyard.operators.ordered import along
-from labelyard.operators.relations import as_lookup
-
-
-def named_frame(text: Column) -> Column:
-    """The frame whose plain decimal form is exactly `text`; null for `05`, ` 5`, `+5` or `None`."""
-    frame = text.try_cast("int")
-    return F.when(frame.cast("string") == text, frame)
-
-
-def with_word(rows: DataFrame, frame: str = "frame") -> DataFrame:
-    """Add the `word` that holds each row's frame."""
-    return rows.withColumn("word", masks.word_of(F.col(frame)))
-
-
-def split_into_words(ranges: DataFrame, first: str, last: str) -> DataFrame:
-    """Repeat each row for every `word` that its frame range reaches. Empty ranges drop out."""
-    words = F.sequence(masks.word_of(F.col(first)), masks.word_of(F.col(last)))
-    return ranges.withColumn("word", F.explode(F.when(F.col(first) <= F.col(last), words)))
-
-
-def each_frame(words: DataFrame, mask: str, name: str = "frame", kind: str = "int") -> DataFrame:
-    """Repeat each row for every frame in its `mask`, in a column of the given name and type."""
-    word, members = F.col("word"), F.col(mask)
-    ends = [end(word, members).cast(kind) for end in (masks.lowest, masks.highest)]
-    spanned = words.withColumn(name, F.explode(F.sequence(*ends)))
-    return spanned.where(masks.contains(members, F.col(name)))
-
-
-@dataclass(frozen=True)
-class DeletedFrames:
-    """The deleted frames of all uploads: one `deleted` mask per data_id and word that has any."""
-
-    words: DataFrame
-
-    @classmethod
-    def of(cls, uploads: DataFrame, trim: bool = True) -> "DeletedFrames":
-        """Parse the uploads' lists. Without `trim`, the second element of `2, 5` names no frame."""
-        element = F.trim("element") if trim else F.col("element")
-        frame = F.col("frame")
-        words = (
-            uploads.select("data_id", F.explode(F.split("deleted_frames", ",")).alias("element"))
-            .select("data_id", named_frame(element).alias("frame"))
-            .where(frame.isNotNull())
-            .groupBy("data_id", masks.word_of(frame).alias("word"))
-            .agg(F.bit_or(masks.bit_of(frame)).alias("deleted"))
-        )
-        return cls(as_lookup(words, "word"))
-
-    def flag(self, rows: DataFrame, frame: str = "frame") -> DataFrame:
-        """Add `deleted`, which says whether a row's frame is deleted in its upload. Never null."""
-        deleted = F.coalesce(masks.contains(F.col("deleted"), F.col(frame)), F.lit(False))
-        joined = with_word(rows, frame).join(self.words, ["data_id", "word"], "left")
-        return joined.withColumn("deleted", deleted).drop("word")
-
-    def with_live(self, words: DataFrame, first: str, last: str) -> DataFrame:
-        """Add `live`: the undeleted frames of each row's word that lie in its frame range."""
-        covered = masks.range_mask(F.col("word"), F.col(first), F.col(last))
-        joined = words.join(self.words, ["data_id", "word"], "left")
-        return joined.withColumn("live", masks.without(covered, F.col("deleted"))).drop("deleted")
-
-    def live_words(self, ranges: DataFrame, first: str, last: str) -> DataFrame:
-        """Split frame ranges into words, each with its `live` mask."""
-        return self.with_live(split_into_words(ranges, first, last), first, last)
-
-    def expand(self, spans: DataFrame) -> DataFrame:
-        """Repeat each row for every undeleted `frame` from first_frame through last_frame."""
-        return each_frame(self.live_words(spans, "first_frame", "last_frame"), "live")
+from labelyard.operators.deleted_frames import DeletedFrames
+from labelyard.operators.words import split_into_words
+from labelyard.sources import Tables
+
+
+def live_words(tables: Tables, jobs: DataFrame) -> DataFrame:
+    """Repeat each of `jobs` for every `word` of its segment, with the mask of its `live` frames."""
+    words = split_into_words(jobs, "start_frame", "stop_frame")
+    return (
+        DeletedFrames.of(tables.uploads)
+        .beside(words)
+        .select(*jobs.columns, "word", masks.without(F.col("frames"), F.col("deleted")).alias("live"))
+    )
 
 
-def with_earlier_frames(job_words: DataFrame) -> DataFrame:
-    """Add to the live words of jobs what `live_rank` and `previous_live` need of earlier words."""
-    return along(["job_id"], "word").preceding(
-        job_words,
-        sums={"n_earlier": F.bit_count("live")},
-        maxima={"last_earlier": masks.highest(F.col("word"), F.col("live"))},
+def with_other_words(job_words: DataFrame) -> DataFrame:
+    """Add to `live_words` what `live_rank` and `previous_live` need, and n_live and last_live.
+
+    These two are the number of the job's live frames and the greatest of them. The window holds one
+    short row per 64 frames of a segment, however many annotations the job has.
+    """
+    in_order = Window.partitionBy("job_id").orderBy("word")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    count, last = F.sum(F.bit_count("live")), F.max(masks.highest(F.col("word"), F.col("live")))
+    return job_words.withColumns(
+        {
+            "n_earlier": F.zeroifnull(count.over(earlier)),
+            "last_earlier": last.over(earlier),
+            "n_live": count.over(whole),
+            "last_live": last.over(whole).cast("int"),
+        }
     )
 
 

@@ -1,4 +1,4 @@
-"""Window functions for groups that are too large for one task.
+"""Window functions for groups that may be too large for one task.
 
 `Window.partitionBy(key)` sends all rows of a key to one task, and here one job, track or upload may
 own a third of a table. A `SlicedWindow` gives the same answers from *slices*, which are stretches
@@ -6,7 +6,7 @@ of consecutive rows of a group. Each slice is processed on its own, and only one
 slice meet in a common task to carry results across the cuts.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,91 +24,84 @@ _POSITION_SHIFT = 14
 _SLICE = "_slice"
 _RANGE = "_range"
 
+Names = Mapping[str, str]
+
+
+def _shifts(previous: Names | None, following: Names | None) -> list[tuple[str, Callable, str]]:
+    sides = [(F.lag, previous or {}), (F.lead, following or {})]
+    return [(name, shift, column) for shift, wanted in sides for name, column in wanted.items()]
+
+
+@dataclass(frozen=True)
+class WholeWindow:
+    """Rows grouped by `keys` and ordered, without ties, by `order`. Each group fits in a task."""
+
+    keys: Sequence[str | Column]
+    order: Sequence[str]
+
+    def neighbours(
+        self, rows: DataFrame, previous: Names | None = None, following: Names | None = None
+    ) -> DataFrame:
+        """Add values of the previous and the following row, given as {new column: column}.
+
+        These are `lag` and `lead`: null at the ends of a group.
+        """
+        window = Window.partitionBy(*self.keys).orderBy(*self.order)
+        shifts = _shifts(previous, following)
+        return rows.withColumns({name: shift(of).over(window) for name, shift, of in shifts})
+
+    def sum_before(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add the sum of `value` over all earlier rows of the group, 0 on its first row."""
+        window = Window.partitionBy(*self.keys).orderBy(*self.order)
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumn(name, F.zeroifnull(F.sum(value).over(earlier)))
+
 
 @dataclass(frozen=True)
 class SlicedWindow:
-    """Rows grouped by the non-null `keys` and ordered, without ties, by `order`.
+    """A `WholeWindow` for groups of any size, whose keys must not be null.
 
-    `slicer` numbers a row's slice and must not decrease along the order. It is null for all rows of
-    a group that stays whole.
+    `slicer` numbers a row's slice and must not decrease along the order.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     slicer: Column
 
-    def _within(self, slicer: Column | str):
-        return Window.partitionBy(*self.keys, slicer).orderBy(*self.order)
-
     def neighbours(
-        self,
-        rows: DataFrame,
-        previous: Mapping[str, str] | None = None,
-        following: Mapping[str, str] | None = None,
+        self, rows: DataFrame, previous: Names | None = None, following: Names | None = None
     ) -> DataFrame:
-        """Add values of the previous and the following row, given as {new column: column}.
-
-        These are `lag` and `lead`: null at the ends of a group.
-        """
-        inside = self._within(self.slicer)
-        sides = [(F.lag, "_opens", previous or {}), (F.lead, "_closes", following or {})]
-        near = {}
-        for shift, at_cut, wanted in sides:
-            near[at_cut] = shift(F.lit(False), 1, True).over(inside)
-            near.update({name: shift(column).over(inside) for name, column in wanted.items()})
+        """See `WholeWindow.neighbours`."""
+        inside = Window.partitionBy(*self.keys, self.slicer).orderBy(*self.order)
+        at_cut = {F.lag: "_opens", F.lead: "_closes"}
+        shifts = _shifts(previous, following)
+        near = {cut: shift(F.lit(False), 1, True).over(inside) for shift, cut in at_cut.items()}
+        near |= {name: shift(of).over(inside) for name, shift, of in shifts}
 
         # The first and last rows of all slices meet; the others stay with their slice.
-        across = self._within(F.when(~(F.col("_opens") | F.col("_closes")), self.slicer))
+        inner_slice = F.when(~(F.col("_opens") | F.col("_closes")), self.slicer)
+        across = Window.partitionBy(*self.keys, inner_slice).orderBy(*self.order)
         far = {
-            name: F.when(F.col(at_cut), shift(column).over(across)).otherwise(F.col(name))
-            for shift, at_cut, wanted in sides
-            for name, column in wanted.items()
+            name: F.when(F.col(at_cut[shift]), shift(of).over(across)).otherwise(F.col(name))
+            for name, shift, of in shifts
         }
-        return rows.withColumns(near).withColumns(far).drop("_opens", "_closes")
-
-    def preceding(
-        self,
-        rows: DataFrame,
-        sums: Mapping[str, Column] | None = None,
-        maxima: Mapping[str, Column] | None = None,
-    ) -> DataFrame:
-        """Add sums and maxima over all earlier rows of the group, given as {new column: value}.
-
-        On a group's first row a sum is 0 and a maximum is null. `rows` is evaluated twice.
-        """
-        sums, maxima = sums or {}, maxima or {}
-        wanted = [(name, F.sum, value) for name, value in sums.items()]
-        wanted += [(name, F.max, value) for name, value in maxima.items()]
-        rows = rows.withColumn(_SLICE, self.slicer)
+        return rows.withColumns(near).withColumns(far).drop(*at_cut.values())
 
-        earlier_slices = (
-            Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        )
-        carried = (
-            rows.where(F.col(_SLICE).isNotNull())
-            .groupBy(*self.keys, _SLICE)
-            .agg(*[total(value).alias(name) for name, total, value in wanted])
-            .select(
-                *self.keys,
-                _SLICE,
-                *[total(name).over(earlier_slices).alias(f"_{name}") for name, total, _ in wanted],
-            )
-            .dropna(how="all", subset=[f"_{name}" for name, _, _ in wanted])
-        )
-
-        earlier_rows = self._within(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        combined = {name: F.zeroifnull(name) + F.zeroifnull(f"_{name}") for name in sums}
-        combined.update({name: F.greatest(name, f"_{name}") for name in maxima})
+    def sum_before(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """See `WholeWindow.sum_before`. `rows` is evaluated twice."""
+        rows, slice_keys = rows.withColumn(_SLICE, self.slicer), [*self.keys, _SLICE]
+        totals = rows.groupBy(*slice_keys).agg(F.sum(value).alias("_total"))
+        offsets = WholeWindow(self.keys, [_SLICE]).sum_before(totals, "_offset", F.col("_total"))
         return (
-            rows.withColumns({name: total(value).over(earlier_rows) for name, total, value in wanted})
-            .join(carried, [*self.keys, _SLICE], "left")
-            .withColumns(combined)
-            .drop(_SLICE, *[f"_{name}" for name in combined])
+            WholeWindow(slice_keys, self.order)
+            .sum_before(rows, name, value)
+            .join(offsets, slice_keys)
+            .withColumn(name, F.col(name) + F.col("_offset"))
+            .drop(_SLICE, "_total", "_offset")
         )
 
-    def positions(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add each row's zero-based place in its group."""
-        return self.preceding(rows, sums={name: F.lit(1)})
+
+AnyWindow = WholeWindow | SlicedWindow
 
 
 def along(keys: Sequence[str], position: str) -> SlicedWindow:
@@ -116,10 +109,13 @@ def along(keys: Sequence[str], position: str) -> SlicedWindow:
     return SlicedWindow(keys, [position], F.shiftright(position, _POSITION_SHIFT))
 
 
-def slice_large_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> tuple[DataFrame, SlicedWindow]:
-    """Prepare rows of any distribution for a window; return them together with that window.
+def in_order(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    step: Callable[[AnyWindow, DataFrame], DataFrame],
+) -> DataFrame:
+    """Apply `step`, which works on each group through a window, to rows of any distribution.
 
     A counting pass finds the large groups. Their rows are range-partitioned along the order, each
     range being a slice, and stored so that the sampled ranges can't change. All other groups stay
@@ -135,10 +131,17 @@ def slice_large_groups(
         .orderBy(F.desc("count"))
         .take(int(conf.get("spark.sql.shuffle.partitions")))
     )
-    sliced = rows.withColumn(_RANGE, F.lit(None).cast("int"))
-    if large:
-        is_large = group.isin([row.group for row in large])
-        ranges = rows.where(is_large).repartitionByRange(*keys, *order)
-        ranges = materialize(ranges.withColumn(_RANGE, F.spark_partition_id()), "slices")
-        sliced = sliced.where(~is_large).unionByName(ranges)
-    return sliced, SlicedWindow(keys, order, F.col(_RANGE))
+    if not large:
+        return step(WholeWindow(keys, order), rows)
+    is_large = group.isin([row.group for row in large])
+    ranges = rows.where(is_large).repartitionByRange(*keys, *order)
+    ranges = materialize(ranges.withColumn(_RANGE, F.spark_partition_id()), "slices")
+    sliced = step(SlicedWindow(keys, order, F.col(_RANGE)), ranges).drop(_RANGE)
+    return step(WholeWindow(keys, order), rows.where(~is_large)).unionByName(sliced)
+
+
+def with_position(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """Add each row's zero-based place in its group, however large the group is."""
+    return in_order(rows, keys, order, lambda window, part: window.sum_before(part, name, F.lit(1)))

@@ -38,12 +38,10 @@ from labelyard.plans.exports.listings import (
 )
 from labelyard.plans.exports.quarantine import job_integrity
 from labelyard.plans.exports.snapshot import database_live_extract, source_snapshot
+from labelyard.plans.geometry.agreement import overlap_agreement
 from labelyard.plans.geometry.boxes import shape_boxes, stale_carry_spans, track_interpolation
-from labelyard.plans.geometry.overlaps import (
-    overlap_agreement,
-    overlap_merged_export,
-    track_stitching,
-)
+from labelyard.plans.geometry.merging import overlap_merged_export
+from labelyard.plans.geometry.stitching import track_stitching
 from labelyard.plans.labels.classes import class_cooccurrence, class_distribution
 from labelyard.plans.labels.coverage import (
     accepted_labels_by_day,

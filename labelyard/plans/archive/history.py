@@ -91,4 +91,4 @@ def warehouse_label_history(
         )
         .drop("period")
     )
-    return open_warehouse(spark, warehouse).replace("label_history", periods)
+    return open_warehouse(spark, warehouse).publish("label_history", periods)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelyard.operators.annotations import drawn_annotations
+from labelyard.operators.deleted_frames import DeletedFrames
 from labelyard.operators.jobs import jobs_with_segment
-from labelyard.operators.live_frames import DeletedFrames
 from labelyard.sources import Source, open_source
 
 

@@ -23,7 +23,7 @@ def segment_coverage(spark: SparkSession, source: Source) -> DataFrame:
         .where(F.col("step") != 0)
     )
     window = along(["task_id"], "frame")
-    levels = window.preceding(steps, sums={"n_before": F.col("step")})
+    levels = window.sum_before(steps, "n_before", F.col("step"))
     return (
         window.neighbours(levels, following={"next_frame": "frame"})
         .where(F.col("next_frame").isNotNull())

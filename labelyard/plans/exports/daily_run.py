@@ -21,7 +21,6 @@ from labelyard.storage.csv_export import (
     CsvExport,
     validated_export,
 )
-from labelyard.storage.scratch import materialize
 from labelyard.storage.warehouse import Destination, Warehouse, open_warehouse
 
 _JOBS = "job_id bigint, accepted boolean, reason string"
@@ -60,12 +59,10 @@ class _Run:
 
     def read_source(self, tables: Tables, project_ids: Sequence[int], strict: bool) -> None:
         """Store the projects' jobs and labels, each marked as accepted or not."""
-        jobs = project_jobs(tables, project_ids)
-        jobs = materialize(jobs.select("job_id", "data_id", is_accepted().alias("accepted")), "jobs")
-        fill = checked_fill(tables, jobs, strict)
-        flags = jobs.drop("data_id")
-        self.store.replace(f"{self.folder}/jobs", flags.join(fill.faults, "job_id", "left"))
-        labels = fill.labels().join(flags, "job_id").select("accepted", "kind", *LABEL_COLUMNS)
+        jobs = project_jobs(tables, project_ids).withColumn("accepted", is_accepted())
+        fill = checked_fill(tables, jobs, "accepted", strict=strict)
+        self.store.replace(f"{self.folder}/jobs", fill.verdicts())
+        labels = fill.labels().select("accepted", "kind", *LABEL_COLUMNS)
         # With accepted labels first in each partition, the same slots can number both exports.
         slotted = with_slots(labels.sortWithinPartitions(F.desc("accepted")))
         self.store.replace(f"{self.folder}/labels", slotted)

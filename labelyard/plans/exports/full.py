@@ -36,7 +36,7 @@ def _publish(store: Warehouse, export: CsvExport, labels: DataFrame) -> DataFram
 def _export_legacy(
     tables: Tables, jobs: DataFrame, warehouse: Destination, export: CsvExport, strict: bool
 ) -> DataFrame:
-    fill = checked_fill(tables, jobs, strict)
+    fill = checked_fill(tables, jobs, strict=strict)
     store = open_warehouse(tables.spark, warehouse)
     quarantine(store, export.name, fill.faults)
     return _publish(store, export, fill.labels())
@@ -105,13 +105,12 @@ def unvalidated_labels(
     n_rows says how often each occurs. The tracks are filled once, not once for each export.
     """
     tables = open_source(spark, source)
-    jobs = project_jobs(tables, project_ids)
+    jobs = project_jobs(tables, project_ids).withColumn("accepted", is_accepted())
     return (
-        LegacyFill.of(tables, jobs)
+        LegacyFill.of(tables, jobs, "accepted")
         .labels()
-        .join(jobs.select("job_id", "stage"), "job_id")
         .groupBy(*LABEL_COLUMNS)
-        .agg(F.count("*").alias("n_rows"), F.bool_or(is_accepted()).alias("accepted"))
+        .agg(F.count("*").alias("n_rows"), F.bool_or("accepted").alias("accepted"))
         .where(~F.col("accepted"))
         .drop("accepted")
     )

@@ -24,7 +24,7 @@ def _write_increment(
     tables: Tables, store: Warehouse, run_date: date, strict: bool
 ) -> tuple[LegacyFill, DataFrame]:
     jobs = all_jobs(tables).where(is_accepted() & updated_day_before(run_date))
-    fill = checked_fill(tables, jobs, strict)
+    fill = checked_fill(tables, jobs, strict=strict)
     quarantine(store, f"increment_{run_date:%Y%m%d}", fill.faults)
     labels = fill.labels().select(*LABEL_COLUMNS)
     return fill, store.replace(f"increments/run_date={run_date}", labels)

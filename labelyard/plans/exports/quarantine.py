@@ -11,9 +11,9 @@ from labelyard.storage.warehouse import Destination, Warehouse, open_warehouse
 _JOBS_NAMED_IN_ERROR = 5
 
 
-def checked_fill(tables: Tables, jobs: DataFrame, strict: bool) -> LegacyFill:
+def checked_fill(tables: Tables, jobs: DataFrame, *job_columns: str, strict: bool) -> LegacyFill:
     """Check `jobs`. If `strict`, a single faulty one raises `FaultyJobs`."""
-    fill = LegacyFill.of(tables, jobs)
+    fill = LegacyFill.of(tables, jobs, *job_columns)
     if strict and (first := fill.faults.orderBy("job_id").take(_JOBS_NAMED_IN_ERROR)):
         named = ", ".join(f"{row.job_id} ({row.reason})" for row in first)
         raise FaultyJobs(f"{fill.faults.count()} job(s) can't be exported, among them {named}")
@@ -29,7 +29,7 @@ def job_integrity(spark: SparkSession, source: Source, warehouse: Destination =
     """Report every job that the legacy exports would have to leave out, with the first reason.
 
     All projects and stages are checked, so that a job can be repaired before it is due. The reasons
-    are listed in `labelyard.operators.legacy_fill.FAULTS`. The report is stored as `job_integrity`.
+    are listed in `labelyard.operators.legacy_jobs.FAULTS`. The report is stored as `job_integrity`.
     """
     tables = open_source(spark, source)
     faults = find_faults(tables, all_jobs(tables))

@@ -7,6 +7,7 @@ from labelyard.functions import boxes
 from labelyard.operators.corrected_fill import CorrectedFill
 from labelyard.operators.ordered import along
 from labelyard.operators.outlines import with_box
+from labelyard.operators.words import as_words, each_frame, split_into_words
 from labelyard.sources import Source, open_source
 
 
@@ -53,10 +54,10 @@ def track_interpolation(spark: SparkSession, source: Source) -> DataFrame:
     latest = _latest_keyframes(tables.keyframes).join(tables.tracks, "track_id")
     last_frame = F.coalesce(F.col("next_frame") - 1, "stop_frame")
     spans = (
-        _with_next(corrected.on_live_frames(latest))
+        _with_next(corrected.live_only(as_words(latest)))
         .where(~F.col("outside") & F.col("box").isNotNull())
         .withColumns({"first_frame": F.col("frame"), "last_frame": last_frame})
-        .select("data_id", "track_id", "first_frame", "last_frame", "next_frame", "box", "next_box")
+        .select("job_id", "track_id", "first_frame", "last_frame", "next_frame", "box", "next_box")
     )
     start = F.col("first_frame").cast("double")
     progress = (F.col("frame") - start) / (F.col("next_frame") - start)
@@ -65,7 +66,8 @@ def track_interpolation(spark: SparkSession, source: Source) -> DataFrame:
         here, there = F.col("box")[corner], F.col("next_box")[corner]
         return F.coalesce(here + (there - here) * progress, here).alias(corner)
 
-    return corrected.deleted.expand(spans).select("track_id", "frame", *map(moved, boxes.CORNERS))
+    frames = each_frame(corrected.live_only(split_into_words(spans)))
+    return frames.select("track_id", "frame", *map(moved, boxes.CORNERS))
 
 
 def stale_carry_spans(spark: SparkSession, source: Source) -> DataFrame:

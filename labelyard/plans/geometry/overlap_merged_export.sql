@@ -15,7 +15,7 @@ compared AS (
     FROM ranked a JOIN ranked b USING (task_id, image_id)
     WHERE a.class IS NOT DISTINCT FROM b.class AND (b.stage_rank, b.job_id) < (a.stage_rank, a.job_id)
 )
-SELECT project_id, task_id, job_id, kind, source_id, image_id, frame, file_name, class, points
+SELECT project_id, job_id, kind, source_id, image_id, frame, file_name, class, points, task_id
 FROM ranked
 WHERE label_no NOT IN (
     SELECT label_no FROM compared WHERE same_text OR shared / nullif(both_areas - shared, 0) >= 0.5

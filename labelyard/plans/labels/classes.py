@@ -1,38 +1,75 @@
 """How the classes are spread over the corrected label table."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labelyard.operators.annotations import SHAPE, TRACK
-from labelyard.operators.corrected_fill import label_table
-from labelyard.operators.jobs import jobs_with_task
+from labelyard.functions import masks
+from labelyard.operators.annotations import TRACK
+from labelyard.operators.corrected_fill import CorrectedFill
+from labelyard.operators.words import each_frame
 from labelyard.sources import Source, open_source
 
+# Masks that agree in these columns describe the same images, n_copies of them for each bit.
+_SAME_IMAGES = ["data_id", "word", "n_copies"]
+
 
 def class_distribution(spark: SparkSession, source: Source) -> DataFrame:
     """Count labels, tracks and labelled images by project and class, to show how balanced they are.
 
     `level` is `class`, `project` for a project's subtotal, or `total`. It tells a subtotal from a
-    project or class that is null in the data.
+    project or class that is null in the data. Labels are merged into masks of frames first, so the
+    subtotals multiply only these.
     """
-    tables = open_source(spark, source)
-    is_track = F.col("kind") == TRACK
-    level = (
-        F.when(F.grouping("project_id") == 1, "total")
-        .when(F.grouping("class") == 1, "project")
-        .otherwise("class")
+    group, track_id, nothing = ["level", "project_id", "class"], F.col("track_id"), F.lit(None)
+    levels = F.stack(
+        F.lit(3),
+        *(F.lit("class"), "project_id", "class"),
+        *(F.lit("project"), "project_id", nothing),
+        *(F.lit("total"), nothing, nothing),
+    )
+    merged = (
+        CorrectedFill.of(open_source(spark, source))
+        .counted_words()
+        .withColumn("track_id", F.when(F.col("kind") == TRACK, F.col("source_id")))
+        .groupBy("project_id", "class", *_SAME_IMAGES, "track_id")
+        .agg(F.bit_or("frames").alias("frames"), F.sum("n_labels").alias("n_labels"))
+        .select(levels.alias(*group), *_SAME_IMAGES, "track_id", "frames", "n_labels")
+    )
+
+    # Images are counted in one grouping set, labels and tracks in the other.
+    def labels_where(test: Column) -> Column:
+        return F.sum(F.when(F.isnull("word") & test, F.col("n_labels")).otherwise(0))
+
+    sets = [[*group, *_SAME_IMAGES], [*group, "track_id"]]
+    return (
+        merged.groupingSets(sets, *group, *_SAME_IMAGES, "track_id")
+        .agg(F.bit_or("frames").alias("frames"), F.sum("n_labels").alias("n_labels"))
+        .groupBy(*group)
+        .agg(
+            labels_where(track_id.isNull()).alias("n_shape_labels"),
+            labels_where(track_id.isNotNull()).alias("n_track_labels"),
+            F.count(track_id).alias("n_tracks"),
+            F.sum(F.bit_count("frames") * F.col("n_copies")).alias("n_images"),
+        )
     )
-    counts = {
-        "n_shape_labels": F.count_if(F.col("kind") == SHAPE),
-        "n_track_labels": F.count_if(is_track),
-        "n_tracks": F.count_distinct(F.when(is_track, F.col("source_id"))),
-        "n_images": F.count_distinct("image_id"),
-    }
+
+
+def _class_sets(words: DataFrame) -> DataFrame:
+    """Count, per project_id, the images that show exactly a certain list of `classes`."""
+    classes_per_word = (
+        words.groupBy("project_id", *_SAME_IMAGES, "class")
+        .agg(F.bit_or("frames").alias("frames"))
+        .groupBy("project_id", *_SAME_IMAGES)
+        .agg(
+            F.bit_or("frames").alias("frames"),
+            F.sort_array(F.collect_list(F.struct("class", "frames"))).alias("entries"),
+        )
+    )
+    shown = F.filter("entries", lambda entry: masks.contains(entry["frames"], F.col("frame")))
     return (
-        label_table(tables)
-        .rollup("project_id", "class")
-        .agg(level.alias("level"), *[count.alias(name) for name, count in counts.items()])
-        .select("level", "project_id", "class", *counts)
+        each_frame(classes_per_word)
+        .groupBy("project_id", shown["class"].alias("classes"))
+        .agg(F.sum("n_copies").alias("n_images"))
     )
 
 
@@ -40,27 +77,21 @@ def class_cooccurrence(spark: SparkSession, source: Source) -> DataFrame:
     """Show which classes share images in each project, and how much more often than by chance.
 
     A lift of 1 means that two classes are independent. Pairs are formed once per distinct set of
-    classes, not per image or label, and a set is no larger than the list of class names.
+    classes, not per image or label. No list or window is larger than the class names or their
+    pairs, whose number doesn't grow with the annotations.
     """
-    tables = open_source(spark, source)
-    class_sets = (
-        label_table(tables, jobs_with_task(tables).dropna(subset="project_id"))
-        .dropna(subset="class")
-        .groupBy("project_id", "image_id")
-        .agg(F.sort_array(F.collect_set("class")).alias("classes"))
-        .groupBy("project_id", "classes")
-        .count()
-    )
+    words = CorrectedFill.of(open_source(spark, source)).counted_words()
     # Null stands for "any class", so the one aggregate also yields the totals that lift needs.
     with_any = F.explode(F.array_append("classes", F.lit(None).cast("string")))
     counts = (
-        class_sets.withColumn("class_a", with_any)
+        _class_sets(words.where(F.isnotnull("project_id") & F.isnotnull("class")))
+        .withColumn("class_a", with_any)
         .withColumn("class_b", with_any)
         .groupBy("project_id", "class_a", "class_b")
-        .agg(F.sum("count").alias("n_images"))
+        .agg(F.sum("n_images").alias("n_images"))
     )
 
-    def total(*classes: str):
+    def total(*classes: str) -> Column:
         return F.max("n_images").over(Window.partitionBy("project_id", *classes)).cast("double")
 
     lift = F.col("n_images") * total() / (total("class_a") * total("class_b"))

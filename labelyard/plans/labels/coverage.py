@@ -1,28 +1,29 @@
 """How much of each job, and of each project over time, carries corrected labels."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labelyard.functions import masks
 from labelyard.functions.dates import utc_day
-from labelyard.operators.corrected_fill import CorrectedFill, label_table
-from labelyard.operators.jobs import is_accepted, jobs_with_segment, jobs_with_task
-from labelyard.operators.live_frames import each_frame
-from labelyard.operators.ordered import along
+from labelyard.operators.corrected_fill import CorrectedFill
+from labelyard.operators.jobs import is_accepted, jobs_with_task
+from labelyard.operators.ordered import WholeWindow
+from labelyard.operators.words import each_frame
 from labelyard.sources import Source, Tables, open_source
-from labelyard.storage.scratch import materialize
 
 
 def _labelled_words(tables: Tables) -> DataFrame:
     """Return the `live` and `labelled` masks, and n_labels, of each job_id and word of frames."""
-    corrected, frame = CorrectedFill.of(tables), F.col("frame")
+    corrected = CorrectedFill.of(tables)
     labelled = (
-        corrected.labels()
-        .groupBy("job_id", masks.word_of(frame).alias("word"))
-        .agg(F.bit_or(masks.bit_of(frame)).alias("labelled"), F.count("*").alias("n_labels"))
+        corrected.counted_words()
+        .groupBy("job_id", "word")
+        .agg(F.bit_or("frames").alias("labelled"), F.sum("n_labels").alias("n_labels"))
+    )
+    words = corrected.job_words.select("job_id", "word", "live")
+    return words.join(labelled, ["job_id", "word"], "left").withColumns(
+        {name: F.zeroifnull(name) for name in ("labelled", "n_labels")}
     )
-    live = corrected.job_words().select("job_id", "word", "live")
-    return live.join(labelled, ["job_id", "word"], "left").fillna(0, ["labelled", "n_labels"])
 
 
 def job_coverage(spark: SparkSession, source: Source) -> DataFrame:
@@ -42,7 +43,7 @@ def job_coverage(spark: SparkSession, source: Source) -> DataFrame:
         .agg(*[count.alias(name) for name, count in counts.items()])
     )
     return (
-        jobs_with_segment(tables)
+        tables.jobs.join(tables.segments, "segment_id", "left_semi")
         .select("job_id")
         .join(per_job, "job_id", "left")
         .fillna(0, list(counts))
@@ -55,14 +56,19 @@ def unlabelled_frame_runs(spark: SparkSession, source: Source) -> DataFrame:
 
     Deleted frames neither break a stretch nor count towards its n_frames.
     """
-    words = materialize(_labelled_words(open_source(spark, source)), "labelled-frames")
     frame, labelled = F.col("frame"), F.col("labelled")
-    bare = masks.without(F.col("live"), labelled)
+    # The window holds one short row per 64 frames of a segment, and the frames are dealt out again.
+    words = (
+        WholeWindow(["job_id"], ["word"])
+        .sum_before(_labelled_words(open_source(spark, source)), "n_earlier", F.bit_count(labelled))
+        .withColumn("bare", masks.without(F.col("live"), labelled))
+        .where(F.col("bare") != 0)
+        .repartition("job_id", "word")
+    )
     # Bare frames belong to one stretch if the same number of labelled frames precedes them.
-    stretch = F.col("n_labelled") + F.bit_count(masks.below(labelled, frame))
-    counted = along(["job_id"], "word").preceding(words, sums={"n_labelled": F.bit_count(labelled)})
+    stretch = F.col("n_earlier") + F.bit_count(masks.below(labelled, frame))
     return (
-        each_frame(counted.withColumn("bare", bare), "bare")
+        each_frame(words, "bare")
         .groupBy("job_id", stretch.alias("stretch"))
         .agg(
             F.min(frame).alias("first_frame"),
@@ -81,18 +87,20 @@ def accepted_labels_by_day(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_source(spark, source)
     jobs = jobs_with_task(tables).where(is_accepted()).dropna(subset=["project_id", "updated_date"])
+    counted = CorrectedFill.of(tables, jobs).counted_words()
+    per_job = counted.groupBy("job_id").agg(F.sum("n_labels").alias("n_labels"))
     day = F.col("day")
     # From here on a project has one row per calendar day, so its windows stay small.
     by_day = Window.partitionBy("project_id").orderBy("day")
     until = F.coalesce(F.date_sub(F.lead(day).over(by_day), 1), day)
 
-    def on_own_day(count: str):
+    def on_own_day(count: str) -> Column:
         return F.when(F.col("days_since") == 0, F.zeroifnull(count)).otherwise(0).alias(count)
 
     return (
-        jobs.join(label_table(tables, jobs).groupBy("job_id").count(), "job_id", "left")
+        jobs.join(per_job, "job_id", "left")
         .groupBy("project_id", utc_day(F.col("updated_date")).alias("day"))
-        .agg(F.count("*").alias("n_jobs"), F.sum("count").alias("n_labels"))
+        .agg(F.count("*").alias("n_jobs"), F.sum("n_labels").alias("n_labels"))
         .withColumn("days", F.sequence(day, until))
         .select("project_id", "n_jobs", "n_labels", F.posexplode("days").alias("days_since", "day"))
         .select("project_id", "day", on_own_day("n_jobs"), on_own_day("n_labels"))

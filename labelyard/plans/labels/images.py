@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labelyard.operators.annotations import TRACK
-from labelyard.operators.corrected_fill import label_table
+from labelyard.operators.corrected_fill import CorrectedFill
+from labelyard.operators.images import across_images, on_images
+from labelyard.operators.words import each_frame
 from labelyard.sources import Source, open_source
 
 
@@ -15,18 +17,16 @@ def image_label_sets(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_source(spark, source)
     # A shape or track has one class, so sorting whole elements gives the stated order.
-    annotation = F.struct("kind", "source_id", "class", "points")
-    nested = (
-        label_table(tables)
-        .groupBy("image_id")
-        .agg(F.sort_array(F.collect_list(annotation)).alias("annotations"))
-    )
-    annotations = F.coalesce("annotations", F.array())
-    return tables.images.join(nested, "image_id", "left").select(
-        "image_id",
-        F.col("path").alias("file_name"),
-        F.size(annotations).cast("bigint").alias("n_labels"),
-        annotations.alias("annotations"),
+    annotation = F.when(F.isnotnull("kind"), F.struct("kind", "source_id", "class", "points"))
+    return (
+        across_images(CorrectedFill.of(tables).label_words(), tables.images, keep_bare=True)
+        # With the join's keys among the grouping keys, the labels aren't shuffled again.
+        .groupBy("data_id", "word", "image_id", F.col("path").alias("file_name"))
+        .agg(
+            F.count("kind").alias("n_labels"),
+            F.sort_array(F.collect_list(annotation)).alias("annotations"),
+        )
+        .drop("data_id", "word")
     )
 
 
@@ -36,14 +36,17 @@ def busiest_images(spark: SparkSession, source: Source, top: int = 20) -> DataFr
     Runaway tracks and double saves show there first. Ties go to the lower image id.
     """
     tables = open_source(spark, source)
-    ranking = Window.partitionBy("project_id").orderBy(F.desc("n_labels"), "image_id")
-    return (
-        label_table(tables)
-        .groupBy("project_id", "image_id", "file_name")
+    per_frame = (
+        each_frame(CorrectedFill.of(tables).label_words())
+        .groupBy("project_id", "data_id", "frame")
         .agg(
             F.count("*").alias("n_labels"),
             F.count_if(F.col("kind") == TRACK).alias("n_track_labels"),
         )
+    )
+    ranking = Window.partitionBy("project_id").orderBy(F.desc("n_labels"), "image_id")
+    return (
+        on_images(per_frame, tables.images.withColumnRenamed("path", "file_name"))
         # Spark applies a limit on row_number in each task first, so few rows reach the window.
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= top)

@@ -26,10 +26,7 @@ def label_table_build(
     table `label_table`, which is divided by project.
     """
     tables, store = open_source(spark, source), open_warehouse(spark, warehouse)
-    labels = label_table(tables)
-    stored = store.replace("label_table", labels, partition_by=["project_id"])
-    store.register_parquet("label_table", stored.schema, partition_by=["project_id"])
-    return stored
+    return store.publish("label_table", label_table(tables), partition_by=["project_id"])
 
 
 class AcceptedLabels:

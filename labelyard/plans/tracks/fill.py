@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelyard.operators.annotations import TRACK
-from labelyard.operators.corrected_fill import CorrectedFill, label_table
+from labelyard.operators.corrected_fill import CorrectedFill, intervals, label_table
 from labelyard.operators.jobs import all_jobs
 from labelyard.operators.legacy_fill import TRACK_COLUMNS, LegacyFill
 from labelyard.sources import Source, open_source
@@ -36,8 +36,7 @@ def keyframe_intervals(spark: SparkSession, source: Source) -> DataFrame:
     A track's intervals, hidden ones included, neither overlap nor leave gaps. n_frames counts only
     live frames.
     """
-    intervals = CorrectedFill.of(open_source(spark, source)).intervals()
-    return intervals.drop("last_live", "next_visible")
+    return intervals(open_source(spark, source)).drop("last_live", "next_visible")
 
 
 def track_summary(spark: SparkSession, source: Source) -> DataFrame:
@@ -48,8 +47,7 @@ def track_summary(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_source(spark, source)
     seen = (
-        CorrectedFill.of(tables)
-        .intervals()
+        intervals(tables)
         .where("visible")
         .groupBy("track_id")
         .agg(
@@ -76,8 +74,7 @@ def unclosed_tracks(spark: SparkSession, source: Source) -> DataFrame:
     )
     closed_later = F.coalesce(F.col("closed_at") > F.col("first_frame"), F.lit(False))
     return (
-        CorrectedFill.of(tables)
-        .intervals()
+        intervals(tables)
         .where(F.col("next_visible").isNull() & F.col("visible") & (F.col("n_frames") > 1))
         .join(closings, "track_id", "left")
         .select(

@@ -3,13 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelyard.operators.corrected_fill import CorrectedFill
-from labelyard.operators.live_frames import (
-    each_frame,
-    named_frame,
-    previous_live,
-    with_earlier_frames,
-)
+from labelyard.operators.deleted_frames import named_frame
+from labelyard.operators.jobs import jobs_with_segment
+from labelyard.operators.live_frames import live_words, previous_live, with_other_words
+from labelyard.operators.words import each_frame
 from labelyard.sources import Source, open_source
 
 # Elements of a deleted-frame list outside these bounds are taken for noise.
@@ -21,9 +18,11 @@ def frame_grid(spark: SparkSession, source: Source) -> DataFrame:
 
     A frame is live if it is in the job's segment and not deleted, whether or not it has an image.
     """
-    words = with_earlier_frames(CorrectedFill.of(open_source(spark, source)).job_words())
-    previous = previous_live(F.col("frame")).alias("prev_frame")
-    return each_frame(words, "live").select("job_id", "frame", previous)
+    tables = open_source(spark, source)
+    # Dealing out the words keeps the frames of a long segment from being listed by one task.
+    words = with_other_words(live_words(tables, jobs_with_segment(tables)))
+    frames = each_frame(words.repartition("job_id", "word"), "live")
+    return frames.select("job_id", "frame", previous_live(F.col("frame")).alias("prev_frame"))
 
 
 def deleted_frame_runs(spark: SparkSession, source: Source) -> DataFrame:

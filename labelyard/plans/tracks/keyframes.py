@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from labelyard.operators.annotations import resolve_keyframes
 from labelyard.operators.jobs import jobs_with_task
-from labelyard.operators.ordered import slice_large_groups
+from labelyard.operators.ordered import with_position
 from labelyard.sources import Source, open_source
 from labelyard.storage.scratch import materialize
 
@@ -20,8 +20,7 @@ def track_keyframes(spark: SparkSession, source: Source) -> DataFrame:
     order = ["frame", "keyframe_id", "image_id"]
     shown = ["path", "name", "track_id", "points", "outside"]
     keyframes = resolve_keyframes(jobs_with_task(tables), tables).select("job_id", *order, *shown)
-    rows, window = slice_large_groups(materialize(keyframes, "keyframes"), ["job_id"], order)
-    numbered = window.positions(rows, "place")
+    numbered = with_position(materialize(keyframes, "keyframes"), ["job_id"], order, "place")
     return numbered.select("job_id", (F.col("place") + 1).alias("seq"), *shown, "frame")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from labelyard.functions.dates import HOUR_MICROS, micros_between
 from labelyard.operators.changes import stage_history
 from labelyard.operators.jobs import jobs_with_task
-from labelyard.operators.ordered import slice_large_groups
+from labelyard.operators.ordered import with_position
 from labelyard.operators.relations import as_lookup
 from labelyard.sources import Source, open_source
 from labelyard.storage.scratch import materialize
@@ -22,7 +22,7 @@ def job_stage_history(
     account. The history is stored as `job_stage_history`.
     """
     history = stage_history(open_source(spark, source).changes).drop("next_state")
-    return open_warehouse(spark, warehouse).replace("job_stage_history", history)
+    return open_warehouse(spark, warehouse).publish("job_stage_history", history)
 
 
 def stage_transitions(spark: SparkSession, source: Source) -> DataFrame:
@@ -48,10 +48,9 @@ def stage_transitions(spark: SparkSession, source: Source) -> DataFrame:
         F.count_distinct("job_id").alias("n_jobs"),
         F.avg("hours").alias("mean_hours"),
     )
-    sliced, window = slice_large_groups(moves, ["move"], ["hours", "job_id", "version"])
     is_middle = F.abs(2 * F.col("place") + 1 - F.col("n_transitions")) <= 1
     return (
-        window.positions(sliced, "place")
+        with_position(moves, ["move"], ["hours", "job_id", "version"], "place")
         .join(as_lookup(totals, "move"), "move")
         .where(is_middle)
         .groupBy("move")

@@ -57,6 +57,12 @@ class Warehouse:
         """Make `rows` the whole content of the Parquet output `name` and return what is stored."""
         return self._write(name, rows, partition_by, "overwrite")
 
+    def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Like `replace`, and show the output as a catalog table of the same name."""
+        stored = self.replace(name, rows, partition_by)
+        self.register_parquet(name, stored.schema, partition_by)
+        return stored
+
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add `rows` to the Parquet output `name` and return all that it now holds."""
         return self._write(name, rows, partition_by, "append")
