@@ -35,6 +35,7 @@ _OPTIONS = {
     "run_date": {**_DATE, "help": "UTC day that the run stands for"},
     "first_run_date": {**_DATE, "help": "first day to catch up"},
     "last_run_date": {**_DATE, "help": "last day to catch up"},
+    "dates_per_run": {"type": int, "help": "days that share one reading of the source"},
     "project_ids": {"type": int, "nargs": "+", "metavar": "ID", "help": "projects to take"},
     "strict": {"action": "store_true", "help": "stop at a faulty job instead of setting it aside"},
     "job_id": {"type": int, "help": "job to take, by default the one with the most shapes"},

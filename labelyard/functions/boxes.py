@@ -10,6 +10,7 @@ SAME_OBJECT_OVERLAP = 0.5
 
 # The quantifiers are possessive so that thousands of vertices need no backtracking stack.
 _NUMBER = r" *+-?+[0-9]{1,9}+(?:\.[0-9]++)?+(?:e-[0-9]{1,2}+)?+ *+"
+_VERTEX = "([^,]++),([^,]++)"
 _NUMBER_LIST = rf"\A{_NUMBER}(?:,{_NUMBER})*+\z"
 _VERTEX_LIST = rf"\A{_NUMBER},{_NUMBER}(?:,{_NUMBER},{_NUMBER})++\z"
 
@@ -33,23 +34,24 @@ def coordinates(points: Column) -> Column:
     return F.when(is_readable(points), F.split(points, ",").try_cast("array<double>"))
 
 
-def bounding_box(numbers: Column) -> Column:
-    """The box around `coordinates`, as a struct of `CORNERS`; null for null."""
-    xs = F.filter(numbers, lambda _, place: place % 2 == 0)
-    ys = F.filter(numbers, lambda _, place: place % 2 == 1)
-    extremes = (F.array_min(xs), F.array_min(ys), F.array_max(xs), F.array_max(ys))
-    box = F.struct(*[extreme.alias(corner) for corner, extreme in zip(CORNERS, extremes)])
-    return F.when(numbers.isNotNull(), box)
+def axes(points: Column, numbers: Column) -> Column:
+    """The `coordinates` of `points`, given as `numbers`, parted into a struct of `xs` and `ys`."""
 
+    # Most outlines are two corners. A lambda would serve the rest, but would stop code generation.
+    def axis(place: int) -> Column:
+        of_polygon = F.regexp_extract_all(points, F.lit(_VERTEX), place + 1)
+        return F.when(F.size(numbers) == 4, F.array(numbers[place], numbers[place + 2])).when(
+            numbers.isNotNull(), of_polygon.try_cast("array<double>")
+        )
 
-def polygon_area(numbers: Column) -> Column:
-    """The area enclosed by `coordinates`, by the shoelace formula."""
-    size = F.size(numbers)
+    return F.struct(axis(0).alias("xs"), axis(1).alias("ys"))
 
-    def add_edge(total: Column, x: Column) -> Column:
-        return total + numbers[x] * numbers[(x + 3) % size] - numbers[x + 1] * numbers[(x + 2) % size]
 
-    return F.abs(F.aggregate(F.sequence(F.lit(0), size - 2, F.lit(2)), F.lit(0.0), add_edge)) / 2
+def bounding_box(xs: Column, ys: Column) -> Column:
+    """The box around the `axes` of an outline, as a struct of `CORNERS`; null for null."""
+    extremes = (F.array_min(xs), F.array_min(ys), F.array_max(xs), F.array_max(ys))
+    box = F.struct(*[extreme.alias(corner) for corner, extreme in zip(CORNERS, extremes)])
+    return F.when(xs.isNotNull(), box)
 
 
 def width(box: Column) -> Column:

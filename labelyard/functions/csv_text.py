@@ -30,7 +30,11 @@ def is_record(line: Column) -> Column:
 
 def record_fields(line: Column) -> Column:
     """The four fields of a line that `is_record` accepts, still quoted."""
-    return F.regexp_extract_all(line, F.lit(rf"(?:\A|,)({_FIELD})"), 1)
+    quoted_early = F.substring_index(line, ",", 3).contains('"')
+    # Usually only the last field is quoted, and then the first three commas part the fields.
+    return F.when(~quoted_early, F.split(line, ",", 4)).otherwise(
+        F.regexp_extract_all(line, F.lit(rf"(?:\A|,)({_FIELD})"), 1)
+    )
 
 
 def unquoted(field: Column) -> Column:

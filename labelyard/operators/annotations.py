@@ -27,7 +27,7 @@ def resolve_shapes(shapes: DataFrame, jobs: DataFrame, tables: Tables) -> DataFr
     """Return one row per shape of `jobs` and image of its frame, with the class as `name`.
 
     Shapes without a label or an image drop out. The columns of `jobs`, which must include data_id,
-    are passed on. `shapes` may be a stream.
+    are passed on.
     """
     return on_images(shapes.join(jobs, "job_id"), tables.images).join(tables.labels, "label_id")
 

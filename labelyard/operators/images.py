@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from labelyard.functions import masks
 from labelyard.operators.ordered import with_position
-from labelyard.operators.relations import as_lookup
 from labelyard.operators.words import with_word
 
 
@@ -54,7 +53,7 @@ def by_image_count(words: DataFrame, images: DataFrame) -> DataFrame:
     )
     frames = F.col("frames").bitwiseAND(F.col("pictured"))
     return (
-        words.join(as_lookup(layers, "word"), ["data_id", "word"])
+        words.join(layers, ["data_id", "word"])
         .where(frames != 0)
         .withColumns({"frames": frames, "n_labels": F.bit_count(frames) * F.col("n_copies")})
         .drop("pictured")

@@ -23,10 +23,10 @@ def updated_by(run_date: date) -> Column:
     return F.col("updated_date") < midnight(run_date + timedelta(days=1))
 
 
-def updated_day_before(run_date: date) -> Column:
-    """Whether a job last changed on the UTC day before `run_date`."""
-    updated = F.col("updated_date")
-    return (updated >= midnight(run_date - timedelta(days=1))) & (updated < midnight(run_date))
+def updated_day_before(run_date: date, last_run_date: date | None = None) -> Column:
+    """Whether a job last changed on the UTC day before `run_date`, or before one of a range."""
+    updated, day_before = F.col("updated_date"), run_date - timedelta(days=1)
+    return (updated >= midnight(day_before)) & (updated < midnight(last_run_date or run_date))
 
 
 def _context(tables: Tables, segment_join: str, task_join: str) -> DataFrame:

@@ -5,7 +5,7 @@ next keyframe is the next bit. Only the words go through a window, so even a tra
 all keyframes sends one task no more than a short row for each 64 frames that it spans.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from labelyard.functions import masks
@@ -30,19 +30,19 @@ def keyed_words(keyframes: DataFrame) -> DataFrame:
     )
 
 
-def counting_only(words: DataFrame, counting: Column) -> DataFrame:
-    """Narrow `keyed` and `shown` to the mask `counting`, and prepare the words for `next_keyed`.
+def link_words(words: DataFrame) -> DataFrame:
+    """Prepare words for `next_keyed`. `first_key` is a word's first keyed frame, if it has any."""
+    first = words.withColumn("first_key", masks.lowest(F.col("word"), F.col("keyed")))
+    return first.withColumn("later_key", from_later_word(F.col("first_key")))
 
-    This adds `first_key`, the word's first keyed frame, which is null if none is left.
-    """
+
+def counting_only(words: DataFrame, counting: Column) -> DataFrame:
+    """Narrow `keyed` and `shown` to the mask `counting`, and `link_words` by what is left."""
     narrowed = {name: F.col(name).bitwiseAND(counting) for name in ("keyed", "shown")}
-    first_key = masks.lowest(F.col("word"), narrowed["keyed"])
-    return words.withColumns({**narrowed, "first_key": first_key}).withColumn(
-        "later_key", from_later_word(F.col("first_key"))
-    )
+    return link_words(words.withColumns(narrowed))
 
 
-def _backwards():
+def _backwards() -> WindowSpec:
     return Window.partitionBy("track_id").orderBy(F.desc("word"))
 
 

@@ -1,22 +1,23 @@
 """Parsing the `points` text of shapes and keyframes."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelyard.functions import boxes
 
 
-def _once(value: Column) -> Column:
-    # Catalyst copies an expression into every filter that uses it, but stops at a generator.
-    return F.explode(F.array(value))
-
-
 def with_box(rows: DataFrame) -> DataFrame:
-    """Add `coordinates` and `box`, both null where `points` can't be read."""
-    parsed = rows.withColumn("coordinates", _once(boxes.coordinates(F.col("points"))))
-    return parsed.withColumn("box", _once(boxes.bounding_box(F.col("coordinates"))))
+    """Add `n_vertices` and `box`, both null where `points` can't be read."""
+    points, xs, ys = F.col("points"), F.col("xs"), F.col("ys")
+    # Catalyst copies an expression into every filter that uses it, but stops at a generator.
+    return (
+        rows.withColumn("numbers", F.explode(F.array(boxes.coordinates(points))))
+        .select(*rows.columns, F.inline(F.array(boxes.axes(points, F.col("numbers")))))
+        .withColumns({"n_vertices": F.array_size(xs), "box": boxes.bounding_box(xs, ys)})
+        .drop("xs", "ys")
+    )
 
 
 def readable(rows: DataFrame) -> DataFrame:
     """Keep the rows whose `points` can be read, with the columns of `with_box`."""
-    return with_box(rows).where(F.col("box").isNotNull())
+    return with_box(rows).where(F.col("n_vertices").isNotNull())

@@ -33,6 +33,7 @@ from labelyard.plans.exports.increments import export_catch_up, export_prior_day
 from labelyard.plans.exports.listings import (
     job_selection,
     keyframe_listing,
+    label_union,
     shape_labels,
     single_job_labels,
 )
@@ -63,6 +64,7 @@ from labelyard.plans.tracks.fill import (
 )
 from labelyard.plans.tracks.frames import deleted_frame_runs, frame_grid
 from labelyard.plans.tracks.keyframes import frame_groups, track_keyframes
+from labelyard.plans.tracks.legacy import image_paths, segment_bounds, track_row_origins
 from labelyard.plans.workflow.history import job_stage_history, stage_transitions
 from labelyard.plans.workflow.job_states import job_state_merge
 from labelyard.plans.workflow.progress import (
@@ -101,6 +103,7 @@ __all__ = [
     "frame_grid",
     "frame_groups",
     "image_label_sets",
+    "image_paths",
     "job_coverage",
     "job_integrity",
     "job_rework_risk",
@@ -111,12 +114,14 @@ __all__ = [
     "keyframe_intervals",
     "keyframe_listing",
     "label_table_build",
+    "label_union",
     "missed_increment_changes",
     "orphan_rows",
     "overlap_agreement",
     "overlap_merged_export",
     "repeated_shapes",
     "review_progress",
+    "segment_bounds",
     "segment_coverage",
     "shape_boxes",
     "shape_labels",
@@ -129,6 +134,7 @@ __all__ = [
     "track_fill_intended",
     "track_interpolation",
     "track_keyframes",
+    "track_row_origins",
     "track_stitching",
     "track_summary",
     "unclosed_tracks",

@@ -15,7 +15,9 @@ def _append_new(
     store: Warehouse, name: str, lines: DataFrame, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     if store.has(name):
-        lines = lines.join(store.read(name, lines.schema), _LINE_KEY, "left_anti")
+        offered = lines.select("export_file").distinct()
+        known = store.read(name, lines.schema).join(offered, "export_file", "left_semi")
+        lines = lines.join(known, _LINE_KEY, "left_anti")
     return store.append(name, lines, partition_by)
 
 
@@ -24,7 +26,8 @@ def warehouse_load(spark: SparkSession, source: Source, warehouse: Destination =
 
     The table is divided by export date, which is null for files without a date in their name.
     Headers are skipped, and damaged lines go to `quarantine/archived_lines` with their raw text.
-    Lines that are already stored are passed over, so a file can safely be loaded again.
+    A line whose file name and line_id are already stored is passed over, so a file can safely be
+    loaded again.
     """
     lines, store = open_source(spark, source).export_lines, open_warehouse(spark, warehouse)
     _append_new(store, "quarantine/archived_lines", bad_lines(lines))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from labelyard.functions import boxes
 from labelyard.operators.jobs import jobs_with_task
-from labelyard.operators.ordered import along
+from labelyard.operators.keyed_words import keyed_words, link_words, next_keyed
 from labelyard.operators.outlines import readable
+from labelyard.operators.words import each_frame
 from labelyard.sources import Source, open_source
 
 # 2^14 HyperLogLog registers give a standard error of about 0.8 percent.
@@ -65,16 +66,11 @@ def approx_keyframe_gaps(spark: SparkSession, source: Source) -> DataFrame:
     That is how long an outline gets carried, and so how stale the filled tracks can become.
     """
     tables = open_source(spark, source)
-    keyed = tables.keyframes.select("track_id", "frame").distinct()
-    gaps = (
-        along(["track_id"], "frame")
-        .neighbours(keyed, following={"next_frame": "frame"})
-        .where(F.col("next_frame").isNotNull())
-        .join(tables.tracks, "track_id")
-        .join(tables.labels, "label_id")
-    )
-    gap = F.col("next_frame").cast("bigint") - F.col("frame")
-    return _quantiles_by_class(gaps, gap, "n_gaps", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+    words = link_words(keyed_words(tables.keyframes).withColumn("keyed", F.col("drawn")))
+    keyed = each_frame(words.join(tables.tracks, "track_id").join(tables.labels, "label_id"), "keyed")
+    gap = next_keyed(F.col("frame")) - F.col("frame")
+    quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    return _quantiles_by_class(keyed.where(gap.isNotNull()), gap, "n_gaps", quantiles)
 
 
 def approx_box_area_quantiles(spark: SparkSession, source: Source) -> DataFrame:
@@ -101,6 +97,8 @@ def approx_heavy_jobs(spark: SparkSession, source: Source) -> DataFrame:
             F.call_function("approx_top_k_accumulate", F.col("job_id"), tracked).alias("sketch"),
             F.count("*").alias("n_shapes"),
         )
+        # Combining no sketches at all is an error, and with a grouping key it isn't attempted.
+        .groupBy(F.lit(True))
         .agg(
             F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
             F.sum("n_shapes").alias("n_shapes"),

@@ -1,16 +1,19 @@
 """Daily increments: the labels of the jobs that were accepted or changed the day before."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelyard import defaults
+from labelyard.functions.dates import utc_day
 from labelyard.operators.jobs import all_jobs, is_accepted, updated_day_before
 from labelyard.operators.legacy_fill import LegacyFill
 from labelyard.plans.exports.quarantine import checked_fill, quarantine
 from labelyard.sources import Source, Tables, open_source
 from labelyard.storage.csv_export import LABEL_COLUMNS
+from labelyard.storage.scratch import materialize
 from labelyard.storage.warehouse import Destination, Warehouse, open_warehouse
 
 _LEDGER = "run_date date, n_jobs bigint, n_quarantined bigint, n_rows bigint, n_files bigint"
@@ -20,14 +23,22 @@ def _ledger_entry(run_date: date) -> str:
     return f"increment_ledger/{run_date:%Y%m%d}"
 
 
+def _checked_jobs(tables: Tables, run_dates: Sequence[date], strict: bool) -> LegacyFill:
+    """Check the jobs that fall under any of `run_dates`, each marked with its `run_date`."""
+    jobs = (
+        all_jobs(tables)
+        .where(is_accepted() & updated_day_before(min(run_dates), max(run_dates)))
+        .withColumn("run_date", F.date_add(utc_day(F.col("updated_date")), 1))
+        .where(F.col("run_date").isin(*run_dates))
+    )
+    return checked_fill(tables, jobs, "run_date", strict=strict)
+
+
 def _write_increment(
-    tables: Tables, store: Warehouse, run_date: date, strict: bool
-) -> tuple[LegacyFill, DataFrame]:
-    jobs = all_jobs(tables).where(is_accepted() & updated_day_before(run_date))
-    fill = checked_fill(tables, jobs, strict=strict)
-    quarantine(store, f"increment_{run_date:%Y%m%d}", fill.faults)
-    labels = fill.labels().select(*LABEL_COLUMNS)
-    return fill, store.replace(f"increments/run_date={run_date}", labels)
+    store: Warehouse, run_date: date, faults: DataFrame, labels: DataFrame
+) -> DataFrame:
+    quarantine(store, f"increment_{run_date:%Y%m%d}", faults)
+    return store.replace(f"increments/run_date={run_date}", labels.select(*LABEL_COLUMNS))
 
 
 def export_prior_day(
@@ -42,29 +53,35 @@ def export_prior_day(
     The increment is stored as Parquet under `increments/run_date=YYYY-MM-DD`, and running a date
     again replaces that date alone. Labels and faulty jobs are treated as in `export_validated`.
     """
+    fill = _checked_jobs(open_source(spark, source), [run_date], strict)
     store = open_warehouse(spark, warehouse)
-    _, labels = _write_increment(open_source(spark, source), store, run_date, strict)
-    return labels.withColumn("run_date", F.lit(run_date))
-
-
-def export_next_due(tables: Tables, store: Warehouse, due: list[date], strict: bool) -> date | None:
-    """Export the first of the `due` dates that the ledger lacks, enter it there, and stop.
-
-    Returns that date, or None if all are done. Nothing is remembered between calls but the ledger.
-    """
-    run_date = next((day for day in due if not store.is_complete(_ledger_entry(day))), None)
-    if run_date is None:
-        return None
-    fill, labels = _write_increment(tables, store, run_date, strict)
-    entry = fill.verdicts().unionByName(labels, allowMissingColumns=True).agg(
-        F.lit(run_date).alias("run_date"),
-        F.count("job_id").alias("n_jobs"),
-        F.count("reason").alias("n_quarantined"),
-        F.count_if(F.col("job_id").isNull()).alias("n_rows"),
-        F.count_distinct(F.nullif("file_name", F.lit(""))).alias("n_files"),
-    )
-    store.replace(_ledger_entry(run_date), entry)
-    return run_date
+    stored = _write_increment(store, run_date, fill.faults, fill.labels())
+    return stored.withColumn("run_date", F.lit(run_date))
+
+
+def _unfinished(store: Warehouse, due: Sequence[date]) -> list[date]:
+    return [run_date for run_date in due if not store.is_complete(_ledger_entry(run_date))]
+
+
+def _export_and_record(
+    tables: Tables, store: Warehouse, run_dates: Sequence[date], strict: bool
+) -> None:
+    """Export `run_dates` from one reading of the source, entering each in the ledger when done."""
+    fill = _checked_jobs(tables, run_dates, strict)
+    labels = fill.labels() if len(run_dates) == 1 else materialize(fill.labels(), "increments")
+    for run_date in run_dates:
+        of_date = F.col("run_date") == F.lit(run_date)
+        verdicts = fill.verdicts().where(of_date)
+        faults = verdicts.where(F.isnotnull("reason"))
+        stored = _write_increment(store, run_date, faults, labels.where(of_date))
+        entry = verdicts.unionByName(stored, allowMissingColumns=True).agg(
+            F.lit(run_date).alias("run_date"),
+            F.count("job_id").alias("n_jobs"),
+            F.count("reason").alias("n_quarantined"),
+            F.count_if(F.isnull("job_id")).alias("n_rows"),
+            F.count_distinct(F.nullif("file_name", F.lit(""))).alias("n_files"),
+        )
+        store.replace(_ledger_entry(run_date), entry)
 
 
 def export_catch_up(
@@ -73,19 +90,22 @@ def export_catch_up(
     warehouse: Destination = None,
     first_run_date: date = defaults.RUN_DATE - timedelta(days=1),
     last_run_date: date = defaults.RUN_DATE,
+    dates_per_run: int = 1,
     strict: bool = False,
 ) -> DataFrame:
     """Write the increments of all run dates in a range that aren't finished yet.
 
-    Work stops after each date and starts again from the ledger in the warehouse, exactly as it
-    would in a new process: finished dates are skipped and a half-written one is replaced. Returns
-    the ledger's counts of jobs, quarantined jobs, labels and distinct file names for each date.
+    A run stops after `dates_per_run` dates, which share one reading of the source. The next run
+    starts from nothing but the ledger in the warehouse, exactly as it would in a new process:
+    finished dates are skipped and a half-written one is replaced. Returns the ledger's counts of
+    jobs, quarantined jobs, labels and distinct file names for each date.
     """
-    if last_run_date < first_run_date:
-        raise ValueError(f"{last_run_date} is before {first_run_date}")
-    tables, store = open_source(spark, source), open_warehouse(spark, warehouse)
+    if last_run_date < first_run_date or dates_per_run < 1:
+        raise ValueError("The range and each run must hold at least one date.")
+    store = open_warehouse(spark, warehouse)
     n_days = (last_run_date - first_run_date).days + 1
     due = [first_run_date + timedelta(days=offset) for offset in range(n_days)]
-    while export_next_due(tables, store, due, strict):
-        continue
+    for _ in range(0, n_days, dates_per_run):
+        if run_dates := _unfinished(store, due)[:dates_per_run]:
+            _export_and_record(open_source(spark, source), store, run_dates, strict)
     return spark.read.schema(_LEDGER).parquet(*[store.path(_ledger_entry(day)) for day in due])

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelyard import defaults
@@ -17,7 +17,9 @@ from labelyard.operators.jobs import (
     updated_day_before,
 )
 from labelyard.operators.legacy_fill import LegacyFill
+from labelyard.operators.legacy_jobs import namesake_ranges
 from labelyard.sources import Source, Tables, open_source
+from labelyard.sources.tables import FilteredTables
 
 
 def job_selection(
@@ -68,21 +70,52 @@ def keyframe_listing(
     return drawn.select("kind", "path", "name", "points")
 
 
+def label_union(
+    spark: SparkSession, source: Source, project_ids: Sequence[int] = defaults.PROJECT_IDS
+) -> DataFrame:
+    """List the rows of `export_all` with the job, kind, frame and stage that the file leaves out.
+
+    This leads from a bad label in an export back to the place where it can be corrected.
+    """
+    tables = open_source(spark, source)
+    return LegacyFill.of(tables, project_jobs(tables, project_ids), "stage").labels()
+
+
 def _job_with_most_shapes(tables: Tables) -> int | None:
     sizes = tables.jobs.join(tables.shapes.groupBy("job_id").count(), "job_id", "left")
     largest = sizes.orderBy(F.desc_nulls_last("count"), "job_id").select("job_id").first()
     return largest.job_id if largest else None
 
 
+def _around_job(tables: Tables, is_chosen: Column) -> Tables:
+    """Narrow the large tables to what one job may need, with filters that a scan can apply."""
+    own_upload = all_jobs(tables).where(is_chosen).select("data_id")
+    listed_upload = namesake_ranges(tables).where(is_chosen).select("list_id")
+    uploads, first_track, last_track = (
+        own_upload.union(listed_upload)
+        .unionByName(tables.tracks.where(is_chosen), allowMissingColumns=True)
+        .agg(F.collect_set("data_id"), F.min("track_id"), F.max("track_id"))
+        .first()
+    )
+    filters = {
+        "engine_data": F.col("id").isin(uploads),
+        "engine_image": F.col("data_id").isin(uploads),
+        "engine_labeledshape": is_chosen,
+        "engine_labeledtrack": is_chosen,
+        "engine_trackedshape": F.col("track_id").between(F.lit(first_track), F.lit(last_track)),
+    }
+    return FilteredTables(tables, filters)
+
+
 def single_job_labels(spark: SparkSession, source: Source, job_id: int | None = None) -> DataFrame:
     """Return the labels that the legacy exports give for one job; none if the job is faulty.
 
-    Without `job_id`, the job with the most static shapes is taken. Work is spread by track and
-    frame, so even a job that dominates the source uses the whole cluster.
+    Without `job_id`, the job with the most static shapes is taken. Only the job's part of the large
+    tables is read. Work is spread by track and frame, so a huge job uses the whole cluster.
     """
     tables = open_source(spark, source)
     if job_id is None:
         job_id = _job_with_most_shapes(tables)
     is_chosen = F.col("job_id") == F.lit(job_id)
-    # Repeating the test on the result lets it reach the scan of the shapes.
-    return LegacyFill.of(tables, all_jobs(tables).where(is_chosen)).labels().where(is_chosen)
+    tables = _around_job(tables, is_chosen)
+    return LegacyFill.of(tables, all_jobs(tables).where(is_chosen)).labels()

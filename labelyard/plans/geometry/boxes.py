@@ -1,6 +1,6 @@
 """Shapes and tracks as numeric boxes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelyard.functions import boxes
@@ -13,12 +13,15 @@ from labelyard.sources import Source, open_source
 
 def _latest_keyframes(keyframes: DataFrame) -> DataFrame:
     """Return track_id, frame, outside and box of the last-saved keyframe with a known flag."""
+    # Parsing first leaves only fixed-size values, which can be aggregated without a sort.
     latest = (
-        keyframes.where(F.col("outside").isNotNull())
+        with_box(keyframes.where(F.col("outside").isNotNull()))
+        .select("keyframe_id", "track_id", "frame", "outside", "box.*")
         .groupBy("track_id", "frame")
-        .agg(*[F.max_by(name, "keyframe_id").alias(name) for name in ("outside", "points")])
+        .agg(*[F.max_by(name, "keyframe_id").alias(name) for name in ("outside", *boxes.CORNERS)])
     )
-    return with_box(latest).select("track_id", "frame", "outside", "box")
+    box = F.when(F.isnotnull("x_min"), F.struct(*boxes.CORNERS))
+    return latest.select("track_id", "frame", "outside", box.alias("box"))
 
 
 def _with_next(keyframes: DataFrame) -> DataFrame:
@@ -37,7 +40,7 @@ def shape_boxes(spark: SparkSession, source: Source) -> DataFrame:
     return with_box(open_source(spark, source).shapes).select(
         "shape_id",
         status.alias("status"),
-        F.shiftright(F.array_size("coordinates"), 1).alias("n_vertices"),
+        "n_vertices",
         "box.*",
         boxes.area(box).alias("area"),
     )
@@ -62,7 +65,7 @@ def track_interpolation(spark: SparkSession, source: Source) -> DataFrame:
     start = F.col("first_frame").cast("double")
     progress = (F.col("frame") - start) / (F.col("next_frame") - start)
 
-    def moved(corner: str):
+    def moved(corner: str) -> Column:
         here, there = F.col("box")[corner], F.col("next_box")[corner]
         return F.coalesce(here + (there - here) * progress, here).alias(corner)
 

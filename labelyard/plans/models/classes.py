@@ -13,10 +13,10 @@ from labelyard.sources import Source, open_source
 from labelyard.storage.scratch import materialize
 
 
-def _features(box: Column, coordinates: Column) -> Column:
+def _features(box: Column, n_vertices: Column) -> Column:
     """Size, proportions and sort of outline, which vary nearly independently within a class."""
     log_width, log_height = F.log1p(boxes.width(box)), F.log1p(boxes.height(box))
-    return F.array(log_width + log_height, log_width - log_height, F.log(F.size(coordinates)))
+    return F.array(log_width + log_height, log_width - log_height, F.log(n_vertices))
 
 
 def class_from_geometry(spark: SparkSession, source: Source) -> DataFrame:
@@ -32,7 +32,7 @@ def class_from_geometry(spark: SparkSession, source: Source) -> DataFrame:
             "shape_id",
             F.col("name").alias("class"),
             is_accepted().alias("accepted"),
-            _features(F.col("box"), F.col("coordinates")).alias("features"),
+            _features(F.col("box"), F.col("n_vertices")).alias("features"),
         ),
         "shape-features",
     ).withColumn("features", array_to_vector("features"))

@@ -7,14 +7,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# A single job or upload can own a large share of a table, so joins must be split at run time, even
+# where that costs a further shuffle.
+_SPLIT_ALL_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # A single job or upload can own a large share of a table, so joins must be split at run time,
-    # even where that costs a further shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _SPLIT_ALL_SKEWED_JOINS: "true",
+    # The state of the change feed's streams has no time limit, so it belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One export generates more classes than the default cache holds, and batches repeat them.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression slows down plan building.
@@ -33,3 +40,9 @@ def build_session(
     if hive:
         builder = builder.enableHiveSupport()
     return builder.getOrCreate()
+
+
+def expect_skew(spark: SparkSession) -> None:
+    """Have a caller's own session split all skewed joins too, unless it was told otherwise."""
+    if spark.conf.get(_SPLIT_ALL_SKEWED_JOINS, None) is None:
+        spark.conf.set(_SPLIT_ALL_SKEWED_JOINS, "true")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from labelyard.errors import IncompleteSnapshot
+from labelyard.sources.export_files import read_export_lines
 from labelyard.sources.schemas import SCHEMAS
 from labelyard.sources.tables import Tables
 from labelyard.storage import files
@@ -16,7 +17,10 @@ COPYING, COMPLETE = "copying", "complete"
 
 
 class FolderTables(Tables):
-    """A folder with one Parquet file, or one folder of Parquet files, per table."""
+    """A folder with one Parquet file, or one folder of Parquet files, per table.
+
+    In place of the table `warehouse_lines`, the folder may hold the CSV exports themselves.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | os.PathLike):
         super().__init__(spark)
@@ -28,6 +32,8 @@ class FolderTables(Tables):
         return f"{self.folder}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
+        if table == "warehouse_lines" and not files.exists(self.spark, self._path(table)):
+            return read_export_lines(self.spark, self.folder)
         return self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
 
     def stored_schema(self, table: str) -> StructType:

@@ -1,9 +1,10 @@
 """The source tables as the jobs see them, wherever they are stored."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from labelyard.errors import SchemaMismatch
@@ -100,3 +101,19 @@ class Tables(ABC):
     def export_lines(self) -> DataFrame:
         """The text of earlier export files: line_id, export_file, line."""
         return self.read("warehouse_lines")
+
+
+class FilteredTables(Tables):
+    """Another source with a filter on some tables, which reaches the file scan or the database."""
+
+    def __init__(self, whole: Tables, filters: Mapping[str, Column]):
+        super().__init__(whole.spark)
+        self._whole = whole
+        self._filters = filters
+
+    def read(self, table: str) -> DataFrame:
+        rows = self._whole.read(table)
+        return rows.where(self._filters[table]) if table in self._filters else rows
+
+    def stored_schema(self, table: str) -> StructType:
+        return self._whole.stored_schema(table)

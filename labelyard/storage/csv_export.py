@@ -28,8 +28,8 @@ _RECORDS_PER_FILE = 2_000_000
 class CsvExport:
     """One export: a folder of CSV part files with a leading row index, shown by a table.
 
-    A dated export has a header in each part file and is one partition of its table. An export
-    without a date has no header and is the whole of its table.
+    A dated export has a header in each part file, in which the index has no name, and is one
+    partition of its table. An export without a date has no header and is the whole of its table.
     """
 
     stem: str
@@ -53,7 +53,7 @@ class CsvExport:
     def publish(self, warehouse: Warehouse, numbered: DataFrame) -> None:
         """Write labels that carry a row index in place of any earlier copy, and register them."""
         (
-            numbered.select(ROW_INDEX, *LABEL_COLUMNS)
+            numbered.select(F.col(ROW_INDEX).alias(""), *LABEL_COLUMNS)
             .write.mode("overwrite")
             .options(**self._options, emptyValue="", maxRecordsPerFile=_RECORDS_PER_FILE)
             .csv(warehouse.path(self.folder))

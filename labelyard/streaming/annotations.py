@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelyard import defaults
-from labelyard.operators.annotations import resolve_shapes
 from labelyard.operators.corrected_fill import CorrectedFill
+from labelyard.operators.images import on_images
 from labelyard.operators.jobs import project_jobs
-from labelyard.sources import Source
-from labelyard.storage.scratch import materialize
+from labelyard.sources import FolderTables, Source
 from labelyard.storage.warehouse import Destination
 from labelyard.streaming.runner import CATCH_UP, Pace, StreamJob
 
+_SHAPE_LABELS = (
+    "shape_id bigint, image_id bigint, job_id bigint, file_name string, class string, points string"
+)
 _KEYFRAMES = "track_id bigint, frame int, outside boolean, points string"
 _FILLED = "job_id bigint, track_id bigint, frame int, points string, key_frame int"
 
@@ -27,23 +29,32 @@ def stream_shape_export(
 ) -> DataFrame:
     """Append the labels of newly saved static shapes to the warehouse instead of once a day.
 
-    Shapes are resolved as in `shape_labels`, against the other tables as they were when the job
-    started. Returns everything stored so far.
+    Each batch is resolved as in `shape_labels`, against the other tables as they are at that time.
+    Only the images of the batch's uploads are shuffled. Returns everything stored so far.
     """
     job = StreamJob(spark, "shape_export", source, warehouse, pace)
-    chosen = materialize(project_jobs(job.tables, project_ids).select("job_id", "data_id"), "jobs")
-    shapes = job.stream("engine_labeledshape").withColumnRenamed("id", "shape_id")
-    labels = resolve_shapes(shapes, chosen, job.tables).select(
-        "shape_id",
-        "image_id",
-        "job_id",
-        F.col("path").alias("file_name"),
-        F.col("name").alias("class"),
-        "points",
-    )
-    output = f"{job.folder}/labels"
-    job.run(labels.writeStream.format("parquet").option("path", job.store.path(output)))
-    return job.store.read(output, labels.schema)
+
+    def absorb(batch: DataFrame, number: int) -> None:
+        tables = FolderTables(spark, job.tables.folder)
+        chosen = project_jobs(tables, project_ids).select("job_id", "data_id")
+        shapes = job.keep("new_shapes", batch.join(chosen, "job_id"))
+        images = tables.images.join(shapes.select("data_id"), "data_id", "left_semi")
+        labels = on_images(shapes, images).join(tables.labels, "label_id")
+        job.append(
+            "labels",
+            number,
+            labels.select(
+                F.col("id").alias("shape_id"),
+                "image_id",
+                "job_id",
+                F.col("path").alias("file_name"),
+                F.col("name").alias("class"),
+                "points",
+            ),
+        )
+
+    job.run(job.stream("engine_labeledshape").writeStream.foreachBatch(absorb))
+    return job.appended("labels", _SHAPE_LABELS)
 
 
 def stream_track_fill(
@@ -52,7 +63,8 @@ def stream_track_fill(
     """Keep a stored `track_fill_intended` current while keyframes arrive late and out of order.
 
     A new keyframe changes at most two intervals of its track: the one that it opens and the one
-    that it cuts short. Only those are filled again. Returns the stored table.
+    that it cuts short. Only those are filled again. Tracks and jobs are taken as they were when
+    the job started. Returns the stored table.
     """
     job = StreamJob(spark, "track_fill", source, warehouse, pace)
     corrected = CorrectedFill.of(job.tables)

@@ -14,7 +14,7 @@ _COUNTS = "export_file string, n_headers bigint, n_good bigint, n_bad bigint"
 
 
 def _tally(lines: DataFrame) -> DataFrame:
-    """Count each file's lines, noting the row indexes seen in masks like those used for frames."""
+    """Count each file's lines, noting the row indexes seen in masks."""
     line, index = F.col("line"), F.col("index")
     own_index = F.when(csv_text.is_record(line), F.substring_index(line, ",", 1).try_cast("bigint"))
     return (
@@ -24,7 +24,7 @@ def _tally(lines: DataFrame) -> DataFrame:
             F.count_if(is_header()).alias("n_headers"),
             F.count(index).alias("n_good"),
             F.count_if(~is_header() & index.isNull()).alias("n_bad"),
-            F.bit_or(masks.bit_of(index)).alias("seen"),
+            masks.gather(index).alias("seen"),
         )
     )
 
@@ -60,8 +60,8 @@ def stream_warehouse_ingest(
     report = job.table("report", f"{_COUNTS}, n_repeated bigint, n_missing bigint", ["export_file"])
 
     def absorb(batch: DataFrame, number: int) -> None:
-        job.keep(f"records/batch={number}", good_records(batch))
-        job.keep(f"quarantine/batch={number}", bad_lines(batch))
+        job.append("records", number, good_records(batch))
+        job.append("quarantine", number, bad_lines(batch))
         tallies.write_delta(number, _tally(batch))
         touched = batch.select("export_file").distinct()
         so_far = tallies.read(number).join(touched, "export_file", "left_semi")

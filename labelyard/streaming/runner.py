@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from labelyard.operators.relations import empty_table
 from labelyard.sources import FolderTables, Source, open_source
 from labelyard.storage.versioned import VersionedTable
 from labelyard.storage.warehouse import Destination, open_warehouse
@@ -58,6 +59,16 @@ class StreamJob:
         """Store `rows` in the job's folder, in place of what had that name, and return them."""
         return self.store.replace(f"{self.folder}/{name}", rows)
 
+    def append(self, name: str, number: int, rows: DataFrame) -> None:
+        """Store `rows` as the share of batch `number` in the output `name`, which only grows."""
+        self.keep(f"{name}/batch={number}", rows)
+
+    def appended(self, name: str, schema: str) -> DataFrame:
+        """Return all rows that `append` has stored in the output `name`."""
+        if not self.store.has(f"{self.folder}/{name}"):
+            return empty_table(self.store.spark, schema)
+        return self.store.read(f"{self.folder}/{name}", schema).drop("batch")
+
     def run(self, writer: DataStreamWriter) -> None:
         """Run the stream from its checkpoint until it has caught up or is stopped."""
         interval = self.pace.interval
