@@ -1,5 +1,7 @@
 """Guessing a shape's class from its outline."""
 
+import math
+
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -19,6 +21,22 @@ def _features(box: Column, n_vertices: Column) -> Column:
     return F.array(log_width + log_height, log_width - log_height, F.log(n_vertices))
 
 
+def _with_suggestion(shapes: DataFrame, known: DataFrame) -> DataFrame:
+    """Add predicted_class and confidence to `shapes`, learned from the `known` ones."""
+    predicted, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
+    indexer = StringIndexer(inputCol="class", outputCol="label").fit(known)
+    if indexer.labels:
+        model = NaiveBayes(modelType="gaussian", predictionCol="").fit(indexer.transform(known))
+        shapes, chances = model.transform(shapes), vector_to_array("probability")
+        # If all known outlines are alike, they say nothing and only the classes' shares are left.
+        shares = F.lit([math.exp(log_share) for log_share in model.pi])
+        shapes = shapes.withColumn("chances", F.when(F.isnan(chances[0]), shares).otherwise(chances))
+        confidence = F.array_max("chances")
+        place = F.array_position("chances", confidence).cast("int")
+        predicted = F.element_at(F.lit(indexer.labels), place)
+    return shapes.withColumns({"predicted_class": predicted, "confidence": confidence})
+
+
 def class_from_geometry(spark: SparkSession, source: Source) -> DataFrame:
     """Suggest a class for each readable static shape that hasn't been accepted yet.
 
@@ -26,9 +44,9 @@ def class_from_geometry(spark: SparkSession, source: Source) -> DataFrame:
     suggestion that differs from the drawn class marks a likely mislabel.
     """
     tables = open_source(spark, source)
-    shapes = readable(tables.shapes.join(tables.jobs, "job_id").join(tables.labels.dropna(), "label_id"))
+    named = tables.shapes.join(tables.jobs, "job_id").join(tables.labels.dropna(), "label_id")
     shapes = materialize(
-        shapes.select(
+        readable(named).select(
             "shape_id",
             F.col("name").alias("class"),
             is_accepted().alias("accepted"),
@@ -36,15 +54,5 @@ def class_from_geometry(spark: SparkSession, source: Source) -> DataFrame:
         ),
         "shape-features",
     ).withColumn("features", array_to_vector("features"))
-    known, open_shapes = shapes.where("accepted"), shapes.where(~F.col("accepted"))
-
-    predicted, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
-    indexer = StringIndexer(inputCol="class", outputCol="label").fit(known)
-    if indexer.labels:
-        model = NaiveBayes(modelType="gaussian").fit(indexer.transform(known))
-        open_shapes = model.transform(open_shapes)
-        predicted = F.lit(indexer.labels)[F.col("prediction").cast("int")]
-        confidence = F.array_max(vector_to_array("probability"))
-    return open_shapes.select(
-        "shape_id", "class", predicted.alias("predicted_class"), confidence.alias("confidence")
-    )
+    suggested = _with_suggestion(shapes.where(~F.col("accepted")), shapes.where("accepted"))
+    return suggested.select("shape_id", "class", "predicted_class", "confidence")
