@@ -1,78 +1,88 @@
-"""Sets of integers, such as frame numbers or ids, as 64-bit masks.
+"""Sets of integers, such as frame numbers, as 64-bit masks.
 
-The integers are cut into *words* of 64, and a set is one row per word with one bit per member.
+The integers are cut into *words* of 64, and a set is one row per word with one bit per member. The
+frames 1, 3 and 64 are thus two rows: word 0 with the mask 0b1010, and word 1 with the mask 0b1.
 However large the set, rows stay fixed in size, membership is an equi-join on the word, and `bit_or`
 merges neighbouring members before they are shuffled.
+
+Arguments are column names or other SQL expressions. A mask belongs to the row's column `word`, and
+a number that is looked for in it must lie in that word.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WORD_SHIFT = 6
-WORD_SIZE = 1 << _WORD_SHIFT
-_ALL_BUT_SIGN = 2**63 - 1
+WORD_SIZE = 64
 
 
-def _shifted(function: str, value: int, places: Column) -> Column:
-    return F.call_function(function, F.lit(value).cast("bigint"), places.cast("int"))
+def _bit(number: str) -> str:
+    return f"shiftleft(1L, ({number}) & 63)"
 
 
-def _place(number: Column) -> Column:
-    return number.bitwiseAND(WORD_SIZE - 1)
+def _below(mask: str, number: str) -> str:
+    return f"({mask}) & ~shiftleft(-1L, ({number}) & 63)"
 
 
-def word_of(number: Column) -> Column:
+def word_of(number: str) -> Column:
     """The word that holds `number`. Negative numbers have negative words."""
-    return F.shiftright(number.cast("bigint"), _WORD_SHIFT)
+    return F.expr(f"shiftright(bigint({number}), 6)")
 
 
-def bit_of(number: Column) -> Column:
+def bit_of(number: str) -> Column:
     """The mask, within its word, of `number` alone."""
-    return _shifted("shiftleft", 1, _place(number))
-
-
-def gather(number: Column, test: Column | None = None) -> Column:
-    """The aggregate that makes a mask of one word's numbers, or of those whose row meets `test`."""
-    return F.bit_or(bit_of(number) if test is None else F.when(test, bit_of(number)).otherwise(0))
+    return F.expr(_bit(number))
 
 
-def range_mask(word: Column, first: Column, last: Column) -> Column:
-    """The mask, within `word`, of the numbers `first` through `last`."""
-    skipped_low = F.greatest(first - word * WORD_SIZE, F.lit(0))
-    skipped_high = F.greatest(word * WORD_SIZE + (WORD_SIZE - 1) - last, F.lit(0))
-    from_first = _shifted("shiftleft", -1, skipped_low)
-    up_to_last = _shifted("shiftrightunsigned", -1, skipped_high)
-    reaches_word = skipped_low + skipped_high < WORD_SIZE
-    return F.when(reaches_word, from_first.bitwiseAND(up_to_last)).otherwise(0)
+def gather(number: str, test: str = "true") -> Column:
+    """The aggregate that makes a mask of one word's numbers, from the rows that meet `test`."""
+    return F.expr(f"bit_or(if({test}, {_bit(number)}, 0L))")
 
 
-def without(mask: Column, removed: Column) -> Column:
-    """The members of `mask` that aren't in `removed`. A null `removed` removes none."""
-    return mask.bitwiseAND(F.bitwise_not(F.coalesce(removed, F.lit(0))))
+def range_mask(first: str, last: str) -> Column:
+    """The mask of those of the numbers `first` through `last` that lie in the row's word."""
+    cut_low = f"greatest(({first}) - word * 64, 0L)"
+    cut_high = f"greatest(word * 64 + 63 - ({last}), 0L)"
+    kept = f"shiftleft(-1L, {cut_low}) & shiftrightunsigned(-1L, {cut_high})"
+    return F.expr(f"if({cut_low} + {cut_high} < 64, {kept}, 0L)")
 
 
-def contains(mask: Column, number: Column) -> Column:
-    """Whether `number` is in `mask`, a mask of its own word."""
-    return mask.bitwiseAND(bit_of(number)) != 0
+def common(mask: str, other: str) -> Column:
+    """The members that two masks share."""
+    return F.expr(f"({mask}) & ({other})")
 
 
-def below(mask: Column, number: Column) -> Column:
-    """The members of `mask`, a mask of `number`'s word, that are less than `number`."""
-    return mask.bitwiseAND(F.bitwise_not(_shifted("shiftleft", -1, _place(number))))
+def without(mask: str, removed: str) -> Column:
+    """The members of `mask` that aren't in `removed`. A null `removed` removes none."""
+    return F.expr(f"({mask}) & ~coalesce({removed}, 0L)")
 
 
-def above(mask: Column, number: Column) -> Column:
-    """The members of `mask`, a mask of `number`'s word, that are greater than `number`."""
-    return mask.bitwiseAND(_shifted("shiftleft", -2, _place(number)))
+def contains(mask: str, number: str) -> Column:
+    """Whether `number` is in `mask`."""
+    return F.expr(f"(({mask}) & {_bit(number)}) != 0")
 
 
-def lowest(word: Column, mask: Column) -> Column:
+def lowest(mask: str) -> Column:
     """The least member of `mask`, null if it is empty."""
     # Subtracting 1 sets the bits below the lowest one. Without the sign bit it can't overflow.
-    trailing_zeros = (mask.bitwiseAND(_ALL_BUT_SIGN) - 1).bitwiseAND(F.bitwise_not(mask))
-    return F.when(mask != 0, word * WORD_SIZE + F.bit_count(trailing_zeros))
+    trailing_zeros = f"((({mask}) & {2**63 - 1}L) - 1) & ~({mask})"
+    return F.expr(f"if(({mask}) != 0, word * 64 + bit_count({trailing_zeros}), NULL)")
 
 
-def highest(word: Column, mask: Column) -> Column:
+def highest(mask: str) -> Column:
     """The greatest member of `mask`, null if it is empty."""
-    return F.when(mask != 0, word * WORD_SIZE + F.length(F.bin(mask)) - 1)
+    return F.expr(f"if(({mask}) != 0, word * 64 + octet_length(bin({mask})) - 1, NULL)")
+
+
+def next_after(mask: str, number: str) -> Column:
+    """The least member of `mask` that is greater than `number`, null if there is none."""
+    return lowest(f"({mask}) & shiftleft(-2L, ({number}) & 63)")
+
+
+def last_before(mask: str, number: str) -> Column:
+    """The greatest member of `mask` that is less than `number`, null if there is none."""
+    return highest(_below(mask, number))
+
+
+def count_before(mask: str, number: str) -> Column:
+    """How many members of `mask` are less than `number`."""
+    return F.expr(f"bit_count({_below(mask, number)})")

@@ -17,13 +17,7 @@ from labelyard.functions import masks
 from labelyard.operators.annotations import SHAPE, TRACK
 from labelyard.operators.images import across_images, by_image_count
 from labelyard.operators.jobs import jobs_with_segment
-from labelyard.operators.keyed_words import (
-    counting_only,
-    from_later_word,
-    keyed_words,
-    next_in_word,
-    next_keyed,
-)
+from labelyard.operators.keyed_words import counting_only, from_later_word, keyed_words, next_keyed
 from labelyard.operators.live_frames import live_rank, live_words, previous_live, with_other_words
 from labelyard.operators.words import as_words, each_frame, split_into_words, with_word
 from labelyard.sources import Tables
@@ -37,13 +31,12 @@ LABEL_TABLE_SCHEMA = (
 
 def _track_words(keyframes: DataFrame, tracks: DataFrame, job_words: DataFrame) -> DataFrame:
     words = keyed_words(keyframes).join(tracks, "track_id").join(job_words, ["job_id", "word"])
-    return counting_only(words, F.col("live"))
+    return counting_only(words, "live")
 
 
 def _interval() -> list[Column]:
-    frame = F.col("frame")
-    last_frame = F.coalesce(next_keyed(frame) - 1, "stop_frame").cast("int")
-    return [frame.alias("first_frame"), last_frame.alias("last_frame")]
+    last_frame = F.coalesce(next_keyed("frame") - 1, "stop_frame").cast("int")
+    return [F.col("frame").alias("first_frame"), last_frame.alias("last_frame")]
 
 
 def intervals(tables: Tables) -> DataFrame:
@@ -54,29 +47,28 @@ def intervals(tables: Tables) -> DataFrame:
     next interval, null for its last.
     """
 
-    def boundary(frame: Column) -> Column:
+    def boundary(frame: str) -> Column:
         facts = F.struct(
             live_rank(frame).alias("n_live"),
             previous_live(frame).alias("last_live"),
-            masks.contains(F.col("shown"), frame).alias("visible"),
+            masks.contains("shown", frame).alias("visible"),
         )
-        return F.when(frame.isNotNull(), facts)
+        return F.when(F.isnotnull(frame), facts)
 
     job_words = with_other_words(live_words(tables, jobs_with_segment(tables)))
     words = _track_words(tables.keyframes, tables.tracks, job_words)
-    words = words.withColumn("later", from_later_word(boundary(F.col("first_key"))))
+    words = words.withColumn("later", from_later_word(boundary("first_key")))
     job_end = F.struct("n_live", "last_live", F.lit(None).cast("boolean").alias("visible"))
-    frame = F.col("frame")
     return (
         each_frame(words, "keyed")
-        .withColumn("next_key", next_in_word(frame))
-        .withColumn("end", F.coalesce(boundary(F.col("next_key")), "later", job_end))
+        .withColumn("next_key", masks.next_after("keyed", "frame"))
+        .withColumn("end", F.coalesce(boundary("next_key"), "later", job_end))
         .select(
             "job_id",
             "track_id",
             *_interval(),
-            masks.contains(F.col("shown"), frame).alias("visible"),
-            (F.col("end.n_live") - live_rank(frame)).alias("n_frames"),
+            masks.contains("shown", "frame").alias("visible"),
+            (F.col("end.n_live") - live_rank("frame")).alias("n_frames"),
             "end.last_live",
             F.col("end.visible").alias("next_visible"),
         )
@@ -112,9 +104,8 @@ class CorrectedFill:
 
     def live_only(self, words: DataFrame) -> DataFrame:
         """Narrow the mask `frames` of each row to its job's live frames; add the job's columns."""
-        frames = F.col("frames").bitwiseAND(F.col("live"))
         joined = words.join(self.job_words, ["job_id", "word"])
-        return joined.withColumn("frames", frames).where(F.col("frames") != 0)
+        return joined.withColumn("frames", masks.common("frames", "live")).where("frames != 0")
 
     def track_spans(self, keyframes: DataFrame) -> DataFrame:
         """Return each outline that a track shows, with first_frame and last_frame of its interval."""
@@ -122,9 +113,11 @@ class CorrectedFill:
         return (
             with_word(keyframes.where(~F.col("outside")))
             .join(words, ["track_id", "word"])
-            .where(masks.contains(F.col("keyed"), F.col("frame")))
-            .select("job_id", "track_id", "label_id", "points", *_interval())
+            .where(masks.contains("keyed", "frame"))
+            # While the join's keys are among the columns, copies are dropped without a shuffle.
+            .select("job_id", "track_id", "word", "label_id", "points", *_interval())
             .distinct()
+            .drop("word")
         )
 
     def fill(self, spans: DataFrame) -> DataFrame:

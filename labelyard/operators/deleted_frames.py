@@ -38,7 +38,7 @@ class DeletedFrames:
     @classmethod
     def of(cls, uploads: DataFrame, trim: bool = True) -> "DeletedFrames":
         """Parse the uploads' lists as `listed_frames` does."""
-        deleted = masks.gather(F.col("frame")).alias("deleted")
+        deleted = masks.gather("frame").alias("deleted")
         words = with_word(listed_frames(uploads, trim)).groupBy("data_id", "word").agg(deleted)
         return cls(as_lookup(words, "word"))
 
@@ -48,5 +48,5 @@ class DeletedFrames:
 
     def flag(self, rows: DataFrame, frame: str = "frame") -> DataFrame:
         """Add `deleted`, which says whether a row's frame is deleted in its upload. Never null."""
-        deleted = masks.contains(F.col("deleted"), F.col(frame)).eqNullSafe(True)
+        deleted = masks.contains("deleted", frame).eqNullSafe(True)
         return self.beside(with_word(rows, frame)).withColumn("deleted", deleted)

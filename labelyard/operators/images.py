@@ -1,21 +1,32 @@
 """Finding the images that belong to frames, to masks of frames and to places in an upload."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelyard.functions import masks
-from labelyard.operators.ordered import with_position
+from labelyard.operators.ordered import SLICE, along
 from labelyard.operators.words import with_word
 
-
-def _never_broadcast(images: DataFrame) -> DataFrame:
-    # Paths compress so well that the table's size on disk would invite an oversized broadcast.
-    return images.hint("merge")
+# Masks meet images in blocks of 2^3 frames. Longer blocks mean fewer rows to shuffle, but more
+# images that each row must be tried against.
+_BLOCK_BITS = 3
 
 
 def on_images(rows: DataFrame, images: DataFrame) -> DataFrame:
     """Pair each row with every image of its data_id and frame."""
-    return rows.join(_never_broadcast(images), ["data_id", "frame"])
+    return rows.join(images, ["data_id", "frame"])
+
+
+def _in_blocks(words: DataFrame) -> DataFrame:
+    """Repeat each row for every `_block` in which its mask `frames` has a member."""
+    size = 2**_BLOCK_BITS
+    offsets = F.expr(f"explode(sequence(0, {masks.WORD_SIZE - 1}, {size}))")
+    return (
+        words.withColumn("_offset", offsets)
+        .where(f"(shiftright(frames, _offset) & {2**size - 1}) != 0")
+        .withColumn("_block", F.expr(f"(word * {masks.WORD_SIZE} + _offset) >> {_BLOCK_BITS}"))
+        .drop("word", "_offset")
+    )
 
 
 def across_images(
@@ -23,21 +34,17 @@ def across_images(
 ) -> DataFrame:
     """Pair each row with every image of its data_id whose frame is in the row's mask `frames`.
 
-    A label is shuffled once per word and only becomes one row per frame inside the join. Pairs must
-    also meet the `conditions`. With `keep_bare`, images that no row reaches stay. The result is
-    partitioned by data_id and word.
+    A label is shuffled once per block of frames and only becomes one row per frame inside the join.
+    Pairs must also meet the `conditions`. With `keep_bare`, images that no row reaches stay. The
+    join's keys are data_id and `block`.
     """
-    words = words.withColumnsRenamed({"data_id": "_upload", "word": "_word"})
-    images = _never_broadcast(with_word(images))
-    meet = [
-        F.col("data_id") == F.col("_upload"),
-        F.col("word") == F.col("_word"),
-        masks.contains(F.col("frames"), F.col("frame")),
-        *conditions,
-    ]
-    # The join buffers its right side key by key, and a word has few images but any number of rows.
-    joined = images.join(words, meet, "left") if keep_bare else words.join(images, meet)
-    return joined.drop("_upload", "_word", "frames")
+    blocks = _in_blocks(words).withColumnRenamed("data_id", "_upload")
+    images = images.withColumn("block", F.expr(f"bigint(frame) >> {_BLOCK_BITS}"))
+    meet = [F.expr("data_id = _upload AND block = _block"), masks.contains("frames", "frame")]
+    meet += conditions
+    # A sorting join buffers its right side key by key, and a block has few images but many rows.
+    joined = images.join(blocks, meet, "left") if keep_bare else blocks.join(images, meet)
+    return joined.drop("_upload", "_block", "frames")
 
 
 def by_image_count(words: DataFrame, images: DataFrame) -> DataFrame:
@@ -49,9 +56,9 @@ def by_image_count(words: DataFrame, images: DataFrame) -> DataFrame:
     layers = (
         with_word(images.groupBy("data_id", "frame").agg(F.count("*").alias("n_copies")))
         .groupBy("data_id", "word", "n_copies")
-        .agg(masks.gather(F.col("frame")).alias("pictured"))
+        .agg(masks.gather("frame").alias("pictured"))
     )
-    frames = F.col("frames").bitwiseAND(F.col("pictured"))
+    frames = masks.common("frames", "pictured")
     return (
         words.join(layers, ["data_id", "word"])
         .where(frames != 0)
@@ -61,10 +68,14 @@ def by_image_count(words: DataFrame, images: DataFrame) -> DataFrame:
 
 
 def with_list_position(images: DataFrame) -> DataFrame:
-    """Add `pos`, an image's zero-based place in its upload by frame and then id.
+    """Add `pos`, an image's zero-based place in its upload by frame and then id, and `is_copy`.
 
-    The place equals the frame only while an upload has each frame exactly once. Images without an
-    upload drop out.
+    The place equals the frame only while an upload has each frame exactly once. A copy has the frame
+    and path of an earlier image. Images without an upload drop out.
     """
-    in_upload = images.where(F.col("data_id").isNotNull())
-    return with_position(in_upload, ["data_id"], ["frame", "image_id"], "pos")
+    listing = along(["data_id"], "frame", "image_id")
+    same_file = Window.partitionBy("data_id", SLICE, "frame", "path").orderBy("image_id")
+    marked = listing.sliced(images.where("data_id IS NOT NULL")).withColumn(
+        "is_copy", F.row_number().over(same_file) > 1
+    )
+    return listing.sum_before(marked, "pos", F.lit(1))

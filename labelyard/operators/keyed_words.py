@@ -18,27 +18,26 @@ def keyed_words(keyframes: DataFrame) -> DataFrame:
     They hold the frames with any keyframe (`drawn`), with one whose `outside` flag is known
     (`keyed`), and with one that shows the object (`shown`).
     """
-    frame, outside = F.col("frame"), F.col("outside")
     return (
         with_word(keyframes)
         .groupBy("track_id", "word")
         .agg(
-            masks.gather(frame).alias("drawn"),
-            masks.gather(frame, outside.isNotNull()).alias("keyed"),
-            masks.gather(frame, ~outside).alias("shown"),
+            masks.gather("frame").alias("drawn"),
+            masks.gather("frame", "outside IS NOT NULL").alias("keyed"),
+            masks.gather("frame", "NOT outside").alias("shown"),
         )
     )
 
 
 def link_words(words: DataFrame) -> DataFrame:
     """Prepare words for `next_keyed`. `first_key` is a word's first keyed frame, if it has any."""
-    first = words.withColumn("first_key", masks.lowest(F.col("word"), F.col("keyed")))
+    first = words.withColumn("first_key", masks.lowest("keyed"))
     return first.withColumn("later_key", from_later_word(F.col("first_key")))
 
 
-def counting_only(words: DataFrame, counting: Column) -> DataFrame:
+def counting_only(words: DataFrame, counting: str) -> DataFrame:
     """Narrow `keyed` and `shown` to the mask `counting`, and `link_words` by what is left."""
-    narrowed = {name: F.col(name).bitwiseAND(counting) for name in ("keyed", "shown")}
+    narrowed = {name: masks.common(name, counting) for name in ("keyed", "shown")}
     return link_words(words.withColumns(narrowed))
 
 
@@ -58,11 +57,6 @@ def first_keyed_of_track() -> Column:
     return F.min("first_key").over(whole)
 
 
-def next_in_word(frame: Column) -> Column:
-    """The keyed frame after `frame` in the same word, null if there is none."""
-    return masks.lowest(F.col("word"), masks.above(F.col("keyed"), frame))
-
-
-def next_keyed(frame: Column) -> Column:
+def next_keyed(frame: str) -> Column:
     """The track's keyed frame after `frame`, a frame of the row's word; null after the last."""
-    return F.coalesce(next_in_word(frame), "later_key")
+    return F.coalesce(masks.next_after("keyed", frame), "later_key")

@@ -21,7 +21,7 @@ repetitions only turn into rows inside the one join with the images.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelyard.functions import masks
@@ -36,7 +36,7 @@ from labelyard.operators.keyed_words import (
 )
 from labelyard.operators.legacy_jobs import SHORT_PATHS, job_setups
 from labelyard.operators.relations import as_lookup
-from labelyard.operators.words import as_words, each_frame, split_into_words, with_word
+from labelyard.operators.words import as_words, split_into_words, with_word
 from labelyard.sources import Tables
 from labelyard.storage.scratch import materialize
 
@@ -48,111 +48,110 @@ STATIC, DRAWN, STRAY, CARRIED, SEEDED = (
     "carried",  # the repetition of a drawn keyframe
     "seeded",  # the repetition of a seed
 )
+_IS_REPETITION = f"origin IN ('{CARRIED}', '{SEEDED}')"
 
 TRACK_COLUMNS = ("job_id", "path", "name", "track_id", "points", "outside", "frame")
 
 
 def _upload_words(tables: Tables) -> DataFrame:
     """Return per data_id and word the frames that have an image and those that are deleted."""
-    frame, is_image = F.col("frame"), F.col("is_image")
-    images = tables.images.select("data_id", frame, F.lit(True).alias("is_image"))
-    listed = listed_frames(tables.uploads, trim=False).withColumn("is_image", F.lit(False))
+    images = tables.images.selectExpr("data_id", "frame", "true AS is_image")
+    listed = listed_frames(tables.uploads, trim=False).selectExpr("*", "false")
     words = (
         with_word(images.union(listed))
         .groupBy("data_id", "word")
         .agg(
-            masks.gather(frame, is_image).alias("pictured"),
-            masks.gather(frame, ~is_image).alias("deleted"),
+            masks.gather("frame", "is_image").alias("pictured"),
+            masks.gather("frame", "NOT is_image").alias("deleted"),
         )
     )
     return as_lookup(words, "word")
 
 
-def _track_words(tables: Tables, setups: DataFrame) -> DataFrame:
-    """Return the `keyed_words` of jobs without a fault so far, with their `active` frames."""
-    usable = setups.where(F.col("reason").isNull()).drop("reason")
-    tracks = tables.tracks.join(usable, "job_id").join(tables.labels, "label_id")
-    in_range = masks.range_mask(F.col("word"), F.col("range_start"), F.col("range_stop"))
-    pictured = F.col("pictured")
+def _keyframes(tables: Tables, setups: DataFrame) -> DataFrame:
+    """Return the keyframes that have a label and an image, in jobs without a fault so far.
+
+    Each has the columns of its job's setup and of its track's word, whose keyed frames are `active`.
+    """
+    tracks = tables.tracks.join(setups.where("reason IS NULL"), "job_id")
     words = (
         keyed_words(tables.keyframes)
-        .join(tracks, "track_id")
+        .join(tracks.join(tables.labels, "label_id", "left_semi"), "track_id")
         .join(_upload_words(tables), ["data_id", "word"])
-        .withColumns(
-            {
-                "active": masks.without(in_range, F.col("deleted")),
-                "drawn": F.col("drawn").bitwiseAND(pictured),
-            }
-        )
+        .withColumn("in_range", masks.range_mask("range_start", "range_stop"))
+        .withColumn("active", masks.without("in_range", "deleted"))
     )
+    words = counting_only(words, "active & pictured")
     return (
-        counting_only(words, F.col("active").bitwiseAND(pictured))
-        .withColumn("track_first_key", first_keyed_of_track())
-        .drop("label_id", "pictured", "deleted", "first_key")
+        with_word(tables.keyframes)
+        .join(words.withColumn("track_first_key", first_keyed_of_track()), ["track_id", "word"])
+        .where(masks.contains("pictured", "frame"))
     )
 
 
-def _uses(keyframes: DataFrame, *columns: str) -> DataFrame:
-    """Return up to three rows for each keyframe, which must have the columns of its word.
+def _uses() -> Column:
+    """The up to three uses of a keyframe, each an `origin` with a first_frame and a last_frame."""
 
-    Each names an `origin` and the frames, first_frame through last_frame, that it is meant for.
-    """
-    frame, start = F.col("frame"), F.col("range_start")
-
-    def use(origin: str, first: Column, last: Column) -> Column:
-        return F.struct(
-            F.lit(origin).alias("origin"), first.alias("first_frame"), last.alias("last_frame")
-        )
+    def use(origin: str, first: str, last: str) -> Column:
+        return F.expr(f"struct('{origin}' AS origin, {first} AS first_frame, {last} AS last_frame)")
 
-    def repetition(origin: str, first: Column, next_key: Column) -> Column:
-        before_zero = F.when((first <= 0) & ~F.col("zero_deleted"), -1)
-        return use(origin, first, F.least(next_key - 1, "range_stop", before_zero))
+    def repetition(origin: str, first: str, next_key: str) -> Column:
+        before_zero = f"if({first} <= 0 AND NOT zero_deleted, -1, NULL)"
+        return use(origin, first, f"least({next_key} - 1, range_stop, {before_zero})")
 
-    here, is_active = frame.cast("bigint"), masks.contains(F.col("active"), frame)
+    here, is_active = "bigint(frame)", masks.contains("active", "frame")
     shows = is_active & ~F.col("outside")
-    uses = F.array(
+    return F.array(
         F.when(shows, use(DRAWN, here, here)).when(~is_active, use(STRAY, here, here)),
-        F.when(shows, repetition(CARRIED, here + 1, next_keyed(frame))),
-        F.when(frame == F.col("seed_frame"), repetition(SEEDED, start, F.col("track_first_key"))),
+        F.when(shows, repetition(CARRIED, f"{here} + 1", "next_key")),
+        F.when(F.expr("frame = seed_frame"), repetition(SEEDED, "range_start", "track_first_key")),
     )
-    return keyframes.select(*columns, F.inline(uses)).where("first_frame <= last_frame")
 
 
-def _is_repetition() -> Column:
-    return F.col("origin").isin(CARRIED, SEEDED)
+def _filled_words(
+    tables: Tables, setups: DataFrame, deleted: DeletedFrames, *columns: str
+) -> DataFrame:
+    """Return the track rows, with `columns` of their keyframe or job, as masks of `frames`.
 
-
-def _placed(uses: DataFrame, deleted: DeletedFrames) -> DataFrame:
-    """Turn each use into masks of `frames`. Repetitions skip deleted frames."""
-    frames = masks.without(F.col("frames"), F.when(_is_repetition(), F.col("deleted")))
-    return deleted.beside(split_into_words(uses)).withColumn("frames", frames)
-
-
-def _exceeds_list() -> Column:
-    """Whether a job's range has frames without a position. No other job can run short of paths."""
-    return (F.col("range_start") < 0) | (F.col("range_stop") >= F.col("list_size"))
+    data_id is the upload that gives their paths. `is_short` marks repetitions onto a position that
+    its image list doesn't have.
+    """
+    # Equal keyframes count once, except where their id is kept to tell them apart.
+    keeps_copies = f"origin = '{STRAY}' OR (origin = '{DRAWN}' AND first_frame = 0)"
+    needed = ("job_id", "track_id", "word", "keyframe_id", "data_id", "list_id", "list_size")
+    uses = (
+        _keyframes(tables, setups)
+        .withColumn("next_key", next_keyed("frame"))
+        .select(*needed, *columns, F.inline(_uses()))
+        .where("first_frame <= last_frame")
+        .withColumn("keyframe_id", F.expr(f"if({keeps_copies}, keyframe_id, NULL)"))
+        .distinct()
+    )
+    placed = deleted.beside(split_into_words(uses)).withColumns(
+        {
+            "frames": masks.without("frames", f"if({_IS_REPETITION}, deleted, NULL)"),
+            "listed": masks.range_mask("0", "list_size - 1"),
+        }
+    )
+    return placed.selectExpr(
+        *("job_id", "track_id", "origin", "word", "frames", *columns),
+        f"if({_IS_REPETITION}, list_id, data_id) AS data_id",
+        f"{_IS_REPETITION} AND (frames & ~listed) != 0 AS is_short",
+    )
 
 
-def _faults(setups: DataFrame, track_words: DataFrame, deleted: DeletedFrames) -> DataFrame:
+def _faults(setups: DataFrame, filled_words: DataFrame) -> DataFrame:
     """Return job_id and reason of the faulty jobs."""
-    hidden = ~masks.contains(F.col("shown"), F.col("frame"))
-    keyframes = each_frame(track_words.where(_exceeds_list()), "drawn").withColumn("outside", hidden)
-    repetitions = _uses(keyframes, "job_id", "data_id", "list_size").where(_is_repetition())
-    in_list = masks.range_mask(F.col("word"), F.lit(0), F.col("list_size") - 1)
-    short = (
-        _placed(repetitions, deleted)
-        .where(masks.without(F.col("frames"), in_list) != 0)
-        .select("job_id", F.lit(SHORT_PATHS).alias("reason"))
-        .distinct()
-    )
-    return setups.select("job_id", "reason").dropna().unionByName(short)
+    short = filled_words.where("is_short").select("job_id", F.lit(SHORT_PATHS)).distinct()
+    return setups.select("job_id", "reason").where("reason IS NOT NULL").union(short)
 
 
 def find_faults(tables: Tables, jobs: DataFrame) -> DataFrame:
     """Return job_id and reason of the faulty ones among `jobs`. No points or paths are read."""
     deleted = DeletedFrames.of(tables.uploads, trim=False)
     setups = materialize(job_setups(tables, jobs.select("job_id", "data_id"), deleted), "setups")
-    return _faults(setups, _track_words(tables, setups.where(_exceeds_list())), deleted)
+    may_run_short = setups.where("range_start < 0 OR range_stop >= list_size")
+    return _faults(setups, _filled_words(tables, may_run_short, deleted))
 
 
 @dataclass(frozen=True)
@@ -167,8 +166,7 @@ class LegacyFill:
     _tables: Tables
     _job_columns: tuple[str, ...]
     _setups: DataFrame
-    _deleted: DeletedFrames
-    _track_words: DataFrame
+    _filled: DataFrame
 
     @classmethod
     def of(cls, tables: Tables, jobs: DataFrame, *job_columns: str) -> "LegacyFill":
@@ -176,9 +174,10 @@ class LegacyFill:
         deleted = DeletedFrames.of(tables.uploads, trim=False)
         jobs = jobs.select("job_id", "data_id", *job_columns)
         setups = materialize(job_setups(tables, jobs, deleted), "setups")
-        track_words = materialize(_track_words(tables, setups), "track-words")
-        faults = materialize(_faults(setups, track_words, deleted), "faults")
-        return cls(faults, tables, job_columns, setups, deleted, track_words)
+        content = ("label_id", "points", "outside", *job_columns)
+        filled = materialize(_filled_words(tables, setups, deleted, *content), "filled-words")
+        faults = materialize(_faults(setups, filled), "faults")
+        return cls(faults, tables, job_columns, setups, filled)
 
     def verdicts(self) -> DataFrame:
         """Return job_id and reason of every checked job. The reason is null for a sound one."""
@@ -186,65 +185,39 @@ class LegacyFill:
 
     def track_rows(self) -> DataFrame:
         """Return the filled tracks as `TRACK_COLUMNS` and `origin`."""
-        return self._on_images(self._filled_words()).select(*TRACK_COLUMNS, "origin")
+        return self._resolved(self._filled).select(*TRACK_COLUMNS, "origin")
 
     def labels(self) -> DataFrame:
         """Return job_id, kind, frame, file_name, class and points of all shapes and track rows.
 
         Static shapes are exported wherever they lie, on deleted frames too.
         """
-        jobs = self._sound(self._setups).select("job_id", "data_id", *self._job_columns)
-        shapes = as_words(self._tables.shapes).join(jobs, "job_id")
-        shapes = shapes.join(self._tables.labels, "label_id").select(
-            *jobs.columns, "name", "points", "word", "frames", F.lit(STATIC).alias("origin")
-        )
-        words = shapes.unionByName(self._filled_words().select(*shapes.columns))
-        return self._on_images(words).select(
+        shapes = as_words(self._tables.shapes).join(self._setups, "job_id")
+        words = self._filled.drop("track_id", "outside", "is_short")
+        words = words.union(shapes.withColumn("origin", F.lit(STATIC)).select(words.columns))
+        return self._resolved(words).selectExpr(
             "job_id",
-            F.when(F.col("origin") == STATIC, SHAPE).otherwise(TRACK).alias("kind"),
+            f"if(origin = '{STATIC}', '{SHAPE}', '{TRACK}') AS kind",
             "frame",
-            F.col("path").alias("file_name"),
-            F.col("name").alias("class"),
+            "path AS file_name",
+            "name AS class",
             "points",
             *self._job_columns,
         )
 
-    def _sound(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.faults, "job_id", "left_anti")
-
-    def _filled_words(self) -> DataFrame:
-        """Return the track rows as masks of `frames`, with the data_id that gives their paths."""
-        keyframes = (
-            with_word(self._tables.keyframes)
-            .join(self._sound(self._track_words), ["track_id", "word"])
-            .where(masks.contains(F.col("drawn"), F.col("frame")))
-        )
-        passed_on = ("job_id", *self._job_columns, "track_id", "name", "points", "outside")
-        origin = F.col("origin")
-        keeps_copies = (origin == STRAY) | ((origin == DRAWN) & (F.col("first_frame") == 0))
-        uses = (
-            _uses(keyframes, *passed_on, "data_id", "list_id", "keyframe_id")
-            .withColumn("keyframe_id", F.when(keeps_copies, F.col("keyframe_id")))
-            .distinct()
-        )
-        upload = F.when(_is_repetition(), F.col("list_id")).otherwise(F.col("data_id"))
-        return _placed(uses, self._deleted).select(
-            *passed_on, "origin", "word", "frames", upload.alias("data_id")
-        )
-
-    def _on_images(self, words: DataFrame) -> DataFrame:
-        """Give each frame of `words` its paths: by position for repetitions, else by frame."""
-        uploads = self._setups.select(F.explode(F.array("data_id", "list_id")).alias("data_id"))
-        same_file = Window.partitionBy("data_id", "own_frame", "path").orderBy("pos")
-        # An image whose position isn't its frame is offered under both numbers.
-        images = (
+    def _images(self) -> DataFrame:
+        """Return the images of the jobs' uploads, each under its own_frame and under its `pos`."""
+        uploads = self._setups.selectExpr("explode(array(data_id, list_id)) AS data_id")
+        return (
             with_list_position(self._tables.images.join(uploads, "data_id", "left_semi"))
-            .select("data_id", "path", "pos", F.col("frame").alias("own_frame"))
-            .withColumn("is_copy", F.row_number().over(same_file) > 1)
-            .withColumn("frame", F.explode(F.array_distinct(F.array("own_frame", "pos"))))
+            .selectExpr("data_id", "path", "pos", "is_copy", "frame AS own_frame")
+            .selectExpr("*", "explode(array(own_frame, nullif(pos, own_frame))) AS frame")
         )
-        frame = F.col("frame")
-        wanted = F.when(_is_repetition(), F.col("pos")).otherwise(F.col("own_frame"))
-        merged = F.col("is_copy") & (F.col("origin") == DRAWN) & (frame != 0)
-        found = across_images(words, images, (frame == wanted) & ~merged)
-        return found.withColumn("frame", frame.cast("int"))
+
+    def _resolved(self, words: DataFrame) -> DataFrame:
+        """Give the words of sound jobs their class `name`, and each of their frames its paths."""
+        words = words.join(self.faults, "job_id", "left_anti").join(self._tables.labels, "label_id")
+        is_wanted = f"frame = if({_IS_REPETITION}, pos, own_frame)"
+        would_double = f"is_copy AND origin = '{DRAWN}' AND frame != 0"
+        found = across_images(words, self._images(), F.expr(is_wanted), ~F.expr(would_double))
+        return found.withColumn("frame", F.col("frame").cast("int"))

@@ -21,19 +21,19 @@ NO_DATA, NULL_DELETED_FRAMES, NO_BOUNDS, SHORT_PATHS = FAULTS = (
 )
 
 
-def namesake_ranges(tables: Tables) -> DataFrame:
-    """Return job_id, range_start, range_stop and `list_id`, the upload that gives the list."""
-    start = F.col("start_frame").cast("bigint")
-    return (
-        tables.segments.join(tables.jobs, "segment_id", "left_semi")
-        .join(tables.tasks, "task_id", "left")
-        .select(
-            F.col("segment_id").alias("job_id"),
-            start.alias("range_start"),
-            (F.col("stop_frame") - start).alias("range_stop"),
-            F.col("data_id").alias("list_id"),
-        )
+def with_namesake_range(jobs: DataFrame, tables: Tables) -> DataFrame:
+    """Add range_start, range_stop and `list_id`, the upload that gives the list.
+
+    All three are null for a job without a namesake that some job works on.
+    """
+    namesakes = tables.segments.join(tables.jobs, "segment_id", "left_semi").selectExpr(
+        "segment_id AS job_id",
+        "bigint(start_frame) AS range_start",
+        "bigint(stop_frame) - start_frame AS range_stop",
+        "task_id AS list_task",
     )
+    lists = tables.tasks.selectExpr("task_id AS list_task", "data_id AS list_id")
+    return jobs.join(namesakes, "job_id", "left").join(lists, "list_task", "left").drop("list_task")
 
 
 def job_setups(tables: Tables, jobs: DataFrame, deleted: DeletedFrames) -> DataFrame:
@@ -42,22 +42,21 @@ def job_setups(tables: Tables, jobs: DataFrame, deleted: DeletedFrames) -> DataF
     That is its range, list_id and list_size, the seed_frame whose keyframes are carried into the
     range, whether frame 0 is deleted, and as `reason` any fault that shows without the tracks.
     """
-    uploads = tables.uploads.select(
+    uploads = tables.uploads.selectExpr(
         "data_id",
-        F.col("deleted_frames").isNotNull().alias("has_text"),
-        (F.find_in_set(F.lit("0"), "deleted_frames") > 0).alias("zero_deleted"),
+        "deleted_frames IS NOT NULL AS has_text",
+        "find_in_set('0', deleted_frames) > 0 AS zero_deleted",
     )
     list_sizes = tables.images.groupBy(F.col("data_id").alias("list_id")).count()
     ranges = (
-        jobs.join(namesake_ranges(tables), "job_id", "left")
+        with_namesake_range(jobs, tables)
         .join(as_lookup(list_sizes, "list_id"), "list_id", "left")
         .join(uploads, "data_id", "left")
     )
-    start = F.col("range_start")
     reason = (
-        F.when(F.col("has_text").isNull(), NO_DATA)
+        F.when(F.isnull("has_text"), NO_DATA)
         .when(~F.col("has_text"), NULL_DELETED_FRAMES)
-        .when(start.isNull(), NO_BOUNDS)
+        .when(F.isnull("range_start"), NO_BOUNDS)
     )
     return deleted.flag(ranges, "range_start").select(
         *jobs.columns,
@@ -65,7 +64,7 @@ def job_setups(tables: Tables, jobs: DataFrame, deleted: DeletedFrames) -> DataF
         "range_stop",
         "list_id",
         F.zeroifnull("count").alias("list_size"),
-        F.when(F.col("deleted"), 0).otherwise(start - 1).alias("seed_frame"),
+        F.expr("if(deleted, 0, range_start - 1) AS seed_frame"),
         "zero_deleted",
         reason.alias("reason"),
     )

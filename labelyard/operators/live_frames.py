@@ -12,11 +12,8 @@ from labelyard.sources import Tables
 def live_words(tables: Tables, jobs: DataFrame) -> DataFrame:
     """Repeat each of `jobs` for every `word` of its segment, with the mask of its `live` frames."""
     words = split_into_words(jobs, "start_frame", "stop_frame")
-    return (
-        DeletedFrames.of(tables.uploads)
-        .beside(words)
-        .select(*jobs.columns, "word", masks.without(F.col("frames"), F.col("deleted")).alias("live"))
-    )
+    live = masks.without("frames", "deleted").alias("live")
+    return DeletedFrames.of(tables.uploads).beside(words).select(*jobs.columns, "word", live)
 
 
 def with_other_words(job_words: DataFrame) -> DataFrame:
@@ -28,7 +25,7 @@ def with_other_words(job_words: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("job_id").orderBy("word")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    count, last = F.sum(F.bit_count("live")), F.max(masks.highest(F.col("word"), F.col("live")))
+    count, last = F.sum(F.bit_count("live")), F.max(masks.highest("live"))
     return job_words.withColumns(
         {
             "n_earlier": F.zeroifnull(count.over(earlier)),
@@ -39,12 +36,11 @@ def with_other_words(job_words: DataFrame) -> DataFrame:
     )
 
 
-def live_rank(frame: Column) -> Column:
+def live_rank(frame: str) -> Column:
     """The number of the job's live frames before `frame`, a frame of the row's word."""
-    return F.col("n_earlier") + F.bit_count(masks.below(F.col("live"), frame))
+    return F.col("n_earlier") + masks.count_before("live", frame)
 
 
-def previous_live(frame: Column) -> Column:
+def previous_live(frame: str) -> Column:
     """The job's last live frame before `frame`, a frame of the row's word; null if it has none."""
-    in_word = masks.highest(F.col("word"), masks.below(F.col("live"), frame))
-    return F.coalesce(in_word, "last_earlier").cast("int")
+    return F.coalesce(masks.last_before("live", frame), "last_earlier").cast("int")

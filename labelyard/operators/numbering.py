@@ -1,13 +1,13 @@
 """Gapless row numbers over a whole table, without passing its rows through one task."""
 
+import json
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelyard.operators.relations import literal_table
-from labelyard.storage.scratch import materialize
+from labelyard.storage.scratch import checkpoint, materialize
 
 # A slot holds a row's partition in its upper bits and its place there in the lower 33.
 SLOT = "_slot"
@@ -24,23 +24,17 @@ def number_slots(stored: DataFrame, name: str) -> DataFrame:
 
     `stored` may be filtered, provided that it keeps a leading stretch of each partition.
     """
-    rows = stored.withColumn("_part", F.shiftright(SLOT, _PLACE_BITS))
-    # One row per task that wrote the table: small enough to collect and to broadcast.
-    sizes = dict(sorted(rows.groupBy("_part").count().collect())) or {0: 0}
-    starts = literal_table(
-        stored.sparkSession, _part=list(sizes), _start=[0, *accumulate(sizes.values())][:-1]
-    )
-    place = F.col(SLOT).bitwiseAND((1 << _PLACE_BITS) - 1)
-    return (
-        rows.join(F.broadcast(starts), "_part")
-        .withColumn(name, F.col("_start") + place)
-        .drop(SLOT, "_part", "_start")
-    )
+    part, place = F.shiftright(SLOT, _PLACE_BITS), F.col(SLOT) % 2**_PLACE_BITS
+    # One row per task that wrote the table: small enough to collect and to put into the plan.
+    sizes = dict(stored.groupBy(part).count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    start = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[part]
+    return stored.withColumn(name, start + place).drop(SLOT)
 
 
 def number_in_order(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number `rows` from 0 in ascending `order`, nulls first."""
+    """Sort `rows` in ascending `order`, nulls first, and number them from 0. They stay sorted."""
     # Slots break ties, so that a large group of equal rows is spread over several ranges.
     stored = materialize(with_slots(rows), "unsorted")
     ranged = stored.repartitionByRange(*order, SLOT).sortWithinPartitions(*order)
-    return number_slots(materialize(with_slots(ranged), "sorted"), name)
+    return number_slots(checkpoint(with_slots(ranged)), name)

@@ -21,7 +21,7 @@ _LARGE_GROUP_ROWS = 100_000
 # With distinct 32-bit positions, this leaves at most 2^14 rows in a slice and 2^18 slices.
 _POSITION_SHIFT = 14
 
-_SLICE = "_slice"
+SLICE = "_slice"
 _RANGE = "_range"
 
 Names = Mapping[str, str]
@@ -87,26 +87,33 @@ class SlicedWindow:
         }
         return rows.withColumns(near).withColumns(far).drop(*at_cut.values())
 
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add the column `SLICE` if absent. Other windows that have it as a key share the shuffle."""
+        return rows if SLICE in rows.columns else rows.withColumn(SLICE, self.slicer)
+
     def sum_before(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """See `WholeWindow.sum_before`. `rows` is evaluated twice."""
-        rows, slice_keys = rows.withColumn(_SLICE, self.slicer), [*self.keys, _SLICE]
+        rows, slice_keys = self.sliced(rows), [*self.keys, SLICE]
         totals = rows.groupBy(*slice_keys).agg(F.sum(value).alias("_total"))
-        offsets = WholeWindow(self.keys, [_SLICE]).sum_before(totals, "_offset", F.col("_total"))
+        offsets = WholeWindow(self.keys, [SLICE]).sum_before(totals, "_offset", F.col("_total"))
         return (
             WholeWindow(slice_keys, self.order)
             .sum_before(rows, name, value)
-            .join(offsets, slice_keys)
-            .withColumn(name, F.col(name) + F.col("_offset"))
-            .drop(_SLICE, "_total", "_offset")
+            .join(offsets.where("_offset != 0"), slice_keys, "left")
+            .withColumn(name, F.col(name) + F.zeroifnull("_offset"))
+            .drop(SLICE, "_total", "_offset")
         )
 
 
 AnyWindow = WholeWindow | SlicedWindow
 
 
-def along(keys: Sequence[str], position: str) -> SlicedWindow:
-    """The window for rows that are unique per group in the integer `position`, such as a frame."""
-    return SlicedWindow(keys, [position], F.shiftright(position, _POSITION_SHIFT))
+def along(keys: Sequence[str], position: str, *ties: str) -> SlicedWindow:
+    """The window for groups with few rows at any one integer `position`, such as a frame.
+
+    Rows at the same position are ordered by `ties`. No pass over the rows is needed to slice them.
+    """
+    return SlicedWindow(keys, [position, *ties], F.shiftright(position, _POSITION_SHIFT))
 
 
 def in_order(

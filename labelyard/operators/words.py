@@ -12,13 +12,12 @@ from labelyard.functions import masks
 
 def with_word(rows: DataFrame, frame: str = "frame") -> DataFrame:
     """Add the `word` that holds each row's frame."""
-    return rows.withColumn("word", masks.word_of(F.col(frame)))
+    return rows.withColumn("word", masks.word_of(frame))
 
 
 def as_words(rows: DataFrame) -> DataFrame:
     """Add `word` and the mask `frames` that holds nothing but each row's frame."""
-    frame = F.col("frame")
-    return rows.withColumns({"word": masks.word_of(frame), "frames": masks.bit_of(frame)})
+    return rows.withColumns({"word": masks.word_of("frame"), "frames": masks.bit_of("frame")})
 
 
 def split_into_words(
@@ -28,15 +27,12 @@ def split_into_words(
 
     Ranges that are empty or have a null end drop out.
     """
-    low, high = F.col(first), F.col(last)
-    words = F.when(low <= high, F.sequence(masks.word_of(low), masks.word_of(high)))
-    split = ranges.withColumn("word", F.explode(words))
-    return split.withColumn("frames", masks.range_mask(F.col("word"), low, high))
+    words = F.sequence(masks.word_of(first), masks.word_of(last))
+    split = ranges.withColumn("word", F.explode(F.when(F.expr(f"{first} <= {last}"), words)))
+    return split.withColumn("frames", masks.range_mask(first, last))
 
 
 def each_frame(words: DataFrame, mask: str = "frames") -> DataFrame:
     """Repeat each row for every `frame` in its `mask`."""
-    word, members = F.col("word"), F.col(mask)
-    ends = [end(word, members).cast("int") for end in (masks.lowest, masks.highest)]
-    spanned = words.withColumn("frame", F.explode(F.sequence(*ends)))
-    return spanned.where(masks.contains(members, F.col("frame")))
+    spanned = F.sequence(masks.lowest(mask).cast("int"), masks.highest(mask).cast("int"))
+    return words.withColumn("frame", F.explode(spanned)).where(masks.contains(mask, "frame"))

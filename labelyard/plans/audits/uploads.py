@@ -29,7 +29,7 @@ def shifted_image_paths(spark: SparkSession, source: Source) -> DataFrame:
     return (
         listed.where(F.col("pos") != F.col("frame"))
         .withColumn("wanted_pos", F.col("frame").cast("bigint"))
-        .join(found.hint("merge"), ["data_id", "wanted_pos"], "left")
+        .join(found, ["data_id", "wanted_pos"], "left")
         .select("image_id", "data_id", "frame", "pos", "path", "lookup_id", "lookup_path")
     )
 

@@ -48,7 +48,7 @@ def export_csv_lines(
     lines = literal_table(spark, line_no=[0], line=[HEADER]).unionByName(records)
 
     folder = open_warehouse(spark, warehouse).path(f"rendered/{validated_export(run_date).folder}")
-    lines.orderBy("line_no").select("line").write.mode("overwrite").text(folder)
+    lines.select("line").write.mode("overwrite").text(folder)
     return lines
 
 

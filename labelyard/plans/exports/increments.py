@@ -10,6 +10,7 @@ from labelyard import defaults
 from labelyard.functions.dates import utc_day
 from labelyard.operators.jobs import all_jobs, is_accepted, updated_day_before
 from labelyard.operators.legacy_fill import LegacyFill
+from labelyard.operators.narrowing import around_jobs
 from labelyard.plans.exports.quarantine import checked_fill, quarantine
 from labelyard.sources import Source, Tables, open_source
 from labelyard.storage.csv_export import LABEL_COLUMNS
@@ -25,12 +26,11 @@ def _ledger_entry(run_date: date) -> str:
 
 def _checked_jobs(tables: Tables, run_dates: Sequence[date], strict: bool) -> LegacyFill:
     """Check the jobs that fall under any of `run_dates`, each marked with its `run_date`."""
-    jobs = (
-        all_jobs(tables)
-        .where(is_accepted() & updated_day_before(min(run_dates), max(run_dates)))
-        .withColumn("run_date", F.date_add(utc_day(F.col("updated_date")), 1))
-        .where(F.col("run_date").isin(*run_dates))
-    )
+    run_date = F.date_add(utc_day(F.col("updated_date")), 1)
+    in_range = updated_day_before(min(run_dates), max(run_dates))
+    is_due = is_accepted() & in_range & run_date.isin(*run_dates)
+    tables = around_jobs(tables, tables.jobs.where(is_due))
+    jobs = all_jobs(tables).where(is_due).withColumn("run_date", run_date)
     return checked_fill(tables, jobs, "run_date", strict=strict)
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelyard import defaults
@@ -17,9 +17,8 @@ from labelyard.operators.jobs import (
     updated_day_before,
 )
 from labelyard.operators.legacy_fill import LegacyFill
-from labelyard.operators.legacy_jobs import namesake_ranges
+from labelyard.operators.narrowing import around_job
 from labelyard.sources import Source, Tables, open_source
-from labelyard.sources.tables import FilteredTables
 
 
 def job_selection(
@@ -87,26 +86,6 @@ def _job_with_most_shapes(tables: Tables) -> int | None:
     return largest.job_id if largest else None
 
 
-def _around_job(tables: Tables, is_chosen: Column) -> Tables:
-    """Narrow the large tables to what one job may need, with filters that a scan can apply."""
-    own_upload = all_jobs(tables).where(is_chosen).select("data_id")
-    listed_upload = namesake_ranges(tables).where(is_chosen).select("list_id")
-    uploads, first_track, last_track = (
-        own_upload.union(listed_upload)
-        .unionByName(tables.tracks.where(is_chosen), allowMissingColumns=True)
-        .agg(F.collect_set("data_id"), F.min("track_id"), F.max("track_id"))
-        .first()
-    )
-    filters = {
-        "engine_data": F.col("id").isin(uploads),
-        "engine_image": F.col("data_id").isin(uploads),
-        "engine_labeledshape": is_chosen,
-        "engine_labeledtrack": is_chosen,
-        "engine_trackedshape": F.col("track_id").between(F.lit(first_track), F.lit(last_track)),
-    }
-    return FilteredTables(tables, filters)
-
-
 def single_job_labels(spark: SparkSession, source: Source, job_id: int | None = None) -> DataFrame:
     """Return the labels that the legacy exports give for one job; none if the job is faulty.
 
@@ -116,6 +95,5 @@ def single_job_labels(spark: SparkSession, source: Source, job_id: int | None =
     tables = open_source(spark, source)
     if job_id is None:
         job_id = _job_with_most_shapes(tables)
-    is_chosen = F.col("job_id") == F.lit(job_id)
-    tables = _around_job(tables, is_chosen)
-    return LegacyFill.of(tables, all_jobs(tables).where(is_chosen)).labels()
+    tables = around_job(tables, job_id)
+    return LegacyFill.of(tables, all_jobs(tables).where(F.col("job_id") == F.lit(job_id))).labels()

@@ -41,7 +41,7 @@ def _shared_boxes(tables: Tables, common: DataFrame) -> DataFrame:
     """Count the copies of each box that a job drew on a frame that it shares with any other."""
     shared = common.groupBy("job_id", "word", "task_id").agg(F.bit_or("frames").alias("frames"))
     shapes = with_word(tables.shapes).join(shared, ["job_id", "word"])
-    shapes = shapes.where(masks.contains(F.col("frames"), F.col("frame")))
+    shapes = shapes.where(masks.contains("frames", "frame"))
     return readable(shapes).groupBy("job_id", *_PLACE, "box").count()
 
 
@@ -50,10 +50,10 @@ def _n_drawn(common: DataFrame, drawn: DataFrame) -> DataFrame:
     tallies = (
         with_word(drawn.groupBy("job_id", "frame").agg(F.sum("count").alias("count")))
         .groupBy("job_id", "word")
-        .agg(F.collect_list(F.struct("frame", "count")).alias("tallies"))
+        .agg(F.collect_list(F.struct(masks.bit_of("frame").alias("bit"), "count")).alias("tallies"))
     )
     # A word has at most 64 tallies, so a pair costs the same however many boxes its jobs have.
-    in_common = F.filter("tallies", lambda tally: masks.contains(F.col("frames"), tally["frame"]))
+    in_common = F.filter("tallies", lambda tally: tally["bit"].bitwiseAND(F.col("frames")) != 0)
     n_drawn = F.aggregate(in_common["count"], F.lit(0).cast("bigint"), lambda total, n: total + n)
     return common.join(as_lookup(tallies, "word"), ["job_id", "word"], "left").select(
         "job_id", "partner", F.bit_count("frames").alias("n_frames"), n_drawn.alias("n_drawn")

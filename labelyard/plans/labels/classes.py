@@ -65,7 +65,8 @@ def _class_sets(words: DataFrame) -> DataFrame:
             F.sort_array(F.collect_list(F.struct("class", "frames"))).alias("entries"),
         )
     )
-    shown = F.filter("entries", lambda entry: masks.contains(entry["frames"], F.col("frame")))
+    this_frame = masks.bit_of("frame")
+    shown = F.filter("entries", lambda entry: entry["frames"].bitwiseAND(this_frame) != 0)
     return (
         each_frame(classes_per_word)
         .groupBy("project_id", shown["class"].alias("classes"))

@@ -56,23 +56,23 @@ def unlabelled_frame_runs(spark: SparkSession, source: Source) -> DataFrame:
 
     Deleted frames neither break a stretch nor count towards its n_frames.
     """
-    frame, labelled = F.col("frame"), F.col("labelled")
+    labelled = _labelled_words(open_source(spark, source))
     # The window holds one short row per 64 frames of a segment, and the frames are dealt out again.
     words = (
         WholeWindow(["job_id"], ["word"])
-        .sum_before(_labelled_words(open_source(spark, source)), "n_earlier", F.bit_count(labelled))
-        .withColumn("bare", masks.without(F.col("live"), labelled))
+        .sum_before(labelled, "n_earlier", F.bit_count("labelled"))
+        .withColumn("bare", masks.without("live", "labelled"))
         .where(F.col("bare") != 0)
         .repartition("job_id", "word")
     )
     # Bare frames belong to one stretch if the same number of labelled frames precedes them.
-    stretch = F.col("n_earlier") + F.bit_count(masks.below(labelled, frame))
+    stretch = F.col("n_earlier") + masks.count_before("labelled", "frame")
     return (
         each_frame(words, "bare")
         .groupBy("job_id", stretch.alias("stretch"))
         .agg(
-            F.min(frame).alias("first_frame"),
-            F.max(frame).alias("last_frame"),
+            F.min("frame").alias("first_frame"),
+            F.max("frame").alias("last_frame"),
             F.count("*").alias("n_frames"),
         )
         .drop("stretch")

@@ -10,6 +10,7 @@ from labelyard import defaults
 from labelyard.operators.changes import arrival_batches, leaves_accepted
 from labelyard.operators.corrected_fill import LABEL_TABLE_SCHEMA, label_table
 from labelyard.operators.jobs import jobs_with_task
+from labelyard.operators.narrowing import around_jobs
 from labelyard.plans.workflow.job_states import JobStates
 from labelyard.sources import Source, Tables, open_source
 from labelyard.storage.scratch import materialize
@@ -59,8 +60,10 @@ class AcceptedLabels:
         then, now = self._accepted(-1 if have is None else have, "was"), self._accepted(want, "is")
         flipped = then.join(now, "job_id", "full").where(F.isnull("was") | F.isnull("is"))
         flipped = materialize(flipped, "flipped-jobs")
-        gained = jobs_with_task(self.tables).join(flipped.where(F.col("is")), "job_id", "left_semi")
-        self.labels.write_delta(want, label_table(self.tables, gained), keys=flipped)
+        gained = flipped.where(F.col("is"))
+        tables = self.tables if have is None else around_jobs(self.tables, gained)
+        labels = label_table(tables, jobs_with_task(tables).join(gained, "job_id", "left_semi"))
+        self.labels.write_delta(want, labels, keys=flipped)
 
     def _accepted(self, version: int, flag: str) -> DataFrame:
         states = self.states.table.read(version)

@@ -22,7 +22,7 @@ def frame_grid(spark: SparkSession, source: Source) -> DataFrame:
     # Dealing out the words keeps the frames of a long segment from being listed by one task.
     words = with_other_words(live_words(tables, jobs_with_segment(tables)))
     frames = each_frame(words.repartition("job_id", "word"), "live")
-    return frames.select("job_id", "frame", previous_live(F.col("frame")).alias("prev_frame"))
+    return frames.select("job_id", "frame", previous_live("frame").alias("prev_frame"))
 
 
 def deleted_frame_runs(spark: SparkSession, source: Source) -> DataFrame:

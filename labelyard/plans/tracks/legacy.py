@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from labelyard.operators.images import across_images, with_list_position
 from labelyard.operators.jobs import all_jobs, jobs_with_segment
 from labelyard.operators.legacy_fill import CARRIED, DRAWN, SEEDED, STRAY, LegacyFill
-from labelyard.operators.legacy_jobs import namesake_ranges
+from labelyard.operators.legacy_jobs import with_namesake_range
 from labelyard.operators.words import split_into_words
 from labelyard.sources import Source, open_source
 
@@ -25,15 +25,11 @@ def segment_bounds(spark: SparkSession, source: Source) -> DataFrame:
     start, stop = F.col("start_frame"), F.col("stop_frame")
     first, last = F.col("range_start"), F.col("range_stop")
     in_both = F.when(first.isNotNull(), _n_frames(F.greatest(start, first), F.least(stop, last)))
-    return (
-        jobs_with_segment(tables)
-        .join(namesake_ranges(tables), "job_id", "left")
-        .select(
-            "job_id",
-            *(start, stop, first, last),
-            (_n_frames(start, stop) - F.zeroifnull(in_both)).alias("n_skipped"),
-            (_n_frames(first, last) - F.zeroifnull(in_both)).alias("n_excess"),
-        )
+    return with_namesake_range(jobs_with_segment(tables), tables).select(
+        "job_id",
+        *(start, stop, first, last),
+        (_n_frames(start, stop) - F.zeroifnull(in_both)).alias("n_skipped"),
+        (_n_frames(first, last) - F.zeroifnull(in_both)).alias("n_excess"),
     )
 
 
@@ -44,16 +40,12 @@ def image_paths(spark: SparkSession, source: Source) -> DataFrame:
     the job's picture of the frame, so that carried labels are filed under the wrong image.
     """
     tables = open_source(spark, source)
-    ranges = (
-        all_jobs(tables)
-        .join(namesake_ranges(tables), "job_id")
-        .select(
-            "job_id",
-            F.col("data_id").alias("own_upload"),
-            F.col("list_id").alias("data_id"),
-            F.greatest("range_start", F.lit(0)).alias("first_frame"),
-            F.col("range_stop").alias("last_frame"),
-        )
+    ranges = with_namesake_range(all_jobs(tables), tables).selectExpr(
+        "job_id",
+        "data_id AS own_upload",
+        "list_id AS data_id",
+        "greatest(range_start, 0) AS first_frame",
+        "range_stop AS last_frame",
     )
     listed = with_list_position(tables.images).withColumns(
         {"own_frame": F.col("frame"), "frame": F.col("pos")}

@@ -7,16 +7,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# A single job or upload can own a large share of a table, so joins must be split at run time, even
-# where that costs a further shuffle.
-_SPLIT_ALL_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+# These make Spark choose and split joins by the sizes that it measures while a job runs.
+JOIN_SETTINGS = {
+    # One job or upload can own much of a table. Splitting it is worth a further shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A side whose partitions are all this small is hashed. Any other join sorts, and can spill.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Ids and paths compress so well that a file's size would invite an oversized broadcast.
+    "spark.sql.sources.fileCompressionFactor": "10",
+}
 
 SETTINGS = {
+    **JOIN_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    _SPLIT_ALL_SKEWED_JOINS: "true",
     # The state of the change feed's streams has no time limit, so it belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -42,7 +46,8 @@ def build_session(
     return builder.getOrCreate()
 
 
-def expect_skew(spark: SparkSession) -> None:
-    """Have a caller's own session split all skewed joins too, unless it was told otherwise."""
-    if spark.conf.get(_SPLIT_ALL_SKEWED_JOINS, None) is None:
-        spark.conf.set(_SPLIT_ALL_SKEWED_JOINS, "true")
+def tune_joins(spark: SparkSession) -> None:
+    """Give a caller's own session those of the `JOIN_SETTINGS` that it leaves unset."""
+    for key, value in JOIN_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)

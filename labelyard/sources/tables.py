@@ -1,10 +1,10 @@
 """The source tables as the jobs see them, wherever they are stored."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from labelyard.errors import SchemaMismatch
@@ -103,17 +103,17 @@ class Tables(ABC):
         return self.read("warehouse_lines")
 
 
-class FilteredTables(Tables):
-    """Another source with a filter on some tables, which reaches the file scan or the database."""
+class NarrowedTables(Tables):
+    """Another source, some of whose tables are cut down by a function given under their name."""
 
-    def __init__(self, whole: Tables, filters: Mapping[str, Column]):
+    def __init__(self, whole: Tables, **narrowings: Callable[[DataFrame], DataFrame]):
         super().__init__(whole.spark)
         self._whole = whole
-        self._filters = filters
+        self._narrowings = narrowings
 
     def read(self, table: str) -> DataFrame:
         rows = self._whole.read(table)
-        return rows.where(self._filters[table]) if table in self._filters else rows
+        return self._narrowings[table](rows) if table in self._narrowings else rows
 
     def stored_schema(self, table: str) -> StructType:
         return self._whole.stored_schema(table)

@@ -36,3 +36,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     folder = scratch_folder(spark, purpose)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for rows whose partitions and order must stay as they are."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(_shared_root(rows.sparkSession))
+    return rows.checkpoint()

@@ -19,12 +19,12 @@ def _tally(lines: DataFrame) -> DataFrame:
     own_index = F.when(csv_text.is_record(line), F.substring_index(line, ",", 1).try_cast("bigint"))
     return (
         lines.withColumn("index", own_index)
-        .groupBy("export_file", masks.word_of(index).alias("word"))
+        .groupBy("export_file", masks.word_of("index").alias("word"))
         .agg(
             F.count_if(is_header()).alias("n_headers"),
             F.count(index).alias("n_good"),
             F.count_if(~is_header() & index.isNull()).alias("n_bad"),
-            masks.gather(index).alias("seen"),
+            masks.gather("index").alias("seen"),
         )
     )
 
@@ -33,7 +33,7 @@ def _completeness(tallies: DataFrame) -> DataFrame:
     """Merge the tallies of any number of batches into one row per file."""
     sums = [F.sum(name).alias(name) for name in _SORTS]
     n_indexes = F.zeroifnull(F.sum(F.bit_count("seen")))
-    n_expected = F.zeroifnull(F.max(masks.highest(F.col("word"), F.col("seen"))) + 1)
+    n_expected = F.zeroifnull(F.max(masks.highest("seen")) + 1)
     return (
         tallies.groupBy("export_file", "word")
         .agg(*sums, F.bit_or("seen").alias("seen"))

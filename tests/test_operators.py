@@ -4,7 +4,6 @@ import itertools
 import random
 from collections import Counter
 
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -24,7 +23,7 @@ EDGE_FRAMES = [-(2**31), -65, -64, -1, 0, 1, 62, 63, 64, 127, 2**31 - 1]
 
 def test_frames_survive_the_way_through_masks(spark):
     frames = with_word(literal_table(spark, frame=EDGE_FRAMES * 2))
-    words = frames.groupBy("word").agg(masks.gather(F.col("frame")).alias("frames"))
+    words = frames.groupBy("word").agg(masks.gather("frame").alias("frames"))
     assert sorted(row.frame for row in each_frame(words).collect()) == EDGE_FRAMES
 
 
