@@ -4,11 +4,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HEADER = ",file_name,class,points"
+DATED_PREFIX = "validated_"
 
 # The quantifiers are possessive so that a very long field needs no backtracking stack.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 _RECORD = rf"\A[0-9]{{1,18}}(?:,{_FIELD}){{3}}\z"
-_DATED_FILE = r"\Avalidated_(?!0000)([0-9]{4})([0-9]{2})([0-9]{2})\.csv\z"
+_DATED_FILE = rf"\A{DATED_PREFIX}(?!0000)[0-9]{{8}}\.csv\z"
 
 
 def _quoted(text: Column) -> Column:
@@ -46,5 +47,6 @@ def unquoted(field: Column) -> Column:
 
 def export_date(file_name: Column) -> Column:
     """The date in `validated_YYYYMMDD.csv`; null for other names and for impossible dates."""
-    iso_date = F.regexp_replace(file_name, _DATED_FILE, "$1-$2-$3")
-    return F.when(file_name.rlike(_DATED_FILE), iso_date.try_cast("date"))
+    year = len(DATED_PREFIX) + 1
+    parts = [file_name.substr(year, 4), file_name.substr(year + 4, 2), file_name.substr(year + 6, 2)]
+    return F.when(file_name.rlike(_DATED_FILE), F.concat_ws("-", *parts).try_cast("date"))

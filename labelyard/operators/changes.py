@@ -10,6 +10,9 @@ from labelyard.functions.dates import utc_day
 from labelyard.operators.jobs import is_accepted
 from labelyard.operators.ordered import AnyWindow, in_order
 
+# The `op` of a change that removes its job. Any other leaves it in place.
+DELETE = "delete"
+
 # A job's changes happened in this order. When they arrived is of no account.
 CHANGE_ORDER = ("updated_date", "change_id")
 
@@ -22,7 +25,7 @@ STATE_SCHEMA = (
 
 def is_delete() -> Column:
     """Whether a change removes its job. Never null."""
-    return F.col("op").eqNullSafe("delete")
+    return F.col("op").eqNullSafe(DELETE)
 
 
 def leaves_accepted() -> Column:

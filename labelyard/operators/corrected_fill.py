@@ -34,6 +34,12 @@ def _track_words(keyframes: DataFrame, tracks: DataFrame, job_words: DataFrame)
     return counting_only(words, "live")
 
 
+def _ranked_words(tables: Tables) -> DataFrame:
+    """Return the words of all tracks with the columns that `live_rank` needs."""
+    job_words = with_other_words(live_words(tables, jobs_with_segment(tables)))
+    return _track_words(tables.keyframes, tables.tracks, job_words)
+
+
 def _interval() -> list[Column]:
     last_frame = F.coalesce(next_keyed("frame") - 1, "stop_frame").cast("int")
     return [F.col("frame").alias("first_frame"), last_frame.alias("last_frame")]
@@ -55,9 +61,7 @@ def intervals(tables: Tables) -> DataFrame:
         )
         return F.when(F.isnotnull(frame), facts)
 
-    job_words = with_other_words(live_words(tables, jobs_with_segment(tables)))
-    words = _track_words(tables.keyframes, tables.tracks, job_words)
-    words = words.withColumn("later", from_later_word(boundary("first_key")))
+    words = _ranked_words(tables).withColumn("later", from_later_word(boundary("first_key")))
     job_end = F.struct("n_live", "last_live", F.lit(None).cast("boolean").alias("visible"))
     return (
         each_frame(words, "keyed")
@@ -75,6 +79,22 @@ def intervals(tables: Tables) -> DataFrame:
     )
 
 
+def last_intervals(tables: Tables) -> DataFrame:
+    """Return job_id, track_id, first_frame, visible and n_frames of each track's last interval."""
+    return (
+        _ranked_words(tables)
+        .where("keyed != 0 AND later_key IS NULL")
+        .withColumn("first_frame", masks.highest("keyed").cast("int"))
+        .select(
+            "job_id",
+            "track_id",
+            "first_frame",
+            masks.contains("shown", "first_frame").alias("visible"),
+            (F.col("n_live") - live_rank("first_frame")).alias("n_frames"),
+        )
+    )
+
+
 @dataclass(frozen=True)
 class CorrectedFill:
     """Some jobs of a source, whose tracks and labels follow the corrected rules.

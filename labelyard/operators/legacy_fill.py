@@ -35,6 +35,7 @@ from labelyard.operators.keyed_words import (
     next_keyed,
 )
 from labelyard.operators.legacy_jobs import SHORT_PATHS, job_setups
+from labelyard.operators.narrowing import around_jobs
 from labelyard.operators.relations import as_lookup
 from labelyard.operators.words import as_words, split_into_words, with_word
 from labelyard.sources import Tables
@@ -151,6 +152,7 @@ def find_faults(tables: Tables, jobs: DataFrame) -> DataFrame:
     deleted = DeletedFrames.of(tables.uploads, trim=False)
     setups = materialize(job_setups(tables, jobs.select("job_id", "data_id"), deleted), "setups")
     may_run_short = setups.where("range_start < 0 OR range_stop >= list_size")
+    tables = around_jobs(tables, may_run_short)
     return _faults(setups, _filled_words(tables, may_run_short, deleted))
 
 
@@ -185,15 +187,15 @@ class LegacyFill:
 
     def track_rows(self) -> DataFrame:
         """Return the filled tracks as `TRACK_COLUMNS` and `origin`."""
-        return self._resolved(self._filled).select(*TRACK_COLUMNS, "origin")
+        return self._resolved(self._sound(self._filled)).select(*TRACK_COLUMNS, "origin")
 
     def labels(self) -> DataFrame:
         """Return job_id, kind, frame, file_name, class and points of all shapes and track rows.
 
         Static shapes are exported wherever they lie, on deleted frames too.
         """
-        shapes = as_words(self._tables.shapes).join(self._setups, "job_id")
-        words = self._filled.drop("track_id", "outside", "is_short")
+        shapes = as_words(self._tables.shapes).join(self._sound(self._setups), "job_id")
+        words = self._sound(self._filled).drop("track_id", "outside", "is_short")
         words = words.union(shapes.withColumn("origin", F.lit(STATIC)).select(words.columns))
         return self._resolved(words).selectExpr(
             "job_id",
@@ -205,6 +207,9 @@ class LegacyFill:
             *self._job_columns,
         )
 
+    def _sound(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.faults, "job_id", "left_anti")
+
     def _images(self) -> DataFrame:
         """Return the images of the jobs' uploads, each under its own_frame and under its `pos`."""
         uploads = self._setups.selectExpr("explode(array(data_id, list_id)) AS data_id")
@@ -215,8 +220,8 @@ class LegacyFill:
         )
 
     def _resolved(self, words: DataFrame) -> DataFrame:
-        """Give the words of sound jobs their class `name`, and each of their frames its paths."""
-        words = words.join(self.faults, "job_id", "left_anti").join(self._tables.labels, "label_id")
+        """Give `words` their class `name`, and each of their frames its paths."""
+        words = words.join(self._tables.labels, "label_id")
         is_wanted = f"frame = if({_IS_REPETITION}, pos, own_frame)"
         would_double = f"is_copy AND origin = '{DRAWN}' AND frame != 0"
         found = across_images(words, self._images(), F.expr(is_wanted), ~F.expr(would_double))

@@ -1,8 +1,9 @@
 """How the labels changed from one dated full export to the next."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from labelyard.functions import csv_text
 from labelyard.operators.export_lines import good_records
 from labelyard.sources import Source, open_source
 from labelyard.storage.csv_export import LABEL_COLUMNS
@@ -10,19 +11,25 @@ from labelyard.storage.warehouse import Destination, open_warehouse
 
 
 def _dated_records(spark: SparkSession, source: Source) -> DataFrame:
-    return good_records(open_source(spark, source).export_lines).dropna(subset="export_date")
+    """Return the label of each sound line in a dated export, with its file's `_calendar` row."""
+    lines = open_source(spark, source).export_lines
+    records = good_records(lines.where(F.col("export_file").startswith(csv_text.DATED_PREFIX)))
+    records = records.select("export_file", *LABEL_COLUMNS)
+    return records.join(_calendar(records), "export_file")
 
 
 def _calendar(records: DataFrame) -> DataFrame:
-    """Return each export_date with its `place` and the export dates before and after it."""
-    dates, place = F.col("dates"), F.col("place")
+    """Return each export_file's export_date, its `place` among the dates, and their neighbours."""
+    dates, place = F.col("exports.export_date"), F.col("place")
+    dated = F.when(F.isnotnull("export_date"), F.struct("export_date", "export_file"))
     calendar = (
-        records.select("export_date")
+        records.select("export_file")
         .distinct()
-        .agg(F.sort_array(F.collect_list("export_date")).alias("dates"))
-        .select("dates", F.posexplode(dates).alias("place", "export_date"))
+        .withColumn("export_date", csv_text.export_date(F.col("export_file")))
+        .agg(F.sort_array(F.collect_list(dated)).alias("exports"))
+        .select("exports", F.posexplode("exports").alias("place", "export"))
         .select(
-            "export_date",
+            "export.*",
             "place",
             F.get(dates, place - 1).alias("previous_date"),
             F.get(dates, place + 1).alias("next_date"),
@@ -38,9 +45,8 @@ def warehouse_day_diff(spark: SparkSession, source: Source) -> DataFrame:
     A row says that a label occurred n_before times on previous_date and a different number of
     times, n_after, on export_date. Days without an export are skipped.
     """
-    records = _dated_records(spark, source)
 
-    def comparison(later: str, earlier: str, is_after: bool):
+    def comparison(later: str, earlier: str, is_after: bool) -> Column:
         return F.struct(
             F.col(later).alias("export_date"),
             F.col(earlier).alias("previous_date"),
@@ -53,7 +59,7 @@ def warehouse_day_diff(spark: SparkSession, source: Source) -> DataFrame:
         comparison("next_date", "export_date", False),
     )
     return (
-        records.join(_calendar(records), "export_date")
+        _dated_records(spark, source)
         .select(*LABEL_COLUMNS, F.inline(comparisons))
         .dropna(subset=["export_date", "previous_date"])
         .groupBy("export_date", *LABEL_COLUMNS, "previous_date")
@@ -74,13 +80,12 @@ def warehouse_label_history(
     returns has several. Every export's distinct labels can be recovered from the result, which is
     stored as `label_history`.
     """
-    records = _dated_records(spark, source)
     # Repeats are gone before the window, which leaves a label at most one row per export date.
     in_order = Window.partitionBy(*LABEL_COLUMNS).orderBy("place")
     periods = (
-        records.select(*LABEL_COLUMNS, "export_date")
+        _dated_records(spark, source)
+        .select(*LABEL_COLUMNS, "export_date", "place", "next_date")
         .distinct()
-        .join(_calendar(records), "export_date")
         .withColumn("period", F.col("place") - F.row_number().over(in_order))
         .groupBy(*LABEL_COLUMNS, "period")
         .agg(

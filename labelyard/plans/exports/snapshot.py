@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from labelyard import defaults
 from labelyard.errors import SourceKeptChanging
 from labelyard.operators.relations import union_all
-from labelyard.sources import Database, Source, Tables, open_source
+from labelyard.sources import Database, FolderTables, Source, Tables, open_source
 from labelyard.sources.database import pinned
 from labelyard.sources.folder import COMPLETE, COPYING, STATUS_FILE
 from labelyard.sources.schemas import ANNOTATION_SCHEMAS
@@ -39,6 +39,8 @@ class _Snapshot:
         def copy_one(table: str) -> None:
             self.store.replace(f"{self.name}/{table}.parquet", tables.read(table))
 
+        if isinstance(tables, FolderTables) and tables.lies_at(self.store.path(self.name)):
+            raise ValueError("A snapshot can't be the source of its own replacement.")
         self._set_status(COPYING)
         with ThreadPoolExecutor(_TABLES_AT_ONCE) as pool:
             list(pool.map(copy_one, names))

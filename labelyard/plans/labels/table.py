@@ -82,9 +82,10 @@ def validated_table_upsert(
     labels of newly accepted jobs and the ids of reopened or deleted ones. A change that is older
     than what the table knows undoes nothing. Returns the table, in the columns of the label table.
     """
-    tables = open_source(spark, source)
-    accepted = AcceptedLabels(tables, open_warehouse(spark, warehouse))
+    tables, store = open_source(spark, source), open_warehouse(spark, warehouse)
+    accepted = AcceptedLabels(tables, store)
     accepted.start()
     for batch in arrival_batches(tables.changes, feed_cuts):
         accepted.merge(batch)
+    store.register_view("accepted_labels", accepted.labels.sql())
     return accepted.labels.read()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelyard.operators.annotations import TRACK
-from labelyard.operators.corrected_fill import CorrectedFill, intervals, label_table
+from labelyard.operators.corrected_fill import CorrectedFill, intervals, label_table, last_intervals
 from labelyard.operators.jobs import all_jobs
 from labelyard.operators.legacy_fill import TRACK_COLUMNS, LegacyFill
 from labelyard.sources import Source, open_source
@@ -74,8 +74,8 @@ def unclosed_tracks(spark: SparkSession, source: Source) -> DataFrame:
     )
     closed_later = F.coalesce(F.col("closed_at") > F.col("first_frame"), F.lit(False))
     return (
-        intervals(tables)
-        .where(F.col("next_visible").isNull() & F.col("visible") & (F.col("n_frames") > 1))
+        last_intervals(tables)
+        .where("visible AND n_frames > 1")
         .join(closings, "track_id", "left")
         .select(
             "track_id",

@@ -7,17 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from labelyard import defaults
 from labelyard.operators.changes import (
+    DELETE,
     STATE_COLUMNS,
     STATE_SCHEMA,
     arrival_batches,
     as_states,
-    is_delete,
     newest,
 )
 from labelyard.sources import Source, open_source
 from labelyard.storage.versioned import VersionedTable
 from labelyard.storage.warehouse import Destination, Warehouse, open_warehouse
 
+_JOB_COLUMNS = ("job_id", "segment_id", "stage", "updated_date")
+_EXISTS = f"op IS DISTINCT FROM '{DELETE}'"
+
 
 class JobStates:
     """The newest known state of each job.
@@ -42,8 +45,12 @@ class JobStates:
 
     def jobs(self) -> DataFrame:
         """Return the jobs that exist now: job_id, segment_id, stage, updated_date."""
-        existing = self.table.read().where(~is_delete())
-        return existing.select("job_id", "segment_id", "stage", "updated_date")
+        return self.table.read().where(_EXISTS).select(*_JOB_COLUMNS)
+
+    def register(self, view: str) -> None:
+        """Show the present `jobs` as a catalog view."""
+        query = f"SELECT {', '.join(_JOB_COLUMNS)} FROM ({self.table.sql()}) WHERE {_EXISTS}"
+        self.table.warehouse.register_view(view, query)
 
 
 def job_state_merge(
@@ -62,4 +69,5 @@ def job_state_merge(
     states.start(tables.jobs)
     for batch in arrival_batches(tables.changes, feed_cuts):
         states.merge(batch)
+    states.register("job_states")
     return states.jobs()

@@ -31,6 +31,10 @@ class FolderTables(Tables):
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
+    def lies_at(self, folder: str) -> bool:
+        """Say whether `folder`, however it is spelled, is this source's own."""
+        return files.qualified(self.spark, folder) == files.qualified(self.spark, self.folder)
+
     def read(self, table: str) -> DataFrame:
         if table == "warehouse_lines" and not files.exists(self.spark, self._path(table)):
             return read_export_lines(self.spark, self.folder)

@@ -61,6 +61,12 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create `folder` unless it exists."""
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+
+
 def make_transient_folder(spark: SparkSession, folder: str) -> None:
     """Create `folder`, which must be new, and have it removed when this application ends."""
     system, location = _locate(spark, folder)

@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from labelyard.operators.relations import empty_table
 from labelyard.storage import files
-from labelyard.storage.warehouse import Warehouse
+from labelyard.storage.warehouse import Warehouse, sql_name
 
 _FOLDER = re.compile(r"(\d{10})-(full|delta)")
 
+# Stored beside the columns: whether a row only names a key, and the version that holds it.
+_MARKS = "_is_key boolean, _version bigint"
+
 
 class VersionedTable:
     """A warehouse output made of numbered Parquet folders.
@@ -44,15 +48,26 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """Return the table as of `version`, by default as it is now. It starts out empty."""
-        folders = list(self._chain(version).values())
-        rows = self._load(folders).where(~F.col("_is_key"))
-        if self.keys and len(folders) > 1:
-            later = self._load(folders[1:]).where("_is_key").select(*self.keys, "_version")
-            later = later.toDF(*[f"later_{name}" for name in later.columns])
-            replaced = [F.col(key) == F.col(f"later_{key}") for key in self.keys]
-            replaced.append(F.col("_version") < F.col("later__version"))
-            rows = rows.join(later, replaced, "left_anti")
-        return rows.select(*self.columns)
+        spark, folders = self.warehouse.spark, list(self._chain(version).values())
+        if not folders:
+            return empty_table(spark, self.schema)
+        reader = spark.read.schema(f"{self.schema}, {_MARKS}")
+        stored = reader.parquet(*map(self._path, folders))
+        if not self.keys or len(folders) == 1:
+            return spark.sql(self._query("{stored}"), stored=stored)
+        deltas = reader.parquet(*map(self._path, folders[1:]))
+        return spark.sql(self._query("{stored}", "{deltas}"), stored=stored, deltas=deltas)
+
+    def sql(self) -> str:
+        """Return a query for the table as it is now, which a catalog view can show to anyone."""
+
+        def relation(names: list[str]) -> str:
+            pattern = names[0] if len(names) == 1 else "{" + ",".join(names) + "}"
+            return f"parquet.{sql_name(self._path(pattern))}"
+
+        full, *deltas = self._chain(None).values()
+        replacing = relation(deltas) if self.keys and deltas else None
+        return self._query(relation([full, *deltas]), replacing)
 
     def write_full(self, version: int, rows: DataFrame) -> None:
         """Store `rows` as the whole table."""
@@ -82,9 +97,17 @@ class VersionedTable:
         stamped = rows.withColumn("_version", F.lit(version).cast("bigint"))
         self.warehouse.replace(f"{self.name}/{version:010d}-{extent}", stamped)
 
-    def _load(self, folders: list[str]) -> DataFrame:
-        reader = self.warehouse.spark.read.schema(f"{self.schema}, _is_key boolean, _version bigint")
-        return reader.parquet(*folders)
+    def _path(self, folder: str) -> str:
+        return self.warehouse.path(f"{self.name}/{folder}")
+
+    def _query(self, stored: str, deltas: str | None = None) -> str:
+        """Return SQL for the `stored` rows whose key no later one of the `deltas` names."""
+        source = f"{stored} AS earlier"
+        if deltas:
+            replaced = [f"later.{key} = earlier.{key}" for key in map(sql_name, self.keys)]
+            replaced += ["later._is_key", "later._version > earlier._version"]
+            source += f" LEFT ANTI JOIN {deltas} AS later ON {' AND '.join(replaced)}"
+        return f"SELECT {', '.join(map(sql_name, self.columns))} FROM {source} WHERE NOT _is_key"
 
     def _chain(self, version: int | None) -> dict[int, str]:
         """Return the folders that make up `version` by number, from a full version onward."""
@@ -95,7 +118,7 @@ class VersionedTable:
             if not match or (version is not None and int(match[1]) > version):
                 continue
             if self.warehouse.is_complete(f"{self.name}/{folder}"):
-                chain[int(match[1])] = self.warehouse.path(f"{self.name}/{folder}")
+                chain[int(match[1])] = folder
                 if match[2] == "full":
                     break
         return dict(sorted(chain.items()))

@@ -17,7 +17,8 @@ def sql_text(value: object) -> str:
     return f"'{escaped}'"
 
 
-def _sql_name(name: str) -> str:
+def sql_name(name: str) -> str:
+    """Return `name` as a quoted Spark SQL identifier."""
     return "`" + name.replace("`", "``") + "`"
 
 
@@ -39,7 +40,7 @@ class Warehouse:
 
     def table_name(self, table: str) -> str:
         """Return the full catalog name of one of this warehouse's tables."""
-        return f"{_sql_name(self.database)}.{_sql_name(table)}"
+        return f"{sql_name(self.database)}.{sql_name(table)}"
 
     def has(self, name: str) -> bool:
         """Say whether anything was written to the output `name`."""
@@ -94,20 +95,31 @@ class Warehouse:
             clauses.append(f"PARTITIONED BY ({', '.join(partition_by)})")
         clauses.append(f"LOCATION {sql_text(self.path(name))}")
 
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {_sql_name(self.database)} "
-            f"LOCATION {sql_text(self.path('catalog'))}"
-        )
+        self._create_database()
+        files.make_folder(self.spark, self.path(name))
         self.spark.sql(" ".join(clauses))
         self.spark.catalog.refreshTable(full_name)
         return full_name
 
-    def register_parquet(self, name: str, schema: StructType, partition_by: Sequence[str] = ()):
+    def register_parquet(
+        self, name: str, schema: StructType, partition_by: Sequence[str] = ()
+    ) -> None:
         """Show the Parquet output `name`, with its present partitions, as a table of that name."""
         full_name = self.register(name, name, schema.toDDL(), partition_by=partition_by)
         if partition_by:
             self.spark.sql(f"REPAIR TABLE {full_name} SYNC PARTITIONS")
 
+    def register_view(self, view: str, query: str) -> None:
+        """Make the catalog view `view` show `query` from now on."""
+        self._create_database()
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.table_name(view)} AS {query}")
+
+    def _create_database(self) -> None:
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {sql_name(self.database)} "
+            f"LOCATION {sql_text(self.path('catalog'))}"
+        )
+
 
 Destination = Warehouse | str | os.PathLike | None
 

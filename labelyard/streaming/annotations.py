@@ -88,6 +88,7 @@ def stream_track_fill(
             corrected.fill(changed),
             keys=changed.withColumnRenamed("first_frame", "key_frame"),
         )
+        job.show(filled)
 
     job.run(job.stream("engine_trackedshape").writeStream.foreachBatch(absorb))
     return filled.read()

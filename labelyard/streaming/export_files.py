@@ -66,6 +66,7 @@ def stream_warehouse_ingest(
         touched = batch.select("export_file").distinct()
         so_far = tallies.read(number).join(touched, "export_file", "left_semi")
         report.write_delta(number, _completeness(so_far), keys=touched)
+        job.show(report)
 
     job.run(job.stream("warehouse_lines").writeStream.foreachBatch(absorb))
     return report.read()

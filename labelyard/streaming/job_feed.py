@@ -54,6 +54,7 @@ def stream_stage_counts(
 
     def publish(batch: DataFrame, number: int) -> None:
         stored.write_full(number, batch)
+        job.show(stored)
 
     job.run(counts.writeStream.outputMode("complete").foreachBatch(publish))
     return stored.read()
@@ -93,6 +94,7 @@ def stream_accepted_counts(
             .agg(F.sum("n_shapes").alias("n_shapes"), F.sum("n_jobs").alias("n_jobs"))
             .where(F.col("n_jobs") > 0),
         )
+        job.show(counts)
 
     changes = job.stream("job_changes").select(
         "job_id", *CHANGE_ORDER, leaves_accepted().alias("accepted")
@@ -144,6 +146,7 @@ def stream_work_sessions(
         known = sessions.read(number - 1).join(stretches, "job_id", "left_semi")
         touched = stretches.select("job_id").distinct()
         sessions.write_delta(number, _fused(known.unionByName(stretches)), keys=touched)
+        job.show(sessions)
 
     job.run(_distinct_changes(job, "job_id", "updated_date").writeStream.foreachBatch(absorb))
     return sessions.read()

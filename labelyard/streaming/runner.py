@@ -44,6 +44,7 @@ class StreamJob:
             raise ValueError("A streaming job needs a folder of Parquet tables as its source.")
         self.tables = tables
         self.store = open_warehouse(spark, warehouse)
+        self.name = name
         self.folder = f"streams/{name}"
         self.pace = pace
 
@@ -55,6 +56,10 @@ class StreamJob:
         """Return one of the job's stored tables, whose versions are batch numbers."""
         return VersionedTable(self.store, f"{self.folder}/{name}", schema, keys)
 
+    def show(self, table: VersionedTable) -> None:
+        """Point the catalog view `live_<name>` at the newest version of `table`."""
+        self.store.register_view(f"live_{self.name}", table.sql())
+
     def keep(self, name: str, rows: DataFrame) -> DataFrame:
         """Store `rows` in the job's folder, in place of what had that name, and return them."""
         return self.store.replace(f"{self.folder}/{name}", rows)

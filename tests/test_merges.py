@@ -53,7 +53,9 @@ def test_job_states_ignore_the_order_and_repetition_of_batches(spark, messy, sto
     states.start(tables.jobs)
     for batch in (late, middle, late, early):
         states.merge(batch)
-    assert_same(states.jobs(), defined_result("job_state_merge", messy))
+    states.register("jobs")
+    for rows in (states.jobs(), spark.table(store.table_name("jobs"))):
+        assert_same(rows, defined_result("job_state_merge", messy))
 
 
 def test_accepted_labels_follow_acceptance_and_leave_other_jobs_alone(spark, tidy, store):
@@ -78,4 +80,5 @@ def test_upsert_recovers_from_a_stop_between_states_and_labels(spark, messy, sto
     with stopped_at(VersionedTable, "write_delta", at_first_label_delta):
         plans.validated_table_upsert(spark, messy, store)
     result = plans.validated_table_upsert(spark, messy, store)
-    assert_same(result, defined_result("validated_table_upsert", messy))
+    for rows in (result, spark.table(store.table_name("accepted_labels"))):
+        assert_same(rows, defined_result("validated_table_upsert", messy))

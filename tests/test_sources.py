@@ -133,6 +133,13 @@ def test_a_stopped_snapshot_is_refused_until_it_is_taken_again(spark, tidy, mess
     assert rows_of(plans.source_snapshot(spark, tidy, store)) == expected
 
 
+def test_a_snapshot_is_not_overwritten_from_itself(spark, tidy, store, root):
+    plans.source_snapshot(spark, tidy, store)
+    with pytest.raises(ValueError, match="its own replacement"):
+        plans.source_snapshot(spark, f"{root}/{SNAPSHOT}/", store)
+    assert open_source(spark, root / SNAPSHOT).jobs.count() == 3
+
+
 def test_a_source_with_wrong_columns_is_refused(spark, store, root, tmp_path):
     source = write_source(tmp_path / "source", **tidy_rows())
     pq.write_table(pa.table({"id": [1]}), f"{source}/engine_label.parquet")

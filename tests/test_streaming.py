@@ -53,6 +53,8 @@ def test_shuffled_batches_and_a_crash_change_nothing(spark, store, tmp_path, nam
     expected = defined_result(name, feed.folder)
     assert_same(job(spark, feed.folder, store, pace=one_by_one), expected)
     assert_same(job(spark, feed.folder, store), expected)
+    if name != "stream_shape_export":
+        assert_same(spark.table(store.table_name(name.replace("stream", "live"))), expected)
 
 
 @pytest.mark.parametrize("name", STREAMS)
