@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -17,6 +18,8 @@ from labelyard.sources import Database
 from labelyard.storage.warehouse import Warehouse
 from labelyard.streaming.runner import Pace
 
+_log = logging.getLogger("labelyard")
+
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(package, name) for package in (plans, streaming) for name in package.__all__
 }
@@ -91,6 +94,9 @@ def _run(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the job that `arguments` name and return the exit status."""
     given = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s labelyard: %(message)s")
+    _log.setLevel(logging.INFO)
+    _log.info("Starting %s", given.job)
     spark = build_session(f"labelyard {given.job}", hive=getattr(given, "hive", False))
     try:
         result = _run(spark, given)
@@ -101,4 +107,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result.write.parquet(given.output)
     else:
         result.show(truncate=60)
+    _log.info("Finished %s", given.job)
     return 0

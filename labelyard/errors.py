@@ -5,6 +5,10 @@ class LabelyardError(Exception):
     """A job stopped on purpose, for a reason that its caller can put right."""
 
 
+class InvalidRequest(LabelyardError, ValueError):
+    """A job's arguments make no sense, alone or together."""
+
+
 class SchemaMismatch(LabelyardError):
     """A source table lacks a declared column or stores it under another type."""
 

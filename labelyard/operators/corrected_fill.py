@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from labelyard.functions import masks
 from labelyard.operators.annotations import SHAPE, TRACK
-from labelyard.operators.images import across_images, by_image_count
+from labelyard.operators.images import across_images, image_counts
 from labelyard.operators.jobs import jobs_with_segment
 from labelyard.operators.keyed_words import counting_only, from_later_word, keyed_words, next_keyed
 from labelyard.operators.live_frames import live_rank, live_words, previous_live, with_other_words
@@ -146,22 +146,38 @@ class CorrectedFill:
         key_frame = F.col("first_frame").alias("key_frame")
         return filled.select("job_id", "track_id", "frame", "points", key_frame)
 
-    def label_words(self) -> DataFrame:
-        """Return the labels before they meet the images: one row per word, with a mask `frames`."""
+    def _drawn_words(self) -> DataFrame:
+        """Return all shapes and the jobs' track spans as masks, whether the frames are live or not."""
         shared = ("job_id", "label_id", "points", "word", "frames")
         shapes = as_words(self.tables.shapes).select(
             *shared, F.lit(SHAPE).alias("kind"), F.col("shape_id").alias("source_id")
         )
         tracks = split_into_words(self.track_spans(self.tables.keyframes))
-        return (
-            self.live_only(shapes.union(tracks.select(*shared, F.lit(TRACK), "track_id")))
-            .join(self.tables.labels.withColumnRenamed("name", "class"), "label_id")
-            .drop("label_id", "live", "stop_frame")
-        )
+        return shapes.union(tracks.select(*shared, F.lit(TRACK), "track_id"))
+
+    def _with_class(self, words: DataFrame) -> DataFrame:
+        classes = self.tables.labels.withColumnRenamed("name", "class")
+        return words.join(classes, "label_id").drop("label_id", "live", "stop_frame")
+
+    def label_words(self) -> DataFrame:
+        """Return the labels before they meet the images: one row per word, with a mask `frames`."""
+        return self._with_class(self.live_only(self._drawn_words()))
 
     def counted_words(self) -> DataFrame:
-        """Return `label_words` on frames that have images, with the columns of `by_image_count`."""
-        return by_image_count(self.label_words(), self.images)
+        """Return `label_words`, split by the number of images that a frame has, `n_copies`.
+
+        Frames without an image drop out. `n_labels` is the number of rows that `labels` would make,
+        so reports can count labels without producing them.
+        """
+        # The image counts join the short rows of the jobs, which spares the labels a second join.
+        job_words = self.job_words.join(image_counts(self.images), ["data_id", "word"])
+        return self._with_class(
+            self._drawn_words()
+            .join(job_words, ["job_id", "word"])
+            .withColumn("frames", masks.common("frames", "live & pictured"))
+            .where("frames != 0")
+            .withColumn("n_labels", F.bit_count("frames") * F.col("n_copies"))
+        )
 
     def labels(self, words: DataFrame | None = None) -> DataFrame:
         """Return each static shape and visible track on each image of a live frame.

@@ -47,24 +47,13 @@ def across_images(
     return joined.drop("_upload", "_block", "frames")
 
 
-def by_image_count(words: DataFrame, images: DataFrame) -> DataFrame:
-    """Split each row's mask `frames` by the number of images that a frame has, `n_copies`.
-
-    Frames without an image drop out. `n_labels` is the number of rows that `across_images` would
-    make, so reports can count labels without producing them.
-    """
-    layers = (
+def image_counts(images: DataFrame) -> DataFrame:
+    """Return per data_id and word the mask, `pictured`, of the frames that have `n_copies` images."""
+    return (
         with_word(images.groupBy("data_id", "frame").agg(F.count("*").alias("n_copies")))
         .groupBy("data_id", "word", "n_copies")
         .agg(masks.gather("frame").alias("pictured"))
     )
-    frames = masks.common("frames", "pictured")
-    return (
-        words.join(layers, ["data_id", "word"])
-        .where(frames != 0)
-        .withColumns({"frames": frames, "n_labels": F.bit_count(frames) * F.col("n_copies")})
-        .drop("pictured")
-    )
 
 
 def with_list_position(images: DataFrame) -> DataFrame:

@@ -98,7 +98,10 @@ def _uses() -> Column:
 
     def repetition(origin: str, first: str, next_key: str) -> Column:
         before_zero = f"if({first} <= 0 AND NOT zero_deleted, -1, NULL)"
-        return use(origin, first, f"least({next_key} - 1, range_stop, {before_zero})")
+        # More frames off the list than can be deleted prove the job faulty; the rest adds nothing.
+        off_list = f"if({first} + max_deleted < 0, {first}, greatest({first}, list_size))"
+        ends = [f"{next_key} - 1", "range_stop", before_zero, f"{off_list} + max_deleted"]
+        return use(origin, first, f"least({', '.join(ends)})")
 
     here, is_active = "bigint(frame)", masks.contains("active", "frame")
     shows = is_active & ~F.col("outside")

@@ -40,11 +40,13 @@ def job_setups(tables: Tables, jobs: DataFrame, deleted: DeletedFrames) -> DataF
     """Add to `jobs` (job_id, data_id) all that the fill must know about a job.
 
     That is its range, list_id and list_size, the seed_frame whose keyframes are carried into the
-    range, whether frame 0 is deleted, and as `reason` any fault that shows without the tracks.
+    range, whether frame 0 is deleted, an upper bound on the number of deleted frames, and as
+    `reason` any fault that shows without the tracks.
     """
     uploads = tables.uploads.selectExpr(
         "data_id",
         "deleted_frames IS NOT NULL AS has_text",
+        "octet_length(deleted_frames) AS max_deleted",
         "find_in_set('0', deleted_frames) > 0 AS zero_deleted",
     )
     list_sizes = tables.images.groupBy(F.col("data_id").alias("list_id")).count()
@@ -66,5 +68,6 @@ def job_setups(tables: Tables, jobs: DataFrame, deleted: DeletedFrames) -> DataF
         F.zeroifnull("count").alias("list_size"),
         F.expr("if(deleted, 0, range_start - 1) AS seed_frame"),
         "zero_deleted",
+        "max_deleted",
         reason.alias("reason"),
     )

@@ -1,5 +1,6 @@
 """Both daily exports from one reading of the source."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -23,6 +24,8 @@ from labelyard.storage.csv_export import (
 )
 from labelyard.storage.warehouse import Destination, Warehouse, open_warehouse
 
+_log = logging.getLogger(__name__)
+
 _JOBS = "job_id bigint, accepted boolean, reason string"
 _LABELS = (
     f"accepted boolean, kind string, file_name string, class string, points string, {SLOT} bigint"
@@ -71,6 +74,7 @@ class _Run:
         """Write `export` unless the warehouse's copy is complete and comes from this run."""
         spark, stamp = self.store.spark, self.store.path(f"{export.folder}/_RUN")
         if self.store.is_complete(export.folder) and files.read_note(spark, stamp) == self.folder:
+            _log.info("Keeping %s, which %s has already written", export.folder, self.folder)
             export.register(self.store)
             return
         quarantine(self.store, export.name, self.jobs.where(selected).dropna(subset="reason"))

@@ -1,5 +1,6 @@
 """Daily increments: the labels of the jobs that were accepted or changed the day before."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelyard import defaults
+from labelyard.errors import InvalidRequest
 from labelyard.functions.dates import utc_day
 from labelyard.operators.jobs import all_jobs, is_accepted, updated_day_before
 from labelyard.operators.legacy_fill import LegacyFill
@@ -17,6 +19,8 @@ from labelyard.storage.csv_export import LABEL_COLUMNS
 from labelyard.storage.scratch import materialize
 from labelyard.storage.warehouse import Destination, Warehouse, open_warehouse
 
+_log = logging.getLogger(__name__)
+
 _LEDGER = "run_date date, n_jobs bigint, n_quarantined bigint, n_rows bigint, n_files bigint"
 
 
@@ -101,11 +105,12 @@ def export_catch_up(
     jobs, quarantined jobs, labels and distinct file names for each date.
     """
     if last_run_date < first_run_date or dates_per_run < 1:
-        raise ValueError("The range and each run must hold at least one date.")
+        raise InvalidRequest("The range and each run must hold at least one date.")
     store = open_warehouse(spark, warehouse)
     n_days = (last_run_date - first_run_date).days + 1
     due = [first_run_date + timedelta(days=offset) for offset in range(n_days)]
     for _ in range(0, n_days, dates_per_run):
         if run_dates := _unfinished(store, due)[:dates_per_run]:
+            _log.info("Catching up %s", ", ".join(map(str, run_dates)))
             _export_and_record(open_source(spark, source), store, run_dates, strict)
     return spark.read.schema(_LEDGER).parquet(*[store.path(_ledger_entry(day)) for day in due])

@@ -1,5 +1,6 @@
 """Copying the annotation tables to the warehouse, so that later jobs spare the database."""
 
+import logging
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from labelyard import defaults
-from labelyard.errors import SourceKeptChanging
+from labelyard.errors import InvalidRequest, SourceKeptChanging
 from labelyard.operators.relations import union_all
 from labelyard.sources import Database, FolderTables, Source, Tables, open_source
 from labelyard.sources.database import pinned
@@ -18,6 +19,8 @@ from labelyard.sources.schemas import ANNOTATION_SCHEMAS
 from labelyard.storage import files
 from labelyard.storage.warehouse import Destination, Warehouse, open_warehouse
 
+_log = logging.getLogger(__name__)
+
 # Most of the tables are too small to keep a cluster busy on their own.
 _TABLES_AT_ONCE = 4
 
@@ -40,7 +43,7 @@ class _Snapshot:
             self.store.replace(f"{self.name}/{table}.parquet", tables.read(table))
 
         if isinstance(tables, FolderTables) and tables.lies_at(self.store.path(self.name)):
-            raise ValueError("A snapshot can't be the source of its own replacement.")
+            raise InvalidRequest("A snapshot can't be the source of its own replacement.")
         self._set_status(COPYING)
         with ThreadPoolExecutor(_TABLES_AT_ONCE) as pool:
             list(pool.map(copy_one, names))
@@ -126,4 +129,5 @@ def database_live_extract(
         stale = sorted(row.table_name for row in differing)
         if not stale:
             return snapshot.finish()
+        _log.warning("Changed while being copied: %s", ", ".join(stale))
     raise SourceKeptChanging(f"Still changing after {max_attempts} copies: {', '.join(stale)}")

@@ -1,6 +1,7 @@
 """A Spark session tuned for the label jobs.
 
-Results never depend on these settings: every job also runs on a session that the caller built.
+Results never depend on these settings: every job also runs on a session that the caller built. The
+jobs themselves apply `JOIN_SETTINGS` and `STREAM_SETTINGS`, but only where no value is set.
 """
 
 from collections.abc import Mapping
@@ -17,15 +18,17 @@ JOIN_SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "10",
 }
 
-SETTINGS = {
-    **JOIN_SETTINGS,
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # The state of the change feed's streams has no time limit, so it belongs on disk.
+# The state of the change feed's streams has no time limit, so it belongs on disk.
+STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     # One export generates more classes than the default cache holds, and batches repeat them.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression slows down plan building.
@@ -46,8 +49,8 @@ def build_session(
     return builder.getOrCreate()
 
 
-def tune_joins(spark: SparkSession) -> None:
-    """Give a caller's own session those of the `JOIN_SETTINGS` that it leaves unset."""
-    for key, value in JOIN_SETTINGS.items():
+def set_unless_given(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Give the session those of `settings` on which neither its owner nor the cluster has spoken."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import SparkSession
 
-from labelyard.session import tune_joins
+from labelyard.session import JOIN_SETTINGS, set_unless_given
 from labelyard.sources.database import Database, DatabaseTables
 from labelyard.sources.folder import FolderTables
 from labelyard.sources.tables import Tables
@@ -16,7 +16,7 @@ Source = Tables | Database | str | os.PathLike
 
 def open_source(spark: SparkSession, source: Source) -> Tables:
     """Return the tables of `source`: a folder, a `Database`, or tables that are already open."""
-    tune_joins(spark)
+    set_unless_given(spark, JOIN_SETTINGS)
     if isinstance(source, Tables):
         return source
     if isinstance(source, Database):

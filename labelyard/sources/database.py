@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, ShortType, StructType
 
-from labelyard.errors import SchemaMismatch
+from labelyard.errors import InvalidRequest, SchemaMismatch
 from labelyard.sources.schemas import SCHEMAS, schema_faults
 from labelyard.sources.tables import Tables
 
@@ -42,7 +42,7 @@ class Database:
 
     def __post_init__(self):
         if self.snapshot_id is not None and not re.fullmatch(r"[0-9A-Fa-f-]+", self.snapshot_id):
-            raise ValueError(f"Not a snapshot id: {self.snapshot_id!r}")
+            raise InvalidRequest(f"Not a snapshot id: {self.snapshot_id!r}")
 
     @property
     def can_pin(self) -> bool:

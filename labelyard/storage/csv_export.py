@@ -1,5 +1,6 @@
 """The CSV layouts of the label exports and the external tables over them."""
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from labelyard.storage.warehouse import Warehouse, sql_text
 
+_log = logging.getLogger(__name__)
+
 LABEL_COLUMNS = ("file_name", "class", "points")
 ROW_INDEX = "row_index"
 
@@ -58,6 +61,7 @@ class CsvExport:
             .options(**self._options, emptyValue="", maxRecordsPerFile=_RECORDS_PER_FILE)
             .csv(warehouse.path(self.folder))
         )
+        _log.info("Wrote %s", warehouse.path(self.folder))
         self.register(warehouse)
 
     def register(self, warehouse: Warehouse) -> None:

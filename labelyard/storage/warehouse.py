@@ -1,6 +1,7 @@
 """The folder that holds everything the jobs publish, and the catalog tables over it."""
 
 import hashlib
+import logging
 import os
 from collections.abc import Mapping, Sequence
 
@@ -10,6 +11,8 @@ from pyspark.sql.types import StructType
 from labelyard.storage import files
 from labelyard.storage.scratch import scratch_folder
 
+_log = logging.getLogger(__name__)
+
 
 def sql_text(value: object) -> str:
     """Return `value` as a Spark SQL string literal."""
@@ -68,12 +71,15 @@ class Warehouse:
         """Add `rows` to the Parquet output `name` and return all that it now holds."""
         return self._write(name, rows, partition_by, "append")
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str], mode: str):
+    def _write(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str], mode: str
+    ) -> DataFrame:
         if partition_by:
             # Rebalancing merges small partitions and splits large ones, so files come out even.
             rows = rows.hint("rebalance", *partition_by)
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "static")
         writer.parquet(self.path(name), partitionBy=list(partition_by) or None)
+        _log.info("Wrote %s", self.path(name))
         return self.read(name, rows.schema).select(*rows.columns)
 
     def register(

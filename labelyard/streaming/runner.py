@@ -6,7 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from labelyard.errors import InvalidRequest
 from labelyard.operators.relations import empty_table
+from labelyard.session import STREAM_SETTINGS, set_unless_given
 from labelyard.sources import FolderTables, Source, open_source
 from labelyard.storage.versioned import VersionedTable
 from labelyard.storage.warehouse import Destination, open_warehouse
@@ -41,7 +43,8 @@ class StreamJob:
     ):
         tables = open_source(spark, source)
         if not isinstance(tables, FolderTables):
-            raise ValueError("A streaming job needs a folder of Parquet tables as its source.")
+            raise InvalidRequest("A stream needs a folder of Parquet tables as its source.")
+        set_unless_given(spark, STREAM_SETTINGS)
         self.tables = tables
         self.store = open_warehouse(spark, warehouse)
         self.name = name

@@ -27,6 +27,12 @@ def defined_result(name: str, folder: str | Path) -> pa.Table:
     return connect(folder).sql(definition(name)).to_arrow_table()
 
 
+def plan_of(result: DataFrame) -> str:
+    """Return the text that `result.explain("formatted")` prints."""
+    utils = result.sparkSession._jvm.PythonSQLUtils
+    return utils.explainString(result._jdf.queryExecution(), "formatted")
+
+
 def _frozen(value):
     if isinstance(value, dict):
         return tuple(map(_frozen, value.values()))

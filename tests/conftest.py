@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from labelyard.operators.ordered import LARGE_GROUP_SETTING
 from labelyard.session import build_session
 from labelyard.storage.warehouse import Warehouse
 from tests.sources import messy_rows, tidy_rows, write_source
@@ -29,6 +30,25 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def spark_as_if_huge(spark):
+    """A session in which a small source takes the paths that a huge one would."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "0",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.shuffle.partitions": "3",
+        LARGE_GROUP_SETTING: "5",
+    }
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     """A realistic source of some 600 jobs."""

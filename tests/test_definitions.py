@@ -6,31 +6,24 @@ import pytest
 
 from labelyard.cli import JOBS
 from labelyard.definitions import has_definition
-from labelyard.operators.ordered import LARGE_GROUP_SETTING
-from tests.comparison import assert_same, defined_result
-
-# Settings under which a small source takes the paths that a huge one would.
-AS_IF_HUGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
-    "spark.sql.shuffle.partitions": "3",
-    LARGE_GROUP_SETTING: "5",
-}
-SOURCES = {"sample": {}, "messy": AS_IF_HUGE, "empty": {}}
-
-
-@pytest.fixture(scope="module", params=SOURCES)
-def comparisons(request, spark):
+from tests.comparison import assert_same, defined_result, plan_of
+
+# Each source, with the session that it is run in.
+SESSIONS = {"sample": "spark", "messy": "spark_as_if_huge", "empty": "spark"}
+
+# Steps that don't scale: joins without a key, and Python called row by row.
+FORBIDDEN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+@pytest.fixture(scope="module", params=SESSIONS)
+def comparisons(request):
     """Compare the selected jobs on one source, several at a time since small runs mostly plan."""
-    folder, session = request.getfixturevalue(request.param), spark.newSession()
-    for key, value in SOURCES[request.param].items():
-        session.conf.set(key, value)
+    folder, session = map(request.getfixturevalue, (request.param, SESSIONS[request.param]))
 
     def compare(name: str) -> None:
-        assert_same(JOBS[name](session, folder), defined_result(name, folder))
+        result = JOBS[name](session, folder)
+        assert not [step for step in FORBIDDEN_STEPS if step in plan_of(result)]
+        assert_same(result, defined_result(name, folder))
 
     selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
     names = sorted({item.callspec.params["name"] for item in selected})

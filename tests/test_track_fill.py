@@ -7,7 +7,7 @@ import pytest
 
 from labelyard import plans
 from tests.comparison import rows_of
-from tests.sources import Rows, messy_rows, write_source
+from tests.sources import Rows, messy_rows, tidy_rows, write_source
 
 FLAGS = {"": False, "!": True, "?": None}
 
@@ -115,6 +115,23 @@ def test_carried_rows_take_range_and_paths_from_the_namesake_segment(spark, tmp_
     assert set(rows_of(plans.job_integrity(spark, source))) == {(3, "no_bounds"), (4, "no_data")}
 
 
+@pytest.mark.parametrize("segment", [(0, 2**31 - 1), (-(2**30), 0)])
+def test_an_absurd_range_is_found_faulty_without_being_filled(spark, tmp_path, segment):
+    start = segment[0]
+    source = write_source(
+        tmp_path,
+        **tidy_rows()
+        | {
+            "engine_segment": [(1, 1, *segment)],
+            "engine_image": [(1, 1, start, "a.png")],
+            "engine_labeledtrack": [(track, 1, 1) for track in range(1000)],
+            "engine_trackedshape": [(track, track, start, False, "A") for track in range(1000)],
+        },
+    )
+    assert (1, "short_paths") in rows_of(plans.job_integrity(spark, source))
+    assert plans.track_fill(spark, source).isEmpty()
+
+
 class SlowLegacyFill:
     """The legacy rules in plain Python. Each track and frame is answered by looking backwards."""
 
