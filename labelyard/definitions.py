@@ -1,8 +1,8 @@
 """What each job returns, stated in plain SQL.
 
-Beside a job's code lies a `.sql` file of the same name, in DuckDB's dialect, over the source tables.
-It is written for clarity rather than speed, usually by another method than the job, and the tests
-compare the two. A line `-- uses: a, b` names other files whose results it selects from.
+Beside a job's code lies a `.sql` file of the same name, in DuckDB's dialect, over the source
+tables. It is written for clarity rather than speed, usually by another method than the job, and the
+tests compare the two. A line `-- uses: a, b` names other files whose results it selects from.
 """
 
 import re

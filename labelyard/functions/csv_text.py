@@ -47,6 +47,6 @@ def unquoted(field: Column) -> Column:
 
 def export_date(file_name: Column) -> Column:
     """The date in `validated_YYYYMMDD.csv`; null for other names and for impossible dates."""
-    year = len(DATED_PREFIX) + 1
-    parts = [file_name.substr(year, 4), file_name.substr(year + 4, 2), file_name.substr(year + 6, 2)]
-    return F.when(file_name.rlike(_DATED_FILE), F.concat_ws("-", *parts).try_cast("date"))
+    stamp = file_name.substr(len(DATED_PREFIX) + 1, 8)
+    iso_date = F.concat_ws("-", stamp.substr(1, 4), stamp.substr(5, 2), stamp.substr(7, 2))
+    return F.when(file_name.rlike(_DATED_FILE), iso_date.try_cast("date"))

@@ -16,7 +16,8 @@ def drawn_annotations(tables: Tables, keep_trackless: bool = False) -> DataFrame
     A keyframe takes its job and label from its track. If the track is missing it drops out, or
     with `keep_trackless` stays with nulls.
     """
-    keyframes = tables.keyframes.join(tables.tracks, "track_id", "left" if keep_trackless else "inner")
+    how = "left" if keep_trackless else "inner"
+    keyframes = tables.keyframes.join(tables.tracks, "track_id", how)
     shared = ("job_id", "label_id", "frame", "points")
     return tables.shapes.select(
         F.lit(SHAPE).alias("kind"), F.col("shape_id").alias("row_id"), *shared

@@ -128,7 +128,7 @@ class CorrectedFill:
         return joined.withColumn("frames", masks.common("frames", "live")).where("frames != 0")
 
     def track_spans(self, keyframes: DataFrame) -> DataFrame:
-        """Return each outline that a track shows, with first_frame and last_frame of its interval."""
+        """Return each outline that a track shows, with its first_frame and last_frame."""
         words = _track_words(keyframes, self.tables.tracks, self.job_words)
         return (
             with_word(keyframes.where(~F.col("outside")))
@@ -147,7 +147,7 @@ class CorrectedFill:
         return filled.select("job_id", "track_id", "frame", "points", key_frame)
 
     def _drawn_words(self) -> DataFrame:
-        """Return all shapes and the jobs' track spans as masks, whether the frames are live or not."""
+        """Return all shapes and the jobs' track spans as masks of frames, live or not."""
         shared = ("job_id", "label_id", "points", "word", "frames")
         shapes = as_words(self.tables.shapes).select(
             *shared, F.lit(SHAPE).alias("kind"), F.col("shape_id").alias("source_id")

@@ -48,7 +48,7 @@ def across_images(
 
 
 def image_counts(images: DataFrame) -> DataFrame:
-    """Return per data_id and word the mask, `pictured`, of the frames that have `n_copies` images."""
+    """Return per data_id and word the mask, `pictured`, of the frames with `n_copies` images."""
     return (
         with_word(images.groupBy("data_id", "frame").agg(F.count("*").alias("n_copies")))
         .groupBy("data_id", "word", "n_copies")
@@ -59,8 +59,8 @@ def image_counts(images: DataFrame) -> DataFrame:
 def with_list_position(images: DataFrame) -> DataFrame:
     """Add `pos`, an image's zero-based place in its upload by frame and then id, and `is_copy`.
 
-    The place equals the frame only while an upload has each frame exactly once. A copy has the frame
-    and path of an earlier image. Images without an upload drop out.
+    The place equals the frame only while an upload has each frame exactly once. A copy has the
+    frame and path of an earlier image. Images without an upload drop out.
     """
     listing = along(["data_id"], "frame", "image_id")
     same_file = Window.partitionBy("data_id", SLICE, "frame", "path").orderBy("image_id")

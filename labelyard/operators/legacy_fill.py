@@ -72,7 +72,7 @@ def _upload_words(tables: Tables) -> DataFrame:
 def _keyframes(tables: Tables, setups: DataFrame) -> DataFrame:
     """Return the keyframes that have a label and an image, in jobs without a fault so far.
 
-    Each has the columns of its job's setup and of its track's word, whose keyed frames are `active`.
+    Each has the columns of its job's setup and of its track's word. Only `active` frames are keyed.
     """
     tracks = tables.tracks.join(setups.where("reason IS NULL"), "job_id")
     words = (

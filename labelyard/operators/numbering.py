@@ -27,9 +27,9 @@ def number_slots(stored: DataFrame, name: str) -> DataFrame:
     part, place = F.shiftright(SLOT, _PLACE_BITS), F.col(SLOT) % 2**_PLACE_BITS
     # One row per task that wrote the table: small enough to collect and to put into the plan.
     sizes = dict(stored.groupBy(part).count().collect())
-    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
-    start = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[part]
-    return stored.withColumn(name, start + place).drop(SLOT)
+    earlier = [sizes.get(number, 0) for number in range(max(sizes, default=0))]
+    starts = F.from_json(F.lit(json.dumps([0, *accumulate(earlier)])), "array<bigint>")
+    return stored.withColumn(name, starts[part] + place).drop(SLOT)
 
 
 def number_in_order(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

@@ -88,7 +88,7 @@ class SlicedWindow:
         return rows.withColumns(near).withColumns(far).drop(*at_cut.values())
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """Add the column `SLICE` if absent. Other windows that have it as a key share the shuffle."""
+        """Add the column `SLICE` if absent. Windows that have it as a key share one shuffle."""
         return rows if SLICE in rows.columns else rows.withColumn(SLICE, self.slicer)
 
     def sum_before(self, rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -21,8 +21,8 @@ def literal_table(spark: SparkSession, **columns: Sequence) -> DataFrame:
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """Return a table with the columns of `schema` and no rows."""
-    fields = StructType.fromDDL(schema)
-    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields]).limit(0)
+    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
+    return spark.range(0).select(*nulls).limit(0)
 
 
 def as_lookup(totals: DataFrame, key: str) -> DataFrame:

@@ -8,7 +8,7 @@ from labelyard.sources import Source, open_source
 
 
 def class_name_variants(spark: SparkSession, source: Source) -> DataFrame:
-    """Map label names that differ only in case, spacing or Unicode form to their commonest spelling.
+    """Map label names that differ only in case, spacing or Unicode form to the usual spelling.
 
     The exports keep every spelling, which splits one class into several. n_uses counts a label's
     static shapes and tracks. Between equally common spellings, the lesser by code point wins.

@@ -28,19 +28,18 @@ def orphan_rows(spark: SparkSession, source: Source) -> DataFrame:
     A null key is no fault, and only the direct target is looked for.
     """
     tables = open_source(spark, source)
-    return union_all(
-        tables.read(table)
-        .select(F.col("id").alias("row_id"), F.col(column).alias("missing_id"))
-        .where(F.col("missing_id").isNotNull())
-        .join(tables.read(target).select(F.col("id").alias("missing_id")), "missing_id", "left_anti")
-        .select(
+
+    def orphans(table: str, column: str, target: str) -> DataFrame:
+        links = tables.read(table).select(
             F.lit(table).alias("table_name"),
             F.lit(column).alias("column_name"),
-            "row_id",
-            "missing_id",
+            F.col("id").alias("row_id"),
+            F.col(column).alias("missing_id"),
         )
-        for table, column, target in FOREIGN_KEYS
-    )
+        is_found = F.col("missing_id") == F.col("id")
+        return links.where(F.isnotnull("missing_id")).join(tables.read(target), is_found, "anti")
+
+    return union_all(orphans(*foreign_key) for foreign_key in FOREIGN_KEYS)
 
 
 def export_loss_report(spark: SparkSession, source: Source) -> DataFrame:

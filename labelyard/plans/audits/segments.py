@@ -14,10 +14,11 @@ def segment_coverage(spark: SparkSession, source: Source) -> DataFrame:
     Only the frames at which the number changes are processed, so long segments cost nothing extra.
     """
     start, after = F.col("start_frame").cast("bigint"), F.col("stop_frame").cast("bigint") + 1
+    up_and_down = F.stack(F.lit(2), start, F.lit(1), after, F.lit(-1)).alias("frame", "step")
     steps = (
         open_source(spark, source)
         .segments.where(start < after)
-        .select("task_id", F.stack(F.lit(2), start, F.lit(1), after, F.lit(-1)).alias("frame", "step"))
+        .select("task_id", up_and_down)
         .groupBy("task_id", "frame")
         .agg(F.sum("step").alias("step"))
         .where(F.col("step") != 0)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelyard.operators.components import connected_components
-from labelyard.operators.images import with_list_position
+from labelyard.operators.ordered import with_position
 from labelyard.operators.relations import as_lookup
 from labelyard.sources import Source, open_source
 
@@ -19,7 +19,8 @@ def shifted_image_paths(spark: SparkSession, source: Source) -> DataFrame:
     A hole or a repeat in the frames shifts all later images. The legacy fill looks paths up by
     place, so a label carried to such a frame names the image shown as lookup_id and lookup_path.
     """
-    listed = with_list_position(open_source(spark, source).images)
+    images = open_source(spark, source).images.dropna(subset="data_id")
+    listed = with_position(images, ["data_id"], ["frame", "image_id"], "pos")
     found = listed.select(
         "data_id",
         F.col("pos").alias("wanted_pos"),

@@ -67,7 +67,8 @@ def approx_keyframe_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_source(spark, source)
     words = link_words(keyed_words(tables.keyframes).withColumn("keyed", F.col("drawn")))
-    keyed = each_frame(words.join(tables.tracks, "track_id").join(tables.labels, "label_id"), "keyed")
+    named = words.join(tables.tracks, "track_id").join(tables.labels, "label_id")
+    keyed = each_frame(named, "keyed")
     gap = next_keyed("frame") - F.col("frame")
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     return _quantiles_by_class(keyed.where(gap.isNotNull()), gap, "n_gaps", quantiles)

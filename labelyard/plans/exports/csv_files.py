@@ -70,8 +70,8 @@ def export_read_back(
     labels = shapes.select("path", "name", "points").toDF(*LABEL_COLUMNS)
     numbered = number_slots(materialize(with_slots(labels), "labels"), ROW_INDEX)
 
-    shown = []
-    for layout, daily in {"validated": validated_export(run_date), "all": ALL_LABELS_EXPORT}.items():
+    layouts, shown = {"validated": validated_export(run_date), "all": ALL_LABELS_EXPORT}, []
+    for layout, daily in layouts.items():
         export = replace(daily, stem=f"shapes_{daily.stem}", table=f"shapes_{daily.table}")
         export.publish(store, numbered)
         shown.append(export.read(store).select(F.lit(layout).alias("layout"), *LABEL_COLUMNS))

@@ -41,7 +41,7 @@ class _Run:
 
     @classmethod
     def resume_or_start(cls, store: Warehouse, series: str, exports: list[CsvExport]) -> "_Run":
-        """Return the latest run of `series` if it lacks its manifest or an export, else a new one."""
+        """Return the last run of `series` if it lacks its manifest or an export, else a new one."""
         number = len(files.list_names(store.spark, store.path(series)))
         outputs = [f"{series}/{number}/manifest", *[export.folder for export in exports]]
         if number == 0 or all(map(store.is_complete, outputs)):

@@ -21,7 +21,7 @@ def image_label_sets(spark: SparkSession, source: Source) -> DataFrame:
     return (
         across_images(CorrectedFill.of(tables).label_words(), tables.images, keep_bare=True)
         # With the join's keys among the grouping keys, the labels aren't shuffled again.
-        .groupBy("data_id", "block", "image_id", F.col("path").alias("file_name"))
+        .groupBy("image_id", F.col("path").alias("file_name"), "data_id", "block")
         .agg(
             F.count("kind").alias("n_labels"),
             F.sort_array(F.collect_list(annotation)).alias("annotations"),

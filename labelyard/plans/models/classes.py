@@ -30,7 +30,8 @@ def _with_suggestion(shapes: DataFrame, known: DataFrame) -> DataFrame:
         shapes, chances = model.transform(shapes), vector_to_array("probability")
         # If all known outlines are alike, they say nothing and only the classes' shares are left.
         shares = F.lit([math.exp(log_share) for log_share in model.pi])
-        shapes = shapes.withColumn("chances", F.when(F.isnan(chances[0]), shares).otherwise(chances))
+        chances = F.when(F.isnan(chances[0]), shares).otherwise(chances)
+        shapes = shapes.withColumn("chances", chances)
         confidence = F.array_max("chances")
         place = F.array_position("chances", confidence).cast("int")
         predicted = F.element_at(F.lit(indexer.labels), place)

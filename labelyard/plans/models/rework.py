@@ -58,7 +58,7 @@ def job_features(tables: Tables) -> DataFrame:
     )
     tracks = tables.tracks.groupBy("job_id").agg(F.count("*").alias("n_tracks"))
     length = F.greatest(F.col("stop_frame").cast("bigint") - F.col("start_frame") + 1, F.lit(0))
-    sizes = [F.log1p(F.zeroifnull(size)) for size in (length, "n_shapes", "n_tracks", "n_keyframes")]
+    sizes = [F.log1p(F.zeroifnull(n)) for n in (length, "n_shapes", "n_tracks", "n_keyframes")]
     faults = [
         F.sqrt(F.zeroifnull(F.try_divide(count, "n_rows")))
         for count in ("n_repeated", "n_unreadable", "n_astray")

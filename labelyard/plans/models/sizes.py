@@ -21,7 +21,8 @@ _CELL = 1 / 32
 
 def _distances(centres: list[Size]) -> Column:
     """A row's squared distances in log space to each centre, which is given in pixels."""
-    offsets = [(F.col("x") - math.log(width), F.col("y") - math.log(height)) for width, height in centres]
+    x, y = F.col("x"), F.col("y")
+    offsets = [(x - math.log(width), y - math.log(height)) for width, height in centres]
     return F.array(*[across * across + down * down for across, down in offsets])
 
 

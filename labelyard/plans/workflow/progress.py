@@ -38,7 +38,7 @@ def review_progress(spark: SparkSession, source: Source) -> DataFrame:
 def daily_stage_backlog(spark: SparkSession, source: Source) -> DataFrame:
     """Reconstruct how many jobs stood in each stage at the end of every UTC day of the feed.
 
-    Arrivals and departures are netted per day and then summed up, so no row per job and day is made.
+    Arrivals and departures are netted per day and summed up, so no row per job and day is made.
     """
     changes = open_source(spark, source).changes
     day, stage = F.col("day"), F.col("stage")

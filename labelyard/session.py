@@ -15,7 +15,7 @@ JOIN_SETTINGS = {
     # A side whose partitions are all this small is hashed. Any other join sorts, and can spill.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Ids and paths compress so well that a file's size would invite an oversized broadcast.
-    "spark.sql.sources.fileCompressionFactor": "10",
+    "spark.sql.sources.fileCompressionFactor": "5",
 }
 
 # The state of the change feed's streams has no time limit, so it belongs on disk.
@@ -50,7 +50,7 @@ def build_session(
 
 
 def set_unless_given(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    """Give the session those of `settings` on which neither its owner nor the cluster has spoken."""
+    """Give the session those of `settings` that neither its owner nor the cluster has set."""
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -79,7 +79,8 @@ class CsvExport:
             partition_by=["run_date"],
         )
         warehouse.spark.sql(
-            f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (run_date = {sql_text(self.run_date)})"
+            f"ALTER TABLE {table} ADD IF NOT EXISTS"
+            f" PARTITION (run_date = {sql_text(self.run_date)})"
             f" LOCATION {sql_text(warehouse.path(self.folder))}"
         )
 

@@ -11,20 +11,17 @@ from labelyard.operators.relations import empty_table
 from labelyard.storage import files
 from labelyard.storage.warehouse import Warehouse, sql_name
 
-_FOLDER = re.compile(r"(\d{10})-(full|delta)")
-
-# Stored beside the columns: whether a row only names a key, and the version that holds it.
-_MARKS = "_is_key boolean, _version bigint"
+_VERSION_FOLDER = re.compile(r"(\d{10})-(full|delta)")
 
 
 class VersionedTable:
     """A warehouse output made of numbered Parquet folders.
 
-    A *full* version holds the whole table. A *delta* names some keys and holds all rows that these
-    keys have from then on, which may be none. A version counts once its write is committed, so a
-    stop never shows half an update, and writing a version again replaces it. After `max_deltas`
-    deltas the next version is written in full, which keeps reads cheap. Folders before the newest
-    full version are no longer read and may be expired.
+    A *full* version holds the whole table. A *delta* adds rows and, in a table with `keys`, comes
+    with a folder of the keys whose earlier rows it withdraws. A version counts once its rows are
+    committed, so a stop never shows half an update, and writing a version again replaces it. After
+    `max_deltas` deltas the next version is written in full, which keeps reads cheap. Folders before
+    the newest full version are no longer read and may be expired.
     """
 
     def __init__(
@@ -48,73 +45,72 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """Return the table as of `version`, by default as it is now. It starts out empty."""
-        spark, folders = self.warehouse.spark, list(self._chain(version).values())
-        if not folders:
+        spark, (row_folders, key_folders) = self.warehouse.spark, self._folders(version)
+        if not row_folders:
             return empty_table(spark, self.schema)
-        reader = spark.read.schema(f"{self.schema}, {_MARKS}")
-        stored = reader.parquet(*map(self._path, folders))
-        if not self.keys or len(folders) == 1:
-            return spark.sql(self._query("{stored}"), stored=stored)
-        deltas = reader.parquet(*map(self._path, folders[1:]))
-        return spark.sql(self._query("{stored}", "{deltas}"), stored=stored, deltas=deltas)
+        reader = spark.read.schema(f"{self.schema}, _version bigint")
+        rows = reader.parquet(*map(self._path, row_folders))
+        if not key_folders:
+            return rows.select(*self.columns)
+        keys = reader.parquet(*map(self._path, key_folders))
+        return spark.sql(self._query("{rows}", "{keys}"), rows=rows, keys=keys)
 
     def sql(self) -> str:
         """Return a query for the table as it is now, which a catalog view can show to anyone."""
 
-        def relation(names: list[str]) -> str:
-            pattern = names[0] if len(names) == 1 else "{" + ",".join(names) + "}"
+        def relation(folders: list[str]) -> str:
+            pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
             return f"parquet.{sql_name(self._path(pattern))}"
 
-        full, *deltas = self._chain(None).values()
-        replacing = relation(deltas) if self.keys and deltas else None
-        return self._query(relation([full, *deltas]), replacing)
+        return self._query(*[relation(folders) for folders in self._folders(None) if folders])
 
     def write_full(self, version: int, rows: DataFrame) -> None:
         """Store `rows` as the whole table."""
-        self._store(version, "full", self._as_content(rows))
+        self._store(version, "full", rows.select(*self.columns))
 
     def write_delta(self, version: int, rows: DataFrame, keys: DataFrame | None = None) -> None:
-        """Add `rows`, and withdraw all earlier rows that have one of the non-null `keys`."""
-        earlier = self._chain(version - 1)
+        """Add `rows`. In a table with keys, they replace all rows that have one of `keys`."""
+        earlier, rows = self._chain(version - 1), rows.select(*self.columns)
         if not earlier:
             self.write_full(version, rows)
         elif len(earlier) > self.max_deltas:
             kept = self.read(version - 1)
-            if keys is not None:
+            if self.keys:
                 kept = kept.join(keys, self.keys, "left_anti")
-            self.write_full(version, kept.unionByName(rows.select(*self.columns)))
+            self.write_full(version, kept.unionByName(rows))
         else:
-            delta = self._as_content(rows)
-            if keys is not None:
-                named = keys.select(*self.keys, F.lit(True).alias("_is_key"))
-                delta = delta.unionByName(named, allowMissingColumns=True)
-            self._store(version, "delta", delta)
-
-    def _as_content(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.columns, F.lit(False).alias("_is_key"))
+            if self.keys:
+                self._store(version, "keys", keys.select(*self.keys))
+            self._store(version, "delta", rows)
 
-    def _store(self, version: int, extent: str, rows: DataFrame) -> None:
+    def _store(self, version: int, part: str, rows: DataFrame) -> None:
         stamped = rows.withColumn("_version", F.lit(version).cast("bigint"))
-        self.warehouse.replace(f"{self.name}/{version:010d}-{extent}", stamped)
+        self.warehouse.replace(f"{self.name}/{version:010d}-{part}", stamped)
 
     def _path(self, folder: str) -> str:
         return self.warehouse.path(f"{self.name}/{folder}")
 
-    def _query(self, stored: str, deltas: str | None = None) -> str:
-        """Return SQL for the `stored` rows whose key no later one of the `deltas` names."""
-        source = f"{stored} AS earlier"
-        if deltas:
-            replaced = [f"later.{key} = earlier.{key}" for key in map(sql_name, self.keys)]
-            replaced += ["later._is_key", "later._version > earlier._version"]
-            source += f" LEFT ANTI JOIN {deltas} AS later ON {' AND '.join(replaced)}"
-        return f"SELECT {', '.join(map(sql_name, self.columns))} FROM {source} WHERE NOT _is_key"
+    def _query(self, rows: str, keys: str | None = None) -> str:
+        """Return SQL for those of `rows` whose key isn't among the `keys` of a later version."""
+        query = f"SELECT {', '.join(map(sql_name, self.columns))} FROM {rows} AS earlier"
+        if keys is None:
+            return query
+        same_key = [f"later.{key} = earlier.{key}" for key in map(sql_name, self.keys)]
+        is_withdrawn = " AND ".join([*same_key, "later._version > earlier._version"])
+        return f"{query} LEFT ANTI JOIN {keys} AS later ON {is_withdrawn}"
+
+    def _folders(self, version: int | None) -> tuple[list[str], list[str]]:
+        """Return the folders of rows, and those of keys, that make up `version`."""
+        chain = self._chain(version)
+        deltas = list(chain)[1:] if self.keys else []
+        return list(chain.values()), [f"{number:010d}-keys" for number in deltas]
 
     def _chain(self, version: int | None) -> dict[int, str]:
-        """Return the folders that make up `version` by number, from a full version onward."""
+        """Return the committed folders of rows by number, from a full version up to `version`."""
         chain = {}
         folders = files.list_names(self.warehouse.spark, self.warehouse.path(self.name))
         for folder in reversed(folders):
-            match = _FOLDER.fullmatch(folder)
+            match = _VERSION_FOLDER.fullmatch(folder)
             if not match or (version is not None and int(match[1]) > version):
                 continue
             if self.warehouse.is_complete(f"{self.name}/{folder}"):

@@ -35,7 +35,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | os.PathLike, database: str | None = None):
         self.spark = spark
         self.root = files.qualified(spark, os.fspath(root))
-        self.database = database or f"labelyard_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+        digest = hashlib.sha256(self.root.encode()).hexdigest()
+        self.database = database or f"labelyard_{digest[:12]}"
 
     def path(self, name: str) -> str:
         """Return the folder of the output `name`."""

@@ -57,6 +57,13 @@ def stream_shape_export(
     return job.appended("labels", _SHAPE_LABELS)
 
 
+def _bounded_by(spans: DataFrame, keyframes: DataFrame) -> DataFrame:
+    """Return the `spans` that start at one of `keyframes` or end just before one."""
+    ends = F.expr("explode(array(bigint(first_frame), last_frame + 1L))")
+    bounded = spans.withColumn("frame", ends).join(keyframes, ["track_id", "frame"], "left_semi")
+    return bounded.drop("frame").distinct()
+
+
 def stream_track_fill(
     spark: SparkSession, source: Source, warehouse: Destination = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -73,21 +80,15 @@ def stream_track_fill(
 
     def absorb(batch: DataFrame, number: int) -> None:
         received.write_delta(number, batch)
-        keyframes = received.read(number).join(batch, "track_id", "left_semi")
-        ends = F.array(F.col("first_frame").cast("bigint"), F.col("last_frame").cast("bigint") + 1)
-        changed = job.keep(
-            "changed_intervals",
-            corrected.track_spans(keyframes)
-            .withColumn("frame", F.explode(ends))
-            .join(batch, ["track_id", "frame"], "left_semi")
-            .drop("frame")
-            .distinct(),
-        )
-        filled.write_delta(
-            number,
-            corrected.fill(changed),
-            keys=changed.withColumnRenamed("first_frame", "key_frame"),
-        )
+        if number == 0:
+            changed = corrected.track_spans(received.read(number))
+        else:
+            touched = job.keep("touched_tracks", batch.select("track_id").distinct())
+            keyframes = received.read(number).join(touched, "track_id", "left_semi")
+            changed = _bounded_by(corrected.track_spans(keyframes), batch)
+        changed = job.keep("changed_intervals", changed)
+        intervals = changed.withColumnRenamed("first_frame", "key_frame")
+        filled.write_delta(number, corrected.fill(changed), keys=intervals)
         job.show(filled)
 
     job.run(job.stream("engine_trackedshape").writeStream.foreachBatch(absorb))

@@ -45,11 +45,11 @@ def stream_stage_counts(
     """
     job = StreamJob(spark, "stage_counts", source, warehouse, pace)
     stored = job.table("counts", _STAGE_COUNTS)
-    delay = micros_between(F.col("updated_date"), F.col("logged_at"))
+    is_late = micros_between(F.col("updated_date"), F.col("logged_at")) > _LATE_AFTER_MICROS
     counts = (
         _distinct_changes(job, "stage", "updated_date", "logged_at")
         .groupBy(utc_day(F.col("updated_date")).alias("day"), "stage")
-        .agg(F.count("*").alias("n_changes"), F.count_if(delay > _LATE_AFTER_MICROS).alias("n_late"))
+        .agg(F.count("*").alias("n_changes"), F.count_if(is_late).alias("n_late"))
     )
 
     def publish(batch: DataFrame, number: int) -> None:

@@ -14,11 +14,12 @@ from labelyard.sources.schemas import SCHEMAS
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """Return a DuckDB connection with a view for each source table in `folder`."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"memory_limit": "2GB", "temp_directory": ""})
     connection.sql("SET TimeZone = 'UTC'")
     for table in SCHEMAS:
         path = Path(folder) / f"{table}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        pattern = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(pattern)).create_view(table)
     return connection
 
 

@@ -198,7 +198,8 @@ class _Mess:
                 for _ in range(self.rarely([2], 1)):
                     self.add("engine_trackedshape", self.rarely([5], track_id, 0.02), *keyframe)
         for _ in range(self.random.randrange(9)):
-            op, happened = self.rarely(["delete", "insert", "DELETE"], "update", 0.3), self.instant()
+            op = self.rarely(["delete", "insert", "DELETE"], "update", 0.3)
+            happened = self.instant()
             logged = happened + timedelta(hours=self.random.choice([0, 0, 1, 2, 24, 150]))
             self.add("job_changes", op, job_id, segment_id, self.stage(), happened, logged)
             self.rows["job_changes"] += self.rarely([self.rows["job_changes"][-1:]], [])

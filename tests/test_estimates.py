@@ -78,8 +78,8 @@ def test_frames_per_class(spark, source):
 
 def assert_heavy_jobs(spark, source: str) -> None:
     counts = connect(source).sql("SELECT job_id, count(*) FROM engine_labeledshape GROUP BY job_id")
-    exact, reported = dict(counts.fetchall()), dict(plans.approx_heavy_jobs(spark, source).collect())
-    total = sum(exact.values())
+    exact = dict(counts.fetchall())
+    total, reported = sum(exact.values()), dict(plans.approx_heavy_jobs(spark, source).collect())
     assert {job_id for job_id, count in exact.items() if count >= 0.001 * total} <= set(reported)
     for job_id, estimate in reported.items():
         assert exact[job_id] >= 0.0005 * total >= abs(estimate - exact[job_id])

@@ -30,7 +30,7 @@ def test_deltas_replace_and_withdraw_keys_until_they_are_compacted(spark, table,
     assert table.latest_version() is None and content(table) == []
     table.write_full(0, pairs(spark, range(3), 0))
     table.write_delta(1, pairs(spark, range(1, 2), 1), keys=pairs(spark, range(1, 3), 1))
-    table.write_delta(2, pairs(spark, range(2, 3), 2))
+    table.write_delta(2, pairs(spark, range(2, 3), 2), keys=pairs(spark, range(0), 2))
     table.write_delta(3, pairs(spark, range(1), 3), keys=pairs(spark, range(1), 3))
 
     assert content(table, 1) == [(0, 0), (1, 1)]
@@ -68,8 +68,9 @@ def test_accepted_labels_follow_acceptance_and_leave_other_jobs_alone(spark, tid
 
     accepted.start()
     assert jobs_after((29, "update", 2, "acceptance"), (30, "delete", 3, None)) == {1, 2}
-    delta = spark.read.parquet(store.path("accepted_labels/rows/0000000001-delta"))
-    assert {row.job_id for row in delta.collect()} == {2, 3}
+    for part, job_ids in {"delta": {2}, "keys": {2, 3}}.items():
+        written = spark.read.parquet(store.path(f"accepted_labels/rows/0000000001-{part}"))
+        assert {row.job_id for row in written.collect()} == job_ids
     assert jobs_after((28, "update", 3, "acceptance"), (31, "update", 1, "annotation")) == {2}
 
 

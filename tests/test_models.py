@@ -40,7 +40,8 @@ def test_equal_points_get_equal_suggestions(spark, messy):
     result = plans.class_from_geometry(spark, messy)
     shapes = result.join(open_source(spark, messy).shapes, "shape_id").toPandas()
     assert shapes["confidence"].between(0, 1).all()
-    assert (shapes.groupby("points")[["predicted_class", "confidence"]].nunique() == 1).all(axis=None)
+    n_answers = shapes.groupby("points")[["predicted_class", "confidence"]].nunique()
+    assert (n_answers == 1).all(axis=None)
 
 
 @pytest.mark.parametrize(

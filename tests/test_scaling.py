@@ -27,7 +27,7 @@ def one_long_job(tmp_path_factory) -> str:
         "engine_segment": [(1, 1, 0, N_FRAMES - 1)],
         "engine_image": [(frame, 1, frame, f"{frame}.png") for frame in frames],
         "engine_labeledshape": [(frame, 1, 1, frame, "1,2,3,4") for frame in frames],
-        "engine_trackedshape": [(frame, 1, frame, False, f"0,0,{frame},9") for frame in frames[::5]],
+        "engine_trackedshape": [(key, 1, key, False, f"0,0,{key},9") for key in frames[::5]],
     }
     return write_source(tmp_path_factory.mktemp("long"), **rows)
 
