@@ -10,30 +10,40 @@ from labelyard.sources import Tables
 SHAPE, TRACK = "shape", "track"
 
 
-def drawn_annotations(tables: Tables, keep_trackless: bool = False) -> DataFrame:
-    """Return shapes and keyframes alike: kind, row_id, job_id, label_id, frame and points.
+def _listed_together(shapes: DataFrame, keyframes: DataFrame, *columns: str) -> DataFrame:
+    shared = ("label_id", "frame", "points", *columns)
+    shapes = shapes.select(F.lit(SHAPE).alias("kind"), F.col("shape_id").alias("row_id"), *shared)
+    return shapes.union(keyframes.select(F.lit(TRACK), "keyframe_id", *shared))
 
-    A keyframe takes its job and label from its track. If the track is missing it drops out, or
-    with `keep_trackless` stays with nulls.
+
+def all_annotations(tables: Tables) -> DataFrame:
+    """Return all shapes and keyframes alike: kind, row_id, label_id, frame, points and job_id.
+
+    A keyframe takes its label and job from its track. Both are null if the track is missing.
     """
-    how = "left" if keep_trackless else "inner"
-    keyframes = tables.keyframes.join(tables.tracks, "track_id", how)
-    shared = ("job_id", "label_id", "frame", "points")
-    return tables.shapes.select(
-        F.lit(SHAPE).alias("kind"), F.col("shape_id").alias("row_id"), *shared
-    ).union(keyframes.select(F.lit(TRACK), "keyframe_id", *shared))
+    keyframes = tables.keyframes.join(tables.tracks, "track_id", "left")
+    return _listed_together(tables.shapes, keyframes, "job_id")
 
 
-def resolve_shapes(shapes: DataFrame, jobs: DataFrame, tables: Tables) -> DataFrame:
-    """Return one row per shape of `jobs` and image of its frame, with the class as `name`.
+def shapes_of(jobs: DataFrame, tables: Tables) -> DataFrame:
+    """Return the static shapes of `jobs`, each with the columns of its job."""
+    return tables.shapes.join(jobs, "job_id")
 
-    Shapes without a label or an image drop out. The columns of `jobs`, which must include data_id,
-    are passed on.
-    """
-    return on_images(shapes.join(jobs, "job_id"), tables.images).join(tables.labels, "label_id")
+
+def keyframes_of(jobs: DataFrame, tables: Tables) -> DataFrame:
+    """Return the keyframes of `jobs`, each with the columns of its track and its job."""
+    # Tracks meet their jobs first, so that the far more numerous keyframes take part in one join.
+    return tables.keyframes.join(tables.tracks.join(jobs, "job_id"), "track_id")
 
 
-def resolve_keyframes(jobs: DataFrame, tables: Tables) -> DataFrame:
-    """Like `resolve_shapes`, for the keyframes of the tracks of `jobs`."""
-    keyframes = tables.keyframes.join(tables.tracks, "track_id").join(jobs, "job_id")
-    return on_images(keyframes, tables.images).join(tables.labels, "label_id")
+def annotations_of(jobs: DataFrame, tables: Tables) -> DataFrame:
+    """Return the rows of `all_annotations` that belong to `jobs`, with the columns of their job."""
+    return _listed_together(shapes_of(jobs, tables), keyframes_of(jobs, tables), *jobs.columns)
+
+
+def resolved(annotations: DataFrame, tables: Tables) -> DataFrame:
+    """Return one row per annotation and image of its data_id and frame, with the class as `name`.
+
+    Annotations without a label or an image drop out.
+    """
+    return on_images(annotations, tables.images).join(tables.labels, "label_id")

@@ -69,10 +69,12 @@ def _upload_words(tables: Tables) -> DataFrame:
     return as_lookup(words, "word")
 
 
-def _keyframes(tables: Tables, setups: DataFrame) -> DataFrame:
+def prepared_keyframes(tables: Tables, setups: DataFrame) -> DataFrame:
     """Return the keyframes that have a label and an image, in jobs without a fault so far.
 
-    Each has the columns of its job's setup and of its track's word. Only `active` frames are keyed.
+    Each has the columns of its job's setup and `is_active`. A track's *keys* are the active frames
+    on which it has a keyframe with a known flag: `next_key` is the one after the keyframe and
+    `track_first_key` the first of all.
     """
     tracks = tables.tracks.join(setups.where("reason IS NULL"), "job_id")
     words = (
@@ -87,6 +89,8 @@ def _keyframes(tables: Tables, setups: DataFrame) -> DataFrame:
         with_word(tables.keyframes)
         .join(words.withColumn("track_first_key", first_keyed_of_track()), ["track_id", "word"])
         .where(masks.contains("pictured", "frame"))
+        .withColumn("is_active", masks.contains("active", "frame"))
+        .withColumn("next_key", next_keyed("frame"))
     )
 
 
@@ -103,7 +107,7 @@ def _uses() -> Column:
         ends = [f"{next_key} - 1", "range_stop", before_zero, f"{off_list} + max_deleted"]
         return use(origin, first, f"least({', '.join(ends)})")
 
-    here, is_active = "bigint(frame)", masks.contains("active", "frame")
+    here, is_active = "bigint(frame)", F.col("is_active")
     shows = is_active & ~F.col("outside")
     return F.array(
         F.when(shows, use(DRAWN, here, here)).when(~is_active, use(STRAY, here, here)),
@@ -112,9 +116,7 @@ def _uses() -> Column:
     )
 
 
-def _filled_words(
-    tables: Tables, setups: DataFrame, deleted: DeletedFrames, *columns: str
-) -> DataFrame:
+def _filled_words(tables: Tables, setups: DataFrame, *columns: str) -> DataFrame:
     """Return the track rows, with `columns` of their keyframe or job, as masks of `frames`.
 
     data_id is the upload that gives their paths. `is_short` marks repetitions onto a position that
@@ -124,13 +126,13 @@ def _filled_words(
     keeps_copies = f"origin = '{STRAY}' OR (origin = '{DRAWN}' AND first_frame = 0)"
     needed = ("job_id", "track_id", "word", "keyframe_id", "data_id", "list_id", "list_size")
     uses = (
-        _keyframes(tables, setups)
-        .withColumn("next_key", next_keyed("frame"))
+        prepared_keyframes(tables, setups)
         .select(*needed, *columns, F.inline(_uses()))
         .where("first_frame <= last_frame")
         .withColumn("keyframe_id", F.expr(f"if({keeps_copies}, keyframe_id, NULL)"))
         .distinct()
     )
+    deleted = DeletedFrames.of(tables.uploads, trim=False)
     placed = deleted.beside(split_into_words(uses)).withColumns(
         {
             "frames": masks.without("frames", f"if({_IS_REPETITION}, deleted, NULL)"),
@@ -152,11 +154,10 @@ def _faults(setups: DataFrame, filled_words: DataFrame) -> DataFrame:
 
 def find_faults(tables: Tables, jobs: DataFrame) -> DataFrame:
     """Return job_id and reason of the faulty ones among `jobs`. No points or paths are read."""
-    deleted = DeletedFrames.of(tables.uploads, trim=False)
-    setups = materialize(job_setups(tables, jobs.select("job_id", "data_id"), deleted), "setups")
+    setups = job_setups(tables, jobs)
     may_run_short = setups.where("range_start < 0 OR range_stop >= list_size")
     tables = around_jobs(tables, may_run_short)
-    return _faults(setups, _filled_words(tables, may_run_short, deleted))
+    return _faults(setups, _filled_words(tables, may_run_short))
 
 
 @dataclass(frozen=True)
@@ -176,11 +177,9 @@ class LegacyFill:
     @classmethod
     def of(cls, tables: Tables, jobs: DataFrame, *job_columns: str) -> "LegacyFill":
         """Check `jobs` (job_id, data_id). Verdicts and labels will carry the `job_columns`."""
-        deleted = DeletedFrames.of(tables.uploads, trim=False)
-        jobs = jobs.select("job_id", "data_id", *job_columns)
-        setups = materialize(job_setups(tables, jobs, deleted), "setups")
+        setups = job_setups(tables, jobs, *job_columns)
         content = ("label_id", "points", "outside", *job_columns)
-        filled = materialize(_filled_words(tables, setups, deleted, *content), "filled-words")
+        filled = materialize(_filled_words(tables, setups, *content), "filled-words")
         faults = materialize(_faults(setups, filled), "faults")
         return cls(faults, tables, job_columns, setups, filled)
 

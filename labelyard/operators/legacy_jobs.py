@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from labelyard.operators.deleted_frames import DeletedFrames
 from labelyard.operators.relations import as_lookup
 from labelyard.sources import Tables
+from labelyard.storage.scratch import materialize
 
 # Why a job can't be exported, in order of precedence.
 NO_DATA, NULL_DELETED_FRAMES, NO_BOUNDS, SHORT_PATHS = FAULTS = (
@@ -36,8 +37,8 @@ def with_namesake_range(jobs: DataFrame, tables: Tables) -> DataFrame:
     return jobs.join(namesakes, "job_id", "left").join(lists, "list_task", "left").drop("list_task")
 
 
-def job_setups(tables: Tables, jobs: DataFrame, deleted: DeletedFrames) -> DataFrame:
-    """Add to `jobs` (job_id, data_id) all that the fill must know about a job.
+def job_setups(tables: Tables, jobs: DataFrame, *job_columns: str) -> DataFrame:
+    """Store job_id, data_id and `job_columns` of `jobs` with all that the fill must know of a job.
 
     That is its range, list_id and list_size, the seed_frame whose keyframes are carried into the
     range, whether frame 0 is deleted, an upper bound on the number of deleted frames, and as
@@ -60,8 +61,11 @@ def job_setups(tables: Tables, jobs: DataFrame, deleted: DeletedFrames) -> DataF
         .when(~F.col("has_text"), NULL_DELETED_FRAMES)
         .when(F.isnull("range_start"), NO_BOUNDS)
     )
-    return deleted.flag(ranges, "range_start").select(
-        *jobs.columns,
+    flagged = DeletedFrames.of(tables.uploads, trim=False).flag(ranges, "range_start")
+    setups = flagged.select(
+        "job_id",
+        "data_id",
+        *job_columns,
         "range_start",
         "range_stop",
         "list_id",
@@ -71,3 +75,4 @@ def job_setups(tables: Tables, jobs: DataFrame, deleted: DeletedFrames) -> DataF
         "max_deleted",
         reason.alias("reason"),
     )
+    return materialize(setups, "setups")

@@ -64,7 +64,12 @@ from labelyard.plans.tracks.fill import (
 )
 from labelyard.plans.tracks.frames import deleted_frame_runs, frame_grid
 from labelyard.plans.tracks.keyframes import frame_groups, track_keyframes
-from labelyard.plans.tracks.legacy import image_paths, segment_bounds, track_row_origins
+from labelyard.plans.tracks.legacy import (
+    image_paths,
+    keyframe_roles,
+    segment_bounds,
+    track_row_origins,
+)
 from labelyard.plans.workflow.history import job_stage_history, stage_transitions
 from labelyard.plans.workflow.job_states import job_state_merge
 from labelyard.plans.workflow.progress import (
@@ -113,6 +118,7 @@ __all__ = [
     "keyframe_conflicts",
     "keyframe_intervals",
     "keyframe_listing",
+    "keyframe_roles",
     "label_table_build",
     "label_union",
     "missed_increment_changes",

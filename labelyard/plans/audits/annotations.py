@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelyard.operators.annotations import drawn_annotations
+from labelyard.operators.annotations import annotations_of
 from labelyard.operators.deleted_frames import DeletedFrames
 from labelyard.operators.jobs import jobs_with_segment
 from labelyard.sources import Source, open_source
@@ -18,7 +18,7 @@ def dead_frame_annotations(spark: SparkSession, source: Source) -> DataFrame:
     in_range = F.col("frame").between(F.col("start_frame"), F.col("stop_frame"))
     return (
         DeletedFrames.of(tables.uploads)
-        .flag(drawn_annotations(tables).join(jobs_with_segment(tables), "job_id"))
+        .flag(annotations_of(jobs_with_segment(tables), tables))
         .withColumn("reason", F.when(~in_range, "out_of_range").when(F.col("deleted"), "deleted"))
         .where(F.col("reason").isNotNull())
         .select("kind", "row_id", "job_id", "frame", "reason")

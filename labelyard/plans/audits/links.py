@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelyard.operators.annotations import drawn_annotations
+from labelyard.operators.annotations import all_annotations
 from labelyard.operators.relations import as_lookup, union_all
 from labelyard.sources import Source, open_source
 
@@ -70,7 +70,7 @@ def export_loss_report(spark: SparkSession, source: Source) -> DataFrame:
     loss = F.coalesce(*[F.when(F.isnull(column), outcome) for outcome, column in evidence.items()])
     n_rows = F.when(loss.isNull(), F.col("count") * F.col("n_images")).otherwise(0)
     return (
-        drawn_annotations(tables, keep_trackless=True)
+        all_annotations(tables)
         .join(marked(tables.labels, "label"), "label_id", "left")
         .groupBy("kind", "job_id", "frame", "has_label")
         .count()

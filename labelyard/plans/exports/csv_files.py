@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from labelyard import defaults
 from labelyard.functions.csv_text import HEADER, csv_line
-from labelyard.operators.annotations import resolve_shapes
+from labelyard.operators.annotations import resolved, shapes_of
 from labelyard.operators.jobs import is_accepted, project_jobs
 from labelyard.operators.legacy_fill import LegacyFill
 from labelyard.operators.numbering import number_in_order, number_slots, with_slots
@@ -66,7 +66,7 @@ def export_read_back(
     `shapes_`, so the daily exports stay as they are.
     """
     tables, store = open_source(spark, source), open_warehouse(spark, warehouse)
-    shapes = resolve_shapes(tables.shapes, project_jobs(tables, project_ids), tables)
+    shapes = resolved(shapes_of(project_jobs(tables, project_ids), tables), tables)
     labels = shapes.select("path", "name", "points").toDF(*LABEL_COLUMNS)
     numbered = number_slots(materialize(with_slots(labels), "labels"), ROW_INDEX)
 

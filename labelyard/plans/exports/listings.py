@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelyard import defaults
-from labelyard.operators.annotations import drawn_annotations, resolve_shapes
+from labelyard.operators.annotations import annotations_of, resolved, shapes_of
 from labelyard.operators.jobs import (
     all_jobs,
     is_accepted,
@@ -51,7 +51,7 @@ def shape_labels(
 ) -> DataFrame:
     """Resolve the static shapes of the projects, in any stage, to image path and class name."""
     tables = open_source(spark, source)
-    shapes = resolve_shapes(tables.shapes, project_jobs(tables, project_ids), tables)
+    shapes = resolved(shapes_of(project_jobs(tables, project_ids), tables), tables)
     return shapes.select("job_id", "path", "name", "points")
 
 
@@ -65,8 +65,7 @@ def keyframe_listing(
     """
     tables = open_source(spark, source)
     jobs = jobs_with_task(tables).where(is_accepted() & updated_by(run_date))
-    drawn = resolve_shapes(drawn_annotations(tables), jobs, tables)
-    return drawn.select("kind", "path", "name", "points")
+    return resolved(annotations_of(jobs, tables), tables).select("kind", "path", "name", "points")
 
 
 def label_union(

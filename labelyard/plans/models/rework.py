@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelyard.functions import boxes
-from labelyard.operators.annotations import SHAPE, TRACK, drawn_annotations
+from labelyard.operators.annotations import SHAPE, TRACK, all_annotations
 from labelyard.operators.changes import stage_history
 from labelyard.operators.jobs import ACCEPTANCE, ANNOTATION, VALIDATION
 from labelyard.sources import Source, Tables, open_source
@@ -36,7 +36,7 @@ def job_features(tables: Tables) -> DataFrame:
         return F.sum(F.when(test, copies))
 
     drawn = (
-        drawn_annotations(tables)
+        all_annotations(tables)
         .groupBy(
             "job_id",
             kind,

@@ -1,9 +1,9 @@
 """The keyframes as annotators drew them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelyard.operators.annotations import resolve_keyframes
+from labelyard.operators.annotations import keyframes_of, resolved
 from labelyard.operators.jobs import jobs_with_task
 from labelyard.operators.ordered import with_position
 from labelyard.sources import Source, open_source
@@ -19,8 +19,9 @@ def track_keyframes(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_source(spark, source)
     order = ["frame", "keyframe_id", "image_id"]
     shown = ["path", "name", "track_id", "points", "outside"]
-    keyframes = resolve_keyframes(jobs_with_task(tables), tables).select("job_id", *order, *shown)
-    numbered = with_position(materialize(keyframes, "keyframes"), ["job_id"], order, "place")
+    keyframes = resolved(keyframes_of(jobs_with_task(tables), tables), tables)
+    keyframes = materialize(keyframes.select("job_id", *order, *shown), "keyframes")
+    numbered = with_position(keyframes, ["job_id"], order, "place")
     return numbered.select("job_id", (F.col("place") + 1).alias("seq"), *shown, "frame")
 
 
@@ -31,7 +32,7 @@ def frame_groups(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_source(spark, source)
 
-    def tracks_where(test):
+    def tracks_where(test: Column) -> Column:
         return F.sort_array(F.collect_set(F.when(test, F.col("track_id"))))
 
     return (

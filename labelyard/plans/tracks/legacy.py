@@ -5,8 +5,15 @@ from pyspark.sql import functions as F
 
 from labelyard.operators.images import across_images, with_list_position
 from labelyard.operators.jobs import all_jobs, jobs_with_segment
-from labelyard.operators.legacy_fill import CARRIED, DRAWN, SEEDED, STRAY, LegacyFill
-from labelyard.operators.legacy_jobs import with_namesake_range
+from labelyard.operators.legacy_fill import (
+    CARRIED,
+    DRAWN,
+    SEEDED,
+    STRAY,
+    LegacyFill,
+    prepared_keyframes,
+)
+from labelyard.operators.legacy_jobs import job_setups, with_namesake_range
 from labelyard.operators.words import split_into_words
 from labelyard.sources import Source, open_source
 
@@ -56,6 +63,27 @@ def image_paths(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def keyframe_roles(spark: SparkSession, source: Source) -> DataFrame:
+    """Show what the legacy fill makes of each keyframe, to explain why a track runs on or ends.
+
+    The role is `drawn`, `closing`, `ignored` for an unknown flag, or `stray` on a frame that the
+    fill passes over. is_seed marks the frame from which the job's range is seeded. next_frame is
+    the track's next drawn or closing frame. Keyframes that lack a label or an image aren't listed,
+    nor are those of jobs that lack a range or a list of deleted frames.
+    """
+    tables, outside = open_source(spark, source), F.col("outside")
+    role = F.when(~F.col("is_active"), STRAY).when(outside, "closing").when(~outside, DRAWN)
+    return prepared_keyframes(tables, job_setups(tables, all_jobs(tables))).select(
+        "job_id",
+        "track_id",
+        "keyframe_id",
+        "frame",
+        role.otherwise("ignored").alias("role"),
+        (F.col("frame") == F.col("seed_frame")).alias("is_seed"),
+        F.col("next_key").cast("int").alias("next_frame"),
+    )
+
+
 def track_row_origins(spark: SparkSession, source: Source) -> DataFrame:
     """Count each job's `track_fill` rows by origin, to show how much of an export nobody drew.
 
