@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from labelyard import plans, streaming
 from labelyard.errors import LabelyardError
 from labelyard.session import build_session
-from labelyard.sources import Database
+from labelyard.sources import Database, FolderTables, Source
 from labelyard.storage.warehouse import Warehouse
 from labelyard.streaming.runner import Pace
 
@@ -78,17 +78,20 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _source(spark: SparkSession, given: argparse.Namespace) -> Source:
+    if not given.source.startswith("jdbc:"):
+        return FolderTables(spark, given.source, checked=True)
+    fields = json.loads(given.connection.read_text()) if given.connection else {}
+    return Database(given.source, **fields)
+
+
 def _run(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
-    source = given.source
-    if source.startswith("jdbc:"):
-        fields = json.loads(given.connection.read_text()) if given.connection else {}
-        source = Database(source, **fields)
     options = {name: getattr(given, name) for name in _OPTIONS if name in given}
     if "warehouse" in given:
         options["warehouse"] = Warehouse(spark, given.warehouse, given.database)
     if "interval" in given:
         options["pace"] = Pace(given.files_per_batch, given.interval)
-    return JOBS[given.job](spark, source, **options)
+    return JOBS[given.job](spark, _source(spark, given), **options)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

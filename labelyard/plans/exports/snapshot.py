@@ -94,7 +94,7 @@ def source_snapshot(
     null values of each stored table.
     """
     tables = open_source(spark, source)
-    tables.check_schemas()
+    tables.check_schemas(*ANNOTATION_SCHEMAS)
     snapshot = _Snapshot(open_warehouse(spark, warehouse), run_date)
     snapshot.copy(tables, ANNOTATION_SCHEMAS)
     return snapshot.finish()
@@ -120,7 +120,7 @@ def database_live_extract(
             return source_snapshot(spark, held, warehouse, run_date)
 
     tables = open_source(spark, source)
-    tables.check_schemas()
+    tables.check_schemas(*ANNOTATION_SCHEMAS)
     snapshot = _Snapshot(open_warehouse(spark, warehouse), run_date)
     stale = list(ANNOTATION_SCHEMAS)
     for _ in range(max_attempts):

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, ShortType, StructType
 
-from labelyard.errors import InvalidRequest, SchemaMismatch
-from labelyard.sources.schemas import SCHEMAS, schema_faults
+from labelyard.errors import InvalidRequest
+from labelyard.sources.schemas import SCHEMAS
 from labelyard.sources.tables import Tables
 
 # Stored and declared types between which nothing is lost.
@@ -99,8 +99,7 @@ class DatabaseTables(Tables):
         self.database = database
 
     def read(self, table: str) -> DataFrame:
-        if faults := schema_faults(table, self.stored_schema(table)):
-            raise SchemaMismatch("; ".join(faults))
+        self.check_schemas(table)
         rows = self._widened(table, self._range_predicates(table))
         return rows.select(*SCHEMAS[table].names).coalesce(self.database.max_connections)
 

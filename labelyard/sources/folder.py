@@ -20,10 +20,14 @@ class FolderTables(Tables):
     """A folder with one Parquet file, or one folder of Parquet files, per table.
 
     In place of the table `warehouse_lines`, the folder may hold the CSV exports themselves.
+
+    Spark reads a missing column as nulls. With `checked`, a table is refused instead, at the price
+    of a look at its files before it is read.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | os.PathLike):
+    def __init__(self, spark: SparkSession, folder: str | os.PathLike, checked: bool = False):
         super().__init__(spark)
+        self.checked = checked
         self.folder = os.fspath(folder).rstrip("/")
         if files.read_note(spark, f"{self.folder}/{STATUS_FILE}") not in (None, COMPLETE):
             raise IncompleteSnapshot(f"The snapshot in {self.folder} was not finished.")
@@ -38,6 +42,8 @@ class FolderTables(Tables):
     def read(self, table: str) -> DataFrame:
         if table == "warehouse_lines" and not files.exists(self.spark, self._path(table)):
             return read_export_lines(self.spark, self.folder)
+        if self.checked:
+            self.check_schemas(table)
         return self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
 
     def stored_schema(self, table: str) -> StructType:

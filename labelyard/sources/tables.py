@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from labelyard.errors import SchemaMismatch
-from labelyard.sources.schemas import ANNOTATION_SCHEMAS, schema_faults
+from labelyard.sources.schemas import schema_faults
 
 
 class Tables(ABC):
@@ -29,14 +29,10 @@ class Tables(ABC):
     def stored_schema(self, table: str) -> StructType:
         """Return the columns that the source really has for `table`."""
 
-    def check_schemas(self) -> None:
-        """Raise `SchemaMismatch` unless all ten annotation tables have their declared columns."""
-        faults = [
-            fault
-            for table in ANNOTATION_SCHEMAS
-            for fault in schema_faults(table, self.stored_schema(table))
-        ]
-        if faults:
+    def check_schemas(self, *tables: str) -> None:
+        """Raise `SchemaMismatch` unless all of `tables` have their declared columns."""
+        stored = {table: self.stored_schema(table) for table in tables}
+        if faults := [fault for table in tables for fault in schema_faults(table, stored[table])]:
             raise SchemaMismatch("; ".join(faults))
 
     def _keyed(self, table: str, key: str) -> DataFrame:

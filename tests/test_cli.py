@@ -1,8 +1,10 @@
 """The command line."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from labelyard import cli
+from tests.sources import tidy_rows, write_source
 
 
 @pytest.fixture(autouse=True)
@@ -39,6 +41,15 @@ def test_a_refusal_is_a_message_and_a_status(tidy, root, capsys):
     assert "null_deleted_frames" in capsys.readouterr().err
 
 
+def test_a_missing_column_stops_an_export_instead_of_emptying_it(root, tmp_path, capsys):
+    source = write_source(tmp_path / "source", **tidy_rows())
+    jobs = f"{source}/engine_job.parquet"
+    pq.write_table(pq.read_table(jobs).drop_columns("stage"), jobs)
+    options = ["--source", source, "--warehouse", root, "--run-date", "2024-05-28"]
+    assert run("export_validated", *options) == 1
+    assert "engine_job.stage is missing" in capsys.readouterr().err and not root.exists()
+
+
 def test_the_run_date_must_be_given(tidy, capsys):
     with pytest.raises(SystemExit, match="2"):
         run("keyframe_listing", "--source", tidy)
