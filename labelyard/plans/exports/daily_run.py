@@ -22,6 +22,7 @@ from labelyard.storage.csv_export import (
     CsvExport,
     validated_export,
 )
+from labelyard.storage.scratch import releasing_scratch
 from labelyard.storage.warehouse import Destination, Warehouse, open_warehouse
 
 _log = logging.getLogger(__name__)
@@ -60,6 +61,7 @@ class _Run:
     def labels(self) -> DataFrame:
         return self.store.read(f"{self.folder}/labels", _LABELS)
 
+    @releasing_scratch()
     def read_source(self, tables: Tables, project_ids: Sequence[int], strict: bool) -> None:
         """Store the projects' jobs and labels, each marked as accepted or not."""
         jobs = project_jobs(tables, project_ids).withColumn("accepted", is_accepted())

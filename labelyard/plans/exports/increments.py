@@ -16,7 +16,7 @@ from labelyard.operators.narrowing import around_jobs
 from labelyard.plans.exports.quarantine import checked_fill, quarantine
 from labelyard.sources import Source, Tables, open_source
 from labelyard.storage.csv_export import LABEL_COLUMNS
-from labelyard.storage.scratch import materialize
+from labelyard.storage.scratch import materialize, releasing_scratch
 from labelyard.storage.warehouse import Destination, Warehouse, open_warehouse
 
 _log = logging.getLogger(__name__)
@@ -45,6 +45,7 @@ def _write_increment(
     return store.replace(f"increments/run_date={run_date}", labels.select(*LABEL_COLUMNS))
 
 
+@releasing_scratch()
 def export_prior_day(
     spark: SparkSession,
     source: Source,
@@ -67,6 +68,7 @@ def _unfinished(store: Warehouse, due: Sequence[date]) -> list[date]:
     return [run_date for run_date in due if not store.is_complete(_ledger_entry(run_date))]
 
 
+@releasing_scratch()
 def _export_and_record(
     tables: Tables, store: Warehouse, run_dates: Sequence[date], strict: bool
 ) -> None:

@@ -13,11 +13,12 @@ from labelyard.operators.jobs import jobs_with_task
 from labelyard.operators.narrowing import around_jobs
 from labelyard.plans.workflow.job_states import JobStates
 from labelyard.sources import Source, Tables, open_source
-from labelyard.storage.scratch import materialize
+from labelyard.storage.scratch import materialize, releasing_scratch
 from labelyard.storage.versioned import VersionedTable
 from labelyard.storage.warehouse import Destination, Warehouse, open_warehouse
 
 
+@releasing_scratch()
 def label_table_build(
     spark: SparkSession, source: Source, warehouse: Destination = None
 ) -> DataFrame:
@@ -52,6 +53,7 @@ class AcceptedLabels:
         self.states.merge(changes)
         self.catch_up()
 
+    @releasing_scratch()
     def catch_up(self) -> None:
         """Add and remove the labels of just those jobs that gained or lost acceptance."""
         have, want = self.labels.latest_version(), self.states.table.latest_version()

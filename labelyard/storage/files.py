@@ -1,5 +1,7 @@
 """Small bookkeeping on whichever Hadoop file system holds a path (HDFS, object store, local)."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -67,10 +69,14 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
-def make_transient_folder(spark: SparkSession, folder: str) -> None:
-    """Create `folder`, which must be new, and have it removed when this application ends."""
+def make_transient_folder(spark: SparkSession, folder: str) -> Callable[[], object]:
+    """Create `folder`, which must be new, and have it removed when this application ends.
+
+    Returns a function that removes it sooner.
+    """
     system, location = _locate(spark, folder)
     if system.exists(location):
         raise FileExistsError(folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    return lambda: system.delete(location, True)

@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from labelyard.storage import files
 
+_removals: ContextVar[ExitStack | None] = ContextVar("scratch_removals", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -19,13 +24,29 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _new_name(spark: SparkSession, purpose: str) -> str:
+    return f"{_shared_root(spark)}/labelyard-{purpose}-{uuid.uuid4().hex}"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder under `spark.checkpoint.dir` that lasts as long as the application."""
-    folder = f"{_shared_root(spark)}/labelyard-{purpose}-{uuid.uuid4().hex}"
+    folder = _new_name(spark, purpose)
     files.make_transient_folder(spark, folder)
     return folder
 
 
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """Remove the tables that `materialize` makes inside a block or function when it ends.
+
+    This is for steps that store their result elsewhere. Without it, a long run of such steps would
+    keep all their intermediate tables until the application ends.
+    """
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once, as a scratch Parquet table, and return that table.
 
@@ -33,7 +54,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     they need, and Spark knows the table's true size when it chooses a join strategy.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
+    folder = _new_name(spark, purpose)
+    remove = files.make_transient_folder(spark, folder)
+    if removals := _removals.get():
+        removals.callback(remove)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

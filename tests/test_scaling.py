@@ -1,5 +1,6 @@
 """What must hold for the jobs to work on a cluster: pruned scans, even tasks, shared scratch."""
 
+import os
 import re
 from types import SimpleNamespace
 
@@ -90,6 +91,13 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_job_with_a_stored_result_frees_its_own_scratch_tables_only(spark, tidy, store):
+    earlier, shared = materialize(spark.range(3), "test"), spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(shared))
+    assert plans.export_catch_up(spark, tidy, store).count() == 2
+    assert set(os.listdir(shared)) == before and earlier.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
