@@ -21,6 +21,7 @@ from labelyard.storage.warehouse import Destination, Warehouse, open_warehouse
 
 _log = logging.getLogger(__name__)
 
+_INCREMENTS = "file_name string, class string, points string, run_date date"
 _LEDGER = "run_date date, n_jobs bigint, n_quarantined bigint, n_rows bigint, n_files bigint"
 
 
@@ -42,7 +43,11 @@ def _write_increment(
     store: Warehouse, run_date: date, faults: DataFrame, labels: DataFrame
 ) -> DataFrame:
     quarantine(store, f"increment_{run_date:%Y%m%d}", faults)
-    return store.replace(f"increments/run_date={run_date}", labels.select(*LABEL_COLUMNS))
+    folder = f"increments/run_date={run_date}"
+    stored = store.replace(folder, labels.select(*LABEL_COLUMNS))
+    store.register("increments", "increments", _INCREMENTS, partition_by=["run_date"])
+    store.add_partition("increments", "run_date", run_date, folder)
+    return stored
 
 
 @releasing_scratch()
@@ -55,8 +60,8 @@ def export_prior_day(
 ) -> DataFrame:
     """Export the labels of accepted jobs, in any project, last updated the UTC day before.
 
-    The increment is stored as Parquet under `increments/run_date=YYYY-MM-DD`, and running a date
-    again replaces that date alone. Labels and faulty jobs are treated as in `export_validated`.
+    The increment becomes a partition of the Parquet table `increments`, and running a date again
+    replaces that date alone. Labels and faulty jobs are treated as in `export_validated`.
     """
     fill = _checked_jobs(open_source(spark, source), [run_date], strict)
     store = open_warehouse(spark, warehouse)

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelyard.storage.warehouse import Warehouse, sql_text
+from labelyard.storage.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
 
@@ -70,19 +70,9 @@ class CsvExport:
         if self.run_date is None:
             warehouse.register(self.table, self.folder, _COLUMNS, "csv", options)
             return
-        table = warehouse.register(
-            self.table,
-            f"catalog/{self.table}",
-            f"{_COLUMNS}, run_date date",
-            "csv",
-            options,
-            partition_by=["run_date"],
-        )
-        warehouse.spark.sql(
-            f"ALTER TABLE {table} ADD IF NOT EXISTS"
-            f" PARTITION (run_date = {sql_text(self.run_date)})"
-            f" LOCATION {sql_text(warehouse.path(self.folder))}"
-        )
+        columns, home = f"{_COLUMNS}, run_date date", f"catalog/{self.table}"
+        warehouse.register(self.table, home, columns, "csv", options, partition_by=["run_date"])
+        warehouse.add_partition(self.table, "run_date", self.run_date, self.folder)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """Return this export's labels as its table shows them. Empty text comes back as null."""

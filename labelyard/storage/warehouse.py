@@ -116,6 +116,13 @@ class Warehouse:
         if partition_by:
             self.spark.sql(f"REPAIR TABLE {full_name} SYNC PARTITIONS")
 
+    def add_partition(self, table: str, column: str, value: object, name: str) -> None:
+        """Show the output `name` as the partition of `table` in which `column` is `value`."""
+        self.spark.sql(
+            f"ALTER TABLE {self.table_name(table)} ADD IF NOT EXISTS"
+            f" PARTITION ({column} = {sql_text(value)}) LOCATION {sql_text(self.path(name))}"
+        )
+
     def register_view(self, view: str, query: str) -> None:
         """Make the catalog view `view` show `query` from now on."""
         self._create_database()

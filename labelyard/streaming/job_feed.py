@@ -2,7 +2,7 @@
 
 None of these jobs sets a watermark: a change counts however late it comes, and a repeat is known
 however long after the original it arrives. Their state therefore grows with the feed, by a few
-bytes per job or change, and should be kept in the RocksDB state store.
+bytes per job or change, and is kept on disk in RocksDB unless the session names another store.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window

@@ -149,8 +149,7 @@ def test_an_increment_replaces_its_own_date_only(spark, tidy, trackless, store,
     other_date = stamps(root / f"increments/run_date={MAY_28}")
     plans.export_prior_day(spark, trackless, store, MAY_27)
 
-    stored = spark.read.parquet(store.path("increments"))
-    assert rows_of(stored) == Counter([(*ACCEPTED[0], MAY_27)])
+    assert rows_of(spark.table(store.table_name("increments"))) == Counter([(*ACCEPTED[0], MAY_27)])
     assert stamps(root / f"increments/run_date={MAY_28}") == other_date
 
 
