@@ -1,10 +1,10 @@
 """Finding the images that belong to frames, to masks of frames and to places in an upload."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelyard.functions import masks
-from labelyard.operators.ordered import SLICE, along
+from labelyard.operators.ordered import AnyWindow, add_earlier_slices, in_order, stretch_of
 from labelyard.operators.words import with_word
 
 # Masks meet images in blocks of 2^3 frames. Longer blocks mean fewer rows to shuffle, but more
@@ -62,9 +62,14 @@ def with_list_position(images: DataFrame) -> DataFrame:
     The place equals the frame only while an upload has each frame exactly once. A copy has the
     frame and path of an earlier image. Images without an upload drop out.
     """
-    listing = along(["data_id"], "frame", "image_id")
-    same_file = Window.partitionBy("data_id", SLICE, "frame", "path").orderBy("image_id")
-    marked = listing.sliced(images.where("data_id IS NOT NULL")).withColumn(
-        "is_copy", F.row_number().over(same_file) > 1
-    )
-    return listing.sum_before(marked, "pos", F.lit(1))
+
+    def number(window: AnyWindow, part: DataFrame) -> DataFrame:
+        numbered = window.sum_before(part, "pos", F.lit(1))
+        return window.mark_repeats(numbered, "is_copy", ["frame", "path"])
+
+    # Stretches of frames divide a long upload. `in_order` divides a pile of images on few frames.
+    keys = ["data_id", "stretch"]
+    images = images.where("data_id IS NOT NULL").withColumn("stretch", stretch_of("frame"))
+    sizes = images.groupBy(*keys).agg(F.count("*").alias("pos"))
+    numbered = in_order(images, keys, ["frame", "image_id"], number)
+    return add_earlier_slices(numbered, sizes, ["data_id"], "stretch", "pos")

@@ -21,7 +21,7 @@ _LARGE_GROUP_ROWS = 100_000
 # With distinct 32-bit positions, this leaves at most 2^14 rows in a slice and 2^18 slices.
 _POSITION_SHIFT = 14
 
-SLICE = "_slice"
+_SLICE = "_slice"
 _RANGE = "_range"
 
 Names = Mapping[str, str]
@@ -56,6 +56,11 @@ class WholeWindow:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return rows.withColumn(name, F.zeroifnull(F.sum(value).over(earlier)))
 
+    def mark_repeats(self, rows: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
+        """Add whether an earlier row of the group has the same values in `columns`."""
+        alike = Window.partitionBy(*self.keys, *columns).orderBy(*self.order)
+        return rows.withColumn(name, F.row_number().over(alike) > 1)
+
 
 @dataclass(frozen=True)
 class SlicedWindow:
@@ -87,33 +92,49 @@ class SlicedWindow:
         }
         return rows.withColumns(near).withColumns(far).drop(*at_cut.values())
 
-    def sliced(self, rows: DataFrame) -> DataFrame:
-        """Add the column `SLICE` if absent. Windows that have it as a key share one shuffle."""
-        return rows if SLICE in rows.columns else rows.withColumn(SLICE, self.slicer)
-
     def sum_before(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """See `WholeWindow.sum_before`. `rows` is evaluated twice."""
-        rows, slice_keys = self.sliced(rows), [*self.keys, SLICE]
-        totals = rows.groupBy(*slice_keys).agg(F.sum(value).alias("_total"))
-        offsets = WholeWindow(self.keys, [SLICE]).sum_before(totals, "_offset", F.col("_total"))
-        return (
-            WholeWindow(slice_keys, self.order)
-            .sum_before(rows, name, value)
-            .join(offsets.where("_offset != 0"), slice_keys, "left")
-            .withColumn(name, F.col(name) + F.zeroifnull("_offset"))
-            .drop(SLICE, "_total", "_offset")
-        )
+        rows = rows.withColumn(_SLICE, self.slicer)
+        within = WholeWindow([*self.keys, _SLICE], self.order).sum_before(rows, name, value)
+        totals = rows.groupBy(*self.keys, _SLICE).agg(F.sum(value).alias(name))
+        return add_earlier_slices(within, totals, self.keys, _SLICE, name)
+
+    def mark_repeats(self, rows: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
+        """See `WholeWindow.mark_repeats`."""
+        inside = WholeWindow([*self.keys, self.slicer], self.order)
+        # Only rows that are the first of their kind in their slice meet those of other slices.
+        across = WholeWindow([*self.keys, F.when(F.col("_near"), self.slicer)], self.order)
+        marked = across.mark_repeats(inside.mark_repeats(rows, "_near", columns), name, columns)
+        return marked.withColumn(name, F.col(name) | F.col("_near")).drop("_near")
 
 
 AnyWindow = WholeWindow | SlicedWindow
 
 
-def along(keys: Sequence[str], position: str, *ties: str) -> SlicedWindow:
-    """The window for groups with few rows at any one integer `position`, such as a frame.
+def add_earlier_slices(
+    rows: DataFrame, totals: DataFrame, keys: Sequence[str], slice_column: str, name: str
+) -> DataFrame:
+    """Turn `name`, a running sum within each slice, into one over the group, and drop the slice.
 
-    Rows at the same position are ordered by `ties`. No pass over the rows is needed to slice them.
+    `totals` has one row per `keys` and `slice_column`, with the slice's whole sum as `name`.
     """
-    return SlicedWindow(keys, [position, *ties], F.shiftright(position, _POSITION_SHIFT))
+    slice_keys = [*keys, slice_column]
+    offsets = WholeWindow(keys, [slice_column]).sum_before(totals, "_offset", F.col(name))
+    return (
+        rows.join(offsets.where("_offset != 0").drop(name), slice_keys, "left")
+        .withColumn(name, F.col(name) + F.zeroifnull("_offset"))
+        .drop(slice_column, "_offset")
+    )
+
+
+def stretch_of(position: str) -> Column:
+    """The number of the stretch of consecutive integers that holds `position`."""
+    return F.shiftright(position, _POSITION_SHIFT)
+
+
+def along(keys: Sequence[str], position: str) -> SlicedWindow:
+    """The window for rows that are unique per group in the integer `position`, such as a frame."""
+    return SlicedWindow(keys, [position], stretch_of(position))
 
 
 def in_order(

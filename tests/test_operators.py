@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from labelyard.functions import masks
 from labelyard.operators.box_matching import link_tracks
 from labelyard.operators.components import connected_components
+from labelyard.operators.images import with_list_position
 from labelyard.operators.numbering import number_in_order
 from labelyard.operators.ordered import LARGE_GROUP_SETTING, along, with_position
 from labelyard.operators.outlines import readable
@@ -61,6 +62,20 @@ def test_positions_in_a_group_that_holds_most_rows(spark):
     assert rows_of(numbered.select("id", "place")) == rows_of(rows.select("id", place))
 
 
+def test_list_positions_through_a_pile_of_images_on_one_frame(spark_as_if_huge):
+    draw = random.Random(0).choice
+    frames = [-1, 0, 1, 20_001, 50_000] + [20_000] * 1000
+    paths = [draw([None, "", "a.png", "b.png"]) for _ in frames]
+    ids = random.Random(0).sample(range(10**6), len(frames))
+    images = literal_table(
+        spark_as_if_huge, data_id=[1] * len(ids), frame=frames, image_id=ids, path=paths
+    )
+    listed = [(frame, path) for frame, _, path in sorted(zip(frames, ids, paths, strict=True))]
+    expected = [(pos, *image, listed.index(image) < pos) for pos, image in enumerate(listed)]
+    numbered = with_list_position(images).select("pos", "frame", "path", "is_copy")
+    assert rows_of(numbered) == Counter(expected)
+
+
 def test_numbering_is_gapless_even_if_most_rows_are_equal(spark):
     texts = [None] * 3 + ["a"] + ["same"] * 2000 + ["z", "é"]
     rows = literal_table(spark, text=random.Random(0).sample(texts, len(texts))).repartition(5)
