@@ -15,10 +15,14 @@ from labelyard.sources import Source, open_source
 from labelyard.storage.scratch import materialize
 
 
-def _features(box: Column, n_vertices: Column) -> Column:
-    """Size, proportions and sort of outline, which vary nearly independently within a class."""
+def _features(box: Column) -> Column:
+    """Size and proportions, which vary nearly independently within a class.
+
+    The number of vertices is left out: a rare class in which it never varies would claim every
+    outline with that number.
+    """
     log_width, log_height = F.log1p(boxes.width(box)), F.log1p(boxes.height(box))
-    return F.array(log_width + log_height, log_width - log_height, F.log(n_vertices))
+    return F.array(log_width + log_height, log_width - log_height)
 
 
 def _with_suggestion(shapes: DataFrame, known: DataFrame) -> DataFrame:
@@ -51,7 +55,7 @@ def class_from_geometry(spark: SparkSession, source: Source) -> DataFrame:
             "shape_id",
             F.col("name").alias("class"),
             is_accepted().alias("accepted"),
-            _features(F.col("box"), F.col("n_vertices")).alias("features"),
+            _features(F.col("box")).alias("features"),
         ),
         "shape-features",
     ).withColumn("features", array_to_vector("features"))

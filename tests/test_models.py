@@ -20,9 +20,11 @@ def with_shapes(folder: Path, *shapes: tuple[int, int, str]) -> str:
     return write_source(folder, **tidy_rows() | {"engine_labeledshape": rows})
 
 
-def test_suggested_classes_beat_the_commonest_class(spark, sample):
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
+def test_suggested_classes_beat_the_commonest_class(spark, sample, size):
+    source = Path(sample).with_name(size)
     [(commonest,)] = (
-        connect(sample)
+        connect(source)
         .sql("""
             SELECT mode(l.name)
             FROM engine_labeledshape s, engine_label l, engine_job j
@@ -30,9 +32,9 @@ def test_suggested_classes_beat_the_commonest_class(spark, sample):
         """)
         .fetchall()
     )
-    result = plans.class_from_geometry(spark, sample).toPandas()
+    result = plans.class_from_geometry(spark, source).toPandas()
     accuracy = (result["predicted_class"] == result["class"]).mean()
-    assert accuracy >= (result["class"] == commonest).mean() + 0.1
+    assert accuracy >= (result["class"] == commonest).mean() + 0.3
     assert result["shape_id"].is_unique and result["confidence"].between(0, 1).all()
 
 
