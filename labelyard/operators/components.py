@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelyard.operators.relations import as_lookup
-from labelyard.storage.scratch import materialize
+from labelyard.storage.scratch import materialize, stores_result
 
 # Links that a task collapses at a time, which bounds its memory.
 _CHUNK_LINKS = 2_000_000
@@ -49,7 +49,7 @@ def _collapse_locally(links: DataFrame, chunk_links: int) -> DataFrame:
         if held:
             yield stars(held)
 
-    return links.repartitionByRange("node", "parent").mapInArrow(collapse, "node long, parent long")
+    return links.mapInArrow(collapse, "node long, parent long")
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -82,12 +82,11 @@ def _are_stars(links: DataFrame) -> bool:
     return nodes.where("inner").isEmpty()
 
 
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, chunk_links: int = _CHUNK_LINKS
-) -> DataFrame:
-    """Return `node`, `component` (the least node connected to it) and the component's `size`.
+@stores_result
+def least_reachable(edges: DataFrame, chunk_links: int = _CHUNK_LINKS) -> DataFrame:
+    """Return each `node` from which a smaller one can be reached, with the least one as `parent`.
 
-    `nodes` has one column of distinct 64-bit ids, `edges` two columns of such ids.
+    `edges` has two columns of 64-bit ids.
     """
     ends = edges.columns
     links = (
@@ -95,12 +94,24 @@ def connected_components(
         .where(F.col("node") != F.col("parent"))
         .distinct()
     )
-    while True:
-        links = materialize(_collapse_locally(links, chunk_links), "links")
+    while (links := materialize(links, "links")).count() > chunk_links:
+        ranged = links.repartitionByRange("node", "parent")
+        links = materialize(_collapse_locally(ranged, chunk_links), "links")
         if _are_stars(links):
-            break
+            return links
         links = _small_star(_large_star(links))
+    # What is left fits in one chunk, which needs no further pass.
+    return _collapse_locally(links.coalesce(1), chunk_links)
+
 
+def connected_components(
+    nodes: DataFrame, edges: DataFrame, chunk_links: int = _CHUNK_LINKS
+) -> DataFrame:
+    """Return `node`, `component` (the least node connected to it) and the component's `size`.
+
+    `nodes` has one column of distinct 64-bit ids, `edges` two columns of such ids.
+    """
+    links = least_reachable(edges, chunk_links)
     n_leaves = links.groupBy(F.col("parent").alias("component")).count()
     return (
         nodes.toDF("node")

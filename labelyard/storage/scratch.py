@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,6 +63,18 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def stores_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make `step` materialize its result and then remove the tables that led to it."""
+
+    @wraps(step)
+    def run(*args, **kwargs) -> DataFrame:
+        outside = copy_context()
+        with releasing_scratch():
+            return outside.run(materialize, step(*args, **kwargs), step.__name__.strip("_"))
+
+    return run
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like `materialize`, for rows whose partitions and order must stay as they are."""
     context = rows.sparkSession.sparkContext
