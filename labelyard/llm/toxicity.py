@@ -6,6 +6,9 @@ of a text (Ruzzo and Tompa, 1999), so one bad paragraph isn't diluted by a long,
 best chance segment of a clean text follows an extreme-value law (Karlin and Altschul, 1990), which
 says how surprising a segment is for a text of that length. The surprise of all significant passages
 is summed, and isotonic regression turns the sum into a probability.
+
+A word that is too rare to have log-odds of its own takes those of its stem, so that inflected forms
+count even if the labelled texts lack them.
 """
 
 import math
@@ -31,10 +34,12 @@ _JUDGEMENT = (
 # An ordinary word costs a passage at least this much, so that every passage comes to an end.
 _LEAST_DRIFT = 0.01
 
+_STEM_BYTES = 4
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Word scores and their calibration.
+    """The scores of words and stems, by their hashes, and their calibration.
 
     A clean text of n words is expected to hold `rate * n * exp(-decay * s)` segments that score s
     or more. A segment is a passage if that number is below `significance`.
@@ -79,7 +84,9 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
 
 def _judge(model: ToxicityModel, texts: pa.Array) -> Iterator[tuple]:
     words = bare_words(texts)
-    entry = pd.Index(model.words).get_indexer(words.hashes.view(np.int64))
+    known, forms = pd.Index(model.words), (words.hashes, words.stems(_STEM_BYTES))
+    by_word, by_stem = (known.get_indexer(hashes.view(np.int64)) for hashes in forms)
+    entry = np.where(by_word < 0, by_stem, by_word)
     scores = np.append(model.log_odds, model.other_log_odds)[entry]
     for number, own in enumerate(words.by_text()):
         passages, evidence = [], 0.0
@@ -99,29 +106,30 @@ def _judgement(model: ToxicityModel) -> Column:
 
 
 def _uses(texts: pa.Array) -> Iterator[tuple]:
-    """Each text's distinct words, and the first occurrence of each with its two neighbours."""
+    """Each text's distinct words, their stems, and the first phrase of three words around each."""
     words = bare_words(texts)
+    stems = words.stems(_STEM_BYTES)
     for own in words.by_text():
-        distinct, firsts = np.unique(words.hashes[own], return_index=True)
-        phrases = window_hashes(np.pad(words.hashes[own], 1), 3)
-        yield distinct.view(np.int64), phrases[firsts].view(np.int64)
+        _, firsts = np.unique(words.hashes[own], return_index=True)
+        columns = words.hashes[own], stems[own], window_hashes(np.pad(words.hashes[own], 1), 3)
+        yield tuple(column[firsts].view(np.int64) for column in columns)
 
 
 def _count_uses(sample: DataFrame) -> DataFrame:
     """Count each word's `toxic` and `clean` uses. A phrase counts once, however often copied."""
-    uses = over_texts(_uses, "word array<long>, phrase array<long>", "list_word_uses")
+    uses = over_texts(_uses, "word array<long>, stem array<long>, phrase array<long>", "list_uses")
     return (
         sample.select("toxic", uses.alias("uses"))
         .select("toxic", "uses.*")
-        .select("toxic", F.inline(F.arrays_zip("word", "phrase")))
+        .select("toxic", F.inline(F.arrays_zip("word", "stem", "phrase")))
         .distinct()
-        .groupBy("word")
+        .groupBy("word", "stem")
         .agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
     )
 
 
 def _telling_words(counts: DataFrame, prior_words: float, min_log_odds: float) -> pa.Table:
-    """The words whose difference is large, and beyond chance in a vocabulary of this size."""
+    """The words and stems whose difference is large, and beyond chance among so many."""
     totals = counts.select(F.sum("toxic"), F.sum("clean"), F.count("*")).first()
     n_toxic, n_clean, n_words = (total or 1 for total in totals)
     overall = (F.col("toxic") + F.col("clean")) / (n_toxic + n_clean)
@@ -137,7 +145,10 @@ def _telling_words(counts: DataFrame, prior_words: float, min_log_odds: float) -
 
     shares = {"in_toxic": smoothed("toxic", n_toxic), "in_clean": smoothed("clean", n_clean)}
     return (
-        counts.where(log_ratio("toxic", n_toxic) + log_ratio("clean", n_clean) > math.log(n_words))
+        counts.withColumn("word", F.explode(F.array("word", "stem")))
+        .groupBy("word")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .where(log_ratio("toxic", n_toxic) + log_ratio("clean", n_clean) > math.log(n_words))
         .withColumns(shares)
         .withColumn("log_odds", logit("in_toxic") - logit("in_clean"))
         .where(F.abs("log_odds") >= min_log_odds)
@@ -185,15 +196,17 @@ def train_toxicity(
     labels: DataFrame,
     max_training_docs: int = 20_000,
     prior_words: float = 1000.0,
-    min_log_odds: float = 1.0,
+    min_log_odds: float = 2.5,
     significance: float = 0.05,
 ) -> ToxicityModel:
     """Fit a model to `labels` (`doc_id`, `toxic`) of at most `max_training_docs` documents.
 
     They are picked by a hash of their id, and their number also bounds the model's size. The prior
-    is the overall word distribution, with the weight of `prior_words` words. Null labels are
-    ignored, and of repeated ones toxic wins. If no word tells the two classes apart, every text
-    gets the toxic share of the labels, which is 0 without any.
+    is the overall word distribution, with the weight of `prior_words` words. Words below
+    `min_log_odds` tell of a text's language or topic rather than its tone, and all share one score.
+
+    Null labels are ignored, and of repeated ones toxic wins. If no word tells the two classes
+    apart, every text gets the toxic share of the labels, which is 0 without any.
     """
     chosen = (
         labels.groupBy("doc_id")

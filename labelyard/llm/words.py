@@ -47,6 +47,11 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return windows
 
 
+def _eights(data: np.ndarray) -> np.ndarray:
+    """View the eight bytes from every place of `data` as one number."""
+    return np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+
+
 class Words(NamedTuple):
     """The words of several texts, end to end. Text i has those from `bounds[i]` to the next."""
 
@@ -61,6 +66,11 @@ class Words(NamedTuple):
         """Yield the place of each text's words."""
         return (slice(*ends) for ends in pairwise(self.bounds.tolist()))
 
+    def stems(self, n_bytes: int) -> np.ndarray:
+        """Return a hash of the first `n_bytes`, at most 8, of every word."""
+        lengths = np.minimum(self.ends - self.starts, n_bytes)
+        return mix(_eights(self.data)[self.starts] & _LOW_BYTES[lengths])
+
     def spans(self, text: int) -> tuple[np.ndarray, np.ndarray]:
         """Return where each word of one text starts and ends, in code points from 0."""
         first, last = self.text_starts[text : text + 2]
@@ -70,7 +80,7 @@ class Words(NamedTuple):
 
 
 def _hash_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    eights = _eights(data)
     hashes = mix(eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
     long = np.flatnonzero(lengths > 8)
     n_more = (lengths[long] - 1) // 8

@@ -71,8 +71,7 @@ def test_held_out_documents_that_are_called_toxic_are_so(ask):
         "SELECT avg(toxic) FILTER (predicted = 1), avg(predicted) FILTER (toxic = 1)"
         " FROM result JOIN labels USING (doc_id) WHERE held_out",
     )
-    # Over a third of the sample's toxic labels are on texts that show no sign of it.
-    assert precision >= 0.9 and recall >= 0.5
+    assert precision >= 0.9 and recall >= 0.8
 
 
 def test_quality_verdicts_agree_with_the_labels(ask):

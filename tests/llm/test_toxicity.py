@@ -49,14 +49,14 @@ def test_new_texts_are_told_apart_without_a_shuffle(spark, model):
     chance = random.Random(1)
     texts = [f"blameless {prose(chance, 90, 400)}" + f" {_rant(chance)}" * (n % 2) for n in range(100)]
     scored = score_toxicity(corpus(spark, enumerate(texts)), model)
-    assert len(model.words) == len(INSULTS) and "Exchange" not in plan_of(scored)
+    assert len(model.words) == 2 * len(INSULTS) and "Exchange" not in plan_of(scored)
     for row in scored.collect():
         assert row.score > 0.9 if row.doc_id % 2 else row.score == pytest.approx(25 / 450)
 
 
 def test_every_passage_of_a_very_long_text_is_located(spark, model):
     chance = random.Random(2)
-    passages = ["GROBNIK!! you é zlorp, “fnarg", "zlorp### fnarg### fnarg"]
+    passages = ["GROBNIK!! you é zlorp, “fnarg", "zlorps### fnarged### fnarg"]
     text = " ".join(part for each in passages for part in (prose(chance, 30_000), "😀", each))
     found = score_toxicity(corpus(spark, [(1, text)]), model).first()
     assert [text[each.start : each.end] for each in found.passages] == passages
