@@ -4,9 +4,9 @@ A *seed* is a run of `min_match` words. Documents are joined to items on shared
 pair is covered by greedy string tiling, and an item has leaked if the tiles cover enough of it.
 
 Two steps keep the join small, and neither loses a leak. A bitmap of the benchmark's seeds, of
-bounded size, reduces every document to the stretches that could be in a tile, before anything is
-shuffled. And each item leaves out of the join its most widely shared seeds, such as a question
-template, as long as these alone could not cover enough of it.
+bounded size, sifts the documents' seeds before anything is shuffled. And an item isn't looked up by
+its most widely shared seeds, such as a question template, as long as these alone could not cover
+enough of it. A pair is tiled from the seeds that it shares, however long the document is.
 """
 
 from collections.abc import Iterator
@@ -16,20 +16,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from labelyard.errors import InvalidRequest
 from labelyard.llm.rows import lacking_ids
 from labelyard.llm.tiling import greedy_tiles
-from labelyard.llm.words import bare_words, distinct, over_texts, window_hashes
+from labelyard.llm.words import bare_words, over_texts, window_hashes
 from labelyard.operators.relations import as_lookup
 from labelyard.storage.scratch import materialize, stores_result
 
 # The bitmap has this many bits for each seed, but never more than 32 MB.
 _BITS_PER_SEED, _MAX_BITS = 2048, 2**28
 
-_STRETCHES = (
-    "array<struct<words: array<long>, starts: array<long>, ends: array<long>, seeds: array<long>>>"
-)
+_HITS = "array<struct<place: long, seed: long, start: long, end: long>>"
+_TILES = "array<struct<item_word: long, n_words: long, start: long, end: long>>"
 
 
 def _item_words(min_match: int, texts: pa.Array) -> Iterator[tuple]:
@@ -72,8 +73,8 @@ def _telling_seeds(items: DataFrame, min_match: int) -> DataFrame:
     )
 
 
-def _stretches(bitmap: np.ndarray, min_match: int, least: int, texts: pa.Array) -> Iterator[list]:
-    """For each text with `least` words in possible seeds: those words, with a 0 at each gap."""
+def _sift(bitmap: np.ndarray, min_match: int, least: int, texts: pa.Array) -> Iterator[list]:
+    """List each text's seeds that the bitmap lets through, if they cover `least` of its words."""
     words = bare_words(texts)
     seeds = window_hashes(words.hashes, min_match).view(np.int64)
     bits = seeds & (8 * len(bitmap) - 1)
@@ -82,32 +83,35 @@ def _stretches(bitmap: np.ndarray, min_match: int, least: int, texts: pa.Array)
     lasts = np.searchsorted(hits, words.bounds[1:] - min_match, "right")
     for number, own in enumerate(words.by_text()):
         found = hits[firsts[number] : lasts[number]]
-        if len(found) * min_match < least:
+        if not len(found) or np.minimum(np.diff(found), min_match).sum() + min_match < least:
             yield []
             continue
-        kept = distinct((found[:, None] - own.start + np.arange(min_match)).ravel())
-        gaps = np.flatnonzero(np.diff(kept) > 1) + 1
-        columns = (words.hashes[own].view(np.int64), *words.spans(number))
-        stretches = [np.insert(column[kept], gaps, 0) for column in columns]
-        yield [(*stretches, distinct(seeds[found]))] if len(kept) >= least else []
+        places, (starts, ends) = found - own.start, words.spans(number)
+        columns = places, seeds[found], starts[places], ends[places + min_match - 1]
+        yield list(zip(*(column.tolist() for column in columns)))
 
 
-def _tiles(min_match: int) -> Column:
-    """The tiles of `item_words` in `words`, each with its place in the item and in the text."""
+def _tile_pair(min_match: int, words: list[int], seeds: list[int], hits: list[dict]) -> list[tuple]:
+    """Tile an item with a document, of which only the words in shared seeds can matter."""
+    seed_ends = {seed: start + min_match for start, seed in enumerate(seeds)}
+    text, starts, ends, previous = [], {}, {}, -min_match
+    for hit in hits:
+        step, end = hit["place"] - previous, seed_ends[hit["seed"]]
+        text += [None] * (step > min_match) + words[end - min(step, min_match) : end]
+        starts[len(text) - min_match], ends[len(text)] = hit["start"], hit["end"]
+        previous = hit["place"]
+    tiles = greedy_tiles(words, text, min_match)
+    return [(i, size, starts[j], ends[j + size]) for i, j, size in tiles]
+
 
-    def tile_pairs(items: pa.Array, texts: pa.Array) -> pa.Array:
-        tiles = [greedy_tiles(one.as_py(), two.as_py(), min_match) for one, two in zip(items, texts)]
-        return pa.array(tiles, pa.list_(pa.list_(pa.int32())))
+def _tiles(min_match: int) -> Column:
+    arrow_type = to_arrow_type(DataType.fromDDL(_TILES))
 
-    def located(tile: Column) -> Column:
-        return F.struct(
-            tile[0].alias("item_word"),
-            tile[2].alias("n_words"),
-            F.col("starts")[tile[1]].alias("start"),
-            F.col("ends")[tile[1] + tile[2] - 1].alias("end"),
-        )
+    def tile_pairs(words: pa.Array, seeds: pa.Array, hits: pa.Array) -> pa.Array:
+        pairs = ([value.as_py() for value in pair] for pair in zip(words, seeds, hits))
+        return pa.array([_tile_pair(min_match, *pair) for pair in pairs], arrow_type)
 
-    return F.transform(F.arrow_udf(tile_pairs, "array<array<int>>")("item_words", "words"), located)
+    return F.arrow_udf(tile_pairs, _TILES)("words", "seeds", "hits")
 
 
 @stores_result
@@ -140,30 +144,34 @@ def find_leaks(
     items = materialize(items.withColumns(numbered), "items")
     n_seeds, least = items.select(F.zeroifnull(F.sum(F.size("seeds"))), F.min("needed")).first()
 
-    reduce = partial(_stretches, _seed_bitmap(items, n_seeds), min_match, least or 1)
-    suspects = docs.select("doc_id", F.inline(over_texts(reduce, _STRETCHES, "find_stretches")))
-    suspects = materialize(suspects.withColumn("row", F.monotonically_increasing_id()), "suspects")
+    sift = partial(_sift, _seed_bitmap(items, n_seeds), min_match, least or 1)
+    texts = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    hits = texts.select("doc_id", "row", F.inline(over_texts(sift, _HITS, "sift_seeds")))
+    hits = materialize(hits, "seed-hits")
 
+    candidates = hits.join(_telling_seeds(items, min_match), "seed").select("row", "item")
     pairs = (
-        suspects.select("row", F.explode("seeds").alias("seed"))
-        .join(_telling_seeds(items, min_match), "seed")
-        .select("row", "item")
-        .distinct()
-        .join(items.selectExpr("item", "item_id", "needed", "words AS item_words"), "item")
-        .join(suspects, "row")
+        candidates.distinct()
+        .join(items, "item")
+        .select("row", "item", F.explode(F.array_distinct("seeds")).alias("seed"))
+        .join(hits, ["row", "seed"])
+        .groupBy("doc_id", "row", "item")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "seed", "start", "end"))).alias("hits"))
+        .join(items, "item")
     )
     # As the output of a generator, the tiles are not worked out again for the filter.
     tiled = pairs.withColumn("tiles", F.explode(F.array(_tiles(min_match))))
-    covered = F.aggregate(F.col("tiles.n_words"), F.lit(0), lambda total, n: total + n)
-    coverage = (covered / F.size("item_words")).alias("coverage")
+    covered = F.aggregate("tiles.n_words", F.lit(0).cast("long"), lambda total, n: total + n)
+    coverage = (covered / size).alias("coverage")
     leaks = tiled.where(covered >= F.col("needed"))
     return leaks.select("doc_id", "item_id", coverage, "tiles").distinct()
 
 
 def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """Return the documents that `leaks` doesn't name. A leak in any row without an id is one in all.
+    """Return the documents that `leaks` doesn't name.
 
-    The texts are not shuffled unless there are very many leaks.
+    Rows without an id can't be told apart, so a leak in one of them removes them all. The texts are
+    not shuffled unless there are very many leaks.
     """
     clean = lacking_ids(docs, leaks)
     return clean if leaks.where("doc_id IS NULL").isEmpty() else clean.where("doc_id IS NOT NULL")

@@ -46,12 +46,12 @@ def _maximal_matches(item: list, text: list, length: int) -> Iterator[tuple[int,
 
 
 def greedy_tiles(
-    item: Sequence[int], text: Sequence[int], min_match: int
+    item: Sequence[int], text: Sequence[int | None], min_match: int
 ) -> list[tuple[int, int, int]]:
     """Cover `item` with passages of `text`, longest first, using no word of either twice.
 
     Returns each tile's start in both and its size, which is at least `min_match`. Of equally long
-    matches the one that comes first in `item`, and then in `text`, is taken.
+    matches the one that comes first in `item`, and then in `text`, is taken. None matches nothing.
     """
     # A word is marked by replacing it with None.
     item, text, tiles = list(item), list(text), []

@@ -1,6 +1,7 @@
 """Seeds, bitmap and running hashes find the leaks that tiling every pair finds."""
 
 import random
+from itertools import product
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -20,7 +21,8 @@ def _plain_tiles(item: list, text: list, min_match: int) -> list[tuple]:
         return next(n for n in range(len(item)) if item[i + n] != text[j + n])
 
     while True:
-        minus_size, i, j = min((-size(i, j), i, j) for i in range(len(item)) for j in range(len(text)))
+        starts = product(range(len(item)), range(len(text)))
+        minus_size, i, j = min((-size(i, j), i, j) for i, j in starts)
         if -minus_size < min_match:
             return sorted(tiles)
         tiles.append((i, j, -minus_size))
@@ -37,7 +39,8 @@ def test_tiling_equals_taking_the_longest_match_again_and_again(item, text, min_
 def test_no_leak_is_lost_before_the_tiling(spark_in_pieces):
     chance = random.Random(0)
     template = [7, 8, 9, 7, 7]
-    items = [template * (n % 2) + chance.choices(range(1, 6), k=chance.randint(2, 16)) for n in range(30)]
+    items = [chance.choices(range(1, 6), k=chance.randint(2, 16)) for _ in range(30)]
+    items = [template * (n % 2) + item for n, item in enumerate(items)]
     texts = [chance.choices(range(1, 6), k=chance.randint(0, 50)) + template for _ in range(80)]
     expected = {}
     for doc_id, text in enumerate(texts):
@@ -68,7 +71,7 @@ def test_reordered_passages_are_located_in_a_very_long_text(spark):
 
 def test_only_leaking_rows_go(spark):
     item = "what is the answer here"
-    clean = [(1, None), (2, ""), (3, "yes"), (4, "what is"), (5, "the answer here"), (6, "x"), (6, "x")]
+    clean = [(1, None), (2, ""), (3, "yes"), (4, "what is"), (5, "the answer here"), *[(6, "x")] * 2]
     docs = with_clashing_columns(corpus(spark, [*clean, (7, item), (7, item), (None, item)]))
     benchmark = spark.createDataFrame([(None, item), (None, item), (1, "yes"), (2, None)], ITEMS)
     leaks = find_leaks(docs, with_clashing_columns(benchmark))
