@@ -203,8 +203,8 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     """Return for every row `doc_id`, `n_tokens`, `n_known`, `base_score`, `score`, `perplexity`.
 
     `score` is the text's log10 probability. A word's probability within its class is its count plus
-    0.5 over the sum of the same for the class's words and one unknown word. `base_score` is the same
-    without classes and context. Repeated rows and rows without an id are scored like any others.
+    0.5 over the sum of the same for the class's words and one unknown word. `base_score` knows
+    neither classes nor context. Repeated rows and rows without an id are scored like any others.
     """
     steps = np.log10(model.transitions / model.class_masses)
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))

@@ -46,7 +46,7 @@ RULES = (
     REPETITIVE,
     Rule("many_symbols", lambda m: 10 * m["n_symbols"] > m["n_words"]),
     Rule("odd_word_length", lambda m: ~F.try_divide(m["word_chars"], m["n_words"]).between(2, 20)),
-    Rule("repeated_lines", lambda m: (m["n_dup_lines"] > 2) & (2 * m["n_dup_lines"] > m["n_lines"])),
+    Rule("repeated_lines", lambda m: 2 * m["n_dup_lines"] > F.greatest(m["n_lines"], F.lit(4))),
     Rule("shouting", lambda m: 2 * m["n_capitals"] > m["word_chars"]),
     Rule("few_letters", lambda m: 3 * m["n_letters"] < m["word_chars"]),
 )

@@ -13,7 +13,7 @@ def whole_row() -> Column:
 
 
 def unpacked(rows: DataFrame, *names: str) -> DataFrame:
-    """Return the columns of `row`, with the columns `names` added or in place of their namesakes."""
+    """Return the columns of `row`, with the columns `names` added or replacing its own."""
     row = F.col("row")
     for name in names:
         row = row.withField(name, F.col(name))

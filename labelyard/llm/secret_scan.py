@@ -114,6 +114,7 @@ def features(neighbours: Mapping[str, float], dictionary: Sequence[str]) -> dict
         return F.regexp_count(candidate, F.lit(pattern)) / length
 
     words = "|".join(re.escape(word.lower()) for word in sorted(dictionary, key=len, reverse=True))
+    uncovered = F.regexp_replace(F.lower(candidate), words, "")
     known = F.map_from_arrays(
         F.lit(list(neighbours)).cast("array<string>"),
         F.lit(list(neighbours.values())).cast("array<double>"),
@@ -127,7 +128,7 @@ def features(neighbours: Mapping[str, float], dictionary: Sequence[str]) -> dict
         "repeats": share(r"(.)(?=\1)"),
         "digits": share("[0-9]"),
         "separators": share("[-_./]"),
-        "dictionary_coverage": 1 - F.length(F.regexp_replace(F.lower(candidate), words, "")) / length,
+        "dictionary_coverage": 1 - F.length(uncovered) / length,
         **{f"path_kind_{number}": path.rlike(kind) for number, kind in enumerate(_PATH_KINDS)},
         "is_assigned": before.rlike(r"""[=:]\s*["']?\z"""),
         "nearest_word": F.coalesce(F.get(leanings, 0), F.lit(-1.0)),

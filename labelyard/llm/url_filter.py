@@ -182,7 +182,7 @@ def judge_urls(pages: DataFrame, index: RuleIndex, unlisted: str = ALLOW) -> Dat
     host = _lower_ascii(F.regexp_extract(text_or_empty("url"), _HOST_AND_PATH, 1))
     path = F.regexp_extract(text_or_empty("url"), _HOST_AND_PATH, 2)
     urls = pages.select(whole_row(), host.alias("host"), path.alias("path"))
-    # A generator keeps these lambdas out of the Python call's arguments, where Spark can't plan them.
+    # Spark can't plan these lambdas as arguments of a Python call. A generator keeps them apart.
     possible = F.explode(F.array(_possible_rules(F.col("host"), F.col("path"), index)))
     found = _look_up(F.col("possible"), index)
     verdict = F.when(found["blocks"], BLOCK).when(~found["blocks"], ALLOW).otherwise(unlisted)

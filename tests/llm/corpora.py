@@ -61,12 +61,14 @@ def odd_documents() -> list[tuple]:
     chance = random.Random(0)
     line = "A line that is long enough to count as boilerplate, Ä"
     texts = [
-        None, "", " \t\n\x0b\x0c\r", "\n\n", "one", "ONE", "one two", "É é\u00a0x\u2003y \x00 😀 \x1c",
+        None, "", " \t\n\x0b\x0c\r", "\n\n", "one", "ONE", "one two",
+        "É é\u00a0x\u2003y \x00 😀 \x1c",
         "a b c d e a b c d e a b", "x " * 3000, "y" * 70_000, prose(chance, 60_000),
         *[f" {line}\r\n{prose(chance, 30)}\n{line.upper()}" for _ in range(6)],
     ]
     sources = ["b", None, "a", "é", "Z"]
-    return [(n - 3, text, sources[n % 5]) for n, text in enumerate(texts)] + [(2**63 - 1, "one", "")]
+    rows = [(n - 3, text, sources[n % 5]) for n, text in enumerate(texts)]
+    return [*rows, (2**63 - 1, "one", "")]
 
 
 def write_corpus(folder: Path, documents=(), labels=(), benchmark=(), pages=()) -> str:

@@ -61,7 +61,8 @@ def test_language_scores_rest_on_exact_counts(request, results, folder):
 
 
 def test_classes_beat_plain_word_counts_on_held_out_texts(ask):
-    score, base = ask("language_scores", "SELECT sum(score), sum(base_score) FROM result WHERE held_out")
+    sums = "SELECT sum(score), sum(base_score) FROM result WHERE held_out"
+    score, base = ask("language_scores", sums)
     assert 0.99 * base < score < 0
 
 
@@ -103,9 +104,9 @@ def test_mix_meets_each_target_and_the_volume(ask):
 
 
 def test_shard_manifest_describes_the_texts(results, odd_corpus):
-    texts = dict(connect(odd_corpus).sql("SELECT doc_id, coalesce(text, '') FROM documents").fetchall())
+    texts = dict(connect(odd_corpus).sql("SELECT doc_id, text FROM documents").fetchall())
     for row in results["odd_corpus", "shard_manifest"].result().collect():
-        data = texts[row.doc_id].encode()
+        data = (texts[row.doc_id] or "").encode()
         assert (row.size, row.text_crc32, row.law) == (len(data) + 1, zlib.crc32(data), "rows")
 
 

@@ -14,7 +14,9 @@ from labelyard.llm.word_classes import best_class, log_likelihood
 from labelyard.llm.words import spaced_words
 from tests.llm.corpora import corpus, with_clashing_columns
 
-ARTICLES, NOUNS, VERBS = ("the", "a", "one"), ("cat", "dog", "owl", "fox"), ("sees", "hears", "bites")
+ARTICLES = ("the", "a", "one")
+NOUNS = ("cat", "dog", "owl", "fox")
+VERBS = ("sees", "hears", "bites")
 
 
 def _sentences(seed: int, count: int) -> list[str]:
@@ -76,8 +78,8 @@ def test_words_beyond_the_head_are_counted_just_as_exactly(spark):
     unseen = [(None, "rare1 novel"), (None, "rare1 novel"), (None, None)]
     scored = with_clashing_columns(corpus(spark, [*enumerate(texts), *unseen]))
     whole, headed = (
-        score_texts(scored, train_class_model(docs, 4, 10, 2, head_words)).orderBy("doc_id", "score")
-        for head_words in (1000, 11)
+        score_texts(scored, train_class_model(docs, 4, 10, 2, head)).orderBy("doc_id", "score")
+        for head in (1000, 11)
     )
     assert [row.n_known for row in headed.take(3)] == [2, 2, 1]
     for one, other in zip(whole.collect(), headed.collect(), strict=True):

@@ -31,7 +31,7 @@ def test_lines_that_span_ranges_and_batches(spark_in_pieces, min_docs, pick):
 
     def line() -> str:
         body = chance.choice(["hot line", "hot line", "éé", f"line {int(300 ** chance.random())}"])
-        return chance.choice(["", " ", "\t"]) + chance.choice([body, body.upper()]) + chance.choice(["", "\r"])
+        return "".join(map(chance.choice, (["", " ", "\t"], [body, body.upper()], ["", "\r"])))
 
     texts = ["\n".join(line() for _ in range(chance.randrange(6))) for _ in range(700)]
     docs = corpus(spark_in_pieces, enumerate(texts))
@@ -47,7 +47,7 @@ def test_bitmap_of_a_very_long_text_is_small(spark):
 
 
 def test_repeated_rows_are_one_document_and_null_ids_come_last(spark):
-    rows = [(None, "both\nown"), (7, "both\ntwice\nboth"), (7, "both\ntwice\nboth"), (8, None), (9, "")]
+    rows = [(None, "both\nown"), *[(7, "both\ntwice\nboth")] * 2, (8, None), (9, "")]
     docs = with_clashing_columns(corpus(spark, rows))
     cleaned = apply_bitmaps(docs, keep_bitmaps(docs, 3, 2)).orderBy("doc_id")
     assert cleaned.select("text", "n_lines", "n_dropped", "lines").collect() == [

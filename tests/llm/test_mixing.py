@@ -12,7 +12,7 @@ from tests.llm.corpora import corpus, prose, with_clashing_columns, words_in
 
 # Sources of 100, 200, 1000 and 700 words.
 SOURCES = ["a"] * 10 + ["b"] * 20 + ["c"] * 100 + [None] * 70
-ROWS = [(n, " " + prose(random.Random(n), 10).replace(" ", "\n", 1), s) for n, s in enumerate(SOURCES)]
+ROWS = [(n, f" first\n{prose(random.Random(n), 9)}", source) for n, source in enumerate(SOURCES)]
 
 # Of 3002 words, a can take only 200. That lifts b above its 400, and the others share the rest.
 WEIGHTS = {"a": 4.0, "b": 1.0, "c": 2.0, None: 1.0}
@@ -26,7 +26,7 @@ def _weights(spark, weights):
 
 def test_prefix_sums_equal_a_plain_running_sum(spark_in_pieces):
     chance = random.Random(0)
-    rows = sorted((min(chance.randrange(9), 2), chance.randrange(50) / 50, n, n % 7) for n in range(500))
+    rows = sorted((min(n % 9, 2), chance.randrange(50) / 50, n, n % 7) for n in range(500))
     given = spark_in_pieces.createDataFrame(rows, "g int, f double, tie int, v int")
     summed = with_prefix_sums(given, ["g"], "f", ["tie"], F.col("v")).orderBy("g", "f", "tie")
     so_far = Counter()

@@ -53,7 +53,7 @@ def _components(spark, texts: list[str], **settings) -> dict[int, int]:
 @pytest.mark.parametrize(("width", "percent"), [(2, 80), (5, 80), (3, 50)])
 def test_groups_equal_brute_force_with_tiny_leaves_and_blocks(spark_in_pieces, width, percent):
     texts = _families()
-    settings = {"shingle_words": width, "threshold": percent / 100, "leaf_size": 8, "block_docs": 16}
+    settings = dict(shingle_words=width, threshold=percent / 100, leaf_size=8, block_docs=16)
     assert _components(spark_in_pieces, texts, **settings) == _brute_force(texts, width, percent)
 
 
@@ -93,7 +93,7 @@ def test_trees_reach_a_modest_recall_target(spark):
     chance, rows = np.random.default_rng(3), []
     for pair in range(1000):
         shingles = chance.integers(0, 2**64, 100, np.uint64)
-        rows += [(2 * pair, sketch(shingles).tobytes()), (2 * pair + 1, sketch(shingles[:80]).tobytes())]
+        rows += [(2 * pair + n, sketch(shingles[20 * n :]).tobytes()) for n in (0, 1)]
     forest = design_forest(0.8, 0.95)
     leaves = grow_leaves(spark.createDataFrame(rows, "doc_id long, sketch binary"), forest, 8, 0)
     assert forest.trees < design_forest(0.8, 0.9999).trees

@@ -17,7 +17,8 @@ def test_stages_remove_what_was_planted_and_nothing_else(spark, tmp_path):
     for doc_id in toxic:
         # The insults are invented words.
         texts[doc_id] = f"zlorp {texts[doc_id]} fnarg"
-    texts += [None, texts[1], f"{texts[2]} more", f"{prose(chance, 50)} {item}", prose(chance, 40_000)]
+    texts += [None, texts[1], f"{texts[2]} more", f"{prose(chance, 50)} {item}"]
+    texts.append(prose(chance, 40_000))
     rows = [(n, text, [None, "a", "b"][n % 7 % 3]) for n, text in enumerate(texts)]
     rows += [rows[4], (None, prose(chance, 20), "a")]
     labels = [(n, int(n in toxic)) for n in range(250)]
@@ -34,8 +35,9 @@ def test_stages_remove_what_was_planted_and_nothing_else(spark, tmp_path):
     assert set(ids["toxicity"]) == {row[0] for row in rows} - toxic
     assert ids["near_duplicates"] == Counter(set(ids["toxicity"]) - copies)
     assert ids["decontamination"] == Counter(set(ids["near_duplicates"]) - leaking)
-    clean, mixed = (sum(len(words_in(r.text)) for r in after[n]) for n in ("decontamination", "mixing"))
-    assert mixed == pytest.approx(1.5 * clean, abs=2) and max(ids["mixing"].values()) == 2
+    words = {name: sum(len(words_in(row.text)) for row in kept) for name, kept in after.items()}
+    assert words["mixing"] == pytest.approx(1.5 * words["decontamination"], abs=2)
+    assert max(ids["mixing"].values()) == 2
     assert ids["sharding"] == ids["mixing"]
     assert len({(row.shard, row.slot) for row in after["sharding"]}) == len(after["sharding"])
 

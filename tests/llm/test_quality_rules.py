@@ -17,7 +17,8 @@ def _counted(text: str) -> tuple:
     windows = [tuple(words[n : n + 5]) for n in range(len(words) - 4)]
     counts = Counter(windows)
     repeated = {n + k for n, window in enumerate(windows) if counts[window] > 1 for k in range(5)}
-    return len(words), len("".join(words)), text.count("#"), len(lines) - len(set(lines)), len(repeated)
+    n_dup_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), text.count("#"), n_dup_lines, len(repeated)
 
 
 def test_measures_equal_plain_counting(spark):

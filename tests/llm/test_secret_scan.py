@@ -38,11 +38,14 @@ def model(spark):
 
 def test_held_out_findings_are_judged_right_by_built_in_functions(spark, model):
     findings = _findings(2, 300)
-    rows = [(n, before + value + after, path) for n, (value, before, after, path, _) in enumerate(findings)]
+    rows = [
+        (number, before + value + after, path)
+        for number, (value, before, after, path, _) in enumerate(findings)
+    ]
     report = secret_scan.scan_secrets(corpus(spark, rows), model, "source")
     verdicts = report.collect()
 
-    assert not {"Python", "Arrow", "UDF"} & set(plan_of(report).replace("Eval", " ").split())
+    assert not [step for step in ("Python", "Arrow", "UDF") if step in plan_of(report)]
     assert len(verdicts) == len(findings)
     assert all(rows[v.doc_id][1][v.start : v.end] == findings[v.doc_id][0] for v in verdicts)
     assert all(len(v.preview) <= 5 for v in verdicts)
@@ -59,7 +62,8 @@ def test_candidates_are_located_in_odd_rows(spark):
 
 
 def test_features_of_a_worked_example(spark):
-    finding = spark.createDataFrame([("myKey_77zz", "the apiKey = ", None, "tests/a.py", None)], FINDINGS)
+    given = ("myKey_77zz", "the apiKey = ", None, "tests/a.py", None)
+    finding = spark.createDataFrame([given], FINDINGS)
     named = secret_scan.features({"key": 0.9, "the": 0.2}, ["key", "my"])
     row = finding.select(*[value.alias(name) for name, value in named.items()]).first()
     assert (row.length, row.transitions, row.dictionary_coverage, row.repeats) == (10, 0.6, 0.5, 0.2)
@@ -72,8 +76,10 @@ def test_forest_expression_equals_the_fitted_model(spark):
     points = [[chance.random() for _ in range(3)] for _ in range(200)]
     rows = [(point, point[0] + point[1] * chance.random() > 0.8) for point in points]
     examples = spark.createDataFrame(rows, "features array<double>, label boolean").coalesce(1)
-    vectors = examples.select("features", array_to_vector(F.col("features")).alias("vector"), F.col("label").cast("double"))
-    fitted = RandomForestClassifier(featuresCol="vector", numTrees=5, maxDepth=4, seed=0).fit(vectors)
+    vectors = examples.withColumn("vector", array_to_vector(F.col("features")))
+    vectors = vectors.withColumn("label", F.col("label").cast("double"))
+    learner = RandomForestClassifier(featuresCol="vector", numTrees=5, maxDepth=4, seed=0)
+    fitted = learner.fit(vectors)
     ours = train_forest(examples, 5, 4, 0).probability(F.col("features"))
     gap = F.abs(ours - vector_to_array(F.col("probability"))[1])
     assert fitted.transform(vectors).select(F.max(gap)).first()[0] < 1e-12

@@ -1,6 +1,7 @@
 """Toxic passages are found, located and calibrated. The insults are invented words."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ LABELS = "doc_id long, toxic int"
 
 def _best_first(scores: list[int], start: int, end: int) -> list[tuple]:
     """Take the shortest best run, and then do the same to its left and to its right."""
-    runs = [(sum(scores[i:j]), i - j, i, j) for i in range(start, end) for j in range(i + 1, end + 1)]
+    runs = [(sum(scores[i:j]), i - j, i, j) for i, j in combinations(range(start, end + 1), 2)]
     total, _, i, j = max(runs, default=(0, 0, 0, 0))
     if total <= 0:
         return []
@@ -47,7 +48,7 @@ def model(spark):
 
 def test_new_texts_are_told_apart_without_a_shuffle(spark, model):
     chance = random.Random(1)
-    texts = [f"blameless {prose(chance, 90, 400)}" + f" {_rant(chance)}" * (n % 2) for n in range(100)]
+    texts = [f"blameless {prose(chance, 90, 400)} {_rant(chance) * (n % 2)}" for n in range(100)]
     scored = score_toxicity(corpus(spark, enumerate(texts)), model)
     assert len(model.words) == 2 * len(INSULTS) and "Exchange" not in plan_of(scored)
     for row in scored.collect():

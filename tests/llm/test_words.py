@@ -31,7 +31,8 @@ def test_bare_words_know_their_place(texts):
     found = bare_words(pa.array(texts, pa.large_string()))
     _assert_same_words(found, [re.findall(r"\w+", (text or "").lower()) for text in texts])
     for number, text in enumerate(texts):
-        assert list(zip(*found.spans(number))) == [m.span() for m in re.finditer(r"\w+", text or "")]
+        expected = [match.span() for match in re.finditer(r"\w+", text or "")]
+        assert list(zip(*found.spans(number))) == expected
 
 
 def test_long_words_differ_wherever_their_bytes_do():
