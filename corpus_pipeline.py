@@ -41,7 +41,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source has its share of the words.
 
-    Texts without words add nothing and go. A source's last text may be cut, so `n_chars` is renewed.
+    Texts without words go. A source's last text may be cut short, so `n_chars` is renewed.
     """
     mixed = mix_sources(docs, jobs.source_weights(docs), jobs.MIX_VOLUME, jobs.MIX_EPOCHS)
     if "n_chars" not in docs.columns:
