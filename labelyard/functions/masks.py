@@ -78,6 +78,16 @@ def next_after(mask: str, number: str) -> Column:
     return lowest(f"({mask}) & shiftleft(-2L, ({number}) & 63)")
 
 
+def first_from(mask: str, number: str) -> Column:
+    """The least member of `mask` that is at least `number`, null if there is none."""
+    return lowest(f"({mask}) & shiftleft(-1L, ({number}) & 63)")
+
+
+def last_up_to(mask: str, number: str) -> Column:
+    """The greatest member of `mask` that is at most `number`, null if there is none."""
+    return highest(f"({mask}) & ~shiftleft(-2L, ({number}) & 63)")
+
+
 def last_before(mask: str, number: str) -> Column:
     """The greatest member of `mask` that is less than `number`, null if there is none."""
     return highest(_below(mask, number))

@@ -5,21 +5,24 @@ keyframes opens an interval that lasts until the track's next such frame or the
 it, the track shows the distinct outlines of those keyframes that have `outside` false.
 
 Intervals are worked out from masks of frame numbers. Outlines, which are long, join in afterwards
-and are repeated for each frame as late as possible.
+and are repeated for each frame as late as possible. No step lists the frames of a segment, so the
+cost follows the annotations and images, wherever a segment may end.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelyard.functions import masks
 from labelyard.operators.annotations import SHAPE, TRACK
+from labelyard.operators.deleted_frames import DeletedFrames
 from labelyard.operators.images import across_images, image_counts
 from labelyard.operators.jobs import jobs_with_segment
 from labelyard.operators.keyed_words import counting_only, from_later_word, keyed_words, next_keyed
-from labelyard.operators.live_frames import live_rank, live_words, previous_live, with_other_words
-from labelyard.operators.words import as_words, each_frame, split_into_words, with_word
+from labelyard.operators.live_frames import with_live_extent
+from labelyard.operators.relations import as_lookup
+from labelyard.operators.words import as_words, each_frame, spread_into_words, with_word
 from labelyard.sources import Tables
 from labelyard.storage.scratch import materialize
 
@@ -29,83 +32,24 @@ LABEL_TABLE_SCHEMA = (
 )
 
 
-def _track_words(keyframes: DataFrame, tracks: DataFrame, job_words: DataFrame) -> DataFrame:
-    words = keyed_words(keyframes).join(tracks, "track_id").join(job_words, ["job_id", "word"])
-    return counting_only(words, "live")
-
-
-def _ranked_words(tables: Tables) -> DataFrame:
-    """Return the words of all tracks with the columns that `live_rank` needs."""
-    job_words = with_other_words(live_words(tables, jobs_with_segment(tables)))
-    return _track_words(tables.keyframes, tables.tracks, job_words)
-
-
 def _interval() -> list[Column]:
     last_frame = F.coalesce(next_keyed("frame") - 1, "stop_frame").cast("int")
     return [F.col("frame").alias("first_frame"), last_frame.alias("last_frame")]
 
 
-def intervals(tables: Tables) -> DataFrame:
-    """Return the intervals of all tracks, hidden ones too, without listing their frames.
-
-    Besides job_id, track_id, first_frame, last_frame and visible there are n_frames, the number of
-    live frames, and last_live, the greatest of them. next_visible is the `visible` of the track's
-    next interval, null for its last.
-    """
-
-    def boundary(frame: str) -> Column:
-        facts = F.struct(
-            live_rank(frame).alias("n_live"),
-            previous_live(frame).alias("last_live"),
-            masks.contains("shown", frame).alias("visible"),
-        )
-        return F.when(F.isnotnull(frame), facts)
-
-    words = _ranked_words(tables).withColumn("later", from_later_word(boundary("first_key")))
-    job_end = F.struct("n_live", "last_live", F.lit(None).cast("boolean").alias("visible"))
-    return (
-        each_frame(words, "keyed")
-        .withColumn("next_key", masks.next_after("keyed", "frame"))
-        .withColumn("end", F.coalesce(boundary("next_key"), "later", job_end))
-        .select(
-            "job_id",
-            "track_id",
-            *_interval(),
-            masks.contains("shown", "frame").alias("visible"),
-            (F.col("end.n_live") - live_rank("frame")).alias("n_frames"),
-            "end.last_live",
-            F.col("end.visible").alias("next_visible"),
-        )
-    )
-
-
-def last_intervals(tables: Tables) -> DataFrame:
-    """Return job_id, track_id, first_frame, visible and n_frames of each track's last interval."""
-    return (
-        _ranked_words(tables)
-        .where("keyed != 0 AND later_key IS NULL")
-        .withColumn("first_frame", masks.highest("keyed").cast("int"))
-        .select(
-            "job_id",
-            "track_id",
-            "first_frame",
-            masks.contains("shown", "first_frame").alias("visible"),
-            (F.col("n_live") - live_rank("first_frame")).alias("n_frames"),
-        )
-    )
-
-
 @dataclass(frozen=True)
 class CorrectedFill:
     """Some jobs of a source, whose tracks and labels follow the corrected rules.
 
     Attributes:
-        job_words: the jobs' `live_words`, with project_id, data_id and the `job_columns`.
-        images: at least the images of the jobs' uploads.
+        jobs: job_id, start_frame, stop_frame, project_id, data_id and the `job_columns`.
+        uploads: at least the jobs' uploads.
+        images: at least the images of those uploads.
     """
 
     tables: Tables
-    job_words: DataFrame
+    jobs: DataFrame
+    uploads: DataFrame
     images: DataFrame
     job_columns: tuple[str, ...]
 
@@ -114,54 +58,100 @@ class CorrectedFill:
         cls, tables: Tables, jobs: DataFrame | None = None, *job_columns: str
     ) -> "CorrectedFill":
         """Take `jobs`, by default all that have a segment. Labels will carry the `job_columns`."""
-        words = live_words(tables, jobs_with_segment(tables) if jobs is None else jobs)
-        kept = ("job_id", "word", "live", "stop_frame", "project_id", "data_id", *job_columns)
-        words = materialize(words.select(*kept), "live-frames")
-        images = tables.images
-        if jobs is not None:
-            images = images.join(words, "data_id", "left_semi")
-        return cls(tables, words, images, job_columns)
-
-    def live_only(self, words: DataFrame) -> DataFrame:
-        """Narrow the mask `frames` of each row to its job's live frames; add the job's columns."""
-        joined = words.join(self.job_words, ["job_id", "word"])
-        return joined.withColumn("frames", masks.common("frames", "live")).where("frames != 0")
+        kept = ("job_id", "start_frame", "stop_frame", "project_id", "data_id", *job_columns)
+        if jobs is None:
+            jobs = jobs_with_segment(tables).select(*kept)
+            return cls(tables, jobs, tables.uploads, tables.images, job_columns)
+        jobs = materialize(jobs.select(*kept), "jobs")
+        uploads = tables.uploads.join(jobs, "data_id", "left_semi")
+        images = tables.images.join(jobs, "data_id", "left_semi")
+        return cls(tables, jobs, uploads, images, job_columns)
+
+    def undeleted(self, words: DataFrame) -> DataFrame:
+        """Take the deleted frames of each row's data_id out of its mask `frames`."""
+        joined = DeletedFrames.of(self.uploads).beside(words)
+        kept = joined.withColumn("frames", masks.without("frames", "deleted"))
+        return kept.where("frames != 0").drop("deleted")
+
+    def live_in_track(self, words: DataFrame) -> DataFrame:
+        """Narrow the mask `frames` to live ones, and add the columns of the row's track and job."""
+        joined = words.join(self.tables.tracks.join(self.jobs, "job_id"), "track_id")
+        inside = F.col("frames").bitwiseAND(masks.range_mask("start_frame", "stop_frame"))
+        return self.undeleted(joined.withColumn("frames", inside))
+
+    def _track_words(self, keyframes: DataFrame) -> DataFrame:
+        words = keyed_words(keyframes).withColumn("frames", F.col("keyed"))
+        return counting_only(self.live_in_track(words), "frames")
+
+    def intervals(self, last_only: bool = False) -> DataFrame:
+        """Return the intervals of all tracks, hidden ones too, or only each track's last.
+
+        Besides job_id, track_id, first_frame, last_frame and visible there are n_frames, the number
+        of live frames, and last_live, the greatest of them. next_visible is the `visible` of the
+        track's next interval, null for its last.
+        """
+        later = from_later_word(masks.contains("shown", "first_key"))
+        words = self._track_words(self.tables.keyframes).withColumn("later", later)
+        keys = each_frame(words, "keyed").withColumn("next_key", masks.next_after("keyed", "frame"))
+        ranges = keys.select(
+            *("job_id", "track_id", "data_id", *_interval()),
+            masks.contains("shown", "frame").alias("visible"),
+            F.coalesce(masks.contains("shown", "next_key"), "later").alias("next_visible"),
+        )
+        ranges = ranges.where("next_visible IS NULL") if last_only else ranges
+        measured = with_live_extent(materialize(ranges, "intervals"), self.uploads)
+        return measured.drop("data_id", "first_live")
 
     def track_spans(self, keyframes: DataFrame) -> DataFrame:
-        """Return each outline that a track shows, with its first_frame and last_frame."""
-        words = _track_words(keyframes, self.tables.tracks, self.job_words)
+        """Return each outline that a track shows, with first_frame, last_frame and its job."""
         return (
             with_word(keyframes.where(~F.col("outside")))
-            .join(words, ["track_id", "word"])
+            .join(self._track_words(keyframes), ["track_id", "word"])
             .where(masks.contains("keyed", "frame"))
             # While the join's keys are among the columns, copies are dropped without a shuffle.
-            .select("job_id", "track_id", "word", "label_id", "points", *_interval())
+            .select(*self.jobs.columns, "track_id", "word", "label_id", "points", *_interval())
             .distinct()
             .drop("word")
         )
 
     def fill(self, spans: DataFrame) -> DataFrame:
         """Expand `track_spans` to one row per live frame and outline, drawn at key_frame."""
-        filled = each_frame(self.live_only(split_into_words(spans)))
+        filled = each_frame(self.undeleted(spread_into_words(spans, "track_id")))
         key_frame = F.col("first_frame").alias("key_frame")
         return filled.select("job_id", "track_id", "frame", "points", key_frame)
 
-    def _drawn_words(self) -> DataFrame:
-        """Return all shapes and the jobs' track spans as masks of frames, live or not."""
-        shared = ("job_id", "label_id", "points", "word", "frames")
-        shapes = as_words(self.tables.shapes).select(
-            *shared, F.lit(SHAPE).alias("kind"), F.col("shape_id").alias("source_id")
+    def pictured_jobs(self) -> DataFrame:
+        """Return the jobs whose upload has images, with its first_image and last_image frame."""
+        extents = self.images.groupBy("data_id").agg(
+            F.min("frame").alias("first_image"), F.max("frame").alias("last_image")
         )
-        tracks = split_into_words(self.track_spans(self.tables.keyframes))
-        return shapes.union(tracks.select(*shared, F.lit(TRACK), "track_id"))
+        return self.jobs.join(as_lookup(extents, "data_id"), "data_id")
 
-    def _with_class(self, words: DataFrame) -> DataFrame:
+    def _drawn_words(self) -> DataFrame:
+        """Return the shapes and track spans as masks of their segments' frames, deleted or not."""
+        kept = ("job_id", "project_id", "data_id", *self.job_columns)
+        kept += ("label_id", "points", "word", "frames")
+        shapes = (
+            as_words(self.tables.shapes)
+            .join(self.jobs, "job_id")
+            .where("frame BETWEEN start_frame AND stop_frame")
+            .selectExpr(*kept, f"'{SHAPE}' AS kind", "shape_id AS source_id")
+        )
+        spans = replace(self, jobs=self.pictured_jobs()).track_spans(self.tables.keyframes)
+        pictured = "greatest(first_frame, first_image)", "least(last_frame, last_image)"
+        tracks = spread_into_words(spans, "track_id", *pictured)
+        words = shapes.union(tracks.selectExpr(*kept, f"'{TRACK}'", "track_id"))
         classes = self.tables.labels.withColumnRenamed("name", "class")
-        return words.join(classes, "label_id").drop("label_id", "live", "stop_frame")
+        return words.join(classes, "label_id").drop("label_id")
+
+    def _live_images(self) -> DataFrame:
+        """Dropping deleted frames from the images spares the far wider labels a join."""
+        flagged = DeletedFrames.of(self.uploads).flag(self.images)
+        return flagged.where("NOT deleted").select(self.images.columns)
 
     def label_words(self) -> DataFrame:
         """Return the labels before they meet the images: one row per word, with a mask `frames`."""
-        return self._with_class(self.live_only(self._drawn_words()))
+        return self.undeleted(self._drawn_words())
 
     def counted_words(self) -> DataFrame:
         """Return `label_words`, split by the number of images that a frame has, `n_copies`.
@@ -169,12 +159,10 @@ class CorrectedFill:
         Frames without an image drop out. `n_labels` is the number of rows that `labels` would make,
         so reports can count labels without producing them.
         """
-        # The image counts join the short rows of the jobs, which spares the labels a second join.
-        job_words = self.job_words.join(image_counts(self.images), ["data_id", "word"])
-        return self._with_class(
+        return (
             self._drawn_words()
-            .join(job_words, ["job_id", "word"])
-            .withColumn("frames", masks.common("frames", "live & pictured"))
+            .join(image_counts(self._live_images()), ["data_id", "word"])
+            .withColumn("frames", masks.common("frames", "pictured"))
             .where("frames != 0")
             .withColumn("n_labels", F.bit_count("frames") * F.col("n_copies"))
         )
@@ -185,17 +173,10 @@ class CorrectedFill:
         The columns are those of `LABEL_TABLE_SCHEMA`, where source_id is the shape's or the track's
         id, and the `job_columns`. `words` stands in for `label_words`.
         """
-        return across_images(self.label_words() if words is None else words, self.images).select(
-            "project_id",
-            "job_id",
-            "kind",
-            "source_id",
-            "image_id",
-            "frame",
-            F.col("path").alias("file_name"),
-            "class",
-            "points",
-            *self.job_columns,
+        words = self._drawn_words() if words is None else words
+        return across_images(words, self._live_images()).selectExpr(
+            *("project_id", "job_id", "kind", "source_id", "image_id", "frame"),
+            *("path AS file_name", "class", "points", *self.job_columns),
         )
 
 

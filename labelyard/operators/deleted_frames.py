@@ -29,6 +29,21 @@ def listed_frames(uploads: DataFrame, trim: bool) -> DataFrame:
     )
 
 
+def deleted_runs(uploads: DataFrame, low: int = -(2**31), high: int = 2**31 - 1) -> DataFrame:
+    """Return data_id, first_frame and last_frame of each run of deleted frames within the bounds.
+
+    Spaces in the lists are trimmed. A list is one value of one row, so no shuffle is needed.
+    """
+    listed = F.transform(F.split("deleted_frames", ","), lambda text: named_frame(F.trim(text)))
+    named = F.sort_array(F.filter(listed, lambda frame: frame.between(low, high)))
+    # A run starts at a frame that follows no listed frame, and ends at one that precedes none.
+    starts = F.array_except("named", F.transform("named", lambda frame: frame + 1))
+    ends = F.array_except("named", F.transform("named", lambda frame: frame - 1))
+    runs = F.arrays_zip(starts.alias("first_frame"), ends.alias("last_frame"))
+    lists = uploads.select("data_id", named.cast("array<bigint>").alias("named"))
+    return lists.select("data_id", F.inline(runs))
+
+
 @dataclass(frozen=True)
 class DeletedFrames:
     """The deleted frames of all uploads: one `deleted` mask per data_id and word that has any."""

@@ -56,11 +56,12 @@ def image_counts(images: DataFrame) -> DataFrame:
     )
 
 
-def with_list_position(images: DataFrame) -> DataFrame:
+def with_list_position(images: DataFrame, word_counts: DataFrame | None = None) -> DataFrame:
     """Add `pos`, an image's zero-based place in its upload by frame and then id, and `is_copy`.
 
     The place equals the frame only while an upload has each frame exactly once. A copy has the
-    frame and path of an earlier image. Images without an upload drop out.
+    frame and path of an earlier image. Images without an upload drop out. With `word_counts`, which
+    has n_images per data_id and word, the images needn't be read again to count them.
     """
 
     def number(window: AnyWindow, part: DataFrame) -> DataFrame:
@@ -70,6 +71,11 @@ def with_list_position(images: DataFrame) -> DataFrame:
     # Stretches of frames divide a long upload. `in_order` divides a pile of images on few frames.
     keys = ["data_id", "stretch"]
     images = images.where("data_id IS NOT NULL").withColumn("stretch", stretch_of("frame"))
-    sizes = images.groupBy(*keys).agg(F.count("*").alias("pos"))
-    numbered = in_order(images, keys, ["frame", "image_id"], number)
-    return add_earlier_slices(numbered, sizes, ["data_id"], "stretch", "pos")
+    if word_counts is None:
+        sizes = images.groupBy(*keys).count()
+    else:
+        stretch = stretch_of(F.expr(f"int(word * {masks.WORD_SIZE})")).alias("stretch")
+        sizes = word_counts.groupBy("data_id", stretch).agg(F.sum("n_images").alias("count"))
+    numbered = in_order(images, keys, ["frame", "image_id"], number, sizes)
+    totals = sizes.withColumnRenamed("count", "pos")
+    return add_earlier_slices(numbered, totals, ["data_id"], "stretch", "pos")

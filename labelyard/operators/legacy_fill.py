@@ -19,24 +19,22 @@ No step walks through frames. What becomes of a keyframe is read off masks of fr
 repetitions only turn into rows inside the one join with the images.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelyard.functions import masks
 from labelyard.operators.annotations import SHAPE, TRACK
-from labelyard.operators.deleted_frames import DeletedFrames, listed_frames
-from labelyard.operators.images import across_images, with_list_position
+from labelyard.operators.images import across_images
 from labelyard.operators.keyed_words import (
     counting_only,
     first_keyed_of_track,
     keyed_words,
     next_keyed,
 )
-from labelyard.operators.legacy_jobs import SHORT_PATHS, job_setups
+from labelyard.operators.legacy_jobs import SHORT_PATHS, LegacyJobs
 from labelyard.operators.narrowing import around_jobs
-from labelyard.operators.relations import as_lookup
 from labelyard.operators.words import as_words, split_into_words, with_word
 from labelyard.sources import Tables
 from labelyard.storage.scratch import materialize
@@ -54,33 +52,19 @@ _IS_REPETITION = f"origin IN ('{CARRIED}', '{SEEDED}')"
 TRACK_COLUMNS = ("job_id", "path", "name", "track_id", "points", "outside", "frame")
 
 
-def _upload_words(tables: Tables) -> DataFrame:
-    """Return per data_id and word the frames that have an image and those that are deleted."""
-    images = tables.images.selectExpr("data_id", "frame", "true AS is_image")
-    listed = listed_frames(tables.uploads, trim=False).selectExpr("*", "false")
-    words = (
-        with_word(images.union(listed))
-        .groupBy("data_id", "word")
-        .agg(
-            masks.gather("frame", "is_image").alias("pictured"),
-            masks.gather("frame", "NOT is_image").alias("deleted"),
-        )
-    )
-    return as_lookup(words, "word")
-
-
-def prepared_keyframes(tables: Tables, setups: DataFrame) -> DataFrame:
-    """Return the keyframes that have a label and an image, in jobs without a fault so far.
+def prepared_keyframes(jobs: LegacyJobs, fillable: DataFrame) -> DataFrame:
+    """Return the keyframes that have a label and an image, in some of `jobs.fillable()`.
 
     Each has the columns of its job's setup and `is_active`. A track's *keys* are the active frames
     on which it has a keyframe with a known flag: `next_key` is the one after the keyframe and
     `track_first_key` the first of all.
     """
-    tracks = tables.tracks.join(setups.where("reason IS NULL"), "job_id")
+    tables = jobs.tables
+    tracks = tables.tracks.join(fillable, "job_id")
     words = (
         keyed_words(tables.keyframes)
         .join(tracks.join(tables.labels, "label_id", "left_semi"), "track_id")
-        .join(_upload_words(tables), ["data_id", "word"])
+        .join(jobs.upload_words, ["data_id", "word"])
         .withColumn("in_range", masks.range_mask("range_start", "range_stop"))
         .withColumn("active", masks.without("in_range", "deleted"))
     )
@@ -116,7 +100,7 @@ def _uses() -> Column:
     )
 
 
-def _filled_words(tables: Tables, setups: DataFrame, *columns: str) -> DataFrame:
+def _filled_words(jobs: LegacyJobs, fillable: DataFrame, *columns: str) -> DataFrame:
     """Return the track rows, with `columns` of their keyframe or job, as masks of `frames`.
 
     data_id is the upload that gives their paths. `is_short` marks repetitions onto a position that
@@ -126,14 +110,13 @@ def _filled_words(tables: Tables, setups: DataFrame, *columns: str) -> DataFrame
     keeps_copies = f"origin = '{STRAY}' OR (origin = '{DRAWN}' AND first_frame = 0)"
     needed = ("job_id", "track_id", "word", "keyframe_id", "data_id", "list_id", "list_size")
     uses = (
-        prepared_keyframes(tables, setups)
+        prepared_keyframes(jobs, fillable)
         .select(*needed, *columns, F.inline(_uses()))
         .where("first_frame <= last_frame")
         .withColumn("keyframe_id", F.expr(f"if({keeps_copies}, keyframe_id, NULL)"))
         .distinct()
     )
-    deleted = DeletedFrames.of(tables.uploads, trim=False)
-    placed = deleted.beside(split_into_words(uses)).withColumns(
+    placed = jobs.deleted.beside(split_into_words(uses)).withColumns(
         {
             "frames": masks.without("frames", f"if({_IS_REPETITION}, deleted, NULL)"),
             "listed": masks.range_mask("0", "list_size - 1"),
@@ -152,12 +135,12 @@ def _faults(setups: DataFrame, filled_words: DataFrame) -> DataFrame:
     return setups.select("job_id", "reason").where("reason IS NOT NULL").union(short)
 
 
-def find_faults(tables: Tables, jobs: DataFrame) -> DataFrame:
+def find_faults(jobs: LegacyJobs) -> DataFrame:
     """Return job_id and reason of the faulty ones among `jobs`. No points or paths are read."""
-    setups = job_setups(tables, jobs)
-    may_run_short = setups.where("range_start < 0 OR range_stop >= list_size")
-    tables = around_jobs(tables, may_run_short)
-    return _faults(setups, _filled_words(tables, may_run_short))
+    may_run_short = jobs.fillable().where("range_start < 0 OR range_stop >= list_size")
+    may_run_short = materialize(may_run_short, "long-ranges")
+    narrowed = replace(jobs, tables=around_jobs(jobs.tables, may_run_short))
+    return _faults(jobs.setups, _filled_words(narrowed, may_run_short))
 
 
 @dataclass(frozen=True)
@@ -169,23 +152,23 @@ class LegacyFill:
     """
 
     faults: DataFrame
-    _tables: Tables
+    _jobs: LegacyJobs
     _job_columns: tuple[str, ...]
-    _setups: DataFrame
     _filled: DataFrame
 
     @classmethod
     def of(cls, tables: Tables, jobs: DataFrame, *job_columns: str) -> "LegacyFill":
         """Check `jobs` (job_id, data_id). Verdicts and labels will carry the `job_columns`."""
-        setups = job_setups(tables, jobs, *job_columns)
+        checked = LegacyJobs.of(tables, jobs, *job_columns)
         content = ("label_id", "points", "outside", *job_columns)
-        filled = materialize(_filled_words(tables, setups, *content), "filled-words")
-        faults = materialize(_faults(setups, filled), "faults")
-        return cls(faults, tables, job_columns, setups, filled)
+        filled = materialize(_filled_words(checked, checked.fillable(), *content), "filled-words")
+        faults = materialize(_faults(checked.setups, filled), "faults")
+        return cls(faults, checked, job_columns, filled)
 
     def verdicts(self) -> DataFrame:
         """Return job_id and reason of every checked job. The reason is null for a sound one."""
-        return self._setups.select("job_id", *self._job_columns).join(self.faults, "job_id", "left")
+        jobs = self._jobs.setups.select("job_id", *self._job_columns)
+        return jobs.join(self.faults, "job_id", "left")
 
     def track_rows(self) -> DataFrame:
         """Return the filled tracks as `TRACK_COLUMNS` and `origin`."""
@@ -196,7 +179,7 @@ class LegacyFill:
 
         Static shapes are exported wherever they lie, on deleted frames too.
         """
-        shapes = as_words(self._tables.shapes).join(self._sound(self._setups), "job_id")
+        shapes = as_words(self._jobs.tables.shapes).join(self._sound(self._jobs.setups), "job_id")
         words = self._sound(self._filled).drop("track_id", "outside", "is_short")
         words = words.union(shapes.withColumn("origin", F.lit(STATIC)).select(words.columns))
         return self._resolved(words).selectExpr(
@@ -214,16 +197,15 @@ class LegacyFill:
 
     def _images(self) -> DataFrame:
         """Return the images of the jobs' uploads, each under its own_frame and under its `pos`."""
-        uploads = self._setups.selectExpr("explode(array(data_id, list_id)) AS data_id")
         return (
-            with_list_position(self._tables.images.join(uploads, "data_id", "left_semi"))
+            self._jobs.images()
             .selectExpr("data_id", "path", "pos", "is_copy", "frame AS own_frame")
             .selectExpr("*", "explode(array(own_frame, nullif(pos, own_frame))) AS frame")
         )
 
     def _resolved(self, words: DataFrame) -> DataFrame:
         """Give `words` their class `name`, and each of their frames its paths."""
-        words = words.join(self._tables.labels, "label_id")
+        words = words.join(self._jobs.tables.labels, "label_id")
         is_wanted = f"frame = if({_IS_REPETITION}, pos, own_frame)"
         would_double = f"is_copy AND origin = '{DRAWN}' AND frame != 0"
         found = across_images(words, self._images(), F.expr(is_wanted), ~F.expr(would_double))

@@ -5,11 +5,16 @@ segment that the job works on. The range runs from the namesake's start_frame th
 minus its start_frame. The image *list* is that of the namesake's upload.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelyard.operators.deleted_frames import DeletedFrames
+from labelyard.functions import masks
+from labelyard.operators.deleted_frames import DeletedFrames, listed_frames
+from labelyard.operators.images import with_list_position
 from labelyard.operators.relations import as_lookup
+from labelyard.operators.words import with_word
 from labelyard.sources import Tables
 from labelyard.storage.scratch import materialize
 
@@ -37,42 +42,76 @@ def with_namesake_range(jobs: DataFrame, tables: Tables) -> DataFrame:
     return jobs.join(namesakes, "job_id", "left").join(lists, "list_task", "left").drop("list_task")
 
 
-def job_setups(tables: Tables, jobs: DataFrame, *job_columns: str) -> DataFrame:
-    """Store job_id, data_id and `job_columns` of `jobs` with all that the fill must know of a job.
+def _of_uploads(rows: DataFrame, setups: DataFrame) -> DataFrame:
+    uploads = setups.selectExpr("explode(array(data_id, nullif(list_id, data_id))) AS data_id")
+    return rows.join(uploads, "data_id", "left_semi")
+
 
-    That is its range, list_id and list_size, the seed_frame whose keyframes are carried into the
-    range, whether frame 0 is deleted, an upper bound on the number of deleted frames, and as
-    `reason` any fault that shows without the tracks.
+@dataclass(frozen=True)
+class LegacyJobs:
+    """Some jobs, with all that the fill must know of them and of their uploads, and of no others.
+
+    Attributes:
+        setups: job_id, data_id, the range, list_id, whether frame 0 is deleted, an upper bound on
+            the number of deleted frames, and as `reason` any fault that shows without the tracks.
+        upload_words: per data_id and word, n_images and the masks `pictured` and `deleted`.
     """
-    uploads = tables.uploads.selectExpr(
-        "data_id",
-        "deleted_frames IS NOT NULL AS has_text",
-        "octet_length(deleted_frames) AS max_deleted",
-        "find_in_set('0', deleted_frames) > 0 AS zero_deleted",
-    )
-    list_sizes = tables.images.groupBy(F.col("data_id").alias("list_id")).count()
-    ranges = (
-        with_namesake_range(jobs, tables)
-        .join(as_lookup(list_sizes, "list_id"), "list_id", "left")
-        .join(uploads, "data_id", "left")
-    )
-    reason = (
-        F.when(F.isnull("has_text"), NO_DATA)
-        .when(~F.col("has_text"), NULL_DELETED_FRAMES)
-        .when(F.isnull("range_start"), NO_BOUNDS)
-    )
-    flagged = DeletedFrames.of(tables.uploads, trim=False).flag(ranges, "range_start")
-    setups = flagged.select(
-        "job_id",
-        "data_id",
-        *job_columns,
-        "range_start",
-        "range_stop",
-        "list_id",
-        F.zeroifnull("count").alias("list_size"),
-        F.expr("if(deleted, 0, range_start - 1) AS seed_frame"),
-        "zero_deleted",
-        "max_deleted",
-        reason.alias("reason"),
-    )
-    return materialize(setups, "setups")
+
+    tables: Tables
+    setups: DataFrame
+    upload_words: DataFrame
+
+    @classmethod
+    def of(cls, tables: Tables, jobs: DataFrame, *job_columns: str) -> "LegacyJobs":
+        """Look `jobs` (job_id, data_id) up. Their setups will carry the `job_columns`."""
+        uploads = tables.uploads.selectExpr(
+            "data_id",
+            "deleted_frames IS NOT NULL AS has_text",
+            "octet_length(deleted_frames) AS max_deleted",
+            "find_in_set('0', deleted_frames) > 0 AS zero_deleted",
+        )
+        setups = with_namesake_range(jobs, tables).join(uploads, "data_id", "left").selectExpr(
+            *("job_id", "data_id", *job_columns, "range_start", "range_stop", "list_id"),
+            *("zero_deleted", "max_deleted"),
+            f"CASE WHEN has_text IS NULL THEN '{NO_DATA}'"
+            f" WHEN NOT has_text THEN '{NULL_DELETED_FRAMES}'"
+            f" WHEN range_start IS NULL THEN '{NO_BOUNDS}' END AS reason",
+        )
+        setups = materialize(setups, "setups")
+
+        images = _of_uploads(tables.images, setups)
+        images = images.selectExpr("data_id", "frame", "true AS is_image")
+        listed = listed_frames(_of_uploads(tables.uploads, setups), trim=False)
+        words = (
+            with_word(images.union(listed.selectExpr("*", "false")))
+            .groupBy("data_id", "word")
+            .agg(
+                F.count_if("is_image").alias("n_images"),
+                masks.gather("frame", "is_image").alias("pictured"),
+                masks.gather("frame", "NOT is_image").alias("deleted"),
+            )
+        )
+        return cls(tables, setups, materialize(words, "upload-words"))
+
+    @property
+    def deleted(self) -> DeletedFrames:
+        """The frames that the legacy rules take as deleted."""
+        words = self.upload_words.where("deleted != 0")
+        return DeletedFrames(words.select("data_id", "word", "deleted"))
+
+    def fillable(self) -> DataFrame:
+        """Return the setups without a fault so far, with list_size and the range's seed_frame."""
+        sizes = self.upload_words.groupBy(F.col("data_id").alias("list_id")).agg(
+            F.sum("n_images").alias("n_listed")
+        )
+        sound = self.setups.where("reason IS NULL")
+        sized = sound.join(as_lookup(sizes, "list_id"), "list_id", "left")
+        return self.deleted.flag(sized, "range_start").selectExpr(
+            *self.setups.columns,
+            "coalesce(n_listed, 0) AS list_size",
+            "if(deleted, 0, range_start - 1) AS seed_frame",
+        )
+
+    def images(self) -> DataFrame:
+        """Return the images of the jobs' own uploads and lists, `with_list_position`."""
+        return with_list_position(_of_uploads(self.tables.images, self.setups), self.upload_words)

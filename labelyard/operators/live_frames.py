@@ -1,46 +1,71 @@
-"""A job's *live* frames: those of its segment that aren't deleted from its upload."""
+"""A job's *live* frames: those of its segment that aren't deleted from its upload.
 
-from pyspark.sql import Column, DataFrame, Window
+Only the deleted frames are ever listed. What a range has of live frames follows from looking at its
+two ends, so the cost doesn't depend on how long the range is.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelyard.functions import masks
-from labelyard.operators.deleted_frames import DeletedFrames
-from labelyard.operators.words import split_into_words
-from labelyard.sources import Tables
+from labelyard.operators.deleted_frames import deleted_runs
+from labelyard.operators.ordered import along
+from labelyard.operators.words import each_frame, split_into_words, spread_into_words, with_word
+from labelyard.storage.scratch import materialize
+
+_UNDELETED = "~coalesce(deleted, 0L)"
 
 
-def live_words(tables: Tables, jobs: DataFrame) -> DataFrame:
-    """Repeat each of `jobs` for every `word` of its segment, with the mask of its `live` frames."""
-    words = split_into_words(jobs, "start_frame", "stop_frame")
-    live = masks.without("frames", "deleted").alias("live")
-    return DeletedFrames.of(tables.uploads).beside(words).select(*jobs.columns, "word", live)
+def _marks(run_words: DataFrame) -> DataFrame:
+    """Per data_id and word: the mask `deleted`, and the live frames before and after its runs."""
+    return run_words.groupBy("data_id", "word").agg(
+        F.bit_or("frames").alias("deleted"),
+        (F.min("first_frame") - 1).alias("live_before"),
+        (F.max("last_frame") + 1).alias("live_after"),
+    )
 
 
-def with_other_words(job_words: DataFrame) -> DataFrame:
-    """Add to `live_words` what `live_rank` and `previous_live` need, and n_live and last_live.
+def with_live_extent(ranges: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Add n_frames, first_live and last_live to ranges of data_id, first_frame and last_frame.
 
-    These two are the number of the job's live frames and the greatest of them. The window holds one
-    short row per 64 frames of a segment, however many annotations the job has.
+    These are the number of a range's undeleted frames and, if it has any, the least and the
+    greatest. `ranges` is read several times, and none of them may be empty.
     """
-    in_order = Window.partitionBy("job_id").orderBy("word")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    count, last = F.sum(F.bit_count("live")), F.max(masks.highest("live"))
-    return job_words.withColumns(
-        {
-            "n_earlier": F.zeroifnull(count.over(earlier)),
-            "last_earlier": last.over(earlier),
-            "n_live": count.over(whole),
-            "last_live": last.over(whole).cast("int"),
-        }
-    )
+    end_words = F.array(masks.word_of("first_frame"), masks.word_of("last_frame"))
+    ends = ranges.where("data_id IS NOT NULL").select("data_id", F.explode(end_words).alias("word"))
+    runs = split_into_words(deleted_runs(uploads))
+    marks = materialize(_marks(runs.unionByName(ends, allowMissingColumns=True)), "marks")
+    marks = along(["data_id"], "word").sum_before(marks, "n_earlier", F.bit_count("deleted"))
+
+    def at(rows: DataFrame, frame: str, *added: Column) -> DataFrame:
+        joined = with_word(rows, frame).join(marks, ["data_id", "word"], "left")
+        return joined.select(*rows.columns, *added)
 
+    def rank(frame: str) -> Column:
+        """A number that rises by one after each live frame."""
+        n_deleted = F.zeroifnull("n_earlier") + F.zeroifnull(masks.count_before("deleted", frame))
+        return F.col(frame) - n_deleted
 
-def live_rank(frame: str) -> Column:
-    """The number of the job's live frames before `frame`, a frame of the row's word."""
-    return F.col("n_earlier") + masks.count_before("live", frame)
+    first_live = F.coalesce(masks.first_from(_UNDELETED, "first_frame"), "live_after")
+    last_live = F.coalesce(masks.last_up_to(_UNDELETED, "last_frame"), "live_before")
+    ends_live = masks.contains(_UNDELETED, "last_frame").cast("int")
+    n_frames = rank("last_frame") + ends_live - F.col("_rank")
+    opening = rank("first_frame").alias("_rank"), first_live.try_cast("int").alias("first_live")
+    closing = n_frames.alias("n_frames"), last_live.try_cast("int").alias("last_live")
+    return at(at(ranges, "first_frame", *opening), "last_frame", *closing).drop("_rank")
 
 
-def previous_live(frame: str) -> Column:
-    """The job's last live frame before `frame`, a frame of the row's word; null if it has none."""
-    return F.coalesce(masks.last_before("live", frame), "last_earlier").cast("int")
+def live_frames(jobs: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Return job_id and frame for every live frame, with the job's one before as prev_frame."""
+    marks = materialize(_marks(split_into_words(deleted_runs(uploads))), "marks")
+    last_live = F.coalesce(masks.highest(_UNDELETED), "live_before").alias("last_earlier")
+    earlier = marks.select("data_id", (F.col("word") + 1).alias("word"), last_live)
+    words = (
+        spread_into_words(jobs, "job_id", "start_frame", "stop_frame")
+        .join(marks, ["data_id", "word"], "left")
+        .join(earlier, ["data_id", "word"], "left")
+        .withColumn("live", masks.without("frames", "deleted"))
+    )
+    before = F.coalesce(masks.last_before("live", "frame"), "last_earlier", F.expr("word * 64 - 1"))
+    previous = F.when(before >= F.col("start_frame"), before).cast("int")
+    return each_frame(words, "live").select("job_id", "frame", previous.alias("prev_frame"))

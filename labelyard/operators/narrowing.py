@@ -9,22 +9,22 @@ from pyspark.sql import functions as F
 from labelyard.operators.jobs import all_jobs
 from labelyard.operators.legacy_jobs import with_namesake_range
 from labelyard.sources import Tables
-from labelyard.sources.tables import NarrowedTables
+from labelyard.sources.tables import AlteredTables
 
 # The most track ids that are broadcast; as a hash table they take some 50 MB.
 _MAX_BROADCAST_TRACKS = 1_000_000
 
 
 def around_jobs(tables: Tables, jobs: DataFrame) -> Tables:
-    """Drop the keyframes of other jobs as they are read, if the tracks of `jobs` are few enough.
+    """Drop the keyframes of other jobs, which don't name their job, before they are worked on.
 
-    Keyframes don't name their job, so all of them would otherwise be shuffled to find out.
+    If the tracks of `jobs` are few enough, this happens as the keyframes are read.
     """
     tracks = tables.tracks.join(jobs, "job_id", "left_semi").select("track_id")
-    if tracks.count() > _MAX_BROADCAST_TRACKS:
-        return tables
-    return NarrowedTables(
-        tables, engine_trackedshape=lambda rows: rows.join(F.broadcast(tracks), "track_id", "semi")
+    if tracks.count() <= _MAX_BROADCAST_TRACKS:
+        tracks = F.broadcast(tracks)
+    return AlteredTables(
+        tables, engine_trackedshape=lambda rows: rows.join(tracks, "track_id", "left_semi")
     )
 
 
@@ -39,7 +39,7 @@ def around_job(tables: Tables, job_id: int | None) -> Tables:
         .first()
     )
     among_tracks = F.col("track_id").between(F.lit(first_track), F.lit(last_track))
-    return NarrowedTables(
+    return AlteredTables(
         tables,
         engine_data=lambda rows: rows.where(F.col("id").isin(uploads)),
         engine_image=lambda rows: rows.where(F.col("data_id").isin(uploads)),

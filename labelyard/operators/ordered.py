@@ -127,7 +127,7 @@ def add_earlier_slices(
     )
 
 
-def stretch_of(position: str) -> Column:
+def stretch_of(position: str | Column) -> Column:
     """The number of the stretch of consecutive integers that holds `position`."""
     return F.shiftright(position, _POSITION_SHIFT)
 
@@ -142,19 +142,22 @@ def in_order(
     keys: Sequence[str],
     order: Sequence[str],
     step: Callable[[AnyWindow, DataFrame], DataFrame],
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Apply `step`, which works on each group through a window, to rows of any distribution.
 
     A counting pass finds the large groups. Their rows are range-partitioned along the order, each
     range being a slice, and stored so that the sampled ranges can't change. All other groups stay
     whole. No more groups are cut than there are shuffle partitions: any further group is smaller
-    than an average partition. `rows` is read several times, so it should be cheap to read.
+    than an average partition. `rows` is read several times, so it should be cheap to read. A caller
+    who has the `count` of each group at hand can spare it the counting pass by giving `sizes`.
     """
     conf = rows.sparkSession.conf
     group = F.xxhash64(*keys)
+    if sizes is None:
+        sizes = rows.groupBy(*keys).count()
     large = (
-        rows.groupBy(group.alias("group"))
-        .count()
+        sizes.select(group.alias("group"), "count")
         .where(F.col("count") > int(conf.get(LARGE_GROUP_SETTING, str(_LARGE_GROUP_ROWS))))
         .orderBy(F.desc("count"))
         .take(int(conf.get("spark.sql.shuffle.partitions")))

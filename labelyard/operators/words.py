@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from labelyard.functions import masks
 
+# A long range is dealt out to the tasks in pieces of 2^13 frames.
+_PIECE_BITS = 13
+
 
 def with_word(rows: DataFrame, frame: str = "frame") -> DataFrame:
     """Add the `word` that holds each row's frame."""
@@ -32,6 +35,28 @@ def split_into_words(
     return split.withColumn("frames", masks.range_mask(first, last))
 
 
+def spread_into_words(
+    ranges: DataFrame, owner: str, first: str = "first_frame", last: str = "last_frame"
+) -> DataFrame:
+    """Like `split_into_words`, for ranges that may be too long for one task.
+
+    They are cut into pieces, which are dealt out by `owner` and place before they are expanded.
+    """
+    spark = ranges.sparkSession
+    pieces = f"sequence(bigint({first}) >> {_PIECE_BITS}, bigint({last}) >> {_PIECE_BITS})"
+    cut = ranges.selectExpr("*", f"explode(if({first} <= {last}, {pieces}, NULL)) AS _piece")
+    cut = cut.selectExpr(
+        "* EXCEPT (_piece)",
+        f"greatest({first}, _piece << {_PIECE_BITS}) AS _first",
+        f"least({last}, ((_piece + 1) << {_PIECE_BITS}) - 1) AS _last",
+    )
+    # Without a number of tasks, Spark would merge the pieces again because they take few bytes.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = min(partitions, 4 * spark.sparkContext.defaultParallelism)
+    dealt = cut.repartition(n_tasks, owner, "_first")
+    return split_into_words(dealt, "_first", "_last").drop("_first", "_last")
+
+
 def each_frame(words: DataFrame, mask: str = "frames") -> DataFrame:
     """Repeat each row for every `frame` in its `mask`."""
     spanned = F.sequence(masks.lowest(mask).cast("int"), masks.highest(mask).cast("int"))

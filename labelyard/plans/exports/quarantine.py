@@ -5,18 +5,26 @@ from pyspark.sql import DataFrame, SparkSession
 from labelyard.errors import FaultyJobs
 from labelyard.operators.jobs import all_jobs
 from labelyard.operators.legacy_fill import LegacyFill, find_faults
+from labelyard.operators.legacy_jobs import LegacyJobs
 from labelyard.sources import Source, Tables, open_source
+from labelyard.storage.scratch import releasing_scratch
 from labelyard.storage.warehouse import Destination, Warehouse, open_warehouse
 
 _JOBS_NAMED_IN_ERROR = 5
 
 
+def refuse_faults(faults: DataFrame) -> None:
+    """Raise `FaultyJobs` if there is a single row of job_id and reason."""
+    if first := faults.orderBy("job_id").take(_JOBS_NAMED_IN_ERROR):
+        named = ", ".join(f"{row.job_id} ({row.reason})" for row in first)
+        raise FaultyJobs(f"{faults.count()} job(s) can't be exported, among them {named}")
+
+
 def checked_fill(tables: Tables, jobs: DataFrame, *job_columns: str, strict: bool) -> LegacyFill:
     """Check `jobs`. If `strict`, a single faulty one raises `FaultyJobs`."""
     fill = LegacyFill.of(tables, jobs, *job_columns)
-    if strict and (first := fill.faults.orderBy("job_id").take(_JOBS_NAMED_IN_ERROR)):
-        named = ", ".join(f"{row.job_id} ({row.reason})" for row in first)
-        raise FaultyJobs(f"{fill.faults.count()} job(s) can't be exported, among them {named}")
+    if strict:
+        refuse_faults(fill.faults)
     return fill
 
 
@@ -25,6 +33,7 @@ def quarantine(store: Warehouse, export_name: str, faults: DataFrame) -> None:
     store.replace(f"quarantine/{export_name}", faults.select("job_id", "reason"))
 
 
+@releasing_scratch()
 def job_integrity(spark: SparkSession, source: Source, warehouse: Destination = None) -> DataFrame:
     """Report every job that the legacy exports would have to leave out, with the first reason.
 
@@ -32,5 +41,5 @@ def job_integrity(spark: SparkSession, source: Source, warehouse: Destination =
     are listed in `labelyard.operators.legacy_jobs.FAULTS`. The report is stored as `job_integrity`.
     """
     tables = open_source(spark, source)
-    faults = find_faults(tables, all_jobs(tables))
+    faults = find_faults(LegacyJobs.of(tables, all_jobs(tables)))
     return open_warehouse(spark, warehouse).replace("job_integrity", faults)

@@ -7,7 +7,7 @@ from labelyard.functions import boxes
 from labelyard.operators.corrected_fill import CorrectedFill
 from labelyard.operators.ordered import along
 from labelyard.operators.outlines import with_box
-from labelyard.operators.words import as_words, each_frame, split_into_words
+from labelyard.operators.words import as_words, each_frame, spread_into_words
 from labelyard.sources import Source, open_source
 
 
@@ -54,13 +54,13 @@ def track_interpolation(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_source(spark, source)
     corrected = CorrectedFill.of(tables)
-    latest = _latest_keyframes(tables.keyframes).join(tables.tracks, "track_id")
+    latest = _latest_keyframes(tables.keyframes)
     last_frame = F.coalesce(F.col("next_frame") - 1, "stop_frame")
     spans = (
-        _with_next(corrected.live_only(as_words(latest)))
+        _with_next(corrected.live_in_track(as_words(latest)))
         .where(~F.col("outside") & F.col("box").isNotNull())
         .withColumns({"first_frame": F.col("frame"), "last_frame": last_frame})
-        .select("job_id", "track_id", "first_frame", "last_frame", "next_frame", "box", "next_box")
+        .select("data_id", "track_id", "first_frame", "last_frame", "next_frame", "box", "next_box")
     )
     start = F.col("first_frame").cast("double")
     progress = (F.col("frame") - start) / (F.col("next_frame") - start)
@@ -69,7 +69,7 @@ def track_interpolation(spark: SparkSession, source: Source) -> DataFrame:
         here, there = F.col("box")[corner], F.col("next_box")[corner]
         return F.coalesce(here + (there - here) * progress, here).alias(corner)
 
-    frames = each_frame(corrected.live_only(split_into_words(spans)))
+    frames = each_frame(corrected.undeleted(spread_into_words(spans, "track_id")))
     return frames.select("track_id", "frame", *map(moved, boxes.CORNERS))
 
 

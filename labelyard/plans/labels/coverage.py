@@ -3,27 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labelyard.functions import masks
 from labelyard.functions.dates import utc_day
 from labelyard.operators.corrected_fill import CorrectedFill
 from labelyard.operators.jobs import is_accepted, jobs_with_task
-from labelyard.operators.ordered import WholeWindow
+from labelyard.operators.live_frames import with_live_extent
+from labelyard.operators.ordered import along
 from labelyard.operators.words import each_frame
-from labelyard.sources import Source, Tables, open_source
-
-
-def _labelled_words(tables: Tables) -> DataFrame:
-    """Return the `live` and `labelled` masks, and n_labels, of each job_id and word of frames."""
-    corrected = CorrectedFill.of(tables)
-    labelled = (
-        corrected.counted_words()
-        .groupBy("job_id", "word")
-        .agg(F.bit_or("frames").alias("labelled"), F.sum("n_labels").alias("n_labels"))
-    )
-    words = corrected.job_words.select("job_id", "word", "live")
-    return words.join(labelled, ["job_id", "word"], "left").withColumns(
-        {name: F.zeroifnull(name) for name in ("labelled", "n_labels")}
-    )
+from labelyard.sources import Source, open_source
+from labelyard.storage.scratch import materialize
 
 
 def job_coverage(spark: SparkSession, source: Source) -> DataFrame:
@@ -31,22 +18,23 @@ def job_coverage(spark: SparkSession, source: Source) -> DataFrame:
 
     Every job with a segment has a row. coverage is null if the job has no live frame.
     """
-    tables = open_source(spark, source)
-    counts = {
-        "n_live": F.sum(F.bit_count("live")),
-        "n_labelled": F.sum(F.bit_count("labelled")),
-        "n_labels": F.sum("n_labels"),
-    }
-    per_job = (
-        _labelled_words(tables)
+    corrected = CorrectedFill.of(open_source(spark, source))
+    labelled = (
+        corrected.counted_words()
+        .groupBy("job_id", "word")
+        .agg(F.bit_or("frames").alias("frames"), F.sum("n_labels").alias("n_labels"))
         .groupBy("job_id")
-        .agg(*[count.alias(name) for name, count in counts.items()])
+        .agg(F.sum(F.bit_count("frames")).alias("n_labelled"), F.sum("n_labels").alias("n_labels"))
     )
+    segments = corrected.jobs.where("start_frame <= stop_frame").selectExpr(
+        "job_id", "data_id", "start_frame AS first_frame", "stop_frame AS last_frame"
+    )
+    live = with_live_extent(segments, corrected.uploads).selectExpr("job_id", "n_frames AS n_live")
     return (
-        tables.jobs.join(tables.segments, "segment_id", "left_semi")
-        .select("job_id")
-        .join(per_job, "job_id", "left")
-        .fillna(0, list(counts))
+        corrected.jobs.select("job_id")
+        .join(live, "job_id", "left")
+        .join(labelled, "job_id", "left")
+        .fillna(0, ["n_live", "n_labelled", "n_labels"])
         .withColumn("coverage", F.try_divide("n_labelled", "n_live"))
     )
 
@@ -56,26 +44,24 @@ def unlabelled_frame_runs(spark: SparkSession, source: Source) -> DataFrame:
 
     Deleted frames neither break a stretch nor count towards its n_frames.
     """
-    labelled = _labelled_words(open_source(spark, source))
-    # The window holds one short row per 64 frames of a segment, and the frames are dealt out again.
-    words = (
-        WholeWindow(["job_id"], ["word"])
-        .sum_before(labelled, "n_earlier", F.bit_count("labelled"))
-        .withColumn("bare", masks.without("live", "labelled"))
-        .where(F.col("bare") != 0)
-        .repartition("job_id", "word")
+    corrected = CorrectedFill.of(open_source(spark, source))
+    words = corrected.counted_words().groupBy("job_id", "data_id", "word")
+    labelled = each_frame(words.agg(F.bit_or("frames").alias("frames")))
+    # A stretch lies between two posts: labelled frames, or the frames just outside the segment.
+    borders = corrected.jobs.where("start_frame <= stop_frame").selectExpr(
+        "job_id", "data_id", "explode(array(start_frame - 1L, stop_frame + 1L)) AS frame"
+    )
+    posts = borders.union(labelled.select(borders.columns))
+    gaps = (
+        along(["job_id"], "frame")
+        .neighbours(posts, following={"next_post": "frame"})
+        .selectExpr("job_id", "data_id", "frame + 1 AS first_frame", "next_post - 1 AS last_frame")
+        .where("first_frame <= last_frame")
     )
-    # Bare frames belong to one stretch if the same number of labelled frames precedes them.
-    stretch = F.col("n_earlier") + masks.count_before("labelled", "frame")
     return (
-        each_frame(words, "bare")
-        .groupBy("job_id", stretch.alias("stretch"))
-        .agg(
-            F.min("frame").alias("first_frame"),
-            F.max("frame").alias("last_frame"),
-            F.count("*").alias("n_frames"),
-        )
-        .drop("stretch")
+        with_live_extent(materialize(gaps, "gaps"), corrected.uploads)
+        .where("n_frames > 0")
+        .selectExpr("job_id", "first_live AS first_frame", "last_live AS last_frame", "n_frames")
     )
 
 

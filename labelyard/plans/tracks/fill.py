@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelyard.operators.annotations import TRACK
-from labelyard.operators.corrected_fill import CorrectedFill, intervals, label_table, last_intervals
+from labelyard.operators.corrected_fill import CorrectedFill, label_table
 from labelyard.operators.jobs import all_jobs
 from labelyard.operators.legacy_fill import TRACK_COLUMNS, LegacyFill
 from labelyard.sources import Source, open_source
@@ -36,7 +36,8 @@ def keyframe_intervals(spark: SparkSession, source: Source) -> DataFrame:
     A track's intervals, hidden ones included, neither overlap nor leave gaps. n_frames counts only
     live frames.
     """
-    return intervals(open_source(spark, source)).drop("last_live", "next_visible")
+    intervals = CorrectedFill.of(open_source(spark, source)).intervals()
+    return intervals.drop("last_live", "next_visible")
 
 
 def track_summary(spark: SparkSession, source: Source) -> DataFrame:
@@ -47,7 +48,8 @@ def track_summary(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_source(spark, source)
     seen = (
-        intervals(tables)
+        CorrectedFill.of(tables)
+        .intervals()
         .where("visible")
         .groupBy("track_id")
         .agg(
@@ -74,7 +76,8 @@ def unclosed_tracks(spark: SparkSession, source: Source) -> DataFrame:
     )
     closed_later = F.coalesce(F.col("closed_at") > F.col("first_frame"), F.lit(False))
     return (
-        last_intervals(tables)
+        CorrectedFill.of(tables)
+        .intervals(last_only=True)
         .where("visible AND n_frames > 1")
         .join(closings, "track_id", "left")
         .select(

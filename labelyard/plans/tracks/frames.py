@@ -1,12 +1,10 @@
 """The frame axis along which tracks are filled."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from labelyard.operators.deleted_frames import named_frame
+from labelyard.operators.deleted_frames import deleted_runs
 from labelyard.operators.jobs import jobs_with_segment
-from labelyard.operators.live_frames import live_words, previous_live, with_other_words
-from labelyard.operators.words import each_frame
+from labelyard.operators.live_frames import live_frames
 from labelyard.sources import Source, open_source
 
 # Elements of a deleted-frame list outside these bounds are taken for noise.
@@ -19,10 +17,7 @@ def frame_grid(spark: SparkSession, source: Source) -> DataFrame:
     A frame is live if it is in the job's segment and not deleted, whether or not it has an image.
     """
     tables = open_source(spark, source)
-    # Dealing out the words keeps the frames of a long segment from being listed by one task.
-    words = with_other_words(live_words(tables, jobs_with_segment(tables)))
-    frames = each_frame(words.repartition("job_id", "word"), "live")
-    return frames.select("job_id", "frame", previous_live("frame").alias("prev_frame"))
+    return live_frames(jobs_with_segment(tables), tables.uploads)
 
 
 def deleted_frame_runs(spark: SparkSession, source: Source) -> DataFrame:
@@ -31,15 +26,9 @@ def deleted_frame_runs(spark: SparkSession, source: Source) -> DataFrame:
     Order, repeats, spaces and elements that aren't plain frame numbers are ignored. A list is one
     value of one row, so no shuffle is needed.
     """
-    listed = F.transform(F.split("deleted_frames", ","), lambda text: named_frame(F.trim(text)))
-    named = F.sort_array(F.filter(listed, lambda frame: frame.between(*_PLAUSIBLE_FRAMES)))
-    # A run starts at a frame that follows no listed frame, and ends at one that precedes none.
-    starts = F.array_except("named", F.transform("named", lambda frame: frame + 1))
-    ends = F.array_except("named", F.transform("named", lambda frame: frame - 1))
-    runs = F.arrays_zip(starts.alias("first_frame"), ends.alias("last_frame"))
-    return (
-        open_source(spark, source)
-        .uploads.select("data_id", named.alias("named"))
-        .select("data_id", F.inline(runs))
-        .withColumn("n_frames", (F.col("last_frame") - F.col("first_frame") + 1).cast("bigint"))
+    return deleted_runs(open_source(spark, source).uploads, *_PLAUSIBLE_FRAMES).selectExpr(
+        "data_id",
+        "int(first_frame) AS first_frame",
+        "int(last_frame) AS last_frame",
+        "last_frame - first_frame + 1 AS n_frames",
     )

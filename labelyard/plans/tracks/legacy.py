@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelyard.operators.images import across_images, with_list_position
+from labelyard.functions import masks
+from labelyard.operators.images import across_images
 from labelyard.operators.jobs import all_jobs, jobs_with_segment
 from labelyard.operators.legacy_fill import (
     CARRIED,
@@ -11,11 +12,13 @@ from labelyard.operators.legacy_fill import (
     SEEDED,
     STRAY,
     LegacyFill,
+    find_faults,
     prepared_keyframes,
 )
-from labelyard.operators.legacy_jobs import job_setups, with_namesake_range
-from labelyard.operators.words import split_into_words
+from labelyard.operators.legacy_jobs import LegacyJobs
+from labelyard.operators.words import spread_into_words
 from labelyard.sources import Source, open_source
+from labelyard.storage.scratch import materialize
 
 
 def _n_frames(first: Column, last: Column) -> Column:
@@ -26,17 +29,19 @@ def segment_bounds(spark: SparkSession, source: Source) -> DataFrame:
     """Set each job's segment beside the frame range over which the legacy exports fill its tracks.
 
     n_skipped counts the segment's frames that the range leaves unfilled, and n_excess the range's
-    frames outside the segment. A job without a range, which is faulty, skips all of its frames.
+    frames outside the segment. A job that is quarantined, for the given reason, has no range and
+    skips all of its frames.
     """
     tables = open_source(spark, source)
-    start, stop = F.col("start_frame"), F.col("stop_frame")
-    first, last = F.col("range_start"), F.col("range_stop")
-    in_both = F.when(first.isNotNull(), _n_frames(F.greatest(start, first), F.least(stop, last)))
-    return with_namesake_range(jobs_with_segment(tables), tables).select(
-        "job_id",
-        *(start, stop, first, last),
+    jobs = LegacyJobs.of(tables, jobs_with_segment(tables), "start_frame", "stop_frame")
+    start, stop, is_sound = F.col("start_frame"), F.col("stop_frame"), F.isnull("reason")
+    first, last = (F.when(is_sound, F.col(name)) for name in ("range_start", "range_stop"))
+    in_both = F.when(is_sound, _n_frames(F.greatest(start, first), F.least(stop, last)))
+    return jobs.setups.drop("reason").join(find_faults(jobs), "job_id", "left").select(
+        *("job_id", start, stop, first.alias("range_start"), last.alias("range_stop")),
         (_n_frames(start, stop) - F.zeroifnull(in_both)).alias("n_skipped"),
         (_n_frames(first, last) - F.zeroifnull(in_both)).alias("n_excess"),
+        "reason",
     )
 
 
@@ -44,44 +49,61 @@ def image_paths(spark: SparkSession, source: Source) -> DataFrame:
     """List the image that the legacy fill names for a label carried to each frame of a job's range.
 
     The image is looked up by its position, `pos`, in a list. is_own_image is false where that isn't
-    the job's picture of the frame, so that carried labels are filed under the wrong image.
+    the job's picture of the frame, so that carried labels are filed under the wrong image. Nothing
+    is ever carried to frame 0, to a deleted frame or in a quarantined job, so these aren't listed.
     """
     tables = open_source(spark, source)
-    ranges = with_namesake_range(all_jobs(tables), tables).selectExpr(
-        "job_id",
-        "data_id AS own_upload",
-        "list_id AS data_id",
-        "greatest(range_start, 0) AS first_frame",
-        "range_stop AS last_frame",
-    )
-    listed = with_list_position(tables.images).withColumns(
-        {"own_frame": F.col("frame"), "frame": F.col("pos")}
+    jobs = LegacyJobs.of(tables, all_jobs(tables))
+    sound = jobs.fillable().join(find_faults(jobs), "job_id", "left_anti")
+    on_list = "greatest(range_start, 1)", "least(range_stop, list_size - 1)"
+    words = jobs.deleted.beside(spread_into_words(sound, "job_id", *on_list)).select(
+        *("job_id", "word", F.expr("data_id AS own_upload"), F.expr("list_id AS data_id")),
+        masks.without("frames", "deleted").alias("frames"),
     )
+    listed = jobs.images().withColumns({"own_frame": F.col("frame"), "frame": F.col("pos")})
     is_own = F.col("data_id").eqNullSafe(F.col("own_upload")) & (F.col("pos") == F.col("own_frame"))
-    return across_images(split_into_words(ranges), listed).select(
+    return across_images(words, listed).select(
         "job_id", "pos", "image_id", "path", is_own.alias("is_own_image")
     )
 
 
 def keyframe_roles(spark: SparkSession, source: Source) -> DataFrame:
-    """Show what the legacy fill makes of each keyframe, to explain why a track runs on or ends.
+    """Show what the legacy fill makes of every keyframe, to explain why a track runs on or ends.
 
-    The role is `drawn`, `closing`, `ignored` for an unknown flag, or `stray` on a frame that the
-    fill passes over. is_seed marks the frame from which the job's range is seeded. next_frame is
-    the track's next drawn or closing frame. Keyframes that lack a label or an image aren't listed,
-    nor are those of jobs that lack a range or a list of deleted frames.
+    A keyframe never reaches the fill if its role is, in this order, `no_track`, `no_job`,
+    `quarantined`, `no_label` or `no_image`. The others are `drawn`, `closing`, `ignored` for an
+    unknown flag, or `stray` on a frame that the fill passes over. Of these, is_seed marks the frame
+    from which the job's range is seeded, and next_frame is the track's next drawn or closing frame.
     """
     tables, outside = open_source(spark, source), F.col("outside")
+    jobs = LegacyJobs.of(tables, all_jobs(tables))
+    faults = materialize(find_faults(jobs), "faults")
     role = F.when(~F.col("is_active"), STRAY).when(outside, "closing").when(~outside, DRAWN)
-    return prepared_keyframes(tables, job_setups(tables, all_jobs(tables))).select(
-        "job_id",
-        "track_id",
+    used = prepared_keyframes(jobs, jobs.fillable().join(faults, "job_id", "left_anti")).select(
         "keyframe_id",
-        "frame",
         role.otherwise("ignored").alias("role"),
         (F.col("frame") == F.col("seed_frame")).alias("is_seed"),
         F.col("next_key").cast("int").alias("next_frame"),
     )
+    obstacle = (
+        F.when(F.isnull("job_id"), "no_track")
+        .when(F.isnull("has_job"), "no_job")
+        .when(F.isnotnull("reason"), "quarantined")
+        .when(F.isnull("has_label"), "no_label")
+        .otherwise("no_image")
+    )
+    tracks = (
+        tables.tracks.join(tables.jobs.selectExpr("job_id", "true AS has_job"), "job_id", "left")
+        .join(faults, "job_id", "left")
+        .join(tables.labels.selectExpr("label_id", "true AS has_label"), "label_id", "left")
+    )
+    keyframes = tables.keyframes.join(tracks, "track_id", "left")
+    return keyframes.join(used, "keyframe_id", "left").select(
+        *("job_id", "track_id", "keyframe_id", "frame"),
+        F.coalesce("role", obstacle).alias("role"),
+        F.coalesce("is_seed", F.lit(False)).alias("is_seed"),
+        "next_frame",
+    )
 
 
 def track_row_origins(spark: SparkSession, source: Source) -> DataFrame:

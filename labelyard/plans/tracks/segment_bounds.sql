@@ -1,4 +1,4 @@
--- uses: job_context, legacy_jobs
+-- uses: job_context, legacy_jobs, job_integrity
 SELECT
     job_id, start_frame, stop_frame, first_frame AS range_start, last_frame AS range_stop,
     len([
@@ -8,6 +8,9 @@ SELECT
     coalesce(len([
         f FOR f IN generate_series(first_frame, last_frame)
         IF f NOT BETWEEN start_frame AND stop_frame
-    ]), 0) AS n_excess
-FROM job_context JOIN legacy_jobs USING (job_id)
+    ]), 0) AS n_excess,
+    faults.reason
+FROM job_context
+LEFT JOIN (SELECT * FROM legacy_jobs ANTI JOIN job_integrity USING (job_id)) USING (job_id)
+LEFT JOIN job_integrity faults USING (job_id)
 WHERE has_segment

@@ -34,6 +34,20 @@ ANNOTATION_SCHEMAS = {
     ),
 }
 
+# What other tables, and the log of writes, call each table's `id`.
+ID_NAMES = {
+    "engine_project": "project_id",
+    "engine_label": "label_id",
+    "engine_task": "task_id",
+    "engine_data": "data_id",
+    "engine_segment": "segment_id",
+    "engine_job": "job_id",
+    "engine_image": "image_id",
+    "engine_labeledshape": "shape_id",
+    "engine_labeledtrack": "track_id",
+    "engine_trackedshape": "keyframe_id",
+}
+
 SCHEMAS = {
     **ANNOTATION_SCHEMAS,
     "job_changes": _schema(
@@ -46,6 +60,12 @@ SCHEMAS = {
         logged_at=_INSTANT,
     ),
     "warehouse_lines": _schema(line_id=_ID, export_file=_TEXT, line=_TEXT),
+    "write_commits": _schema(txn_id=_ID, committed_at=_INSTANT),
+    "engine_writes": _schema(
+        **{"write_id": _ID, "txn_id": _ID, "table_name": _TEXT, "op": _TEXT}
+        | dict.fromkeys(ID_NAMES.values(), _ID)
+        | {field.name: field.dataType for each in ANNOTATION_SCHEMAS.values() for field in each[1:]}
+    ),
 }
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from labelyard.errors import SchemaMismatch
-from labelyard.sources.schemas import schema_faults
+from labelyard.sources.schemas import ID_NAMES, schema_faults
 
 
 class Tables(ABC):
@@ -35,58 +35,59 @@ class Tables(ABC):
         if faults := [fault for table in tables for fault in schema_faults(table, stored[table])]:
             raise SchemaMismatch("; ".join(faults))
 
-    def _keyed(self, table: str, key: str) -> DataFrame:
-        return self.read(table).withColumnRenamed("id", key)
+    def keyed(self, table: str) -> DataFrame:
+        """Return one of the ten annotation tables with `id` renamed."""
+        return self.read(table).withColumnRenamed("id", ID_NAMES[table])
 
     @cached_property
     def projects(self) -> DataFrame:
         """Projects: project_id, name."""
-        return self._keyed("engine_project", "project_id")
+        return self.keyed("engine_project")
 
     @cached_property
     def tasks(self) -> DataFrame:
         """Tasks, each showing one upload: task_id, project_id, data_id."""
-        return self._keyed("engine_task", "task_id")
+        return self.keyed("engine_task")
 
     @cached_property
     def uploads(self) -> DataFrame:
         """Uploaded image sequences: data_id, deleted_frames (comma-separated text)."""
-        return self._keyed("engine_data", "data_id")
+        return self.keyed("engine_data")
 
     @cached_property
     def segments(self) -> DataFrame:
         """Frame ranges of a task, ends included: segment_id, task_id, start_frame, stop_frame."""
-        return self._keyed("engine_segment", "segment_id")
+        return self.keyed("engine_segment")
 
     @cached_property
     def jobs(self) -> DataFrame:
         """The work on one segment: job_id, segment_id, stage, updated_date."""
-        return self._keyed("engine_job", "job_id")
+        return self.keyed("engine_job")
 
     @cached_property
     def images(self) -> DataFrame:
         """Image files: image_id, data_id, frame, path. A frame may have none or several."""
-        return self._keyed("engine_image", "image_id")
+        return self.keyed("engine_image")
 
     @cached_property
     def labels(self) -> DataFrame:
         """Classes: label_id, name."""
-        return self._keyed("engine_label", "label_id")
+        return self.keyed("engine_label")
 
     @cached_property
     def shapes(self) -> DataFrame:
         """Static shapes, on one frame each: shape_id, job_id, label_id, frame, points."""
-        return self._keyed("engine_labeledshape", "shape_id")
+        return self.keyed("engine_labeledshape")
 
     @cached_property
     def tracks(self) -> DataFrame:
         """Objects followed through one job: track_id, job_id, label_id."""
-        return self._keyed("engine_labeledtrack", "track_id")
+        return self.keyed("engine_labeledtrack")
 
     @cached_property
     def keyframes(self) -> DataFrame:
         """Drawn positions of a track: keyframe_id, track_id, frame, outside, points."""
-        return self._keyed("engine_trackedshape", "keyframe_id")
+        return self.keyed("engine_trackedshape")
 
     @cached_property
     def changes(self) -> DataFrame:
@@ -99,17 +100,17 @@ class Tables(ABC):
         return self.read("warehouse_lines")
 
 
-class NarrowedTables(Tables):
-    """Another source, some of whose tables are cut down by a function given under their name."""
+class AlteredTables(Tables):
+    """Another source, some of whose tables go through a function given under their name."""
 
-    def __init__(self, whole: Tables, **narrowings: Callable[[DataFrame], DataFrame]):
+    def __init__(self, whole: Tables, **alterations: Callable[[DataFrame], DataFrame]):
         super().__init__(whole.spark)
         self._whole = whole
-        self._narrowings = narrowings
+        self._alterations = alterations
 
     def read(self, table: str) -> DataFrame:
         rows = self._whole.read(table)
-        return self._narrowings[table](rows) if table in self._narrowings else rows
+        return self._alterations[table](rows) if table in self._alterations else rows
 
     def stored_schema(self, table: str) -> StructType:
         return self._whole.stored_schema(table)
