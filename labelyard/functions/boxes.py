@@ -69,13 +69,17 @@ def area(box: Column) -> Column:
     return width(box) * height(box)
 
 
-def overlap(one: Column, other: Column) -> Column:
-    """The area of two boxes' intersection over that of their union; 0 if the union has none."""
+def intersection(one: Column, other: Column) -> Column:
+    """The area that two boxes share."""
 
     def shared(low: str, high: str) -> Column:
         length = F.least(one[high], other[high]) - F.greatest(one[low], other[low])
         return F.greatest(length, F.lit(0.0))
 
-    intersection = shared("x_min", "x_max") * shared("y_min", "y_max")
-    union = area(one) + area(other) - intersection
-    return F.coalesce(F.try_divide(intersection, union), F.lit(0.0))
+    return shared("x_min", "x_max") * shared("y_min", "y_max")
+
+
+def overlap(one: Column, other: Column) -> Column:
+    """The area of two boxes' intersection over that of their union; 0 if the union has none."""
+    shared = intersection(one, other)
+    return F.coalesce(F.try_divide(shared, area(one) + area(other) - shared), F.lit(0.0))

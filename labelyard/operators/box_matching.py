@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelyard.functions import boxes
-from labelyard.operators.relations import as_lookup, union_all
+from labelyard.operators.components import thinned
+from labelyard.operators.relations import union_all
 from labelyard.storage.scratch import materialize
 
 CELL = ["_level", "_column", "_row"]
@@ -22,6 +23,9 @@ _SLACK = 0.01
 # Boxes whose sides and centres agree to within this share of their size overlap by more than half.
 _TIGHT = 0.1
 
+# Boxes of a pile that share a join key when they have to be compared one by one.
+_BLOCK_BOXES = 1024
+
 
 def _level(box: Column, offset: float = 0.0) -> Column:
     return F.floor(F.log2(F.greatest(boxes.width(box), boxes.height(box))) + offset)
@@ -102,52 +106,92 @@ def visits_to_others(
     )
 
 
-def _with_owner(sightings: DataFrame, keys: list[str]) -> DataFrame:
-    """Add `owner`: the `crowd` to which a box belongs, or else its `job`.
+def _piles(members: DataFrame) -> DataFrame:
+    """Describe each `pile` by its least track, size, sole job and the extremes of its boxes."""
+    box = F.col("box")
 
-    A crowd is a tight cell with boxes of several jobs, named by the least track in it.
-    """
-    tight = _with_area(sightings).withColumn("tight", _tight_cell(F.col("box")))
-    crowds = (
-        tight.groupBy(*keys, "tight")
-        .agg(F.when(F.min("job_id") < F.max("job_id"), F.min("track_id")).alias("crowd"))
-        .where(F.col("crowd").isNotNull())
+    def envelope(of_lows, of_highs) -> Column:
+        picks = (of_lows, of_lows, of_highs, of_highs)
+        return F.struct(*[pick(box[name]).alias(name) for pick, name in zip(picks, boxes.CORNERS)])
+
+    about = F.struct(
+        F.min("track_id").alias("leader"),
+        F.ceil(F.count("*") / _BLOCK_BOXES).alias("n_blocks"),
+        F.when(F.min("job_id") == F.max("job_id"), F.min("job_id")).alias("sole_job"),
+        envelope(F.max, F.min).alias("inner"),
+        envelope(F.min, F.max).alias("outer"),
+        F.min(boxes.area(box)).alias("least_area"),
+        F.max(boxes.area(box)).alias("most_area"),
     )
-    owner = F.struct("crowd", F.when(F.col("crowd").isNull(), F.col("job_id")).alias("job"))
-    owned = tight.join(as_lookup(crowds, "tight"), [*keys, "tight"], "left")
-    return owned.select(*keys, "box", "job_id", "track_id", owner.alias("owner"))
+    return members.groupBy("pile").agg(about.alias("about"))
+
+
+def _pile_pairs(members: DataFrame, piles: DataFrame, keys: list[str]) -> DataFrame:
+    """Return the pairs of piles in which some boxes may match, and whether all of them do."""
+
+    def placed(in_cells: DataFrame) -> DataFrame:
+        return in_cells.select(*keys, *CELL, "pile").distinct().join(piles, "pile")
+
+    filed = placed(in_home_cell(members)).withColumnsRenamed({"pile": "other", "about": "theirs"})
+    own, theirs = F.col("about"), F.col("theirs")
+
+    def reaches_half(envelope: str, area: str) -> Column:
+        shared = boxes.intersection(own[envelope], theirs[envelope])
+        union = own[area] + theirs[area] - shared
+        return (union <= 0) | (F.try_divide(shared, union) >= boxes.SAME_OBJECT_OVERLAP)
+
+    of_two_jobs = F.coalesce(own["sole_job"] != theirs["sole_job"], F.lit(True))
+    return (
+        placed(in_search_cells(members))
+        .join(filed, [*keys, *CELL])
+        .where((F.col("pile") < F.col("other")) & of_two_jobs & reaches_half("outer", "least_area"))
+        .select(
+            *("pile", "other", "about.leader", "theirs.n_blocks"),
+            theirs["leader"].alias("their_leader"),
+            reaches_half("inner", "most_area").alias("all"),
+        )
+        .distinct()
+    )
+
+
+def _box_by_box(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Link the tracks of borderline pairs of piles, block by block, by a spanning set of edges."""
+    blocks = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+    asking = pairs.join(members, "pile").withColumn("block", blocks)
+    answering = members.select(
+        F.col("pile").alias("other"),
+        F.pmod(F.xxhash64("track_id", "box"), "about.n_blocks").alias("block"),
+        F.struct("job_id", "track_id", "box").alias("match"),
+    )
+    overlap = boxes.overlap(F.col("box"), F.col("match.box"))
+    matches = asking.join(answering, ["other", "block"]).where(
+        (F.col("job_id") != F.col("match.job_id")) & (overlap >= boxes.SAME_OBJECT_OVERLAP)
+    )
+    return thinned(matches.select("track_id", F.col("match.track_id").alias("linked_track_id")))
 
 
 def link_tracks(sightings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Return edges that connect tracks just as matches between boxes of different jobs do.
 
     `sightings` has `keys`, job_id, track_id and box. Copies and near copies of a box would match in
-    all pairs, so they are handled as a crowd: its tracks are connected anyway, and one match is
-    enough to link a track to all of them. Only the remaining boxes are linked pair by pair.
+    all pairs, so the boxes of a tight cell are handled as a *pile*. A pile's tracks are connected
+    if it has boxes of several jobs, or if its extremes show that it matches another job's pile
+    throughout. Single boxes are compared only where the extremes leave that open.
     """
     keys = list(keys)
-    owned = materialize(_with_owner(sightings, keys), "sightings")
-    crowd = F.col("owner.crowd")
-    sole_job = F.when(F.min("job_id") == F.max("job_id"), F.min("job_id"))
-    filed = in_home_cell(
-        owned.groupBy(*keys, "owner", "box").agg(
-            sole_job.alias("job_id"), F.min("track_id").alias("track_id")
-        )
-    )
-    visits = visits_to_others(owned, filed, keys, "owner")
-    of_other_job = ~F.col("job_id").eqNullSafe(F.col("match_job_id"))
-    to_crowds = join_matches(
-        visits.where(crowd.isNotNull()), filed, [*keys, "owner"], "left_semi", of_other_job
-    )
-    between_others = join_matches(
-        visits.where(crowd.isNull() & F.col("visitor.crowd").isNull()),
-        filed,
-        [*keys, "owner"],
-        "inner",
+    pile = F.struct(*keys, _tight_cell(F.col("box")).alias("tight")).alias("pile")
+    members = _with_area(sightings).select(*keys, "job_id", "track_id", "box", pile)
+    members = materialize(members, "sightings")
+    piles = materialize(_piles(members), "piles")
+    pairs = materialize(_pile_pairs(members, piles, keys), "pile-pairs")
+    members, matching = members.join(piles, "pile"), pairs.where(F.col("all"))
+
+    connected = matching.select(F.explode(F.array("pile", "other")).alias("pile")).union(
+        piles.where("about.sole_job IS NULL").select("pile")
     )
     edges = [
-        owned.where(crowd.isNotNull()).select("track_id", crowd),
-        to_crowds.select("track_id", crowd),
-        between_others.select("track_id", "match_track_id"),
+        members.join(connected, "pile", "left_semi").select("track_id", "about.leader"),
+        matching.select("leader", "their_leader"),
+        _box_by_box(pairs.where(~F.col("all")), members),
     ]
     return union_all(part.toDF("track_id", "linked_track_id") for part in edges)

@@ -82,18 +82,24 @@ def _are_stars(links: DataFrame) -> bool:
     return nodes.where("inner").isEmpty()
 
 
+def _as_links(edges: DataFrame) -> DataFrame:
+    ends = edges.columns
+    links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
+    return links.where(F.col("node") != F.col("parent"))
+
+
+def thinned(edges: DataFrame) -> DataFrame:
+    """Replace each task's edges, as they are made, by fewer that connect the same nodes."""
+    return _collapse_locally(_as_links(edges), _CHUNK_LINKS)
+
+
 @stores_result
 def least_reachable(edges: DataFrame, chunk_links: int = _CHUNK_LINKS) -> DataFrame:
     """Return each `node` from which a smaller one can be reached, with the least one as `parent`.
 
     `edges` has two columns of 64-bit ids.
     """
-    ends = edges.columns
-    links = (
-        edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-        .where(F.col("node") != F.col("parent"))
-        .distinct()
-    )
+    links = _as_links(edges).distinct()
     while (links := materialize(links, "links")).count() > chunk_links:
         ranged = links.repartitionByRange("node", "parent")
         links = materialize(_collapse_locally(ranged, chunk_links), "links")

@@ -4,6 +4,7 @@ import itertools
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -142,3 +143,15 @@ def test_a_pile_of_near_copies_is_not_linked_pair_by_pair(spark):
     edges = linked(spark, [number % 7 for number in range(3000)], boxes)
     assert len(edges) <= 4 * len(boxes)
     assert set(least_connected(range(len(boxes)), edges).values()) == {0}
+
+
+@pytest.mark.parametrize("offset", [20, 33.5, 60], ids=["matching", "borderline", "apart"])
+def test_two_offset_piles_give_a_linear_number_of_edges(spark, offset):
+    lefts = [shift + number / 2000 for shift in (0, offset) for number in range(2000)]
+    boxes, tracks = [(left, 0, left + 100, 100) for left in lefts], range(len(lefts))
+    edges = linked(spark, [track // 2000 for track in tracks], boxes)
+    # A box that matches any of the other pile matches the nearest one too.
+    nearest = [(track, 2000 if track < 2000 else 1999) for track in tracks]
+    matches = [(one, other) for one, other in nearest if overlap(boxes[one], boxes[other]) >= 0.5]
+    assert len(edges) <= 4 * len(boxes)
+    assert least_connected(tracks, edges) == least_connected(tracks, matches)

@@ -1,10 +1,14 @@
 """Three jobs of one task that cover frames 0 to 2, 2 to 4 and 4 to 6, worked out by hand."""
 
+import random
+from collections import defaultdict
+
 import pytest
 
 from labelyard import plans
 from tests.comparison import rows_of
 from tests.sources import write_source
+from tests.test_operators import overlap
 
 CAR, DOG = 1, 2
 BOX, NEARLY, HALF, ELSEWHERE = "0,0,10,10", "1,0,11,10", "0,0,10,5", "50,50,60,60"
@@ -54,3 +58,37 @@ def test_agreement_counts_an_overlap_of_exactly_half(spark, source):
 def test_stitching_follows_a_chain_of_jobs_but_not_another_class(spark, source):
     objects = set(rows_of(plans.track_stitching(spark, source)))
     assert objects == {(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1)}
+
+
+def test_every_object_on_a_shared_frame_appears_exactly_once(spark, tmp_path):
+    draw, jobs, frames = random.Random(0).randrange, range(1, 7), range(30)
+    drawn = [(job, 0, 3 * job) for job in jobs]
+    drawn += [(draw(1, 7), draw(1, 30), draw(25)) for _ in range(400)]
+    source = write_source(
+        tmp_path,
+        engine_label=[(CAR, None)],
+        engine_task=[(1, None, 1)],
+        engine_image=[(frame, 1, frame, f"{frame}.png") for frame in frames],
+        engine_segment=[(1, 1, 0, 29)],
+        engine_job=[(job, 1, None, None) for job in jobs],
+        engine_labeledshape=[
+            (number, job, CAR, frame, f"{left},0,{left + 10},10")
+            for number, (job, frame, left) in enumerate(drawn)
+        ],
+    )
+    kept = defaultdict(list)
+    for row in plans.overlap_merged_export(spark, source).collect():
+        kept[row.frame].append(row.source_id)
+
+    def same_object(one: int, other: int) -> bool:
+        (job, _, left), (other_job, _, right) = drawn[one], drawn[other]
+        close = overlap((left, 0, left + 10, 10), (right, 0, right + 10, 10)) >= 0.5
+        return left == right or (close and job != other_job)
+
+    assert sorted(kept[0]) == [0, 2, 4]
+    for number, (job, frame, _) in enumerate(drawn):
+        standing_for_it = [other for other in kept[frame] if same_object(number, other)]
+        if number in kept[frame]:
+            assert standing_for_it == [number]
+        else:
+            assert any(drawn[other][0] <= job for other in standing_for_it)
