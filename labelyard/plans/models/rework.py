@@ -27,7 +27,8 @@ def review_outcomes(changes: DataFrame) -> DataFrame:
 def job_features(tables: Tables) -> DataFrame:
     """Return job_id and `features`: how large a job is and how carelessly it was drawn.
 
-    Ids, stages and dates are left out on purpose, since they would give the outcome away.
+    Ids, stages and dates are left out on purpose, since they would give the outcome away. Of the
+    segment only the length is used, so where it lies in its upload makes no difference.
     """
     jobs = tables.jobs.join(tables.segments, "segment_id", "left")
     kind, copies = F.col("kind"), F.col("count")
@@ -45,7 +46,6 @@ def job_features(tables: Tables) -> DataFrame:
             boxes.is_readable(F.col("points")).alias("readable"),
         )
         .count()
-        .join(jobs, "job_id")
         .groupBy("job_id")
         .agg(
             F.sum(copies).alias("n_rows"),
@@ -53,7 +53,7 @@ def job_features(tables: Tables) -> DataFrame:
             rows_where(kind == TRACK).alias("n_keyframes"),
             F.sum(copies - 1).alias("n_repeated"),
             rows_where(~F.col("readable")).alias("n_unreadable"),
-            rows_where(F.expr("frame NOT BETWEEN start_frame AND stop_frame")).alias("n_astray"),
+            (F.max("frame").cast("bigint") - F.min("frame") + 1).alias("n_spanned"),
         )
     )
     tracks = tables.tracks.groupBy("job_id").agg(F.count("*").alias("n_tracks"))
@@ -61,8 +61,9 @@ def job_features(tables: Tables) -> DataFrame:
     sizes = [F.log1p(F.zeroifnull(n)) for n in (length, "n_shapes", "n_tracks", "n_keyframes")]
     faults = [
         F.sqrt(F.zeroifnull(F.try_divide(count, "n_rows")))
-        for count in ("n_repeated", "n_unreadable", "n_astray")
+        for count in ("n_repeated", "n_unreadable")
     ]
+    faults.append((F.zeroifnull("n_spanned") > length).cast("double"))
     return (
         jobs.join(drawn, "job_id", "left")
         .join(tracks, "job_id", "left")

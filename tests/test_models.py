@@ -92,6 +92,12 @@ def test_only_the_first_validation_decides_rework(spark, tmp_path):
     assert dict(outcomes.collect()) == {1: True, 2: False, 3: None}
 
 
+def test_moving_a_segment_leaves_the_features_unchanged(spark, tidy, tmp_path):
+    moved = tidy_rows() | {"engine_segment": [(number, number, 100, 102) for number in (1, 2, 3)]}
+    here, there = (open_source(spark, each) for each in (tidy, write_source(tmp_path, **moved)))
+    assert dict(job_features(here).collect()) == dict(job_features(there).collect())
+
+
 def test_risk_is_even_without_any_outcome(spark, tidy):
     assert set(rows_of(plans.job_rework_risk(spark, tidy))) == {(n, None, 0.5) for n in (1, 2, 3)}
 
