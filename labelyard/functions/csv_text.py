@@ -7,7 +7,8 @@ HEADER = ",file_name,class,points"
 DATED_PREFIX = "validated_"
 
 # The quantifiers are possessive so that a very long field needs no backtracking stack.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^,"]*+)'
 _RECORD = rf"\A[0-9]{{1,18}}(?:,{_FIELD}){{3}}\z"
 _DATED_FILE = rf"\A{DATED_PREFIX}(?!0000)[0-9]{{8}}\.csv\z"
 
@@ -29,6 +30,16 @@ def is_record(line: Column) -> Column:
     return F.coalesce(line.rlike(_RECORD), F.lit(False))
 
 
+def opens_record(line: Column) -> Column:
+    """Whether `line` could be the start of a record that breaks off inside quotes."""
+    return line.rlike(rf'\A[0-9]{{1,18}}(?:,{_FIELD}){{0,2}},"{_QUOTED_TEXT}\z')
+
+
+def closes_record(line: Column) -> Column:
+    """Whether `line` could be the end of a record, beginning inside quotes."""
+    return line.rlike(rf'\A{_QUOTED_TEXT}"(?:,{_FIELD}){{0,2}}\z')
+
+
 def record_fields(line: Column) -> Column:
     """The four fields of a line that `is_record` accepts, still quoted."""
     quoted_early = F.substring_index(line, ",", 3).contains('"')

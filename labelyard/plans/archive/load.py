@@ -27,7 +27,7 @@ def warehouse_load(spark: SparkSession, source: Source, warehouse: Destination =
     The table is divided by export date, which is null for files without a date in their name.
     Headers are skipped, and damaged lines go to `quarantine/archived_lines` with their raw text.
     A line whose file name and line_id are already stored is passed over, so a file can safely be
-    loaded again.
+    loaded again. A file that was replaced since has new ids, and is loaded whole beside the old.
     """
     lines, store = open_source(spark, source).export_lines, open_warehouse(spark, warehouse)
     _append_new(store, "quarantine/archived_lines", bad_lines(lines))

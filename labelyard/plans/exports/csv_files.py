@@ -14,7 +14,7 @@ from labelyard.operators.jobs import is_accepted, project_jobs
 from labelyard.operators.legacy_fill import LegacyFill
 from labelyard.operators.numbering import number_in_order, number_slots, with_slots
 from labelyard.operators.relations import literal_table, union_all
-from labelyard.sources import Source, open_source
+from labelyard.sources import Source, held_source, open_source
 from labelyard.storage.csv_export import (
     ALL_LABELS_EXPORT,
     LABEL_COLUMNS,
@@ -38,17 +38,19 @@ def export_csv_lines(
     is the header. The text goes to `rendered/validated_YYYYMMDD.csv`, whose part files, joined in
     the order of their names, form one CSV file.
     """
-    tables = open_source(spark, source)
-    jobs = project_jobs(tables, project_ids).where(is_accepted())
-    labels = LegacyFill.of(tables, jobs).labels().select(*LABEL_COLUMNS)
-    records = number_in_order(labels, LABEL_COLUMNS, ROW_INDEX).select(
+    with held_source(spark, source) as tables:
+        jobs = project_jobs(tables, project_ids).where(is_accepted())
+        labels = LegacyFill.of(tables, jobs).labels().select(*LABEL_COLUMNS)
+        numbered = number_in_order(labels, LABEL_COLUMNS, ROW_INDEX)
+    records = numbered.select(
         (F.col(ROW_INDEX) + 1).alias("line_no"),
         csv_line(F.col(ROW_INDEX), *map(F.col, LABEL_COLUMNS)).alias("line"),
     )
     lines = literal_table(spark, line_no=[0], line=[HEADER]).unionByName(records)
 
-    folder = open_warehouse(spark, warehouse).path(f"rendered/{validated_export(run_date).folder}")
-    lines.select("line").write.mode("overwrite").text(folder)
+    store = open_warehouse(spark, warehouse)
+    with store.switching(f"rendered/{validated_export(run_date).folder}") as folder:
+        lines.select("line").write.mode("overwrite").text(folder)
     return lines
 
 

@@ -12,8 +12,8 @@ from labelyard import defaults
 from labelyard.operators.annotations import SHAPE, TRACK
 from labelyard.operators.jobs import is_accepted, project_jobs
 from labelyard.operators.numbering import SLOT, number_slots, with_slots
-from labelyard.plans.exports.quarantine import checked_fill, quarantine
-from labelyard.sources import Source, Tables, open_source
+from labelyard.plans.exports.quarantine import checked_fill, quarantine, refuse_faults
+from labelyard.sources import Source, Tables, held_source
 from labelyard.storage import files
 from labelyard.storage.csv_export import (
     ALL_LABELS_EXPORT,
@@ -116,7 +116,8 @@ def daily_export_run(
 
     The labels are computed once and kept under `runs/`, so the two exports agree even if the run
     is stopped and the source changes before it is started again. A restart writes only what is
-    missing. The manifest comes last; after that, calling the job again begins a fresh run.
+    missing. The manifest comes last; after that, calling the job again begins a fresh run. With
+    `strict`, a faulty job stops a restart just as it stops a first run.
     """
     exports = {"validated": validated_export(run_date), "all": ALL_LABELS_EXPORT}
     selections = {"validated": F.col("accepted"), "all": F.lit(True)}
@@ -124,7 +125,10 @@ def daily_export_run(
 
     run = _Run.resume_or_start(open_warehouse(spark, warehouse), series, list(exports.values()))
     if not run.has_read_source:
-        run.read_source(open_source(spark, source), project_ids, strict)
+        with held_source(spark, source) as tables:
+            run.read_source(tables, project_ids, strict)
+    elif strict:
+        refuse_faults(run.jobs.dropna(subset="reason"))
     for name, export in exports.items():
         run.finish_export(export, selections[name])
     return run.write_manifest(selections)

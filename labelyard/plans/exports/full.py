@@ -12,7 +12,7 @@ from labelyard.operators.jobs import is_accepted, project_jobs
 from labelyard.operators.legacy_fill import LegacyFill
 from labelyard.operators.numbering import number_slots, with_slots
 from labelyard.plans.exports.quarantine import checked_fill, quarantine
-from labelyard.sources import Source, Tables, open_source
+from labelyard.sources import Source, Tables, held_source, open_source
 from labelyard.storage.csv_export import (
     ALL_LABELS_EXPORT,
     LABEL_COLUMNS,
@@ -21,25 +21,29 @@ from labelyard.storage.csv_export import (
     corrected_export,
     validated_export,
 )
-from labelyard.storage.scratch import materialize
+from labelyard.storage.scratch import stores_result
 from labelyard.storage.warehouse import Destination, Warehouse, open_warehouse
 
 
-def _publish(store: Warehouse, export: CsvExport, labels: DataFrame) -> DataFrame:
-    """Write `labels` as `export` and return them. Unlike CSV, they tell null from empty text."""
-    # The labels are complete in scratch space before the previous copy is touched.
-    stored = materialize(with_slots(labels.select(*LABEL_COLUMNS)), "labels")
+def _publish(store: Warehouse, export: CsvExport, stored: DataFrame) -> DataFrame:
+    """Write stored labels as `export` and return them. Unlike CSV, they tell null from empty."""
     export.publish(store, number_slots(stored, ROW_INDEX))
     return stored.select(*LABEL_COLUMNS)
 
 
-def _export_legacy(
-    tables: Tables, jobs: DataFrame, warehouse: Destination, export: CsvExport, strict: bool
+@stores_result
+def _legacy_labels(
+    tables: Tables, jobs: DataFrame, store: Warehouse, export: CsvExport, strict: bool
 ) -> DataFrame:
     fill = checked_fill(tables, jobs, strict=strict)
-    store = open_warehouse(tables.spark, warehouse)
+    labels = fill.labels()
     quarantine(store, export.name, fill.faults)
-    return _publish(store, export, fill.labels())
+    return with_slots(labels.select(*LABEL_COLUMNS))
+
+
+@stores_result
+def _corrected_labels(tables: Tables, jobs: DataFrame) -> DataFrame:
+    return with_slots(label_table(tables, jobs).select(*LABEL_COLUMNS))
 
 
 def export_validated(
@@ -56,10 +60,11 @@ def export_validated(
     partition of the table `labels`. Running a date again replaces that date alone. Faulty jobs go
     to quarantine or, if `strict`, stop the run before anything is written.
     """
-    tables = open_source(spark, source)
-    jobs = project_jobs(tables, project_ids).where(is_accepted())
-    labels = _export_legacy(tables, jobs, warehouse, validated_export(run_date), strict)
-    return labels.withColumn("run_date", F.lit(run_date))
+    store, export = open_warehouse(spark, warehouse), validated_export(run_date)
+    with held_source(spark, source) as tables:
+        jobs = project_jobs(tables, project_ids).where(is_accepted())
+        labels = _legacy_labels(tables, jobs, store, export, strict)
+    return _publish(store, export, labels).withColumn("run_date", F.lit(run_date))
 
 
 def export_all(
@@ -74,9 +79,11 @@ def export_all(
     The export replaces the previous one and is shown by the table `unvalid`. Labels and faulty
     jobs are treated as in `export_validated`.
     """
-    tables = open_source(spark, source)
-    jobs = project_jobs(tables, project_ids)
-    return _export_legacy(tables, jobs, warehouse, ALL_LABELS_EXPORT, strict)
+    store = open_warehouse(spark, warehouse)
+    with held_source(spark, source) as tables:
+        jobs = project_jobs(tables, project_ids)
+        labels = _legacy_labels(tables, jobs, store, ALL_LABELS_EXPORT, strict)
+    return _publish(store, ALL_LABELS_EXPORT, labels)
 
 
 def export_validated_intended(
@@ -91,8 +98,8 @@ def export_validated_intended(
     Tracks are filled over whole segments and deleted frames yield nothing, so no job has to be set
     aside. The layout is that of `export_validated`; the table is `corrected_labels`.
     """
-    tables = open_source(spark, source)
-    labels = label_table(tables, project_jobs(tables, project_ids).where(is_accepted()))
+    with held_source(spark, source) as tables:
+        labels = _corrected_labels(tables, project_jobs(tables, project_ids).where(is_accepted()))
     published = _publish(open_warehouse(spark, warehouse), corrected_export(run_date), labels)
     return published.withColumn("run_date", F.lit(run_date))
 

@@ -14,7 +14,7 @@ from labelyard.operators.jobs import all_jobs, is_accepted, updated_day_before
 from labelyard.operators.legacy_fill import LegacyFill
 from labelyard.operators.narrowing import around_jobs
 from labelyard.plans.exports.quarantine import checked_fill, quarantine
-from labelyard.sources import Source, Tables, open_source
+from labelyard.sources import Source, Tables, held_source
 from labelyard.storage.csv_export import LABEL_COLUMNS
 from labelyard.storage.scratch import materialize, releasing_scratch
 from labelyard.storage.warehouse import Destination, Warehouse, open_warehouse
@@ -63,9 +63,10 @@ def export_prior_day(
     The increment becomes a partition of the Parquet table `increments`, and running a date again
     replaces that date alone. Labels and faulty jobs are treated as in `export_validated`.
     """
-    fill = _checked_jobs(open_source(spark, source), [run_date], strict)
     store = open_warehouse(spark, warehouse)
-    stored = _write_increment(store, run_date, fill.faults, fill.labels())
+    with held_source(spark, source) as tables:
+        fill = _checked_jobs(tables, [run_date], strict)
+        stored = _write_increment(store, run_date, fill.faults, fill.labels())
     return stored.withColumn("run_date", F.lit(run_date))
 
 
@@ -79,7 +80,10 @@ def _export_and_record(
 ) -> None:
     """Export `run_dates` from one reading of the source, entering each in the ledger when done."""
     fill = _checked_jobs(tables, run_dates, strict)
-    labels = fill.labels() if len(run_dates) == 1 else materialize(fill.labels(), "increments")
+    labels = fill.labels()
+    if len(run_dates) > 1:
+        # In date order, the reading of one date skips the pages of all others.
+        labels = materialize(labels.sortWithinPartitions("run_date"), "increments")
     for run_date in run_dates:
         of_date = F.col("run_date") == F.lit(run_date)
         verdicts = fill.verdicts().where(of_date)
@@ -101,15 +105,15 @@ def export_catch_up(
     warehouse: Destination = None,
     first_run_date: date = defaults.RUN_DATE - timedelta(days=1),
     last_run_date: date = defaults.RUN_DATE,
-    dates_per_run: int = 1,
+    dates_per_run: int = 366,
     strict: bool = False,
 ) -> DataFrame:
     """Write the increments of all run dates in a range that aren't finished yet.
 
-    A run stops after `dates_per_run` dates, which share one reading of the source. The next run
-    starts from nothing but the ledger in the warehouse, exactly as it would in a new process:
-    finished dates are skipped and a half-written one is replaced. Returns the ledger's counts of
-    jobs, quarantined jobs, labels and distinct file names for each date.
+    Up to `dates_per_run` dates are filled in one pass over the source, and then committed one by
+    one. A run that was stopped starts again from nothing but the ledger in the warehouse: finished
+    dates are skipped and a half-written one is replaced. Returns the ledger's counts of jobs,
+    quarantined jobs, labels and distinct file names for each date.
     """
     if last_run_date < first_run_date or dates_per_run < 1:
         raise InvalidRequest("The range and each run must hold at least one date.")
@@ -119,5 +123,6 @@ def export_catch_up(
     for _ in range(0, n_days, dates_per_run):
         if run_dates := _unfinished(store, due)[:dates_per_run]:
             _log.info("Catching up %s", ", ".join(map(str, run_dates)))
-            _export_and_record(open_source(spark, source), store, run_dates, strict)
+            with held_source(spark, source) as tables:
+                _export_and_record(tables, store, run_dates, strict)
     return spark.read.schema(_LEDGER).parquet(*[store.path(_ledger_entry(day)) for day in due])

@@ -1,15 +1,25 @@
 """Where the annotation tables come from: a folder of Parquet tables or a live database."""
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import SparkSession
 
 from labelyard.session import JOIN_SETTINGS, set_unless_given
-from labelyard.sources.database import Database, DatabaseTables
+from labelyard.sources.database import Database, DatabaseTables, pinned
 from labelyard.sources.folder import FolderTables
 from labelyard.sources.tables import Tables
 
-__all__ = ["Database", "DatabaseTables", "FolderTables", "Source", "Tables", "open_source"]
+__all__ = [
+    "Database",
+    "DatabaseTables",
+    "FolderTables",
+    "Source",
+    "Tables",
+    "held_source",
+    "open_source",
+]
 
 Source = Tables | Database | str | os.PathLike
 
@@ -22,3 +32,14 @@ def open_source(spark: SparkSession, source: Source) -> Tables:
     if isinstance(source, Database):
         return DatabaseTables(spark, source)
     return FolderTables(spark, source)
+
+
+@contextmanager
+def held_source(spark: SparkSession, source: Source) -> Iterator[Tables]:
+    """Like `open_source`, for a job that is done reading when the block ends.
+
+    Exports read a table several times. A PostgreSQL database shows all these reads one state.
+    """
+    needs_pin = isinstance(source, Database) and source.can_pin and not source.snapshot_id
+    with pinned(spark, source) if needs_pin else nullcontext(source) as held:
+        yield open_source(spark, held)

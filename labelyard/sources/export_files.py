@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from labelyard.functions import csv_text
+from labelyard.operators.ordered import along
 from labelyard.storage.scratch import materialize
 
 # An export is a single file or a folder of part files.
 _EXPORT_NAME = r"/([^/]+\.csv)(?:/part-[^/]+)?\z"
 
+# A quote that stays open for more lines than this was cut, and the lines are read one by one.
+_MAX_RECORD_LINES = 10_000
 
-def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Return line_id, export_file and line of every `*.csv` directly inside `folder`.
 
-    line_id counts an export's lines from 0 and doesn't depend on how Spark splits the files.
-    """
+def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Return export_file, line and its `place` there, however Spark splits the files."""
     path, slot = F.col("_metadata.file_path"), F.col("slot")
     lines = spark.read.text(f"{folder}/*.csv", lineSep="\n").select(
         F.regexp_extract(path, _EXPORT_NAME, 1).alias("export_file"),
@@ -29,5 +31,51 @@ def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count("*").alias("n_lines"), F.max(slot).alias("last_slot"))
         .select("split", (so_far - 1 - F.col("last_slot")).alias("shift"))
     )
-    line_id = (slot + F.col("shift")).alias("line_id")
-    return lines.join(shifts, "split").select(line_id, "export_file", "line")
+    place = (slot + F.col("shift")).alias("place")
+    return lines.join(materialize(shifts, "shifts"), "split").select("export_file", place, "line")
+
+
+def _broken_records(lines: DataFrame) -> DataFrame:
+    """Return the records that have quoted line breaks, each with its `first` and `last` place.
+
+    Such a record runs from a line with an odd number of quotes to the next one. Lines are joined
+    only if that gives a sound record, so a cut line never swallows those after it.
+    """
+    line = F.col("line")
+    odd = lines.where(F.regexp_count(line, F.lit('"')) % 2 == 1)
+    following = {"last": "place", "last_line": "line"}
+    spans = (
+        along(["export_file"], "place")
+        .neighbours(odd, following=following)
+        .where(csv_text.opens_record(line) & csv_text.closes_record(F.col("last_line")))
+        .where(f"last - place < {_MAX_RECORD_LINES}")
+        .selectExpr("export_file", "place AS first", "last")
+        .withColumn("place", F.explode(F.sequence("first", "last")))
+    )
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("place", line)))["line"], "\n")
+    joined = spans.join(lines, ["export_file", "place"]).groupBy("export_file", "first", "last")
+    records = materialize(joined.agg(text.alias("line")).where(csv_text.is_record(line)), "records")
+    taken = records.selectExpr("export_file", "last AS first")
+    return records.join(taken, ["export_file", "first"], "left_anti")
+
+
+def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Return line_id, export_file and line of every `*.csv` directly inside `folder`.
+
+    A record with line breaks in its quotes is one line. The ids of an export rise from a 62-bit
+    checksum of its name and content. They are thus the same whenever it is read, and differ from
+    those of any other export, also of one that is later stored under the same name.
+    """
+    lines = _numbered_lines(spark, folder)
+    checksum = F.xxhash64("export_file", F.bit_xor(F.xxhash64("place", "line")))
+    first_id = F.shiftrightunsigned(checksum, 2).alias("first_id")
+    first_ids = lines.groupBy("export_file").agg(first_id)
+
+    records = _broken_records(lines)
+    parts = records.selectExpr("export_file", "explode(sequence(first, last)) AS place")
+    return (
+        lines.join(parts, ["export_file", "place"], "left_anti")
+        .union(records.select("export_file", "first", "line"))
+        .join(materialize(first_ids, "first-ids"), "export_file")
+        .selectExpr("first_id + place AS line_id", "export_file", "line")
+    )

@@ -21,13 +21,12 @@ class FolderTables(Tables):
 
     In place of the table `warehouse_lines`, the folder may hold the CSV exports themselves.
 
-    Spark reads a missing column as nulls. With `checked`, a table is refused instead, at the price
-    of a look at its files before it is read.
+    Spark would read a missing column as nulls, and a job might then replace a good output with an
+    empty one. Such a table is refused with `SchemaMismatch` instead.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | os.PathLike, checked: bool = False):
+    def __init__(self, spark: SparkSession, folder: str | os.PathLike):
         super().__init__(spark)
-        self.checked = checked
         self.folder = os.fspath(folder).rstrip("/")
         if files.read_note(spark, f"{self.folder}/{STATUS_FILE}") not in (None, COMPLETE):
             raise IncompleteSnapshot(f"The snapshot in {self.folder} was not finished.")
@@ -42,15 +41,21 @@ class FolderTables(Tables):
     def read(self, table: str) -> DataFrame:
         if table == "warehouse_lines" and not files.exists(self.spark, self._path(table)):
             return read_export_lines(self.spark, self.folder)
-        if self.checked:
+        rows = self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
+        self._check_columns(table)
+        return rows
+
+    def _check_columns(self, table: str) -> None:
+        stored = files.parquet_columns(self.spark, self._path(table))
+        if stored is not None and not set(SCHEMAS[table].names) <= set(stored):
             self.check_schemas(table)
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
 
     def stored_schema(self, table: str) -> StructType:
         return self.spark.read.parquet(self._path(table)).schema
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """Return `table` as a stream to which every file that lands in its folder adds rows."""
+        self._check_columns(table)
         reader = self.spark.readStream.schema(SCHEMAS[table])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -54,13 +54,11 @@ class CsvExport:
         return {**_DIALECT, "header": "true" if self.run_date else "false"}
 
     def publish(self, warehouse: Warehouse, numbered: DataFrame) -> None:
-        """Write labels that carry a row index in place of any earlier copy, and register them."""
-        (
-            numbered.select(F.col(ROW_INDEX).alias(""), *LABEL_COLUMNS)
-            .write.mode("overwrite")
-            .options(**self._options, emptyValue="", maxRecordsPerFile=_RECORDS_PER_FILE)
-            .csv(warehouse.path(self.folder))
-        )
+        """Write labels that carry a row index beside any earlier copy, then switch to them."""
+        records = numbered.select(F.col(ROW_INDEX).alias(""), *LABEL_COLUMNS)
+        options = {**self._options, "emptyValue": "", "maxRecordsPerFile": _RECORDS_PER_FILE}
+        with warehouse.switching(self.folder) as folder:
+            records.write.mode("overwrite").options(**options).csv(folder)
         _log.info("Wrote %s", warehouse.path(self.folder))
         self.register(warehouse)
 

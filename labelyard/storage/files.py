@@ -69,14 +69,51 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is still free."""
+    system, location = _locate(spark, path)
+    if exists(spark, new_path) or not system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Can't rename {path} to {new_path}.")
+
+
+def parquet_columns(spark: SparkSession, path: str) -> list[str] | None:
+    """Return the column names in the footer of a table's first file, None if it has no file.
+
+    Unlike Spark's own look at a table, this starts no job.
+    """
+    system, location = _locate(spark, path)
+    entries = system.listStatusIterator(location)
+    while entries.hasNext():
+        entry = entries.next()
+        if entry.getPath().getName().startswith(("_", ".")):
+            continue
+        if entry.isDirectory():
+            if names := parquet_columns(spark, entry.getPath().toString()):
+                return names
+            continue
+        parquet, settings = spark._jvm.org.apache.parquet.hadoop, spark._jsc.hadoopConfiguration()
+        footer = parquet.ParquetFileReader.readFooter(settings, entry)
+        fields = footer.getFileMetaData().getSchema()
+        return [fields.getFieldName(number) for number in range(fields.getFieldCount())]
+    return None
+
+
+def claim_folder(spark: SparkSession, folder: str) -> Callable[[], object] | None:
+    """Create `folder` and return a function that removes it; None if it was there already."""
+    system, location = _locate(spark, folder)
+    if system.exists(location):
+        return None
+    system.mkdirs(location)
+    return lambda: system.delete(location, True)
+
+
 def make_transient_folder(spark: SparkSession, folder: str) -> Callable[[], object]:
     """Create `folder`, which must be new, and have it removed when this application ends.
 
     Returns a function that removes it sooner.
     """
-    system, location = _locate(spark, folder)
-    if system.exists(location):
+    if (remove := claim_folder(spark, folder)) is None:
         raise FileExistsError(folder)
-    system.mkdirs(location)
+    system, location = _locate(spark, folder)
     system.deleteOnExit(location)
-    return lambda: system.delete(location, True)
+    return remove

@@ -3,7 +3,8 @@
 import hashlib
 import logging
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -58,6 +59,26 @@ class Warehouse:
         """Read the Parquet output `name`."""
         return self.spark.read.schema(schema).parquet(self.path(name))
 
+    @contextmanager
+    def switching(self, name: str) -> Iterator[str]:
+        """Yield the folder to overwrite with a new version of the output `name`.
+
+        A complete earlier version stays in place until the block has ended. The two then change
+        places, so that the one before the newest is found under `_previous/`.
+        """
+        spark, current, spare = self.spark, self.path(name), self.path(f"_previous/{name}")
+        aside = f"{spare}.aside"
+        if files.exists(spark, aside):
+            # An earlier run was stopped in the middle of the switch.
+            files.rename(spark, aside, spare if self.has(name) else current)
+        if not (self.is_complete(name) or files.is_file(spark, current)):
+            yield current
+            return
+        yield spare
+        for old_path, new_path in ((current, aside), (spare, current), (aside, spare)):
+            files.rename(spark, old_path, new_path)
+        spark.catalog.refreshByPath(current)
+
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the whole content of the Parquet output `name` and return what is stored."""
         return self._write(name, rows, partition_by, "overwrite")
@@ -75,9 +96,6 @@ class Warehouse:
     def _write(
         self, name: str, rows: DataFrame, partition_by: Sequence[str], mode: str
     ) -> DataFrame:
-        if partition_by:
-            # Rebalancing merges small partitions and splits large ones, so files come out even.
-            rows = rows.hint("rebalance", *partition_by)
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "static")
         writer.parquet(self.path(name), partitionBy=list(partition_by) or None)
         _log.info("Wrote %s", self.path(name))
@@ -102,12 +120,22 @@ class Warehouse:
             clauses.append(f"PARTITIONED BY ({', '.join(partition_by)})")
         clauses.append(f"LOCATION {sql_text(self.path(name))}")
 
-        self._create_database()
         files.make_folder(self.spark, self.path(name))
-        self.spark.sql(" ".join(clauses))
-        self.spark.catalog.refreshTable(full_name)
+        self.define(table, " ".join(clauses))
         return full_name
 
+    def define(self, table: str, *statements: str) -> None:
+        """Run the `statements` that create or alter one of this warehouse's tables."""
+        self._create_database()
+        for statement in statements:
+            self.spark.sql(statement)
+        self.spark.catalog.refreshTable(self.table_name(table))
+
+    @property
+    def has_hive_catalog(self) -> bool:
+        """Whether the session keeps its tables in a Hive metastore."""
+        return self.spark.conf.get("spark.sql.catalogImplementation") == "hive"
+
     def register_parquet(
         self, name: str, schema: StructType, partition_by: Sequence[str] = ()
     ) -> None:
