@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelyard import defaults
-from labelyard.operators.changes import arrival_batches, leaves_accepted
+from labelyard.operators.changes import leaves_accepted
 from labelyard.operators.corrected_fill import LABEL_TABLE_SCHEMA, label_table
 from labelyard.operators.jobs import jobs_with_task
 from labelyard.operators.narrowing import around_jobs
 from labelyard.plans.workflow.job_states import JobStates
-from labelyard.sources import Source, Tables, open_source
+from labelyard.sources import Source, Tables, held_source, open_source
 from labelyard.storage.scratch import materialize, releasing_scratch
 from labelyard.storage.versioned import VersionedTable
 from labelyard.storage.warehouse import Destination, Warehouse, open_warehouse
@@ -27,8 +27,9 @@ def label_table_build(
     It covers all projects and stages, with tracks filled by the corrected rules. It replaces the
     table `label_table`, which is divided by project.
     """
-    tables, store = open_source(spark, source), open_warehouse(spark, warehouse)
-    return store.publish("label_table", label_table(tables), partition_by=["project_id"])
+    store = open_warehouse(spark, warehouse)
+    with held_source(spark, source) as tables:
+        return store.publish("label_table", label_table(tables), partition_by=["project_id"])
 
 
 class AcceptedLabels:
@@ -87,7 +88,7 @@ def validated_table_upsert(
     tables, store = open_source(spark, source), open_warehouse(spark, warehouse)
     accepted = AcceptedLabels(tables, store)
     accepted.start()
-    for batch in arrival_batches(tables.changes, feed_cuts):
+    for batch in accepted.states.unread_batches(tables.changes, feed_cuts):
         accepted.merge(batch)
     store.register_view("accepted_labels", accepted.labels.sql())
     return accepted.labels.read()

@@ -1,9 +1,10 @@
 """A stored copy of the job table that follows the change feed."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from labelyard import defaults
 from labelyard.operators.changes import (
@@ -15,6 +16,8 @@ from labelyard.operators.changes import (
     newest,
 )
 from labelyard.sources import Source, open_source
+from labelyard.storage import files
+from labelyard.storage.scratch import materialize, releasing_scratch
 from labelyard.storage.versioned import VersionedTable
 from labelyard.storage.warehouse import Destination, Warehouse, open_warehouse
 
@@ -29,19 +32,38 @@ class JobStates:
     """
 
     def __init__(self, store: Warehouse, name: str):
-        self.table = VersionedTable(store, name, STATE_SCHEMA, ["job_id"])
+        self.table = VersionedTable(store, name, STATE_SCHEMA, ["job_id"], sorted_by="job_id")
+        self._bookmark = store.path(f"{name}/_LOGGED_UNTIL")
 
     def start(self, jobs: DataFrame) -> None:
         """Store the job table as the first version, unless there is one."""
         if self.table.latest_version() is None:
             self.table.write_full(0, as_states(jobs))
 
+    @releasing_scratch()
     def merge(self, changes: DataFrame) -> None:
-        """Write the jobs that `changes` touch. Batches may come in any order, and twice."""
-        arrived = newest(changes.select(*STATE_COLUMNS), "job_id")
-        known = self.table.read().join(arrived, "job_id", "left_semi")
-        winners = newest(known.unionByName(arrived), "job_id")
-        self.table.write_delta(self.table.latest_version() + 1, winners, keys=arrived)
+        """Write the jobs whose state `changes` alter. Batches may come in any order, and twice."""
+        arrived = materialize(newest(changes.select(*STATE_COLUMNS), "job_id"), "arrived")
+        known = self.table.read_matching(arrived).withColumn("is_known", F.lit(True))
+        # Of two equal changes the known one wins, since a null is the lesser value.
+        winners = newest(known.unionByName(arrived, allowMissingColumns=True), "job_id")
+        news = materialize(winners.where("is_known IS NULL"), "new-states")
+        if not news.isEmpty():
+            self.table.write_delta(self.table.next_version(), news, keys=news)
+
+    def unread_batches(self, feed: DataFrame, cuts: Sequence[datetime]) -> Iterator[DataFrame]:
+        """Yield the `arrival_batches` of what the feed has logged since it was last read.
+
+        The bookmark moves on once the caller is done with a batch, and reaches the feed's scan as a
+        filter. Its own instant is read again, because more may have been logged at it.
+        """
+        if micros := files.read_note(feed.sparkSession, self._bookmark):
+            feed = feed.where(F.col("logged_at") >= F.timestamp_micros(F.lit(int(micros))))
+        for batch in arrival_batches(feed, cuts):
+            (micros,) = batch.select(F.unix_micros(F.max("logged_at"))).first()
+            if micros is not None:
+                yield batch
+                files.write_note(feed.sparkSession, self._bookmark, str(micros))
 
     def jobs(self) -> DataFrame:
         """Return the jobs that exist now: job_id, segment_id, stage, updated_date."""
@@ -63,11 +85,12 @@ def job_state_merge(
 
     The feed is applied in batches, cut by arrival time at `feed_cuts`. For each job the latest
     change wins, so late, repeated and deleting changes are safe and a lost insert does no harm.
+    A run reads only what was logged since the last, and writes only the jobs that this changes.
     """
     tables = open_source(spark, source)
     states = JobStates(open_warehouse(spark, warehouse), "job_states")
     states.start(tables.jobs)
-    for batch in arrival_batches(tables.changes, feed_cuts):
+    for batch in states.unread_batches(tables.changes, feed_cuts):
         states.merge(batch)
     states.register("job_states")
     return states.jobs()

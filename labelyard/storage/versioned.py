@@ -1,9 +1,11 @@
 """A Parquet table that is updated key by key without rewriting the rows that stay."""
 
+import operator
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,7 +13,19 @@ from labelyard.operators.relations import empty_table
 from labelyard.storage import files
 from labelyard.storage.warehouse import Warehouse, sql_name
 
-_VERSION_FOLDER = re.compile(r"(\d{10})-(full|delta)")
+_VERSION_FOLDER = re.compile(r"(\d{10})-(full|delta|keys)")
+
+# The most ranges of keys that a read hands to the Parquet scan.
+_MAX_KEY_RANGES = 32
+
+
+def _key_ranges(keys: DataFrame, key: str) -> list[tuple]:
+    """Cover the values of `key` with a bounded number of ranges, as tightly as that allows."""
+    values = keys.select(key).distinct()
+    if len(few := values.take(_MAX_KEY_RANGES + 1)) <= _MAX_KEY_RANGES:
+        return [(value, value) for (value,) in few]
+    ranges = values.repartitionByRange(_MAX_KEY_RANGES, key).groupBy(F.spark_partition_id())
+    return [row[1:] for row in ranges.agg(F.min(key), F.max(key)).collect()]
 
 
 class VersionedTable:
@@ -22,6 +36,9 @@ class VersionedTable:
     committed, so a stop never shows half an update, and writing a version again replaces it. After
     `max_deltas` deltas the next version is written in full, which keeps reads cheap. Folders before
     the newest full version are no longer read and may be expired.
+
+    Rows are stored in the order of the column `sorted_by`, if given, so that `read_matching` skips
+    the files and pages that hold other values.
     """
 
     def __init__(
@@ -31,6 +48,7 @@ class VersionedTable:
         schema: str,
         keys: Sequence[str] = (),
         max_deltas: int = 64,
+        sorted_by: str | None = None,
     ):
         self.warehouse = warehouse
         self.name = name
@@ -38,31 +56,49 @@ class VersionedTable:
         self.columns = StructType.fromDDL(schema).names
         self.keys = list(keys)
         self.max_deltas = max_deltas
+        self.sorted_by = sorted_by
+        self._removals: dict[str, Callable[[], object]] = {}
 
     def latest_version(self) -> int | None:
         """Return the number of the newest committed version, None for a table never written."""
         return max(self._chain(None), default=None)
 
+    def next_version(self) -> int:
+        """Return the number that follows `latest_version`, 0 for a table never written."""
+        return max(self._chain(None), default=-1) + 1
+
     def read(self, version: int | None = None) -> DataFrame:
         """Return the table as of `version`, by default as it is now. It starts out empty."""
+        return self._read(version, F.lit(True))
+
+    def read_matching(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """Like `read`, for just the rows whose `sorted_by` value is among those of `wanted`."""
+        key = self.sorted_by
+        if not self._chain(version):
+            return self.read(version)
+        in_ranges = [F.col(key).between(*ends) for ends in _key_ranges(wanted, key)]
+        rows = self._read(version, reduce(operator.or_, in_ranges, F.lit(False)))
+        return rows.join(wanted.select(key), key, "left_semi").select(*self.columns)
+
+    def _read(self, version: int | None, condition: Column) -> DataFrame:
         spark, (row_folders, key_folders) = self.warehouse.spark, self._folders(version)
         if not row_folders:
             return empty_table(spark, self.schema)
         reader = spark.read.schema(f"{self.schema}, _version bigint")
-        rows = reader.parquet(*map(self._path, row_folders))
+        rows = reader.parquet(*map(self._path, row_folders)).where(condition)
         if not key_folders:
             return rows.select(*self.columns)
-        keys = reader.parquet(*map(self._path, key_folders))
+        keys = reader.parquet(*map(self._path, key_folders)).where(condition)
         return spark.sql(self._query("{rows}", "{keys}"), rows=rows, keys=keys)
 
-    def sql(self) -> str:
-        """Return a query for the table as it is now, which a catalog view can show to anyone."""
+    def sql(self, version: int | None = None) -> str:
+        """Return a query for what `read` gives, which a catalog view can show to anyone."""
 
         def relation(folders: list[str]) -> str:
             pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
             return f"parquet.{sql_name(self._path(pattern))}"
 
-        return self._query(*[relation(folders) for folders in self._folders(None) if folders])
+        return self._query(*[relation(folders) for folders in self._folders(version) if folders])
 
     def write_full(self, version: int, rows: DataFrame) -> None:
         """Store `rows` as the whole table."""
@@ -83,9 +119,33 @@ class VersionedTable:
                 self._store(version, "keys", keys.select(*self.keys))
             self._store(version, "delta", rows)
 
+    def expire(self, keep: int = 8) -> list[str]:
+        """Remove the folders made through this object that the last `keep` versions don't need.
+
+        Returns the paths of those that are superseded too but come from earlier runs. They are left
+        to the warehouse's retention policy.
+        """
+        oldest_needed = min(self._chain(self.next_version() - max(keep, 1)), default=0)
+        left = []
+        for folder in files.list_names(self.warehouse.spark, self.warehouse.path(self.name)):
+            if (match := _VERSION_FOLDER.fullmatch(folder)) and int(match[1]) < oldest_needed:
+                if folder in self._removals:
+                    self._removals.pop(folder)()
+                else:
+                    left.append(self._path(folder))
+        return left
+
     def _store(self, version: int, part: str, rows: DataFrame) -> None:
+        folder = f"{version:010d}-{part}"
+        if self.sorted_by:
+            if part == "full":
+                # The hash lets the rows of one very frequent value fill several ranges.
+                rows = rows.repartitionByRange(self.sorted_by, F.xxhash64(*self.columns))
+            rows = rows.sortWithinPartitions(self.sorted_by)
+        if remove := files.claim_folder(self.warehouse.spark, self._path(folder)):
+            self._removals[folder] = remove
         stamped = rows.withColumn("_version", F.lit(version).cast("bigint"))
-        self.warehouse.replace(f"{self.name}/{version:010d}-{part}", stamped)
+        self.warehouse.replace(f"{self.name}/{folder}", stamped)
 
     def _path(self, folder: str) -> str:
         return self.warehouse.path(f"{self.name}/{folder}")
@@ -111,7 +171,7 @@ class VersionedTable:
         folders = files.list_names(self.warehouse.spark, self.warehouse.path(self.name))
         for folder in reversed(folders):
             match = _VERSION_FOLDER.fullmatch(folder)
-            if not match or (version is not None and int(match[1]) > version):
+            if not match or match[2] == "keys" or (version is not None and int(match[1]) > version):
                 continue
             if self.warehouse.is_complete(f"{self.name}/{folder}"):
                 chain[int(match[1])] = folder

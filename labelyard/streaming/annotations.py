@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from labelyard import defaults
 from labelyard.operators.corrected_fill import CorrectedFill
 from labelyard.operators.images import on_images
-from labelyard.operators.jobs import project_jobs
+from labelyard.operators.jobs import jobs_with_segment, project_jobs
+from labelyard.operators.relations import empty_table
 from labelyard.sources import FolderTables, Source
+from labelyard.storage.scratch import materialize, releasing_scratch
 from labelyard.storage.warehouse import Destination
 from labelyard.streaming.runner import CATCH_UP, Pace, StreamJob
 
@@ -64,32 +66,62 @@ def _bounded_by(spans: DataFrame, keyframes: DataFrame) -> DataFrame:
     return bounded.drop("frame").distinct()
 
 
+class _FilledTracks:
+    """The stored state of `stream_track_fill`.
+
+    Intervals are always worked out from all `received` keyframes of their track, so doing a step
+    again after a stop stores the same rows again.
+    """
+
+    def __init__(self, job: StreamJob):
+        self.job = job
+        self.received = job.table("keyframes", _KEYFRAMES, sorted_by="track_id")
+        self.filled = job.table("filled", _FILLED, ["track_id", "key_frame"])
+        self.waiting = job.table("waiting_tracks", "track_id bigint")
+
+    @releasing_scratch()
+    def absorb(self, batch: DataFrame, number: int) -> None:
+        """Store a batch of keyframes and fill what it changes."""
+        arrived = materialize(batch.select(*self.received.columns), "arrived")
+        self.received.write_delta(number, arrived)
+        self.refill(arrived, is_first=number == 0)
+
+    @releasing_scratch()
+    def refill(self, arrived: DataFrame, is_first: bool = False) -> None:
+        """Fill the intervals around `arrived`, and all of the waiting tracks that are known now."""
+        tables = FolderTables(self.job.store.spark, self.job.tables.folder)
+        known = tables.tracks.join(jobs_with_segment(tables), "job_id")
+        waiting = self.waiting.read().withColumn("waited", F.lit(True))
+        tracks = waiting.union(arrived.select("track_id", F.lit(False)))
+        tracks = tracks.groupBy("track_id").agg(F.bool_or("waited").alias("waited"))
+        tracks = materialize(tracks.join(known, "track_id", "left"), "touched-tracks")
+        ready = tracks.where("job_id IS NOT NULL")
+        if is_first or not ready.isEmpty():
+            corrected = CorrectedFill.of(tables, ready.dropDuplicates(["job_id"]))
+            keyframes = arrived if is_first else self.received.read_matching(ready)
+            spans = materialize(corrected.track_spans(keyframes), "spans")
+            if not is_first:
+                overdue = spans.join(ready.where("waited"), "track_id", "left_semi")
+                spans = _bounded_by(spans, arrived).unionByName(overdue).distinct()
+            intervals = spans.withColumnRenamed("first_frame", "key_frame")
+            self.filled.write_delta(self.filled.next_version(), corrected.fill(spans), intervals)
+        self.waiting.write_full(self.waiting.next_version(), tracks.where("job_id IS NULL"))
+        self.job.show(self.filled)
+
+
 def stream_track_fill(
     spark: SparkSession, source: Source, warehouse: Destination = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep a stored `track_fill_intended` current while keyframes arrive late and out of order.
 
     A new keyframe changes at most two intervals of its track: the one that it opens and the one
-    that it cuts short. Only those are filled again. Tracks and jobs are taken as they were when
-    the job started. Returns the stored table.
+    that it cuts short. Only those are filled again, and only their tracks' keyframes are read.
+    Keyframes whose track, job or segment isn't there yet are filled by the first batch or start of
+    the job that finds it. Returns the stored table.
     """
     job = StreamJob(spark, "track_fill", source, warehouse, pace)
-    corrected = CorrectedFill.of(job.tables)
-    received = job.table("keyframes", _KEYFRAMES)
-    filled = job.table("filled", _FILLED, ["track_id", "key_frame"])
-
-    def absorb(batch: DataFrame, number: int) -> None:
-        received.write_delta(number, batch)
-        if number == 0:
-            changed = corrected.track_spans(received.read(number))
-        else:
-            touched = job.keep("touched_tracks", batch.select("track_id").distinct())
-            keyframes = received.read(number).join(touched, "track_id", "left_semi")
-            changed = _bounded_by(corrected.track_spans(keyframes), batch)
-        changed = job.keep("changed_intervals", changed)
-        intervals = changed.withColumnRenamed("first_frame", "key_frame")
-        filled.write_delta(number, corrected.fill(changed), keys=intervals)
-        job.show(filled)
-
-    job.run(job.stream("engine_trackedshape").writeStream.foreachBatch(absorb))
-    return filled.read()
+    state = _FilledTracks(job)
+    if not state.waiting.read().isEmpty():
+        state.refill(empty_table(spark, _KEYFRAMES))
+    job.run(job.stream("engine_trackedshape").writeStream.foreachBatch(state.absorb))
+    return state.filled.read()

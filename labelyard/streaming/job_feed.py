@@ -5,7 +5,7 @@ however long after the original it arrives. Their state therefore grows with the
 bytes per job or change, and is kept on disk in RocksDB unless the session names another store.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labelyard.functions.dates import (
@@ -29,6 +29,7 @@ _LATE_AFTER_MICROS = HOUR_MICROS
 _SESSION_GAP_MICROS = 30 * MINUTE_MICROS
 
 _STAGE_COUNTS = "day date, stage string, n_changes bigint, n_late bigint"
+_SHARES = "job_id bigint, class string, n_shapes bigint"
 _SESSIONS = "job_id bigint, started_at timestamp, ended_at timestamp, n_changes bigint"
 
 
@@ -75,7 +76,7 @@ def stream_accepted_counts(
         .agg(F.count("*").alias("n_shapes")),
         "job-classes",
     )
-    shares = job.table("shares", "job_id bigint, class string, n_shapes bigint", ["job_id"])
+    shares = job.table("shares", _SHARES, ["job_id"], sorted_by="job_id")
     counts = job.table("counts", "class string, n_shapes bigint, n_jobs bigint")
 
     def signed(job_shares: DataFrame, sign: int) -> DataFrame:
@@ -85,7 +86,7 @@ def stream_accepted_counts(
     def absorb(batch: DataFrame, number: int) -> None:
         touched = job.keep("touched_jobs", batch)
         added = shapes_per_job.join(touched.where("accepted"), "job_id", "left_semi")
-        withdrawn = shares.read(number - 1).join(touched, "job_id", "left_semi")
+        withdrawn = shares.read_matching(touched, number - 1)
         shares.write_delta(number, added, keys=touched)
         counts.write_full(
             number,
@@ -120,16 +121,34 @@ def _fused(stretches: DataFrame) -> DataFrame:
     )
 
 
+def _within_reach(sessions: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Return the sessions that one of their job's new stretches overlaps or continues."""
+
+    def hours(reach: int) -> Column:
+        ends = (("started_at", -reach), ("ended_at", reach))
+        shifted = [F.timestamp_micros(F.unix_micros(end) + shift) for end, shift in ends]
+        return F.explode(F.sequence(*[period_number(end, HOUR_MICROS) for end in shifted]))
+
+    old = sessions.withColumn("hour", hours(0)).alias("old")
+    new = stretches.withColumn("hour", hours(_SESSION_GAP_MICROS)).alias("new")
+    pause = micros_between(
+        F.least("old.ended_at", "new.ended_at"), F.greatest("old.started_at", "new.started_at")
+    )
+    meet = F.expr("old.job_id = new.job_id AND old.hour = new.hour"), pause <= _SESSION_GAP_MICROS
+    return old.join(new, list(meet), "left_semi").drop("hour").distinct()
+
+
 def stream_work_sessions(
     spark: SparkSession, source: Source, warehouse: Destination = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Group each job's saves into working sessions as they arrive, to measure time spent on it.
 
-    A pause of more than 30 minutes ends a session, and a late change may fuse two. Returns the
-    stored sessions, open ones included.
+    A pause of more than 30 minutes ends a session, and a late change may fuse two. A batch reads
+    only its own jobs' sessions, and rewrites only those next to its saves. Returns the stored
+    sessions, open ones included.
     """
     job = StreamJob(spark, "work_sessions", source, warehouse, pace)
-    sessions = job.table("sessions", _SESSIONS, ["job_id"])
+    sessions = job.table("sessions", _SESSIONS, ["job_id", "started_at"], sorted_by="job_id")
     half_hour = period_number(F.col("updated_date"), _SESSION_GAP_MICROS).alias("half_hour")
 
     def absorb(batch: DataFrame, number: int) -> None:
@@ -143,9 +162,8 @@ def stream_work_sessions(
                 F.count("*").alias("n_changes"),
             ),
         ).drop("half_hour")
-        known = sessions.read(number - 1).join(stretches, "job_id", "left_semi")
-        touched = stretches.select("job_id").distinct()
-        sessions.write_delta(number, _fused(known.unionByName(stretches)), keys=touched)
+        near = _within_reach(sessions.read_matching(stretches, number - 1), stretches)
+        sessions.write_delta(number, _fused(near.unionByName(stretches)), keys=near)
         job.show(sessions)
 
     job.run(_distinct_changes(job, "job_id", "updated_date").writeStream.foreachBatch(absorb))

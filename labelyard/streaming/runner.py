@@ -50,18 +50,25 @@ class StreamJob:
         self.name = name
         self.folder = f"streams/{name}"
         self.pace = pace
+        self._stored: list[VersionedTable] = []
 
     def stream(self, table: str) -> DataFrame:
         """Return the source table `table` as a stream."""
         return self.tables.stream(table, self.pace.files_per_batch)
 
-    def table(self, name: str, schema: str, keys: Sequence[str] = ()) -> VersionedTable:
-        """Return one of the job's stored tables, whose versions are batch numbers."""
-        return VersionedTable(self.store, f"{self.folder}/{name}", schema, keys)
+    def table(
+        self, name: str, schema: str, keys: Sequence[str] = (), sorted_by: str | None = None
+    ) -> VersionedTable:
+        """Return one of the job's stored tables."""
+        folder = f"{self.folder}/{name}"
+        self._stored.append(VersionedTable(self.store, folder, schema, keys, sorted_by=sorted_by))
+        return self._stored[-1]
 
     def show(self, table: VersionedTable) -> None:
-        """Point the catalog view `live_<name>` at the newest version of `table`."""
+        """Point the catalog view `live_<name>` at `table` as it is now, and expire old versions."""
         self.store.register_view(f"live_{self.name}", table.sql())
+        for each in self._stored:
+            each.expire()
 
     def keep(self, name: str, rows: DataFrame) -> DataFrame:
         """Store `rows` in the job's folder, in place of what had that name, and return them."""

@@ -8,9 +8,10 @@ from labelyard.plans.labels.table import AcceptedLabels
 from labelyard.plans.workflow.job_states import JobStates
 from labelyard.sources import open_source
 from labelyard.storage.versioned import VersionedTable
-from tests.comparison import assert_same, defined_result, rows_of
+from tests.comparison import assert_same, defined_result, plan_of, rows_of
 from tests.interruptions import stopped_at
 from tests.sources import as_arrow, may
+from tests.steps import plans_of
 
 
 @pytest.fixture
@@ -47,6 +48,34 @@ def test_an_uncommitted_version_is_not_read(spark, table, root):
     assert table.latest_version() == 0 and content(table) == [(0, 0)]
 
 
+def test_superseded_versions_expire_only_if_this_run_made_them(spark, store, table, root):
+    VersionedTable(store, "table", table.schema).write_full(0, pairs(spark, range(1), 0))
+    for version in range(1, 5):
+        table.write_delta(version, rows := pairs(spark, range(version), version), keys=rows)
+    assert table.expire(keep=3) == [] and content(table, 2) == [(0, 2), (1, 2)]
+    assert table.expire(keep=2) == [store.path("table/0000000000-full")]
+    assert {int(path.name[:10]) for path in (root / "table").iterdir()} == {0, 3, 4}
+    assert content(table) == [(key, 4) for key in range(4)]
+
+
+@pytest.mark.parametrize("wanted", [range(7, 9), range(500, 900)])
+def test_a_few_keys_are_read_by_range(spark, store, wanted):
+    table = VersionedTable(store, "table", "key bigint, value bigint", ["key"], sorted_by="key")
+    table.write_full(0, pairs(spark, range(5000), 0))
+    table.write_delta(1, pairs(spark, range(8), 1), keys=pairs(spark, range(8), 1))
+    found = table.read_matching(pairs(spark, wanted, 9))
+    assert sorted(rows_of(found)) == [(key, int(key < 8)) for key in wanted]
+    assert f"GreaterThanOrEqual(key,{wanted.start})" in plan_of(found)
+
+
+@pytest.mark.parametrize("job", [plans.job_state_merge, plans.validated_table_upsert])
+def test_a_rerun_without_news_writes_nothing(spark, messy, store, root, job):
+    job(spark, messy, store)
+    written = set(root.rglob("part-*"))
+    assert "GreaterThanOrEqual(logged_at" in plans_of(job, spark, messy, store, feed_cuts=[])
+    assert set(root.rglob("part-*")) == written
+
+
 def test_job_states_ignore_the_order_and_repetition_of_batches(spark, messy, store):
     tables, states = open_source(spark, messy), JobStates(store, "job_states")
     early, middle, late = arrival_batches(tables.changes, [may(27), may(29)])

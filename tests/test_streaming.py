@@ -75,6 +75,18 @@ def test_a_late_keyframe_withdraws_rows(spark, store, tmp_path):
     assert frames_after((2, 1, 1, True, "A")) == [0]
 
 
+def test_a_keyframe_is_filled_once_its_track_has_arrived(spark, store, tmp_path):
+    feed = Feed(tmp_path / "source", "engine_trackedshape", tidy_rows())
+    feed.deliver([(1, 1, 0, False, "A"), (2, 2, 1, False, "B")])
+    assert streaming.stream_track_fill(spark, feed.folder, store).count() == 3
+
+    tracks = as_arrow("engine_labeledtrack", [(1, 1, 2), (2, 2, 2)])
+    pq.write_table(tracks, feed.folder / "engine_labeledtrack.parquet")
+    filled = streaming.stream_track_fill(spark, feed.folder, store)
+    assert_same(filled, defined_result("stream_track_fill", feed.folder))
+    assert spark.read.parquet(store.path("streams/track_fill/filled/0000000001-delta")).count() == 2
+
+
 def test_a_late_save_fuses_two_sessions(spark, store, tmp_path):
     feed = Feed(tmp_path / "source", "job_changes", {})
 
@@ -85,6 +97,9 @@ def test_a_late_save_fuses_two_sessions(spark, store, tmp_path):
 
     assert sessions_after(0, 60) == [(1, may(1), may(1), 1), (1, may(1, 1), may(1, 1), 1)]
     assert sessions_after(30, 60) == [(1, may(1), may(1, 1), 3)]
+    assert sessions_after(91) == [(1, may(1), may(1, 1), 3), (1, may(1, 1, 31), may(1, 1, 31), 1)]
+    rewritten = store.path("streams/work_sessions/sessions/0000000002-delta")
+    assert spark.read.parquet(rewritten).count() == 1
 
 
 def test_a_repeated_batch_stores_each_line_once(spark, store, tmp_path):
