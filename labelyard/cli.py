@@ -1,6 +1,7 @@
 """The command line: `python -m labelyard JOB --source FOLDER [options]`."""
 
 import argparse
+import csv
 import inspect
 import json
 import logging
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from labelyard import plans, streaming
 from labelyard.errors import LabelyardError
 from labelyard.session import build_session
-from labelyard.sources import Database, FolderTables, Source
+from labelyard.sources import Database, Source
 from labelyard.storage.warehouse import Warehouse
 from labelyard.streaming.runner import Pace
 
@@ -43,6 +44,13 @@ _OPTIONS = {
     "strict": {"action": "store_true", "help": "stop at a faulty job instead of setting it aside"},
     "job_id": {"type": int, "help": "job to take, by default the one with the most shapes"},
     "feed_cuts": {"type": _instant, "nargs": "*", "metavar": "TIME", "help": "where batches end"},
+    "refresh_to": {
+        "type": lambda text: None if text == "latest" else _instant(text),
+        "nargs": "+",
+        "required": True,
+        "metavar": "TIME",
+        "help": "instants to refresh to in turn, or `latest`",
+    },
     "max_attempts": {"type": int, "help": "copies to make before giving up"},
     "top": {"type": int, "help": "images to list per project"},
     "n_clusters": {"type": int, "help": "box sizes to learn"},
@@ -66,7 +74,12 @@ def _add_job(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) ->
         if name in parameters:
             flag = f"--{name.replace('_', '-')}"
             parser.add_argument(flag, default=parameters[name].default, **option)
-    parser.add_argument("--output", help="new folder for the returned rows; else some are shown")
+    if "out" in parameters:
+        parser.set_defaults(out=sys.stdout, output=None, preview=None)
+        return
+    rows = parser.add_mutually_exclusive_group()
+    rows.add_argument("--output", help="write the returned rows to this new Parquet folder")
+    rows.add_argument("--preview", type=int, metavar="N", help="show N returned rows as a table")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -78,24 +91,34 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _source(spark: SparkSession, given: argparse.Namespace) -> Source:
+def _source(given: argparse.Namespace) -> Source:
     if not given.source.startswith("jdbc:"):
-        return FolderTables(spark, given.source, checked=True)
+        return given.source
     fields = json.loads(given.connection.read_text()) if given.connection else {}
     return Database(given.source, **fields)
 
 
 def _run(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
-    options = {name: getattr(given, name) for name in _OPTIONS if name in given}
+    options = {name: getattr(given, name) for name in (*_OPTIONS, "out") if name in given}
     if "warehouse" in given:
         options["warehouse"] = Warehouse(spark, given.warehouse, given.database)
     if "interval" in given:
         options["pace"] = Pace(given.files_per_batch, given.interval)
-    return JOBS[given.job](spark, _source(spark, given), **options)
+    return JOBS[given.job](spark, _source(given), **options)
+
+
+def _print_csv(result: DataFrame) -> None:
+    """Print every row whole, holding one partition at a time."""
+    writer = csv.writer(sys.stdout, lineterminator="\n")
+    writer.writerow(result.columns)
+    writer.writerows(result.toLocalIterator(prefetchPartitions=True))
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the job that `arguments` name and return the exit status."""
+    """Run the job that `arguments` name and return the exit status.
+
+    A job that has no warehouse to write to prints all its rows, unless an option says otherwise.
+    """
     given = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s labelyard: %(message)s")
     _log.setLevel(logging.INFO)
@@ -108,7 +131,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 1
     if given.output:
         result.write.parquet(given.output)
-    else:
-        result.show(truncate=60)
+    elif given.preview is not None:
+        result.show(given.preview, truncate=False)
+    elif "warehouse" not in given and "out" not in given:
+        _print_csv(result)
     _log.info("Finished %s", given.job)
     return 0

@@ -10,3 +10,6 @@ RUN_DATE = date(2024, 5, 28)
 
 # Arrival times at which the job change feed is cut into batches.
 FEED_CUTS = (datetime(2024, 6, 2, tzinfo=UTC),)
+
+# Instants to which the label table is refreshed in turn. None stands for the newest commit.
+REFRESH_INSTANTS = (datetime(2024, 6, 2, tzinfo=UTC), None)

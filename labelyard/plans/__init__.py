@@ -34,11 +34,13 @@ from labelyard.plans.exports.listings import (
     job_selection,
     keyframe_listing,
     label_union,
+    listing_print,
     shape_labels,
     single_job_labels,
 )
 from labelyard.plans.exports.quarantine import job_integrity
 from labelyard.plans.exports.snapshot import database_live_extract, source_snapshot
+from labelyard.plans.exports.text_tables import warehouse_text_tables
 from labelyard.plans.geometry.agreement import overlap_agreement
 from labelyard.plans.geometry.boxes import shape_boxes, stale_carry_spans, track_interpolation
 from labelyard.plans.geometry.merging import overlap_merged_export
@@ -50,6 +52,7 @@ from labelyard.plans.labels.coverage import (
     unlabelled_frame_runs,
 )
 from labelyard.plans.labels.images import busiest_images, image_label_sets
+from labelyard.plans.labels.refresh import label_table_refresh
 from labelyard.plans.labels.table import label_table_build, validated_table_upsert
 from labelyard.plans.models.classes import class_from_geometry
 from labelyard.plans.models.rework import job_rework_risk
@@ -120,7 +123,9 @@ __all__ = [
     "keyframe_listing",
     "keyframe_roles",
     "label_table_build",
+    "label_table_refresh",
     "label_union",
+    "listing_print",
     "missed_increment_changes",
     "orphan_rows",
     "overlap_agreement",
@@ -151,4 +156,5 @@ __all__ = [
     "warehouse_day_diff",
     "warehouse_label_history",
     "warehouse_load",
+    "warehouse_text_tables",
 ]

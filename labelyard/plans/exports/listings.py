@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 from datetime import date
+from typing import TextIO
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelyard import defaults
+from labelyard.functions.escapes import python_literal
 from labelyard.operators.annotations import annotations_of, resolved, shapes_of
 from labelyard.operators.jobs import (
     all_jobs,
@@ -18,7 +20,8 @@ from labelyard.operators.jobs import (
 )
 from labelyard.operators.legacy_fill import LegacyFill
 from labelyard.operators.narrowing import around_job
-from labelyard.sources import Source, Tables, open_source
+from labelyard.operators.numbering import number_in_order
+from labelyard.sources import Source, Tables, held_source, open_source
 
 
 def job_selection(
@@ -55,6 +58,11 @@ def shape_labels(
     return shapes.select("job_id", "path", "name", "points")
 
 
+def _drawn_by_hand(tables: Tables, run_date: date) -> DataFrame:
+    jobs = jobs_with_task(tables).where(is_accepted() & updated_by(run_date))
+    return resolved(annotations_of(jobs, tables), tables)
+
+
 def keyframe_listing(
     spark: SparkSession, source: Source, run_date: date = defaults.RUN_DATE
 ) -> DataFrame:
@@ -63,9 +71,31 @@ def keyframe_listing(
     These are the static shapes and the raw keyframes. Tracks aren't filled and nothing is dropped
     for being outside the picture, on a deleted frame or beyond the segment.
     """
-    tables = open_source(spark, source)
-    jobs = jobs_with_task(tables).where(is_accepted() & updated_by(run_date))
-    return resolved(annotations_of(jobs, tables), tables).select("kind", "path", "name", "points")
+    drawn = _drawn_by_hand(open_source(spark, source), run_date)
+    return drawn.select("kind", "path", "name", "points")
+
+
+def listing_print(
+    spark: SparkSession,
+    source: Source,
+    run_date: date = defaults.RUN_DATE,
+    out: TextIO | None = None,
+) -> DataFrame:
+    """Print the whole `keyframe_listing` job by job, in lines like `('a.jpg', None, '1,2,3,4')`.
+
+    A job's shapes come before its keyframes. The numbered lines are returned and, if `out` is
+    given, written to it one partition at a time. The command writes them to standard output.
+    """
+    shown = [python_literal(F.col(name)) for name in ("path", "name", "points")]
+    line = F.concat(F.lit("("), F.concat_ws(", ", *shown), F.lit(")")).alias("line")
+    order = ["job_id", "kind", "row_id", "image_id"]
+    with held_source(spark, source) as tables:
+        drawn = _drawn_by_hand(tables, run_date).select(*order, line)
+        rows = number_in_order(drawn, order, "place")
+    lines = rows.selectExpr("place + 1 AS line_no", "job_id", "kind", "line")
+    if out is not None:
+        out.writelines(f"{text}\n" for (text,) in lines.select("line").toLocalIterator(True))
+    return lines
 
 
 def label_union(

@@ -1,5 +1,7 @@
 """The command line."""
 
+import csv
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -36,6 +38,22 @@ def test_a_listing_is_shown(tidy, capsys):
     assert "1/1.png" in printed and "3/0.png" not in printed
 
 
+def test_a_long_listing_is_printed_whole_unless_a_preview_is_asked_for(tmp_path, capsys):
+    outlines = [",".join(map(str, range(number, number + 60))) for number in range(50)]
+    shapes = [(number, 1, 1, 0, points) for number, points in enumerate(outlines)]
+    source = write_source(tmp_path, **tidy_rows() | {"engine_labeledshape": shapes})
+    options = ["--source", source, "--run-date", "2024-05-26"]
+
+    run("keyframe_listing", *options)
+    records = csv.DictReader(capsys.readouterr().out.splitlines())
+    assert sorted(record["points"] for record in records) == sorted([*outlines, "0,0,5,5"])
+    run("listing_print", *options)
+    rows = [("1/0.png", "car", points) for points in outlines] + [("1/1.png", "dog", "0,0,5,5")]
+    assert capsys.readouterr().out.splitlines() == list(map(repr, rows))
+    run("keyframe_listing", *options, "--preview", 2)
+    assert capsys.readouterr().out.count(".png") == 2
+
+
 def test_a_refusal_is_a_message_and_a_status(tidy, root, capsys):
     assert run("export_all", "--source", tidy, "--warehouse", root, "--strict") == 1
     assert "null_deleted_frames" in capsys.readouterr().err

@@ -6,15 +6,17 @@ from collections import Counter
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from labelyard import plans
-from labelyard.errors import FaultyJobs
-from labelyard.storage.csv_export import CsvExport
+from labelyard.errors import FaultyJobs, SchemaMismatch
+from labelyard.storage import files
+from labelyard.storage.csv_export import ALL_LABELS_EXPORT, CsvExport
 from labelyard.storage.warehouse import Warehouse
 from tests.comparison import defined_result, rows_of
 from tests.interruptions import stopped_at
-from tests.sources import tidy_rows, write_source
+from tests.sources import AWKWARD_TEXT, tidy_rows, write_source
 
 MAY_27, MAY_28 = date(2024, 5, 27), date(2024, 5, 28)
 HEADER = ["", "file_name", "class", "points"]
@@ -204,3 +206,65 @@ def test_exports_load_back_straight_from_the_warehouse_folder(spark, tidy, store
     assert rows_of(loaded.select("file_name", "class", "points", "export_date")) == Counter(
         [("old.png", "car", "1,2,3,4", None), *[(*label, MAY_28) for label in ACCEPTED]]
     )
+
+
+def test_a_replaced_file_is_loaded_whole_under_new_ids(spark, store, tmp_path):
+    # Made-up exports. The dated one has two cut lines around a record with line breaks.
+    (tmp_path / "validated_20240101.csv").write_text(
+        '0,a,car,"1\n1,"two\n""odd""\nlines",car,"1,2"\n2,b,car,"1\n3,c,car,1\n'
+    )
+    for names in (["old0", "old1"], ["new0", "new1", "new2"], ["new0", "new1", "new2"]):
+        lines = [f"{index},{name},car,1\n" for index, name in enumerate(names)]
+        (tmp_path / "all_labels.csv").write_text("".join(lines))
+        loaded = plans.warehouse_load(spark, tmp_path, store).collect()
+    names = ["c", "new0", "new1", "new2", "old0", "old1", 'two\n"odd"\nlines']
+    assert sorted(row.file_name for row in loaded) == names
+    assert len({row.line_id for row in loaded}) == len(loaded)
+    assert spark.read.parquet(store.path("quarantine/archived_lines")).count() == 2
+
+
+def test_a_missing_column_leaves_the_old_export(spark, tidy, trackless, store, root):
+    plans.export_validated(spark, tidy, store)
+    jobs = f"{trackless}/engine_job.parquet"
+    pq.write_table(pq.read_table(jobs).drop_columns("stage"), jobs)
+    with pytest.raises(SchemaMismatch, match="engine_job.stage is missing"):
+        plans.export_validated(spark, trackless, store)
+    assert exported(root / "validated_20240528.csv", header=True) == ACCEPTED
+
+
+def test_a_strict_restart_stops_at_the_stored_faults(spark, tidy, store, root):
+    with stopped_at(CsvExport, "publish"):
+        plans.daily_export_run(spark, tidy, store)
+    with pytest.raises(FaultyJobs):
+        plans.daily_export_run(spark, tidy, store, strict=True)
+    assert not list(root.glob("*.csv"))
+
+
+def test_a_failed_write_or_switch_never_loses_the_export(spark, store, root):
+    def publish(name: str) -> None:
+        columns = ("id AS row_index", f"{name} AS file_name", "'car' AS class", "'1' AS points")
+        ALL_LABELS_EXPORT.publish(store, spark.range(1).selectExpr(*columns))
+
+    publish("'old'")
+    with stopped_at(files, "rename", lambda _, path, __: path.endswith("_previous/all_labels.csv")):
+        publish("'half-switched'")
+    with pytest.raises(Exception, match="disk is full"):
+        publish("string(raise_error('disk is full'))")
+    assert shown(store, "unvalid", "file_name") == [("old",)]
+
+    publish("'new'")
+    assert shown(store, "unvalid", "file_name") == [("new",)]
+    assert exported(root / "_previous/all_labels.csv", header=False) == [("old", "car", "1")]
+
+
+def test_printed_lines_are_what_python_prints_job_by_job(spark, tmp_path):
+    names = [*AWKWARD_TEXT, "it's", "\"it's\"", "\x00\x7f\xa0\xad", "\u2028\ue000", "\U000e0001%"]
+    rows = tidy_rows() | {
+        "engine_label": list(enumerate(names)),
+        "engine_labeledshape": [(n, 3 - 2 * (n % 2), n, 0, None) for n in range(len(names))],
+    }
+    lines = plans.listing_print(spark, write_source(tmp_path, **rows)).orderBy("line_no").collect()
+    expected = [(1, "shape", repr(("1/0.png", name, None))) for name in names[1::2]]
+    expected += [(1, "track", repr(("1/1.png", names[2], "0,0,5,5")))]
+    expected += [(3, "shape", repr(("3/0.png", name, None))) for name in names[0::2]]
+    assert lines == [(number, *line) for number, line in enumerate(expected, start=1)]
