@@ -52,6 +52,8 @@ def spark_as_if_huge(spark):
 @pytest.fixture(scope="session")
 def sample() -> str:
     """A realistic source of some 600 jobs."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -6,14 +6,13 @@ import pytest
 
 from labelyard.cli import JOBS
 from labelyard.definitions import has_definition
-from tests.comparison import assert_same, defined_result, plan_of
+from labelyard.storage.scratch import materialize
+from tests.comparison import assert_same, defined_result
+from tests.steps import assert_scales, on_every_write
 
 # Each source, with the session that it is run in.
 SESSIONS = {"sample": "spark", "messy": "spark_as_if_huge", "empty": "spark"}
 
-# Steps that don't scale: joins without a key, and Python called row by row.
-FORBIDDEN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
-
 
 @pytest.fixture(scope="module", params=SESSIONS)
 def comparisons(request):
@@ -22,14 +21,15 @@ def comparisons(request):
 
     def compare(name: str) -> None:
         result = JOBS[name](session, folder)
-        assert not [step for step in FORBIDDEN_STEPS if step in plan_of(result)]
+        assert_scales(result)
         assert_same(result, defined_result(name, folder))
 
     selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
     names = sorted({item.callspec.params["name"] for item in selected})
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {name: pool.submit(compare, name) for name in names}
-    pool.shutdown(cancel_futures=True)
+    with on_every_write(assert_scales):
+        yield {name: pool.submit(compare, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", sorted(filter(has_definition, JOBS)))
@@ -37,6 +37,12 @@ def test_job_matches_its_definition(comparisons, name):
     comparisons[name].result()
 
 
-def test_only_estimates_and_models_lack_a_definition():
-    packages = {JOBS[name].__module__.split(".")[2] for name in JOBS if not has_definition(name)}
-    assert packages == {"estimates", "models"}
+def test_a_stored_cross_join_is_noticed(spark):
+    with on_every_write(assert_scales), pytest.raises(AssertionError):
+        materialize(spark.range(3).crossJoin(spark.range(3).toDF("other")), "test")
+
+
+def test_only_estimates_models_and_two_jobs_with_python_models_lack_a_definition():
+    lacking = {name for name in JOBS if not has_definition(name)}
+    others = lacking - {"listing_print", "label_table_refresh"}
+    assert {JOBS[name].__module__.split(".")[2] for name in others} == {"estimates", "models"}

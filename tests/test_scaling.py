@@ -2,6 +2,8 @@
 
 import os
 import re
+from collections import Counter
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
@@ -9,13 +11,14 @@ from pyspark.sql import functions as F
 
 from labelyard import plans
 from labelyard.operators import narrowing
-from labelyard.operators.jobs import all_jobs
-from labelyard.operators.legacy_fill import find_faults
 from labelyard.operators.numbering import number_slots, with_slots
+from labelyard.operators.relations import as_lookup
+from labelyard.operators.words import spread_into_words
 from labelyard.sources import open_source
 from labelyard.storage.scratch import materialize, scratch_folder
-from tests.comparison import plan_of
+from tests.comparison import plan_of, rows_of
 from tests.sources import tidy_rows, write_source
+from tests.steps import on_every_write, plans_of
 
 N_FRAMES = 40_000
 
@@ -46,11 +49,68 @@ def test_job_filters_reach_the_scans(spark, tidy):
 
 
 def test_checks_and_counts_skip_the_long_columns(spark, tidy):
-    tables = open_source(spark, tidy)
-    for result in (find_faults(tables, all_jobs(tables)), plans.track_summary(spark, tidy)):
-        read = scans(result, "ReadSchema")
+    def columns_read(job) -> str:
+        return " ".join(re.findall(r"^ReadSchema: (.*)$", plans_of(job, spark, tidy), re.MULTILINE))
+
+    for read in map(columns_read, (plans.job_integrity, plans.track_summary)):
         assert "outside" in read and "points" not in read and "path" not in read
-    assert "path" not in scans(plans.class_distribution(spark, tidy), "ReadSchema")
+    assert "path" not in columns_read(plans.class_distribution)
+
+
+def test_an_export_reads_the_images_twice(spark, tidy):
+    assert plans_of(plans.export_all, spark, tidy).count("engine_image.parquet") == 2
+
+
+def test_other_uploads_do_not_enlarge_what_an_increment_aggregates(spark, tmp_path):
+    rows = tidy_rows()
+    rows["engine_data"] += [(upload, "1") for upload in range(10, 500)]
+    rows["engine_image"] += [(100 + upload, upload, 0, "x.png") for upload in range(10, 500)]
+    source, aggregated = write_source(tmp_path, **rows), []
+
+    def record(step) -> None:
+        if "pictured" in step.columns:
+            aggregated.extend(step.collect())
+
+    with on_every_write(record):
+        assert plans.export_prior_day(spark, source, run_date=date(2024, 5, 27)).count() == 3
+    assert [(row.data_id, row.n_images) for row in aggregated] == [(1, 3)]
+
+
+def test_catch_up_fills_all_dates_in_one_pass(spark, tidy):
+    assert plans_of(plans.export_catch_up, spark, tidy).count("engine_labeledshape.parquet") == 1
+
+
+def test_an_absurd_segment_costs_no_more_than_its_annotations(spark, tmp_path):
+    last = 2**31 - 1
+    rows = tidy_rows() | {"engine_segment": [(1, 1, 0, last)], "engine_data": [(1, f"7,{last}")]}
+    source = write_source(tmp_path, **rows)
+    expected = {
+        plans.job_coverage: (1, last - 1, 3, 3, 3 / (last - 1)),
+        plans.keyframe_intervals: (1, 1, 1, last, True, last - 2),
+        plans.track_summary: (1, 1, 2, 1, last - 1, last - 2, 1, 1),
+        plans.unlabelled_frame_runs: (1, 3, last - 1, last - 4),
+    }
+    for job, row in expected.items():
+        assert list(rows_of(job(spark, source))) == [row]
+    assert plans.label_table_build(spark, source).count() == 3
+
+
+def test_one_long_range_is_expanded_by_several_tasks(spark):
+    long = spark.range(1).selectExpr("id", "5 AS first_frame", "1000000 AS last_frame")
+    words = spread_into_words(long, "id").groupBy(F.spark_partition_id())
+    sizes = [row[1] for row in words.agg(F.sum(F.bit_count("frames"))).collect()]
+    assert sum(sizes) == 999_996 and max(sizes) < 0.4 * sum(sizes)
+
+
+def test_a_hot_key_is_split_when_it_meets_its_own_aggregate(spark_as_if_huge):
+    rows = spark_as_if_huge.range(0, 30_000, 1, 8).selectExpr("if(id % 3 = 0, id, 0) AS key", "id")
+    totals = rows.groupBy("key").count()
+
+    def largest_share(lookup) -> float:
+        tasks = rows.join(lookup, "key").select(F.spark_partition_id(), "id", "count").collect()
+        return max(Counter(row[0] for row in tasks).values()) / len(tasks)
+
+    assert largest_share(as_lookup(totals, "key")) < 0.2 < 0.6 < largest_share(totals)
 
 
 @pytest.mark.parametrize(
@@ -67,11 +127,13 @@ def test_positions_carry_over_from_slice_to_slice(spark, one_long_job):
     assert plans.track_fill(spark, one_long_job).where("path = frame || '.png'").count() == N_FRAMES
 
 
-def test_too_many_tracks_are_not_broadcast(spark, tidy, monkeypatch):
-    tables = open_source(spark, tidy)
+def test_too_many_tracks_still_narrow_but_are_not_broadcast(spark_as_if_huge, tidy, monkeypatch):
+    tables = open_source(spark_as_if_huge, tidy)
     assert narrowing.around_jobs(tables, tables.jobs.where("job_id = 2")).keyframes.isEmpty()
-    monkeypatch.setattr(narrowing, "_MAX_BROADCAST_TRACKS", 0)
-    assert narrowing.around_jobs(tables, tables.jobs) is tables
+    monkeypatch.setattr(narrowing, "_MAX_BROADCAST_TRACKS", -1)
+    for job_id, n_keyframes in {1: 1, 2: 0}.items():
+        keyframes = narrowing.around_jobs(tables, tables.jobs.where(f"job_id = {job_id}")).keyframes
+        assert keyframes.count() == n_keyframes and "Broadcast" not in plan_of(keyframes)
 
 
 def test_row_numbers_need_neither_a_shuffle_nor_work_per_partition(spark):
@@ -96,6 +158,8 @@ def test_a_job_with_a_stored_result_frees_its_own_scratch_tables_only(spark, tid
     before = set(os.listdir(shared))
     assert plans.export_catch_up(spark, tidy, store).count() == 2
     assert set(os.listdir(shared)) == before and earlier.count() == 3
+    assert plans.export_all(spark, tidy, store).count() == 4
+    assert len(set(os.listdir(shared)) - before) == 1
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

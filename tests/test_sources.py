@@ -1,5 +1,6 @@
 """Reading folders and databases, and copying them to the warehouse."""
 
+import re
 import uuid
 from collections import Counter
 from dataclasses import replace
@@ -9,6 +10,7 @@ from unittest.mock import MagicMock
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from labelyard import plans
@@ -17,9 +19,10 @@ from labelyard.sources import Database, FolderTables, open_source
 from labelyard.sources import database as jdbc
 from labelyard.sources.schemas import ANNOTATION_SCHEMAS
 from labelyard.storage.warehouse import Warehouse
-from tests.comparison import rows_of
+from tests.comparison import defined_result, plan_of, rows_of
 from tests.interruptions import stopped_at
 from tests.sources import tidy_rows, write_source
+from tests.steps import on_every_write
 
 SNAPSHOT = "snapshots/20240528"
 
@@ -97,6 +100,34 @@ def test_every_reader_adopts_the_pinned_snapshot_while_it_is_held(spark, monkeyp
         replace(live, snapshot_id="1'; --")
 
 
+@pytest.mark.parametrize(
+    "job", [plans.database_live_extract, plans.export_validated, plans.export_prior_day]
+)
+def test_a_job_reads_postgresql_only_while_one_snapshot_is_held(spark, tidy, monkeypatch, job):
+    # A stand-in server with a made-up address and snapshot id, which serves the tidy tables.
+    connection, sessions = MagicMock(), []
+    connection.createStatement().executeQuery().getString.return_value = "0003-001B-1"
+
+    def serve(reader, url, relation, predicates, properties):
+        sessions.append(properties.get("sessionInitStatement", ""))
+        rows = spark.read.parquet(f"{tidy}/{re.search(r'engine_[a-z]+', relation)[0]}.parquet")
+        if "histogram" in relation:
+            return rows.selectExpr("min(id) AS low", "max(id) AS high", "count(*) AS n_rows")
+        return rows
+
+    def assert_held(step) -> None:
+        assert not (connection.close.called and tidy in plan_of(step))
+
+    monkeypatch.setattr(jdbc, "_connect", lambda *_: connection)
+    monkeypatch.setattr(DataFrameReader, "jdbc", serve)
+    with on_every_write(assert_held):
+        result = job(spark, Database("jdbc:postgresql://db.invalid/annotations"))
+    assert_held(result)
+    connection.close.assert_called_once()
+    assert sessions and all("SNAPSHOT '0003-001B-1'" in statement for statement in sessions)
+    assert rows_of(result) == rows_of(defined_result(job.__name__, tidy))
+
+
 class BusyTables(FolderTables):
     """A source whose project is renamed before each of the first `n_edits` readings."""
 
