@@ -6,7 +6,7 @@ hash of the path so far, and sends the sets that agree in them to the same child
 branches for a similar pair to stay together on some path at any depth, while others soon part.
 
 Branching ends in a *leaf*. A small leaf is compared exhaustively, by sketches. A *dense* leaf is a
-large node that branching hardly shrank: its members are so alike that all count as candidates.
+large node whose members are so alike that branching wouldn't pay. All of them are candidates.
 """
 
 import math
@@ -23,8 +23,8 @@ from labelyard.llm.shingles import SKETCH_SIZE, agreement
 from labelyard.operators.relations import union_all
 from labelyard.storage.scratch import materialize
 
-# A large node with more than this share of its parent's sets is dense. This bounds the depth.
-_DENSE_SHARE = 1 / 3
+# Tokens from which the mean similarity within a large node is estimated.
+_PROBED_TOKENS = 48
 
 
 @dataclass(frozen=True)
@@ -68,9 +68,7 @@ def _children(members: DataFrame, forest: Forest) -> DataFrame:
 
     branch = F.explode(F.sequence(F.lit(1), F.lit(forest.branches)))
     child = F.xxhash64("node", "branch", *map(token, range(forest.tokens_per_branch)))
-    return members.withColumn("branch", branch).select(
-        child.alias("node"), F.col("size").alias("parent_size"), "doc_id"
-    )
+    return members.withColumn("branch", branch).select(child.alias("node"), "doc_id")
 
 
 def _shared_nodes(children: DataFrame, leaf_size: int) -> DataFrame:
@@ -85,24 +83,41 @@ def _shared_nodes(children: DataFrame, leaf_size: int) -> DataFrame:
     return shared.agg(F.min("node").alias("node")).select("node", "size", "least")
 
 
+def _densities(members: DataFrame, forest: Forest) -> DataFrame:
+    """Say of each `node` whether it `is_dense`: its children would hold more pairs than itself.
+
+    Giving each token a random sign, the squared sum over a node counts the pairs that agree in it
+    (Alon, Matias and Szegedy, 1996). So the mean similarity takes one aggregate and no pairs.
+    """
+    bits = [f"count_if(hash(substring(sketch, {n + 1}, 1)) < 0)" for n in range(_PROBED_TOKENS)]
+    size, counts = F.count("*").cast("double"), F.expr(f"array({', '.join(bits)})")
+    nodes = members.groupBy("node").agg(size.alias("n"), counts.alias("counts"))
+    n = F.col("n")
+    agreeing = F.aggregate("counts", F.lit(0.0), lambda total, k: total + (2 * k - n) ** 2 - n)
+    break_even = forest.branches ** (-1 / forest.tokens_per_branch)
+    is_dense = agreeing >= break_even * _PROBED_TOKENS * n * (n - 1)
+    return nodes.select("node", is_dense.alias("is_dense"))
+
+
 def grow_leaves(sets: DataFrame, forest: Forest, leaf_size: int, seed: int) -> DataFrame:
     """Branch `sets` (`doc_id`, `sketch`) until all are in leaves or alone.
 
     Returns one row per leaf and member: `node`, the leaf's `least` id, `doc_id` and `is_dense`.
     """
     roots = F.array(*[F.xxhash64(F.lit(seed), F.lit(tree)) for tree in range(forest.trees)])
-    members = sets.withColumn("size", F.lit(sets.count()).cast("long"))
-    members = members.withColumn("node", F.explode(roots))
-    is_large = F.col("size") > leaf_size
-    goes_on = is_large & (F.col("size") <= _DENSE_SHARE * F.col("parent_size"))
-    levels = []
+    members, leaves = sets.withColumn("node", F.explode(roots)), []
     while True:
         children = _children(members, forest)
         level = materialize(children.join(_shared_nodes(children, leaf_size), "node"), "nodes")
-        levels.append(level.where(~goes_on))
-        if level.where(goes_on).isEmpty():
-            return union_all(levels).select("node", "least", "doc_id", is_large.alias("is_dense"))
-        members = level.where(goes_on).join(sets, "doc_id")
+        leaves.append(level.where(F.col("size") <= leaf_size).withColumn("is_dense", F.lit(False)))
+        if (large := level.where(F.col("size") > leaf_size)).isEmpty():
+            break
+        densities = materialize(_densities(large.join(sets, "doc_id"), forest), "densities")
+        leaves.append(large.join(densities.where("is_dense"), "node"))
+        if (sparse := densities.where("NOT is_dense")).isEmpty():
+            break
+        members = large.join(sparse, "node").join(sets, "doc_id")
+    return union_all(leaves).drop("size")
 
 
 def _compare_leaves(min_agreement: int, rows: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
