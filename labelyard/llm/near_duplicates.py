@@ -29,6 +29,9 @@ from labelyard.storage.scratch import materialize, stores_result
 # A document with more shingles than this takes the room of several in a block.
 _USUAL_SHINGLES = 1024
 
+# Blocks aren't made smaller than this just to even the tasks out.
+_LEAST_BLOCK_DOCS = 64
+
 # With more blocks of strays, a text would go to more tiles than it has leaves.
 _SPRAWLING_BLOCKS = 32
 
@@ -38,6 +41,19 @@ def _describe_sets(width: int, texts: pa.Array) -> Iterator[tuple]:
         yield len(shingles), xxhash.xxh3_128_digest(shingles), sketch(shingles).tobytes()
 
 
+def _weighed(members: DataFrame, block_docs: int) -> DataFrame:
+    """Replace `n_shingles` with `weight`, the share of a block that a member fills.
+
+    Blocks are made no larger than a task's fair share, so that no tile holds the others up.
+    """
+    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block_docs = min(block_docs, max(members.count() // partitions, _LEAST_BLOCK_DOCS))
+    room = F.greatest(F.col("n_shingles") / _USUAL_SHINGLES, F.lit(1))
+    weight = F.least(room / block_docs, F.lit(1))
+    # Decimal weights add up to the same number of blocks whenever a task is run again.
+    return members.withColumn("weight", weight.cast("decimal(8, 7)")).drop("n_shingles")
+
+
 def _with_components(rows: DataFrame, parents: DataFrame) -> DataFrame:
     joined = rows.join(parents.toDF("doc_id", "component"), "doc_id", "left")
     return joined.withColumn("component", F.coalesce("component", "doc_id"))
@@ -121,11 +137,8 @@ def group_near_duplicates(
     leaves = grow_leaves(sets, forest, leaf_size, seed)
     near = least_reachable(candidate_edges(leaves, sets, forest))
     near = near.select(F.explode(F.array("node", "parent")), "parent").toDF("doc_id", "group")
-    # Decimal weights add up to the same number of blocks whenever a task is run again.
-    weight = F.greatest(F.col("n_shingles") / _USUAL_SHINGLES, F.lit(1)) / block_docs
-    weight = F.least(weight, F.lit(1)).cast("decimal(8, 7)").alias("weight")
-    members = near.distinct().join(sets, "doc_id").select("doc_id", "group", weight)
-    members = materialize(members, "neighbourhoods")
+    members = near.distinct().join(sets, "doc_id").select("doc_id", "group", "n_shingles")
+    members = _weighed(materialize(members, "neighbourhoods"), block_docs)
     texts = materialize(having_ids(docs, members).distinct(), "near-texts")
     parents = _least_linked(members, leaves, texts, rule)
 
