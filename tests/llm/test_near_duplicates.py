@@ -1,6 +1,7 @@
 """The chosen-path join finds the groups that comparing all pairs finds."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations
 
 import numpy as np
@@ -50,29 +51,44 @@ def _components(spark, texts: list[str], **settings) -> dict[int, int]:
     return dict(groups.select("doc_id", "component_id").collect())
 
 
-@pytest.mark.parametrize(("width", "percent"), [(2, 80), (5, 80), (3, 50)])
-def test_groups_equal_brute_force_with_tiny_leaves_and_blocks(spark_in_pieces, width, percent):
-    texts = _families()
-    settings = dict(shingle_words=width, threshold=percent / 100, leaf_size=8, block_docs=16)
-    assert _components(spark_in_pieces, texts, **settings) == _brute_force(texts, width, percent)
-
-
-def test_long_chain_is_followed_through_its_leaves(spark):
+def _broken_chain() -> list[str]:
+    """Texts that each resemble only the next, with one missing in the middle."""
     chance = random.Random(1)
     words = prose(chance, 3100).split()
     texts = [" ".join(words[n : n + 100]) for n in range(0, 3000, 10) if n != 1500]
-    chance.shuffle(texts)
-    found = _components(spark, texts, shingle_words=2, block_docs=4)
-    assert found == _brute_force(texts, 2) and len(set(found.values())) == 2
+    return chance.sample(texts, len(texts))
+
+
+def _borderline_pairs() -> list[str]:
+    """Pairs that share 80 of 100 words, and pairs that share 79."""
+    sizes = [size for pair in range(400) for size in (100, 80 - pair % 2)]
+    return [" ".join(f"p{n // 2}w{word}" for word in range(size)) for n, size in enumerate(sizes)]
+
+
+# The texts, the words per shingle, the threshold in percent, and sizes that make every step count.
+CASES = {
+    "word pairs": (_families(), 2, 80, {"leaf_size": 8, "block_docs": 16}),
+    "five words": (_families(), 5, 80, {"leaf_size": 8, "block_docs": 16}),
+    "low threshold": (_families(), 3, 50, {"leaf_size": 8, "block_docs": 16}),
+    "long chain": (_broken_chain(), 2, 80, {"block_docs": 4}),
+    "at the threshold": (_borderline_pairs(), 1, 80, {}),
+}
+
+
+@pytest.fixture(scope="module")
+def found(spark_in_pieces):
+    def run(texts: list[str], width: int, percent: int, sizes: dict) -> dict[int, int]:
+        rule = {"shingle_words": width, "threshold": percent / 100}
+        return _components(spark_in_pieces, texts, **rule, **sizes)
+
+    with ThreadPoolExecutor(len(CASES)) as pool:
+        return {name: pool.submit(run, *case) for name, case in CASES.items()}
 
 
-def test_pairs_at_the_threshold_are_linked_and_those_just_below_are_not(spark):
-    texts = []
-    for pair in range(400):
-        words = [f"p{pair}w{n}" for n in range(100)]
-        texts += [" ".join(words), " ".join(words[: 80 - pair % 2])]
-    expected = {n: n - 1 if n % 4 == 1 else n for n in range(800)}
-    assert _components(spark, texts, shingle_words=1) == expected
+@pytest.mark.parametrize("name", CASES)
+def test_groups_equal_brute_force(found, name):
+    expected = _brute_force(*CASES[name][:3])
+    assert found[name].result() == expected and 1 < len(set(expected.values())) < len(expected)
 
 
 def test_heap_of_near_copies_sends_each_text_to_two_tiles(spark, monkeypatch):
