@@ -33,7 +33,7 @@ def ask(results, sample):
     def run(name: str, query: str) -> tuple:
         connection = connect(sample)
         connection.register("result", results["sample", name].result().toArrow())
-        return connection.sql(query).fetchone()
+        return connection.sql(query).fetchall()[0]
 
     return run
 
