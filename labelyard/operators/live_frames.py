@@ -62,6 +62,7 @@ def live_frames(jobs: DataFrame, uploads: DataFrame) -> DataFrame:
     earlier = marks.select("data_id", (F.col("word") + 1).alias("word"), last_live)
     words = (
         spread_into_words(jobs, "job_id", "start_frame", "stop_frame")
+        .repartition("data_id", "word")
         .join(marks, ["data_id", "word"], "left")
         .join(earlier, ["data_id", "word"], "left")
         .withColumn("live", masks.without("frames", "deleted"))
