@@ -1,5 +1,6 @@
 """A stored copy of the job table that follows the change feed."""
 
+import json
 from collections.abc import Iterator, Sequence
 from datetime import datetime
 
@@ -24,6 +25,9 @@ from labelyard.storage.warehouse import Destination, Warehouse, open_warehouse
 _JOB_COLUMNS = ("job_id", "segment_id", "stage", "updated_date")
 _EXISTS = f"op IS DISTINCT FROM '{DELETE}'"
 
+# Beyond this many applied periods of the feed, the two oldest become one.
+_MAX_PERIODS = 16
+
 
 class JobStates:
     """The newest known state of each job.
@@ -33,7 +37,7 @@ class JobStates:
 
     def __init__(self, store: Warehouse, name: str):
         self.table = VersionedTable(store, name, STATE_SCHEMA, ["job_id"], sorted_by="job_id")
-        self._bookmark = store.path(f"{name}/_LOGGED_UNTIL")
+        self._applied = store.path(f"{name}/_APPLIED")
 
     def start(self, jobs: DataFrame) -> None:
         """Store the job table as the first version, unless there is one."""
@@ -52,18 +56,28 @@ class JobStates:
             self.table.write_delta(self.table.next_version(), news, keys=news)
 
     def unread_batches(self, feed: DataFrame, cuts: Sequence[datetime]) -> Iterator[DataFrame]:
-        """Yield the `arrival_batches` of what the feed has logged since it was last read.
+        """Yield the `arrival_batches` of what the feed has logged outside the applied periods.
 
-        The bookmark moves on once the caller is done with a batch, and reaches the feed's scan as a
-        filter. Its own instant is read again, because more may have been logged at it.
+        A batch's period is recorded once the caller is done with it, and from then on reaches the
+        feed's scan as a filter. Its two ends are read again, since more may be logged at them.
         """
-        if micros := files.read_note(feed.sparkSession, self._bookmark):
-            feed = feed.where(F.col("logged_at") >= F.timestamp_micros(F.lit(int(micros))))
+        spark, logged_at = feed.sparkSession, F.col("logged_at")
+        applied = json.loads(files.read_note(spark, self._applied) or "[]")
+        is_new = F.lit(True)
+        for period in applied:
+            first, last = (F.timestamp_micros(F.lit(micros)) for micros in period)
+            feed = feed.where((logged_at <= first) | (logged_at >= last))
+            is_new &= ~logged_at.between(first, last)
+        micros = F.when(is_new, F.unix_micros(logged_at))
         for batch in arrival_batches(feed, cuts):
-            (micros,) = batch.select(F.unix_micros(F.max("logged_at"))).first()
-            if micros is not None:
+            n_rows, *period = batch.select(F.count("*"), F.min(micros), F.max(micros)).first()
+            if n_rows:
                 yield batch
-                files.write_note(feed.sparkSession, self._bookmark, str(micros))
+            if None not in period:
+                applied = sorted([*applied, period])
+                if len(applied) > _MAX_PERIODS:
+                    applied[:2] = [[applied[0][0], max(applied[0][1], applied[1][1])]]
+                files.write_note(spark, self._applied, json.dumps(applied))
 
     def jobs(self) -> DataFrame:
         """Return the jobs that exist now: job_id, segment_id, stage, updated_date."""

@@ -56,7 +56,7 @@ def stream_warehouse_ingest(
     once and those below the highest that haven't come at all.
     """
     job = StreamJob(spark, "warehouse_ingest", source, warehouse, pace)
-    tallies = job.table("tallies", f"{_COUNTS}, word bigint, seen bigint")
+    tallies = job.table("tallies", f"{_COUNTS}, word bigint, seen bigint", sorted_by="export_file")
     report = job.table("report", f"{_COUNTS}, n_repeated bigint, n_missing bigint", ["export_file"])
 
     def absorb(batch: DataFrame, number: int) -> None:
@@ -64,7 +64,7 @@ def stream_warehouse_ingest(
         job.append("quarantine", number, bad_lines(batch))
         tallies.write_delta(number, _tally(batch))
         touched = batch.select("export_file").distinct()
-        so_far = tallies.read(number).join(touched, "export_file", "left_semi")
+        so_far = tallies.read_matching(touched, number)
         report.write_delta(number, _completeness(so_far), keys=touched)
         job.show(report)
 

@@ -10,7 +10,7 @@ from labelyard.sources import open_source
 from labelyard.storage.versioned import VersionedTable
 from tests.comparison import assert_same, defined_result, plan_of, rows_of
 from tests.interruptions import stopped_at
-from tests.sources import as_arrow, may
+from tests.sources import as_arrow, may, write_source
 from tests.steps import plans_of
 
 
@@ -76,6 +76,14 @@ def test_a_rerun_without_news_writes_nothing(spark, messy, store, root, job):
     assert set(root.rglob("part-*")) == written
 
 
+def test_periods_of_the_feed_may_be_delivered_in_any_order(spark, store, tmp_path):
+    feed = []
+    for day in (3, 1, 2):
+        feed += [(n, "insert", n, 1, None, may(1), may(day, n)) for n in range(day, 10, 3)]
+        source = write_source(tmp_path / str(day), job_changes=feed)
+        assert plans.job_state_merge(spark, source, store).count() == len(feed)
+
+
 def test_job_states_ignore_the_order_and_repetition_of_batches(spark, messy, store):
     tables, states = open_source(spark, messy), JobStates(store, "job_states")
     early, middle, late = arrival_batches(tables.changes, [may(27), may(29)])
