@@ -136,7 +136,10 @@ def slices(texts: pa.Array) -> Iterator[pa.Array]:
 
 
 def over_texts(describe: Callable[[pa.Array], Iterable], result_type: str, name: str) -> Column:
-    """Apply `describe`, which gives one value for each text of a slice, to the column `text`."""
+    """Apply `describe`, which gives one value for each text of a slice, to the column `text`.
+
+    Bytes that aren't valid UTF-8 arrive as replacement characters.
+    """
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -145,4 +148,4 @@ def over_texts(describe: Callable[[pa.Array], Iterable], result_type: str, name:
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     apply.__name__ = name
-    return F.arrow_udf(apply, spark_type)(F.col("text").cast("string"))
+    return F.arrow_udf(apply, spark_type)(F.make_valid_utf8(F.col("text").cast("string")))

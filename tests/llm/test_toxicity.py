@@ -71,6 +71,12 @@ def test_odd_rows_are_scored_and_kept(spark, model):
     assert drop_toxic(docs, model, 0.3).collect() == docs.collect()[:-2]
 
 
+def test_broken_bytes_hide_no_passage(spark, model):
+    # Deliberately corrupted text.
+    docs = spark.sql("SELECT string(X'FFE2') || ' zlorp fnarg zlorp ' || string(X'C2') AS text")
+    assert score_toxicity(docs, model).first().score > 0.3
+
+
 def test_training_sample_is_bounded(spark):
     docs = corpus(spark, [(n, f"text{n}") for n in range(300)])
     labels = spark.createDataFrame([(n, n % 2) for n in range(300)], LABELS)
