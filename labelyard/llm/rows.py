@@ -55,5 +55,7 @@ def with_documents(decisions: DataFrame, docs: DataFrame) -> DataFrame:
 
     The texts are shuffled once, after each task has reduced repeated rows to one.
     """
-    packed = docs.select(row_key(docs).alias("key"), whole_row())
+    # Keys that differed even in nullability would be cast for the join, and shuffled again.
+    key = row_key(docs).cast(decisions.schema["key"].dataType)
+    packed = docs.select(key.alias("key"), whole_row())
     return decisions.join(packed.dropDuplicates(["key"]), "key")
