@@ -39,10 +39,13 @@ TOXIC_FROM = 0.3
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_VOLUME, MIX_EPOCHS = 1.5, 2
 
+# Python tasks work on half a megabyte of text at a time, so larger batches only take up memory.
+_SETTINGS = {**JOIN_SETTINGS, "spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Return the table `name` of a corpus folder."""
-    set_unless_given(spark, JOIN_SETTINGS)
+    set_unless_given(spark, _SETTINGS)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
