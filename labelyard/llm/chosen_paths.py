@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelyard.llm.groups import apply_to_groups
+from labelyard.llm.rows import having_ids
 from labelyard.llm.shingles import SKETCH_SIZE, agreement
 from labelyard.operators.relations import union_all
 from labelyard.storage.scratch import materialize
@@ -112,6 +113,7 @@ def grow_leaves(sets: DataFrame, forest: Forest, leaf_size: int, seed: int) -> D
         leaves.append(level.where(F.col("size") <= leaf_size).withColumn("is_dense", F.lit(False)))
         if (large := level.where(F.col("size") > leaf_size)).isEmpty():
             break
+        sets = materialize(having_ids(sets, large), "crowded-sets")
         densities = materialize(_densities(large.join(sets, "doc_id"), forest), "densities")
         leaves.append(large.join(densities.where("is_dense"), "node"))
         if (sparse := densities.where("NOT is_dense")).isEmpty():
