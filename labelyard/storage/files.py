@@ -28,6 +28,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Return the length of the file `path` in bytes."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Say whether the Spark write to `folder` was committed."""
     return exists(spark, f"{folder}/_SUCCESS")

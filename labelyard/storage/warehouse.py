@@ -5,6 +5,7 @@ import logging
 import os
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,6 +15,9 @@ from labelyard.storage.scratch import scratch_folder
 
 _log = logging.getLogger(__name__)
 
+# A divided table that is made from no more than this is gathered into few files.
+_SMALL_INPUT_FILES, _SMALL_INPUT_BYTES = 64, 128 * 2**20
+
 
 def sql_text(value: object) -> str:
     """Return `value` as a Spark SQL string literal."""
@@ -96,11 +100,20 @@ class Warehouse:
     def _write(
         self, name: str, rows: DataFrame, partition_by: Sequence[str], mode: str
     ) -> DataFrame:
+        if partition_by and self._has_small_input(rows):
+            # Each task would write a tiny file per partition. A large result isn't worth a shuffle.
+            rows = rows.hint("rebalance", *partition_by)
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "static")
         writer.parquet(self.path(name), partitionBy=list(partition_by) or None)
         _log.info("Wrote %s", self.path(name))
         return self.read(name, rows.schema).select(*rows.columns)
 
+    def _has_small_input(self, rows: DataFrame) -> bool:
+        paths = rows.inputFiles()
+        if not 0 < len(paths) <= _SMALL_INPUT_FILES:
+            return False
+        return sum(files.size(self.spark, unquote(path)) for path in paths) <= _SMALL_INPUT_BYTES
+
     def register(
         self,
         table: str,
