@@ -86,8 +86,6 @@ def build_index(
     ).first()
     if n_bytes > max_bytes:
         raise InvalidRequest(f"The rules take {n_bytes} bytes, and only {max_bytes} are allowed.")
-    if not n_bytes:
-        return RuleIndex((), 1, max_labels, (), digest)
 
     n_parts, folder = n_bytes // part_bytes + 1, scratch_folder(spark, "url-index")
     hashed = entries.select(digest(F.col("rule")).alias("digest"), "rule", "blocks")
@@ -161,7 +159,9 @@ def _look_up(possible: Column, index: RuleIndex) -> Column:
     names, n_parts = index.file_names, index.n_parts
 
     def look_up_rules(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        readers = [pa.ipc.open_stream(pa.memory_map(SparkFiles.get(name))) for name in names]
+        mapped = [pa.memory_map(SparkFiles.get(name)) for name in names]
+        # Spark's first task writes a file even if it has no rules.
+        readers = [pa.ipc.open_stream(file) for file in mapped if file.size()]
         parts = {int(each.schema.metadata[b"part"]): each.read_next_batch() for each in readers}
         for batch in batches:
             yield _first_listed(parts, n_parts, batch)

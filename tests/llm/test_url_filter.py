@@ -64,6 +64,15 @@ def test_without_rules_every_url_is_unlisted(spark):
     assert judged.select("rule", "verdict").collect() == [(None, "block")]
 
 
+def test_few_rules_are_found_although_most_tasks_have_none(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "50")
+    index = build_index(session.createDataFrame([("org", "/", "block")], RULES))
+    judged = judge_urls(session.createDataFrame([("http://a.org/",)], "url string"), index)
+    assert len(index.file_names) == 2 and judged.first().verdict == "block"
+
+
 def test_oversized_list_is_refused(spark):
     with pytest.raises(InvalidRequest):
         build_index(spark.createDataFrame([("a.org", "/", "block")], RULES), max_bytes=10)
