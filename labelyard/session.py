@@ -33,6 +33,10 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark describes the whole plan again after every stage, even without a web page to show it.
+    "spark.sql.ui.explainMode": "simple",
+    # An application has one user, and separate class loaders compile the same code once each.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
