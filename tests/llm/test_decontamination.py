@@ -71,7 +71,8 @@ def test_reordered_passages_are_located_in_a_very_long_text(spark):
 
 def test_only_leaking_rows_go(spark):
     item = "what is the answer here"
-    clean = [(1, None), (2, ""), (3, "yes"), (4, "what is"), (5, "the answer here"), *[(6, "x")] * 2]
+    clean = [(1, None), (2, ""), (3, "yes"), (4, "what is"), (5, "the answer here")]
+    clean += [(6, "x")] * 2
     docs = with_clashing_columns(corpus(spark, [*clean, (7, item), (7, item), (None, item)]))
     benchmark = spark.createDataFrame([(None, item), (None, item), (1, "yes"), (2, None)], ITEMS)
     leaks = find_leaks(docs, with_clashing_columns(benchmark))

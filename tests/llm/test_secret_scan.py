@@ -66,7 +66,8 @@ def test_features_of_a_worked_example(spark):
     finding = spark.createDataFrame([given], FINDINGS)
     named = secret_scan.features({"key": 0.9, "the": 0.2}, ["key", "my"])
     row = finding.select(*[value.alias(name) for name, value in named.items()]).first()
-    assert (row.length, row.transitions, row.dictionary_coverage, row.repeats) == (10, 0.6, 0.5, 0.2)
+    assert (row.length, row.transitions) == (10, 0.6)
+    assert (row.dictionary_coverage, row.repeats) == (0.5, 0.2)
     assert (row.path_kind_0, row.path_kind_1, row.is_assigned) == (True, False, True)
     assert (row.nearest_word, row.least_secret_word) == (0.9, 0.2)
 
