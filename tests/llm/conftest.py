@@ -1,9 +1,16 @@
 """Corpus folders, and a session in which small data meets many boundaries."""
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from tests.llm.corpora import odd_documents, write_corpus
 
+# The same examples in every run, however busy the machine is.
+settings.register_profile(
+    "repeatable", derandomize=True, deadline=None, suppress_health_check=[HealthCheck.too_slow]
+)
+settings.load_profile("repeatable")
+
 ODD_URLS = (
     None, "", "no-scheme.net/", "://", "http://A.NET", "http://a.net/", "http://a.net?x=/",
     "http://internet/", "x://example.NET/en/#f", "http://example.net/EN/", "http://É.org/fr/a\nb",

@@ -3,7 +3,7 @@
 import random
 from itertools import product
 
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from labelyard.llm.decontamination import drop_contaminated, find_leaks
@@ -30,7 +30,6 @@ def _plain_tiles(item: list, text: list, min_match: int) -> list[tuple]:
             item[i + n], text[j + n] = "used", "taken"
 
 
-@settings(deadline=None, database=None)
 @given(SEQUENCES, SEQUENCES, st.integers(1, 5))
 def test_tiling_equals_taking_the_longest_match_again_and_again(item, text, min_match):
     assert greedy_tiles(item, text, min_match) == _plain_tiles(item, text, min_match)

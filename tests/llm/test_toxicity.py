@@ -25,7 +25,7 @@ def _best_first(scores: list[int], start: int, end: int) -> list[tuple]:
     return [*_best_first(scores, start, i), (i, j, total), *_best_first(scores, j, end)]
 
 
-@settings(deadline=None, database=None, max_examples=300)
+@settings(max_examples=300)
 @given(st.lists(st.integers(-4, 4), max_size=25))
 def test_linear_scan_finds_all_maximal_segments(scores):
     assert maximal_segments(np.array(scores, float)) == _best_first(scores, 0, len(scores))

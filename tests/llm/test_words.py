@@ -3,7 +3,7 @@
 import re
 
 import pyarrow as pa
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from labelyard.llm.words import bare_words, slices, spaced_words
@@ -18,14 +18,12 @@ def _assert_same_words(found, expected: list[list[str]]) -> None:
     assert len(pairs) == len({value for value, _ in pairs}) == len({word for _, word in pairs})
 
 
-@settings(deadline=None, database=None)
 @given(TEXTS)
 def test_spaced_words_have_equal_hashes_just_if_they_are_equal(texts):
     expected = [words_in(lower_ascii(text or "")) for text in texts]
     _assert_same_words(spaced_words(pa.array(["x", *texts], pa.string())[1:]), expected)
 
 
-@settings(deadline=None, database=None)
 @given(TEXTS)
 def test_bare_words_know_their_place(texts):
     found = bare_words(pa.array(texts, pa.large_string()))
