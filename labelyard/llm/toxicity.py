@@ -5,7 +5,8 @@ Dirichlet prior (Monroe, Colaresi and Quinn, 2008). A linear scan finds all maxi
 of a text (Ruzzo and Tompa, 1999), so one bad paragraph isn't diluted by a long, clean rest. The
 best chance segment of a clean text follows an extreme-value law (Karlin and Altschul, 1990), which
 says how surprising a segment is for a text of that length. The surprise of all significant passages
-is summed, and isotonic regression turns the sum into a probability.
+is summed, and isotonic regression turns the sum into a probability. The law takes words to be
+independent, so the sum leaves repeated phrases out: a doubtful line doesn't get worse by recurring.
 
 A word that is too rare to have log-odds of its own takes those of its stem, so that inflected forms
 count even if the labelled texts lack them.
@@ -82,6 +83,19 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     return [(each.start, each.end, float(each.high - each.low)) for each in found]
 
 
+def _phrases(hashes: np.ndarray) -> np.ndarray:
+    """A hash of each word of a text together with the word on either side."""
+    return window_hashes(np.pad(hashes, 1), 3)
+
+
+def _significant(model: ToxicityModel, scores: np.ndarray) -> Iterator[tuple]:
+    """Yield start, end, sum and surprise of each segment that is unlikely among so many words."""
+    for start, end, total in maximal_segments(scores):
+        surprise = model.decay * total - math.log(model.rate * len(scores))
+        if surprise > -math.log(model.significance):
+            yield start, end, total, surprise
+
+
 def _judge(model: ToxicityModel, texts: pa.Array) -> Iterator[tuple]:
     words = bare_words(texts)
     known, forms = pd.Index(model.words), (words.hashes, words.stems(_STEM_BYTES))
@@ -90,14 +104,15 @@ def _judge(model: ToxicityModel, texts: pa.Array) -> Iterator[tuple]:
     scores = np.append(model.log_odds, model.other_log_odds)[entry]
     for number, own in enumerate(words.by_text()):
         passages, evidence = [], 0.0
-        if segments := maximal_segments(scores[own]):
+        if segments := list(_significant(model, scores[own])):
             starts, ends = words.spans(number)
-        for start, end, total in segments:
-            surprise = model.decay * total - math.log(model.rate * len(starts))
-            if surprise > -math.log(model.significance):
-                p_value = -math.expm1(-math.exp(-surprise))
-                passages.append((starts[start], ends[end - 1], total, p_value))
-                evidence += surprise
+            passages = [
+                (starts[start], ends[end - 1], total, -math.expm1(-math.exp(-surprise)))
+                for start, end, total, surprise in segments
+            ]
+            _, fresh = np.unique(_phrases(words.hashes[own]), return_index=True)
+            unrepeated = scores[own][np.sort(fresh)]
+            evidence += sum(surprise for *_, surprise in _significant(model, unrepeated))
         yield np.interp(evidence, model.evidence_levels, model.toxic_shares), evidence, passages
 
 
@@ -111,7 +126,7 @@ def _uses(texts: pa.Array) -> Iterator[tuple]:
     stems = words.stems(_STEM_BYTES)
     for own in words.by_text():
         _, firsts = np.unique(words.hashes[own], return_index=True)
-        columns = words.hashes[own], stems[own], window_hashes(np.pad(words.hashes[own], 1), 3)
+        columns = words.hashes[own], stems[own], _phrases(words.hashes[own])
         yield tuple(column[firsts].view(np.int64) for column in columns)
 
 
@@ -242,6 +257,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
-    """Return the rows as they are, without those that have a passage and score `threshold`."""
+    """Return the rows as they are, without those that have evidence and score `threshold`."""
     judgement = _judgement(model)
     return docs.where((judgement["score"] < threshold) | (judgement["evidence"] == 0))

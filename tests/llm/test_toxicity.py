@@ -64,6 +64,15 @@ def test_every_passage_of_a_very_long_text_is_located(spark, model):
     assert found.score > 0.5 and all(each.p_value < 0.05 for each in found.passages)
 
 
+def test_a_repeated_line_is_located_each_time_but_adds_no_evidence(spark, model):
+    chance = random.Random(3)
+    line = f"{prose(chance, 2000)} {_rant(chance)} {prose(chance, 2000)}\n"
+    once, often = score_toxicity(corpus(spark, [(1, line), (2, line * 5)]), model).collect()
+    assert (len(once.passages), len(often.passages)) == (1, 5)
+    assert often.evidence == pytest.approx(once.evidence, abs=0.01)
+    assert often.score == pytest.approx(once.score, abs=0.001) and often.score > 0.5
+
+
 def test_odd_rows_are_scored_and_kept(spark, model):
     rows = [*odd_documents(), (None, "fine"), (None, "fine"), *[(None, "zlorp fnarg zlorp")] * 2]
     docs = with_clashing_columns(corpus(spark, rows))
