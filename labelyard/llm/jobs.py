@@ -1,7 +1,8 @@
 """The corpus operators with their production settings, applied to a folder of Parquet tables.
 
 The folder holds `documents` (`doc_id`, `text`, `source`), `labels` (`doc_id`, `toxic`), `benchmark`
-(`item_id`, `text`) and `pages` (`page_id`, `url`). Each job reports on every row of its table.
+(`item_id`, `text`), `pages` (`page_id`, `url`) and reviewed `findings` (`candidate`, `before`,
+`after`, `path`, `is_secret`). A job needs only the tables that it reads, and covers all their rows.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from labelyard.llm.language_model import score_texts, train_class_model
 from labelyard.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from labelyard.llm.mixing import plan_mix
 from labelyard.llm.near_duplicates import group_near_duplicates
+from labelyard.llm.secret_scan import scan_secrets, train_secret_model
 from labelyard.llm.sharding import assign_shards
 from labelyard.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from labelyard.llm.url_filter import ALLOW, BLOCK, build_index, judge_urls
@@ -75,6 +77,16 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every possible secret in the documents by a forest of the reviewed `findings`.
+
+    Documents that have no column `path` are taken to lie at their `source`.
+    """
+    docs = read_table(spark, folder, "documents")
+    model = train_secret_model(read_table(spark, folder, "findings"))
+    return scan_secrets(docs, model, "path" if "path" in docs.columns else "source")
+
+
 def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Place every document in one of `N_SHARDS` shards, with the size and checksum of its text.
 
@@ -175,7 +187,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-JOBS = {
+# The jobs that return one row for each row of their table.
+ROW_REPORTS = {
     job.__name__: job
     for job in (
         url_verdicts,
@@ -189,3 +202,4 @@ JOBS = {
         shard_manifest,
     )
 }
+JOBS = {**ROW_REPORTS, "secret_findings": secret_findings}

@@ -22,7 +22,7 @@ def results(request):
         return {
             (folder, name): pool.submit(job, *map(request.getfixturevalue, (session, folder)))
             for folder, session in SESSIONS.items()
-            for name, job in jobs.JOBS.items()
+            for name, job in jobs.ROW_REPORTS.items()
         }
 
 
@@ -39,7 +39,7 @@ def ask(results, sample):
 
 
 @pytest.mark.parametrize("folder", SESSIONS)
-@pytest.mark.parametrize("name", jobs.JOBS)
+@pytest.mark.parametrize("name", jobs.ROW_REPORTS)
 def test_job_reports_on_every_row_as_its_definition_states(request, results, folder, name):
     result, connection = results[folder, name].result(), connect(request.getfixturevalue(folder))
     if has_definition(name):

@@ -9,9 +9,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from labelyard.llm import secret_scan
+from labelyard.llm.__main__ import main
 from labelyard.llm.forest import train_forest
 from tests.comparison import plan_of
-from tests.llm.corpora import corpus, odd_documents, prose, with_clashing_columns
+from tests.llm.corpora import corpus, odd_documents, prose, with_clashing_columns, write_corpus
 
 FINDINGS = "candidate string, before string, after string, path string, is_secret boolean"
 
@@ -52,6 +53,16 @@ def test_held_out_findings_are_judged_right_by_built_in_functions(spark, model):
     assert sum(v.is_secret == findings[v.doc_id][-1] for v in verdicts) >= 0.97 * len(findings)
 
 
+def test_command_learns_from_the_folders_findings(spark, tmp_path):
+    value = "7qLx0ZpT3vKd9RmB2hWc5YsN8gJf4UaE"
+    texts = [f'so token = "{value}" and', f'so commit = "{value}" and', None]
+    folder = write_corpus(tmp_path, [(n, text, "src/app.py") for n, text in enumerate(texts)])
+    spark.createDataFrame(_findings(1, 400), FINDINGS).write.parquet(f"{folder}/findings.parquet")
+    main(["secret_findings", "--corpus", folder, "--output", f"{folder}/report"])
+    report = spark.read.parquet(f"{folder}/report").select("doc_id", "is_secret")
+    assert dict(report.collect()) == {0: True, 1: False}
+
+
 def test_candidates_are_located_in_odd_rows(spark):
     text = "é😀 pw: 'hunter-two' ordinaryverylongword K=abcdefgh " + "z " * 50_000 + "a1" * 9
     rows = [*odd_documents(), (None, text, None), (None, text, None)]
