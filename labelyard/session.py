@@ -31,6 +31,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # One export generates more classes than the default cache holds, and batches repeat them.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Without a stage's number in its name, equal code is compiled and optimized only once.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Every sort, aggregate and hash table clears a whole page, by default of up to 64 MB.
+    "spark.buffer.pageSize": "2m",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Spark describes the whole plan again after every stage, even without a web page to show it.
