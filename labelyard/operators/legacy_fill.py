@@ -24,6 +24,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labelyard.concurrency import side_by_side
 from labelyard.functions import masks
 from labelyard.operators.annotations import SHAPE, TRACK
 from labelyard.operators.images import across_images
@@ -155,15 +156,20 @@ class LegacyFill:
     _jobs: LegacyJobs
     _job_columns: tuple[str, ...]
     _filled: DataFrame
+    _numbered_images: DataFrame
 
     @classmethod
     def of(cls, tables: Tables, jobs: DataFrame, *job_columns: str) -> "LegacyFill":
         """Check `jobs` (job_id, data_id). Verdicts and labels will carry the `job_columns`."""
         checked = LegacyJobs.of(tables, jobs, *job_columns)
         content = ("label_id", "points", "outside", *job_columns)
-        filled = materialize(_filled_words(checked, checked.fillable(), *content), "filled-words")
+        filled, images = side_by_side(
+            tables.spark,
+            lambda: materialize(_filled_words(checked, checked.fillable(), *content), "filled"),
+            lambda: materialize(checked.images().drop("image_id"), "numbered-images"),
+        )
         faults = materialize(_faults(checked.setups, filled), "faults")
-        return cls(faults, checked, job_columns, filled)
+        return cls(faults, checked, job_columns, filled, images)
 
     def verdicts(self) -> DataFrame:
         """Return job_id and reason of every checked job. The reason is null for a sound one."""
@@ -197,10 +203,9 @@ class LegacyFill:
 
     def _images(self) -> DataFrame:
         """Return the images of the jobs' uploads, each under its own_frame and under its `pos`."""
-        return (
-            self._jobs.images()
-            .selectExpr("data_id", "path", "pos", "is_copy", "frame AS own_frame")
-            .selectExpr("*", "explode(array(own_frame, nullif(pos, own_frame))) AS frame")
+        return self._numbered_images.selectExpr(
+            *("data_id", "path", "pos", "is_copy", "frame AS own_frame"),
+            "explode(array(frame, nullif(pos, frame))) AS frame",
         )
 
     def _resolved(self, words: DataFrame) -> DataFrame:

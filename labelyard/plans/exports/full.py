@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelyard import defaults
+from labelyard.concurrency import side_by_side
 from labelyard.operators.corrected_fill import label_table
 from labelyard.operators.jobs import is_accepted, project_jobs
 from labelyard.operators.legacy_fill import LegacyFill
@@ -36,8 +37,9 @@ def _legacy_labels(
     tables: Tables, jobs: DataFrame, store: Warehouse, export: CsvExport, strict: bool
 ) -> DataFrame:
     fill = checked_fill(tables, jobs, strict=strict)
-    labels = fill.labels()
-    quarantine(store, export.name, fill.faults)
+    labels, _ = side_by_side(
+        store.spark, fill.labels, lambda: quarantine(store, export.name, fill.faults)
+    )
     return with_slots(labels.select(*LABEL_COLUMNS))
 
 
