@@ -44,8 +44,10 @@ def test_job_filters_reach_the_scans(spark, tidy):
     listing = scans(plans.keyframe_listing(spark, tidy), "PushedFilters")
     assert "stage,acceptance" in listing and "LessThan(updated_date" in listing
     assert "In(project_id, [32,34])" in scans(plans.shape_labels(spark, tidy), "PushedFilters")
-    one_job = scans(plans.single_job_labels(spark, tidy, job_id=2), "PushedFilters")
-    assert "EqualTo(job_id,2)" in one_job and "EqualTo(data_id,2)" in one_job
+    one_job = plans_of(plans.single_job_labels, spark, tidy, job_id=2)
+    for table, key in {"engine_labeledshape": "job_id", "engine_image": "data_id"}.items():
+        filters = re.findall(rf"{table}\.parquet\]\n(.*)", one_job)
+        assert filters and all(f"EqualTo({key},2)" in pushed for pushed in filters)
 
 
 def test_checks_and_counts_skip_the_long_columns(spark, tidy):
