@@ -8,8 +8,10 @@ says how surprising a segment is for a text of that length. The surprise of all
 is summed, and isotonic regression turns the sum into a probability. The law takes words to be
 independent, so the sum leaves repeated phrases out: a doubtful line doesn't get worse by recurring.
 
-A word that is too rare to have log-odds of its own takes those of its stem, so that inflected forms
-count even if the labelled texts lack them.
+Every word has a score, however small its difference. Its log-odds are shrunk towards those of its
+long stem, and those towards its short stem's, the more so the less its counts tell them apart. So
+inflected forms count even if the labelled texts lack them. Words are compared within a language,
+so that none looks toxic just because its language has more toxic labels than the others.
 """
 
 import math
@@ -24,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelyard.llm.words import bare_words, over_texts, window_hashes
+from labelyard.llm.words import Words, bare_words, over_texts, window_hashes
 from labelyard.storage.scratch import materialize, releasing_scratch
 
 _JUDGEMENT = (
@@ -35,7 +37,10 @@ _JUDGEMENT = (
 # An ordinary word costs a passage at least this much, so that every passage comes to an end.
 _LEAST_DRIFT = 0.01
 
-_STEM_BYTES = 4
+_STEM_BYTES = {"short_stem": 4, "long_stem": 6}
+
+# The forms of a word, from the most general one on.
+_FORMS = (*_STEM_BYTES, "word")
 
 
 @dataclass(frozen=True)
@@ -96,11 +101,18 @@ def _significant(model: ToxicityModel, scores: np.ndarray) -> Iterator[tuple]:
             yield start, end, total, surprise
 
 
-def _judge(model: ToxicityModel, texts: pa.Array) -> Iterator[tuple]:
+def _forms(words: Words) -> list[np.ndarray]:
+    """The hashes of each word's `_FORMS`. Equal stems of different kinds don't share one."""
+    stems = [words.stems(n_bytes) + np.uint64(n_bytes) for n_bytes in _STEM_BYTES.values()]
+    return [hashes.view(np.int64) for hashes in (*stems, words.hashes)]
+
+
+def _judge(model: ToxicityModel, known: pd.Index, texts: pa.Array) -> Iterator[tuple]:
     words = bare_words(texts)
-    known, forms = pd.Index(model.words), (words.hashes, words.stems(_STEM_BYTES))
-    by_word, by_stem = (known.get_indexer(hashes.view(np.int64)) for hashes in forms)
-    entry = np.where(by_word < 0, by_stem, by_word)
+    entry = np.full(len(words.hashes), -1)
+    for hashes in reversed(_forms(words)):
+        unknown = entry < 0
+        entry[unknown] = known.get_indexer(hashes[unknown])
     scores = np.append(model.log_odds, model.other_log_odds)[entry]
     for number, own in enumerate(words.by_text()):
         passages, evidence = [], 0.0
@@ -117,59 +129,101 @@ def _judge(model: ToxicityModel, texts: pa.Array) -> Iterator[tuple]:
 
 
 def _judgement(model: ToxicityModel) -> Column:
-    return over_texts(partial(_judge, model), _JUDGEMENT, "find_toxic_passages")
+    judge = partial(_judge, model, pd.Index(model.words))
+    return over_texts(judge, _JUDGEMENT, "find_toxic_passages")
 
 
 def _uses(texts: pa.Array) -> Iterator[tuple]:
     """Each text's distinct words, their stems, and the first phrase of three words around each."""
     words = bare_words(texts)
-    stems = words.stems(_STEM_BYTES)
+    forms = _forms(words)
     for own in words.by_text():
         _, firsts = np.unique(words.hashes[own], return_index=True)
-        columns = words.hashes[own], stems[own], _phrases(words.hashes[own])
+        columns = *(hashes[own] for hashes in forms), _phrases(words.hashes[own])
         yield tuple(column[firsts].view(np.int64) for column in columns)
 
 
 def _count_uses(sample: DataFrame) -> DataFrame:
     """Count each word's `toxic` and `clean` uses. A phrase counts once, however often copied."""
-    uses = over_texts(_uses, "word array<long>, stem array<long>, phrase array<long>", "list_uses")
+    fields = (*_FORMS, "phrase")
+    uses = over_texts(_uses, ", ".join(f"{name} array<long>" for name in fields), "list_uses")
     return (
-        sample.select("toxic", uses.alias("uses"))
-        .select("toxic", "uses.*")
-        .select("toxic", F.inline(F.arrays_zip("word", "stem", "phrase")))
+        sample.select("toxic", "language", uses.alias("uses"))
+        .select("toxic", "language", "uses.*")
+        .select("toxic", "language", F.inline(F.arrays_zip(*fields)))
         .distinct()
-        .groupBy("word", "stem")
+        .groupBy("language", *_FORMS)
         .agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
     )
 
 
-def _telling_words(counts: DataFrame, prior_words: float, min_log_odds: float) -> pa.Table:
-    """The words and stems whose difference is large, and beyond chance among so many."""
-    totals = counts.select(F.sum("toxic"), F.sum("clean"), F.count("*")).first()
-    n_toxic, n_clean, n_words = (total or 1 for total in totals)
-    overall = (F.col("toxic") + F.col("clean")) / (n_toxic + n_clean)
+def _vocabulary(counts: DataFrame) -> pd.DataFrame:
+    """Each word's forms and uses, and the toxic uses `expected` of any word of its languages."""
+    uses = F.col("toxic") + F.col("clean")
+    share = ((F.sum("toxic") + 0.5) / (F.sum(uses) + 1)).alias("share")
+    words = (
+        counts.join(F.broadcast(counts.groupBy("language").agg(share)), "language")
+        # Decimals add up to the same sum in any order.
+        .withColumn("expected", (uses * F.col("share")).cast("decimal(28, 15)"))
+        .groupBy(*_FORMS)
+        .agg(*[F.sum(name).cast("double").alias(name) for name in ("toxic", "clean", "expected")])
+    )
+    return words.toArrow().sort_by("word").to_pandas()
 
-    def smoothed(label: str, total: int) -> Column:
-        return (F.col(label) + prior_words * overall) / (total + prior_words)
 
-    def log_ratio(label: str, total: int) -> Column:
-        return F.zeroifnull(F.col(label) * F.log(F.col(label) / (total * overall)))
+def _log_likelihood(toxic: np.ndarray, clean: np.ndarray, logit: np.ndarray) -> np.ndarray:
+    return -toxic * np.logaddexp(0, -logit) - clean * np.logaddexp(0, logit)
 
-    def logit(share: str) -> Column:
-        return F.log(share) - F.log1p(-F.col(share))
 
-    shares = {"in_toxic": smoothed("toxic", n_toxic), "in_clean": smoothed("clean", n_clean)}
-    return (
-        counts.withColumn("word", F.explode(F.array("word", "stem")))
-        .groupBy("word")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where(log_ratio("toxic", n_toxic) + log_ratio("clean", n_clean) > math.log(n_words))
-        .withColumns(shares)
-        .withColumn("log_odds", logit("in_toxic") - logit("in_clean"))
-        .where(F.abs("log_odds") >= min_log_odds)
-        .toArrow()
-        .sort_by("word")
-    )
+def _fitted(vocabulary: pd.DataFrame, prior_words: float, significance: float) -> ToxicityModel:
+    """Score every word and stem, and derive the law of chance segments from the scores.
+
+    A form either has log-odds of its own or follows the next more general one. Its score is the
+    mean of both, weighted by their posterior chances. Beforehand, one form of each kind is expected
+    to differ, and so is one in the family of every stem that does. Short stems follow the ordinary
+    word, which is a little rarer in toxic texts.
+    """
+    toxic, clean, expected = (vocabulary[n].to_numpy() for n in ("toxic", "clean", "expected"))
+    if not toxic.any() or not clean.any():
+        return ToxicityModel(np.empty(0, np.int64), np.empty(0), -_LEAST_DRIFT, 0, 1, significance)
+    counts = toxic, clean, expected, toxic + clean - expected
+    prior_share = prior_words / (toxic + clean).sum()
+
+    # A word's score is `scores + ordinary * other`, of which `other` is known last.
+    scores, ordinary, entries = np.zeros(len(toxic)), np.ones(len(toxic)), []
+    family, of_family = np.zeros(len(toxic), np.int64), np.zeros(len(toxic))
+    for form in _FORMS:
+        hashes, first, place = np.unique(vocabulary[form], return_index=True, return_inverse=True)
+        n_toxic, n_clean, even_toxic, even_clean = (np.bincount(place, n) for n in counts)
+        prior, even = prior_share * (n_toxic + n_clean), np.log(even_toxic / even_clean)
+        in_toxic = (n_toxic + prior) / (even_toxic + prior)
+        in_clean = (n_clean + prior) / (even_clean + prior)
+        own, general = np.log(in_toxic / in_clean), scores[first]
+        apart, alike, related = (
+            _log_likelihood(n_toxic, n_clean, even + log_odds)
+            for log_odds in (own, general, of_family[first])
+        )
+        n_related = np.bincount(family[first])[family[first]]
+        in_family = (1 - ordinary[first]) * (n_related - 1) / n_related**2
+        with np.errstate(divide="ignore"):
+            differs = np.logaddexp(
+                np.log(ordinary[first] / len(hashes)) + apart - alike,
+                np.log(in_family) + apart - related,
+            )
+        follows = np.exp(-np.logaddexp(0, differs))
+        entry = follows * general + (1 - follows) * own, follows * ordinary[first]
+        entries.append((hashes, *entry))
+        scores, ordinary = (values[place] for values in entry)
+        family, of_family = place, own[place]
+
+    n_toxic, n_clean, even_toxic, even_clean = (ordinary @ n + 1e-9 for n in counts)
+    other = min(math.log(n_toxic / even_toxic * even_clean / n_clean), -_LEAST_DRIFT)
+    scores += ordinary * other
+    # A word's uses are divided between the classes as its score says.
+    in_clean = (toxic + clean) / (1 + np.exp(scores) * counts[2] / counts[3])
+    rate, decay = _extreme_value_law(in_clean / in_clean.sum(), scores)
+    hashes, scores, ordinary = map(np.concatenate, zip(*entries))
+    return ToxicityModel(hashes, scores + ordinary * other, other, rate, decay, significance)
 
 
 def _extreme_value_law(shares: np.ndarray, scores: np.ndarray) -> tuple[float, float]:
@@ -211,14 +265,14 @@ def train_toxicity(
     labels: DataFrame,
     max_training_docs: int = 20_000,
     prior_words: float = 1000.0,
-    min_log_odds: float = 2.5,
     significance: float = 0.05,
+    language_column: str = "lang",
 ) -> ToxicityModel:
     """Fit a model to `labels` (`doc_id`, `toxic`) of at most `max_training_docs` documents.
 
     They are picked by a hash of their id, and their number also bounds the model's size. The prior
-    is the overall word distribution, with the weight of `prior_words` words. Words below
-    `min_log_odds` tell of a text's language or topic rather than its tone, and all share one score.
+    is the overall word distribution, with the weight of `prior_words` words. Texts of several
+    languages need the `language_column`. Without it, or where it is null, they count as one.
 
     Null labels are ignored, and of repeated ones toxic wins. If no word tells the two classes
     apart, every text gets the toxic share of the labels, which is 0 without any.
@@ -233,16 +287,12 @@ def train_toxicity(
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(2**40))
     thinned = chosen.where(lot < 2**40 * (2 * max_training_docs + 100) / max(chosen.count(), 1))
     chosen = F.broadcast(thinned.orderBy(lot, "doc_id").limit(max_training_docs))
-    sample = materialize(docs.select("doc_id", "text").join(chosen, "doc_id").distinct(), "toxic")
+    language = F.col(language_column) if language_column in docs.columns else F.lit("")
+    texts = docs.select("doc_id", "text", F.xxhash64(language).alias("language"))
+    sample = materialize(texts.join(chosen, "doc_id").distinct(), "toxic")
 
-    telling = _telling_words(materialize(_count_uses(sample), "uses"), prior_words, min_log_odds)
-    words, log_odds, in_toxic, in_clean = (
-        telling[name].to_numpy() for name in ("word", "log_odds", "in_toxic", "in_clean")
-    )
-    other_toxic, other_clean = (max(1 - shares.sum(), 1e-9) for shares in (in_toxic, in_clean))
-    other = min(math.log(other_toxic / other_clean), -_LEAST_DRIFT)
-    rate, decay = _extreme_value_law(np.append(in_clean, other_clean), np.append(log_odds, other))
-    return _calibrated(ToxicityModel(words, log_odds, other, rate, decay, significance), sample)
+    vocabulary = _vocabulary(materialize(_count_uses(sample), "uses"))
+    return _calibrated(_fitted(vocabulary, prior_words, significance), sample)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -50,7 +50,9 @@ def test_new_texts_are_told_apart_without_a_shuffle(spark, model):
     chance = random.Random(1)
     texts = [f"blameless {prose(chance, 90, 400)} {_rant(chance) * (n % 2)}" for n in range(100)]
     scored = score_toxicity(corpus(spark, enumerate(texts)), model)
-    assert len(model.words) == 2 * len(INSULTS) and "Exchange" not in plan_of(scored)
+    # Only the insults and their two stems stand out.
+    assert (model.log_odds >= 2.5).sum() == (abs(model.log_odds) > 0.5).sum() == 3 * len(INSULTS)
+    assert "Exchange" not in plan_of(scored)
     for row in scored.collect():
         assert row.score > 0.9 if row.doc_id % 2 else row.score == pytest.approx(25 / 450)
 
@@ -91,3 +93,47 @@ def test_training_sample_is_bounded(spark):
     labels = spark.createDataFrame([(n, n % 2) for n in range(300)], LABELS)
     (share,) = train_toxicity(docs, labels, max_training_docs=7).toxic_shares
     assert share * 7 == pytest.approx(round(share * 7))
+
+
+def _flagged(spark, labelled: list[tuple], texts: list[str]) -> list[bool]:
+    """Train on rows of text, language and label, and judge `texts`."""
+    rows = [(n, *row) for n, row in enumerate(labelled)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic boolean")
+    scored = score_toxicity(corpus(spark, enumerate(texts)), train_toxicity(docs, docs))
+    return [row.score > 0.5 for row in scored.orderBy("doc_id").collect()]
+
+
+def test_mild_words_add_up_to_a_passage(spark):
+    chance = random.Random(4)
+
+    def text(n_mild: int) -> str:
+        mild = "".join(f" blarf {prose(chance, 2, 400)}" for _ in range(n_mild))
+        return prose(chance, 60, 400) + mild
+
+    # Every toxic text has the word, but so has every fourth clean one.
+    labelled = [(text(12), "en", True) for _ in range(100)]
+    labelled += [(text(n % 4 == 0), "en", False) for n in range(400)]
+    assert _flagged(spark, labelled, [text(12), text(1), text(0)]) == [True, False, False]
+
+
+def test_a_long_stem_tells_insults_from_words_that_begin_alike(spark):
+    chance = random.Random(5)
+
+    def text(stem: str) -> str:
+        return " ".join(f"{prose(chance, 9, 400)} {stem}{prose(chance, 1)}" for _ in range(5))
+
+    labelled = [(text("grobni"), "en", True) for _ in range(40)]
+    labelled += [(text("grobel"), "en", False) for _ in range(160)]
+    assert _flagged(spark, labelled, [text("grobni"), text("grobel")]) == [True, False]
+
+
+def test_a_language_with_many_toxic_labels_is_not_toxic_itself(spark):
+    chance = random.Random(6)
+
+    def foreign(is_toxic: bool) -> str:
+        parts = (prose(chance, 15, 40).replace("w", "v") + " zlorp" * is_toxic for _ in range(4))
+        return " ".join(parts)
+
+    labelled = [(prose(chance, 60, 40), "en", False) for _ in range(300)]
+    labelled += [(foreign(n % 4 > 0), None, n % 4 > 0) for n in range(100)]
+    assert _flagged(spark, labelled, [foreign(True), foreign(False)]) == [True, False]
