@@ -3,9 +3,9 @@
     P(word | previous word) = P(class | previous class) * P(word | class)
 
 Tokens are the words between ASCII white space, with A to Z lower-cased, and one end per text. Every
-word of the training texts keeps its exact count. The most frequent words are clustered one by one.
-Rarer words have too few neighbours for that, so those with the same ending are clustered together,
-which also gives a class to a word that was never seen.
+word of the training texts keeps its exact count. All words that occur often enough are clustered
+one by one, however many they are. The others have too few neighbours for that, so those with the
+same ending are clustered together, which also gives a class to a word that was never seen.
 
 The vocabulary grows with the corpus and stays a table. Only a head of bounded size is sent to the
 tasks. It answers for most tokens, among them all that would skew a join, and the rest are joined.
@@ -26,7 +26,8 @@ from labelyard.errors import InvalidRequest
 from labelyard.llm.columns import text_or_empty
 from labelyard.llm.word_classes import exchange_classes
 from labelyard.llm.words import mix, slices, spaced_words
-from labelyard.storage.scratch import materialize, stores_result
+from labelyard.operators.numbering import number_in_order
+from labelyard.storage.scratch import materialize, releasing_scratch, stores_result
 
 # What is added to every word's count, and to that of one unknown word.
 _SMOOTHING = 0.5
@@ -34,6 +35,9 @@ _SMOOTHING = 0.5
 # Unit 0 is the end of a text, units below this are endings, and the others are frequent words.
 _N_ENDINGS = 1024
 
+# A small corpus has few frequent words, so at least so many are clustered whatever their counts.
+_LEAST_CLUSTERED = 3072
+
 # Tokens that a task counts before it passes the counts on, which bounds its memory.
 _TOKENS_AT_ONCE = 2_500_000
 
@@ -48,12 +52,16 @@ class _Head(NamedTuple):
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A trained model. `vocabulary` has each word's hash as `word`, and its `count`."""
+    """A trained model. `vocabulary` has each word's hash as `word`, and its `count`.
+
+    `tail` has `word` and `unit` of the clustered words that the head has no room for, if any.
+    """
 
     vocabulary: DataFrame
     n_tokens: int
     n_words: int
     head: _Head
+    tail: DataFrame | None
     classes: np.ndarray
     transitions: np.ndarray
     class_masses: np.ndarray
@@ -71,7 +79,18 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tokens, np.insert(endings, text_ends, 0), words.bounds + np.arange(len(words.bounds))
 
 
-def _counted(texts: DataFrame, keys_of: Callable[[pa.Array], dict], key_types: str) -> DataFrame:
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Divide batches as `slices` divides their texts."""
+    for batch in batches:
+        done = 0
+        for texts in slices(batch["text"]):
+            yield batch.slice(done, len(texts))
+            done += len(texts)
+
+
+def _counted(
+    texts: DataFrame, keys_of: Callable[[pa.RecordBatch], dict], key_types: str
+) -> DataFrame:
     """Count the rows that `keys_of` makes of the texts, first within tasks and then over all."""
 
     def tally(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
@@ -81,7 +100,7 @@ def _counted(texts: DataFrame, keys_of: Callable[[pa.Array], dict], key_types: s
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        for part in (part for batch in batches for part in slices(batch["text"])):
+        for part in _parts(batches):
             held.append(pa.record_batch(keys_of(part)))
             if sum(map(len, held)) >= _TOKENS_AT_ONCE:
                 yield from tally(held)
@@ -94,15 +113,50 @@ def _counted(texts: DataFrame, keys_of: Callable[[pa.Array], dict], key_types: s
     return partial_counts.groupBy(*keys).agg(F.sum("count_all").alias("count"))
 
 
-def _word_keys(texts: pa.Array) -> dict:
-    tokens, endings, _ = _tokens(texts)
+def _word_keys(part: pa.RecordBatch) -> dict:
+    tokens, endings, _ = _tokens(part["text"])
     return {"word": tokens, "ending": endings}
 
 
-def _bigram_keys(clustered: pd.Index, texts: pa.Array) -> dict:
-    tokens, endings, _ = _tokens(texts)
-    rank = clustered.get_indexer(tokens)
-    units = np.where(rank < 0, endings, _N_ENDINGS + rank)
+def _beyond_head(index: pd.Index, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in _parts(batches):
+        tokens, _, bounds = _tokens(part["text"])
+        rows = np.repeat(part["row"].to_numpy(), np.diff(bounds))
+        rare = index.get_indexer(tokens) < 0
+        yield pa.record_batch({"row": rows[rare], "word": tokens[rare]})
+
+
+def _with_tail(texts: DataFrame, head: _Head, tail: DataFrame | None) -> DataFrame:
+    """Give each text the rows of `tail` for its words, as the list `tail`."""
+    if tail is None:
+        return texts
+    texts = materialize(texts.withColumn("row", F.monotonically_increasing_id()), "texts")
+    found = (
+        texts.mapInArrow(partial(_beyond_head, pd.Index(head.words)), "row long, word long")
+        .join(tail, "word")
+        .groupBy("row")
+        .agg(F.collect_set(F.struct("word", "unit")).alias("tail"))
+    )
+    return texts.join(found, "row", "left")
+
+
+def _units(
+    head: _Head, part: pa.RecordBatch, tokens: np.ndarray, endings: np.ndarray, rank: np.ndarray
+) -> np.ndarray:
+    """Each token's unit: by its `rank` in the head, from the texts' `tail`, or else its ending."""
+    units, known = endings.astype(np.int64), rank >= 0
+    units[known] = head.units[rank[known]]
+    if "tail" in part.column_names:
+        words, own = (column.to_numpy() for column in part["tail"].flatten().flatten())
+        words, firsts = np.unique(words, return_index=True)
+        place = pd.Index(words).get_indexer(tokens)
+        units[place >= 0] = own[firsts[place[place >= 0]]]
+    return units
+
+
+def _bigram_keys(head: _Head, index: pd.Index, part: pa.RecordBatch) -> dict:
+    tokens, endings, _ = _tokens(part["text"])
+    units = _units(head, part, tokens, endings, index.get_indexer(tokens))
     # The last token is an end, which is just what precedes the first.
     return {"pair": np.roll(units, 1) << 32 | units}
 
@@ -120,54 +174,80 @@ def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
     return frequent.sort_by([("count", "descending"), ("word", "ascending")])
 
 
-def _unit_masses(by_ending: list, head: _Head, clustered: np.ndarray) -> np.ndarray:
-    """The sum of the smoothed counts of each unit's words. Units of `head` are still endings."""
-    masses = np.zeros(_N_ENDINGS)
-    for ending, n_tokens, n_words in by_ending:
-        masses[ending] = n_tokens + _SMOOTHING * n_words
-    own = head.counts[clustered] + _SMOOTHING
-    np.subtract.at(masses, head.units[clustered], own)
-    return np.append(masses, own)
+def _unit_masses(groups: list) -> np.ndarray:
+    """The sum of the smoothed counts of each unit's words.
+
+    `groups` sums up the rare words by their `ending`, and the clustered ones by their count, `own`.
+    """
+    masses, clustered = np.zeros(_N_ENDINGS), []
+    for group in sorted(groups, key=lambda group: -group.own):
+        if group.own:
+            clustered.append(np.full(group.n_words, group.own + _SMOOTHING))
+        else:
+            masses[group.ending] = group.n_tokens + _SMOOTHING * group.n_words
+    return np.concatenate([masses, *clustered])
+
+
+@stores_result
+def _tail_units(clustered: DataFrame, n_in_head: int) -> DataFrame:
+    """Number the words in the order of the head, and keep those that come after it."""
+    ranked = clustered.select("word", (-F.col("count")).alias("rarity"))
+    numbered = number_in_order(ranked, ["rarity", "word"], "rank").where(F.col("rank") >= n_in_head)
+    return numbered.select("word", (_N_ENDINGS + F.col("rank")).alias("unit"))
 
 
 def train_class_model(
     docs: DataFrame,
     n_classes: int = 64,
-    clustered_words: int = 3072,
+    min_count: int = 10,
     passes: int = 5,
     head_words: int = 2**19,
 ) -> ClassModel:
     """Count all words and word pairs of `docs`, and cluster them into `n_classes` classes.
 
-    Up to `clustered_words` words are clustered by themselves, in `passes` exchange passes.
-    `head_words` bounds the part of the vocabulary that tasks hold in memory. Repeated rows count
-    as often as they occur, and a null or empty text is one end. A model of no texts knows no word.
+    Every word seen `min_count` times is clustered by itself, in `passes` exchange passes, and in a
+    small corpus so are rarer ones. `head_words` bounds the part of the vocabulary that tasks hold
+    in memory, and has no effect on the result. Repeated rows count as often as they occur, and a
+    null or empty text is one end. A model of no texts knows no word.
     """
     if n_classes < 2:
         raise InvalidRequest("There must be a class for words besides that of the end.")
     texts = docs.select(text_or_empty().alias("text"))
     vocabulary = materialize(_counted(texts, _word_keys, "word long, ending short"), "vocabulary")
-    by_ending = vocabulary.groupBy("ending").agg(F.sum("count"), F.count("*")).collect()
+    commonest = vocabulary.where("ending > 0").orderBy(F.desc("count")).take(_LEAST_CLUSTERED)
+    min_count = min([min_count, *(row["count"] for row in commonest)])
+    is_clustered = (F.col("count") >= min_count) & (F.col("ending") > 0)
+    own = F.when(is_clustered, F.col("count")).otherwise(0).alias("own")
+    groups = (
+        vocabulary.groupBy(own, F.when(~is_clustered, F.col("ending")).alias("ending"))
+        .agg(F.sum("count").alias("n_tokens"), F.count("*").alias("n_words"))
+        .collect()
+    )
+    masses = _unit_masses(groups)
 
     frequent = _most_frequent(vocabulary, head_words)
     head = _Head(*(np.array(frequent[name], np.int64) for name in ("word", "count", "ending")))
-    clustered = np.flatnonzero(head.units)[:clustered_words]
-    masses = _unit_masses(by_ending, head, clustered)
-    head.units[clustered] = _N_ENDINGS + np.arange(len(clustered))
-
-    counts = _counted(texts, partial(_bigram_keys, pd.Index(head.words[clustered])), "pair long")
-    left, right = F.shiftright("pair", 32).cast("int"), (F.col("pair") % 2**32).cast("int")
-    bigrams = counts.select(left.alias("left"), right.alias("right"), "count")
-    classes, pairs = exchange_classes(bigrams, len(masses), n_classes, passes)
+    in_head = np.flatnonzero((head.counts >= min_count) & (head.units > 0))
+    head.units[in_head] = _N_ENDINGS + np.arange(len(in_head))
+    has_tail = len(masses) > _N_ENDINGS + len(in_head)
+    tail = _tail_units(vocabulary.where(is_clustered), len(in_head)) if has_tail else None
+
+    with releasing_scratch():
+        pairs_of = partial(_bigram_keys, head, pd.Index(head.words))
+        counts = _counted(_with_tail(texts, head, tail), pairs_of, "pair long")
+        left, right = F.shiftright("pair", 32).cast("int"), (F.col("pair") % 2**32).cast("int")
+        bigrams = counts.select(left.alias("left"), right.alias("right"), "count")
+        classes, pairs = exchange_classes(bigrams, len(masses), n_classes, passes)
 
     # Witten-Bell: the more kinds of successor a class has, the more it falls back on class shares.
     shares = (pairs.sum(axis=0) + _SMOOTHING) / (pairs.sum() + _SMOOTHING * n_classes)
     kinds = np.maximum((pairs > 0).sum(axis=1, keepdims=True), 1)
     return ClassModel(
         vocabulary=vocabulary,
-        n_tokens=sum(row[1] for row in by_ending),
-        n_words=sum(row[2] for row in by_ending),
+        n_tokens=sum(group.n_tokens for group in groups),
+        n_words=sum(group.n_words for group in groups),
         head=head,
+        tail=tail,
         classes=classes,
         transitions=(pairs + kinds * shares) / (pairs.sum(axis=1, keepdims=True) + kinds),
         class_masses=np.bincount(classes, masses, n_classes) + _SMOOTHING,
@@ -179,23 +259,20 @@ def _score_with_head(
 ) -> Iterator[pa.RecordBatch]:
     """Sum up what the head knows of each text, and list the tokens that it lacks as `rare`."""
     index = pd.Index(head.words)
-    units, log_counts = np.append(head.units, 0), np.append(np.log10(head.counts + _SMOOTHING), 0)
-    for batch in batches:
-        done = 0
-        for texts in slices(batch["text"]):
-            tokens, endings, bounds = _tokens(texts)
-            rank = index.get_indexer(tokens)
-            own = classes[np.where(rank < 0, endings, units[rank])]
-            rare = np.flatnonzero(rank < 0)
-            sums = {
-                "doc_id": batch["doc_id"].slice(done, len(texts)),
-                "n_tokens": np.diff(bounds),
-                "class_part": np.add.reduceat(steps[np.roll(own, 1), own], bounds[:-1]),
-                "head_part": np.add.reduceat(log_counts[rank], bounds[:-1]),
-                "rare": pa.ListArray.from_arrays(np.searchsorted(rare, bounds), tokens[rare]),
-            }
-            done += len(texts)
-            yield pa.record_batch(sums)
+    log_counts = np.append(np.log10(head.counts + _SMOOTHING), 0)
+    for part in _parts(batches):
+        tokens, endings, bounds = _tokens(part["text"])
+        rank = index.get_indexer(tokens)
+        own = classes[_units(head, part, tokens, endings, rank)]
+        rare = np.flatnonzero(rank < 0)
+        sums = {
+            "doc_id": part["doc_id"],
+            "n_tokens": np.diff(bounds),
+            "class_part": np.add.reduceat(steps[np.roll(own, 1), own], bounds[:-1]),
+            "head_part": np.add.reduceat(log_counts[rank], bounds[:-1]),
+            "rare": pa.ListArray.from_arrays(np.searchsorted(rare, bounds), tokens[rare]),
+        }
+        yield pa.record_batch(sums)
 
 
 @stores_result
@@ -208,7 +285,7 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     """
     steps = np.log10(model.transitions / model.class_masses)
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    partly = texts.mapInArrow(
+    partly = _with_tail(texts, model.head, model.tail).mapInArrow(
         partial(_score_with_head, model.head, model.classes, steps),
         "doc_id long, n_tokens long, class_part double, head_part double, rare array<long>",
     )

@@ -3,13 +3,14 @@
 The exchange algorithm (Kneser and Ney, 1993) moves a word to the class in which it most raises the
 likelihood of a class bigram model. As in Uszkoreit and Brants (2008), the words' neighbour counts
 stay on the executors. In each pass a task works through a block of words with its own copy of the
-table of class pairs. Only that table and the moves reach the application.
+table of class pairs. Only that table and the moves reach the application, which sends the tasks
+one class number for each word.
 
 What is clustered is called a *unit*, numbered from 0. Unit 0 marks the ends of a text, and is alone
 in class 0. Frequent words should have close numbers, so that each sees the others' moves.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby
 
@@ -23,6 +24,13 @@ from labelyard.storage.scratch import materialize, releasing_scratch
 
 _BLOCK_UNITS = 1024
 
+# A task packs so many bigrams at a time, into pieces of so many neighbours.
+_BIGRAMS_AT_ONCE, _PIECE_ENTRIES = 500_000, 2048
+
+# Counts travel as packed arrays. A `slot` is twice a unit's place in its block, plus the side.
+_NEIGHBOUR = np.dtype([("slot", "<i2"), ("other", "<i4"), ("count", "<i8")])
+_CELL = np.dtype([("cell", "<i4"), ("count", "<i8")])
+
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
@@ -48,66 +56,103 @@ def best_class(
     """
     rest = pairs.copy()
     _add_unit(rest, current, -after, -before, -doubled)
-    sizes, inner, plain = rest.sum(axis=1) + before, rest.diagonal(), _x_log_x(rest)
-    gain = (
-        (_x_log_x(rest + after) - plain).sum(axis=1)
-        + (_x_log_x(rest + before[:, None]) - plain).sum(axis=0)
-        # The row and the column of a class cross in one cell, which takes both counts at once.
-        + _x_log_x(inner + after + before + doubled)
-        - (_x_log_x(inner + after) + _x_log_x(inner + before) - plain.diagonal())
-        - 2 * (_x_log_x(sizes + after.sum() + doubled) - _x_log_x(sizes))
-    )
+    sizes, inner = rest.sum(axis=1) + before, rest.diagonal()
+    # Only the cells of classes that the unit stands next to change.
+    counts = np.concatenate([after, before])
+    met = counts.nonzero()[0]
+    cells = np.concatenate([rest.T, rest])[met]
+    # The row and the column of a class cross in one cell, which takes both counts at once.
+    crossing = inner + after + before + doubled, inner + after, inner + before, inner
+    terms = _x_log_x(np.array([*crossing, sizes + after.sum() + doubled, sizes]))
+    gain = (_x_log_x(cells + counts[met, None]) - _x_log_x(cells)).sum(axis=0)
+    gain += terms[0] - terms[1] - terms[2] + terms[3] - 2 * (terms[4] - terms[5])
     best = 1 + int(gain[1:].argmax())
     return best if gain[best] > gain[current] + 1e-6 else current
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.ListScalar]]:
-    for batch in batches:
-        yield from zip(batch["unit"].to_pylist(), batch["neighbours"])
+def _blocks(batches: Iterator[pa.RecordBatch], layout: np.dtype) -> Iterator[tuple[int, Iterator]]:
+    """Yield the `first` unit of each run of rows that share it, and their unpacked `counts`."""
+    rows = (
+        row for batch in batches for row in zip(batch["first"].to_pylist(), batch["counts"])
+    )
+    for first, run in groupby(rows, lambda row: row[0]):
+        yield first, (np.frombuffer(counts.as_buffer(), layout) for _, counts in run)
 
 
-def _context(classes: np.ndarray, n_classes: int, unit: int, neighbours: pa.ListScalar) -> tuple:
-    """Return a unit's `after`, `before` and `doubled` counts."""
-    other, side, count = (column.to_numpy() for column in neighbours.values.flatten())
-    cells = np.bincount(side * n_classes + classes[other], count * (other != unit), 2 * n_classes)
-    return cells[:n_classes], cells[n_classes:], count[other == unit].sum() / 2
+def _contexts(classes: np.ndarray, n_classes: int, first: int, pieces: Iterable) -> np.ndarray:
+    """Count a block's neighbours by unit, side and class. A unit itself is one further class."""
+    cells = np.zeros(_BLOCK_UNITS * 2 * (n_classes + 1), np.int64)
+    for piece in pieces:
+        slot, other, count = (piece[name].astype(np.int64) for name in _NEIGHBOUR.names)
+        column = np.where(other == first + slot // 2, n_classes, classes[other])
+        np.add.at(cells, slot * (n_classes + 1) + column, count)
+    return cells.reshape(_BLOCK_UNITS, 2, n_classes + 1)
 
 
 def _count_pairs(classes: np.ndarray, n_classes: int, batches: Iterator) -> Iterator:
-    pairs = np.zeros((n_classes, n_classes))
-    for unit, neighbours in _rows(batches):
-        after, _, doubled = _context(classes, n_classes, unit, neighbours)
-        pairs[classes[unit]] += after
-        pairs[classes[unit], classes[unit]] += doubled
+    pairs = np.zeros((n_classes, n_classes), np.int64)
+    for first, pieces in _blocks(batches, _NEIGHBOUR):
+        own = classes[first : first + _BLOCK_UNITS]
+        after = _contexts(classes, n_classes, first, pieces)[: len(own), 0]
+        np.add.at(pairs, own, after[:, :-1])
+        np.add.at(pairs, (own, own), after[:, -1])
     yield pa.record_batch({"cell": np.arange(pairs.size), "count": pairs.ravel()})
 
 
-def _propose(all_classes: np.ndarray, all_pairs: np.ndarray, batches: Iterator) -> Iterator:
-    moves = []
-    for _, block in groupby(_rows(batches), lambda row: row[0] // _BLOCK_UNITS):
-        classes, pairs = all_classes.copy(), all_pairs.copy()
-        for unit, neighbours in block:
-            counts = _context(classes, len(pairs), unit, neighbours)
-            if unit and (chosen := best_class(pairs, classes[unit], *counts)) != classes[unit]:
-                _add_unit(pairs, classes[unit], *(-count for count in counts))
+def _count_contexts(classes: np.ndarray, n_classes: int, batches: Iterator) -> Iterator:
+    for first, pieces in _blocks(batches, _NEIGHBOUR):
+        counts = _contexts(classes, n_classes, first, pieces).ravel()
+        cells = np.flatnonzero(counts)
+        packed = np.rec.fromarrays([cells, counts[cells]], _CELL).tobytes()
+        yield pa.record_batch({"first": [first], "counts": [packed]})
+
+
+def _propose(classes: np.ndarray, all_pairs: np.ndarray, batches: Iterator) -> Iterator:
+    for first, parts in _blocks(batches, _CELL):
+        contexts = np.zeros((_BLOCK_UNITS, 2, len(all_pairs) + 1))
+        for part in parts:
+            contexts.reshape(-1)[part["cell"]] += part["count"]
+        own, pairs = classes[first : first + _BLOCK_UNITS].copy(), all_pairs.copy()
+        for place, (current, (after, before)) in enumerate(zip(own.tolist(), contexts)):
+            counts = after[:-1], before[:-1], after[-1]
+            if current and (chosen := best_class(pairs, current, *counts)) != current:
+                _add_unit(pairs, current, *(-count for count in counts))
                 _add_unit(pairs, chosen, *counts)
-                classes[unit] = chosen
-                moves.append((unit, chosen))
-    units, chosen = np.array(moves, np.int64).reshape(-1, 2).T
-    yield pa.record_batch({"unit": units, "chosen": chosen})
+                own[place] = chosen
+        yield pa.record_batch({"first": [first], "chosen": [own.tobytes()]})
+
+
+def _pieces(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """List every bigram under both its units, and cut each block's list into pieces."""
+    left, right, count = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
+    slots = np.append(2 * left.astype(np.int64), 2 * right.astype(np.int64) + 1)
+    order = np.argsort(slots)
+    block, slot = np.divmod(slots[order], 2 * _BLOCK_UNITS)
+    columns = slot, np.append(right, left)[order], np.tile(count, 2)[order]
+    entries = np.asarray(np.rec.fromarrays(columns, _NEIGHBOUR))
+    starts = np.flatnonzero(np.diff(block, prepend=-1))
+    for first, own in zip(block[starts] * _BLOCK_UNITS, np.split(entries, starts[1:])):
+        cuts = np.arange(0, len(own), _PIECE_ENTRIES)
+        packed = [own[cut : cut + _PIECE_ENTRIES].tobytes() for cut in cuts]
+        yield pa.record_batch({"first": np.full(len(cuts), first), "counts": packed})
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, n_held = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_held += len(batch)
+        if n_held >= _BIGRAMS_AT_ONCE:
+            yield from _pieces(held)
+            held, n_held = [], 0
+    if n_held:
+        yield from _pieces(held)
 
 
 def _neighbour_lists(bigrams: DataFrame) -> DataFrame:
-    """One row per unit. Its list has at most two entries for each other unit."""
-    views = [
-        F.struct(F.col(unit).alias("unit"), F.col(other).alias("other"), F.lit(side).alias("side"))
-        for side, (unit, other) in enumerate([("left", "right"), ("right", "left")])
-    ]
-    entries = bigrams.select(F.inline(F.array(*views)), "count")
-    listed = F.collect_list(F.struct("other", "side", "count")).alias("neighbours")
-    lists = entries.repartition("unit").groupBy("unit").agg(listed)
-    blocks = lists.repartition(F.floor(F.col("unit") / _BLOCK_UNITS)).sortWithinPartitions("unit")
-    return materialize(blocks, "neighbours")
+    """Each block's neighbours. They come in pieces, so many tasks share those of common words."""
+    pieces = bigrams.select("left", "right", "count").mapInArrow(_pack, "first long, counts binary")
+    return materialize(pieces.repartition("counts").sortWithinPartitions("first"), "neighbours")
 
 
 @releasing_scratch()
@@ -120,21 +165,31 @@ def exchange_classes(
     different blocks can spoil each other, so the best state that any pass reached is the result.
     """
     lists = _neighbour_lists(bigrams)
+    n_cores = bigrams.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(n_units // _BLOCK_UNITS + 1, 2 * n_cores)
 
     def with_pairs(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         count = partial(_count_pairs, classes, n_classes)
-        cells = lists.mapInArrow(count, "cell long, count double").toArrow()
+        cells = lists.mapInArrow(count, "cell long, count long").toArrow()
         pairs = np.bincount(cells["cell"].to_numpy(), cells["count"].to_numpy(), n_classes**2)
         return classes, pairs.reshape(n_classes, n_classes).astype(float)
 
-    states = [with_pairs(np.append(0, np.arange(n_units - 1) % (n_classes - 1) + 1))]
+    in_turn = np.append(0, np.arange(n_units - 1) % (n_classes - 1) + 1)
+    states = [with_pairs(in_turn.astype(np.min_scalar_type(n_classes)))]
     for _ in range(passes):
         classes, pairs = states[-1]
-        moves = lists.mapInArrow(partial(_propose, classes, pairs), "unit long, chosen long")
-        units, chosen = (column.to_numpy() for column in moves.toArrow().columns)
-        if not len(units):
+        count = partial(_count_contexts, classes, n_classes)
+        moves = (
+            lists.mapInArrow(count, lists.schema)
+            # The work goes by units, so partitions must not be merged for being small in bytes.
+            .repartition(n_tasks, "first")
+            .sortWithinPartitions("first")
+            .mapInArrow(partial(_propose, classes, pairs), "first long, chosen binary")
+        )
+        moved = classes.copy()
+        for first, chosen in moves.collect():
+            moved[first : first + _BLOCK_UNITS] = np.frombuffer(chosen, classes.dtype)
+        if np.array_equal(moved, classes):
             break
-        classes = classes.copy()
-        classes[units] = chosen
-        states.append(with_pairs(classes))
+        states.append(with_pairs(moved))
     return max(states, key=lambda state: log_likelihood(state[1]))

@@ -84,3 +84,22 @@ def test_words_beyond_the_head_are_counted_just_as_exactly(spark):
     assert [row.n_known for row in headed.take(3)] == [2, 2, 1]
     for one, other in zip(whole.collect(), headed.collect(), strict=True):
         assert one == pytest.approx(other)
+
+
+def test_every_frequent_word_is_clustered_by_its_own_neighbours(spark):
+    # All words have the same ending, so only their neighbours tell the two kinds apart.
+    words = [f"w{n}ing" for n in range(4000)]
+    texts = [f"the {word} sleeps" if n % 2 else f"we {word} it" for n, word in enumerate(words)]
+    model = train_class_model(corpus(spark, enumerate(texts * 10)))
+    verbs, nouns = ({_class_of(model, word) for word in words[kind::2]} for kind in (0, 1))
+    assert not verbs & nouns
+
+
+def test_clustered_words_beyond_the_head_keep_their_classes(spark_in_pieces, model):
+    docs = corpus(spark_in_pieces, enumerate(_sentences(0, 300)))
+    headed = train_class_model(docs, n_classes=6, head_words=4)
+    assert model.tail is None and headed.tail.count() >= 7
+    texts = corpus(spark_in_pieces, enumerate([*_sentences(2, 30), "a novel owl", "the", None]))
+    whole, joined = (sorted(score_texts(texts, each).collect()) for each in (model, headed))
+    for one, other in zip(whole, joined, strict=True):
+        assert one == pytest.approx(other)
