@@ -1,7 +1,8 @@
 """Finding benchmark items in training documents, even with their passages reordered.
 
 A *seed* is a run of `min_match` words. Documents are joined to items on shared seeds, each such
-pair is covered by greedy string tiling, and an item has leaked if the tiles cover enough of it.
+pair is covered by greedy string tiling, and an item has leaked if the tiles cover enough of it or
+if one of them is too long to be chance.
 
 Two steps keep the join small, and neither loses a leak. A bitmap of the benchmark's seeds, of
 bounded size, sifts the documents' seeds before anything is shuffled. And an item isn't looked up by
@@ -52,15 +53,15 @@ def _seed_bitmap(items: DataFrame, n_seeds: int) -> np.ndarray:
 
 def _telling_seeds(items: DataFrame, min_match: int) -> DataFrame:
     """Return `item` and `seed`, such that a leak of the item holds at least one of its seeds."""
-    places = items.select("item", "needed", F.posexplode(F.arrays_zip("words", "seeds")))
-    places = places.select("item", "needed", "pos", F.col("col.seeds").alias("seed"))
+    places = items.select("item", "least", F.posexplode(F.arrays_zip("words", "seeds")))
+    places = places.select("item", "least", "pos", F.col("col.seeds").alias("seed"))
     sharing = as_lookup(places.dropna().groupBy("seed").count(), "seed")
 
-    # Seeds are given up in turn, the most shared first, until they would cover `needed` words.
+    # Seeds are given up in turn, the most shared first, until they would cover `least` words.
     item = Window.partitionBy("item")
     turn = F.row_number().over(item.orderBy(F.desc_nulls_last("count"), "pos"))
     covered_at = F.min("turn").over(item.orderBy("pos").rowsBetween(1 - min_match, 0))
-    is_enough = F.row_number().over(item.orderBy("covered_at")) == F.col("needed")
+    is_enough = F.row_number().over(item.orderBy("covered_at")) == F.col("least")
     return (
         places.join(sharing, "seed", "left")
         .withColumn("turn", turn)
@@ -121,18 +122,20 @@ def find_leaks(
     min_match: int = 4,
     min_coverage: float = 0.5,
     min_covered: int = 10,
+    long_tile: int = 13,
 ) -> DataFrame:
     """Return `doc_id`, `item_id`, `coverage` and `tiles` for each item that a document gives away.
 
     `benchmark` has `item_id` and `text`. Words are compared without case and punctuation. Tiles
     have at least `min_match` words. They must cover `min_coverage` of the item's words, and at
-    least `min_covered` of them or all. A tile has its first `item_word`, `n_words`, and its `start`
-    and `end` in the document, in code points from 0.
+    least `min_covered` of them or all. A single tile of `long_tile` words is a leak too, however
+    long the item is. A tile has its first `item_word`, `n_words`, and its `start` and `end` in the
+    document, in code points from 0.
 
     Texts and items with fewer than `min_match` words, null ones included, match nothing. Repeated
     rows of either table are reported once, and null ids like any others.
     """
-    if min_match < 1 or not 0 < min_coverage <= 1:
+    if min(min_match, long_tile) < 1 or not 0 < min_coverage <= 1:
         raise InvalidRequest("A tile needs a word, and the coverage lies between 0 and 1.")
     hashed = over_texts(
         partial(_item_words, min_match), "words array<long>, seeds array<long>", "hash_items"
@@ -140,9 +143,11 @@ def find_leaks(
     size = F.size("words")
     needed = F.least(F.greatest(F.ceil(size * min_coverage - 1e-9), F.lit(min_covered)), size)
     items = benchmark.select("item_id", F.inline(F.array(hashed))).where(size >= min_match)
-    numbered = {"needed": needed, "item": F.monotonically_increasing_id()}
+    # No leak of either kind covers fewer words of the item than `least`.
+    bounds = {"needed": needed, "least": F.least(needed, F.lit(long_tile))}
+    numbered = {**bounds, "item": F.monotonically_increasing_id()}
     items = materialize(items.withColumns(numbered), "items")
-    n_seeds, least = items.select(F.zeroifnull(F.sum(F.size("seeds"))), F.min("needed")).first()
+    n_seeds, least = items.select(F.zeroifnull(F.sum(F.size("seeds"))), F.min("least")).first()
 
     sift = partial(_sift, _seed_bitmap(items, n_seeds), min_match, least or 1)
     texts = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
@@ -163,7 +168,7 @@ def find_leaks(
     tiled = pairs.withColumn("tiles", F.explode(F.array(_tiles(min_match))))
     covered = F.aggregate("tiles.n_words", F.lit(0).cast("long"), lambda total, n: total + n)
     coverage = (covered / size).alias("coverage")
-    leaks = tiled.where(covered >= F.col("needed"))
+    leaks = tiled.where((covered >= F.col("needed")) | (F.array_max("tiles.n_words") >= long_tile))
     return leaks.select("doc_id", "item_id", coverage, "tiles").distinct()
 
 

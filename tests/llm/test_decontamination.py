@@ -78,3 +78,16 @@ def test_only_leaking_rows_go(spark):
     kept = drop_contaminated(docs, leaks)
     assert leaks.count() == 2 and kept.columns == docs.columns
     assert sorted(kept.select("doc_id", "text").collect()) == clean
+
+
+def test_one_long_quotation_is_a_leak_however_long_the_item(spark):
+    chance = random.Random(2)
+    items = [prose(chance, size).split() for size in (59, 200)]
+    quotes = [(0, 5, 29), (1, 0, 90), *[(1, start, 13) for start in range(188)]]
+    texts = [items[item][start : start + size] for item, start, size in quotes]
+    texts += [items[1][:12], [*items[1][:12], "and", *items[1][50:62]]]
+    docs = corpus(spark, enumerate(f"so {' '.join(words)} there" for words in texts))
+    leaks = find_leaks(docs, spark.createDataFrame(enumerate(map(" ".join, items)), ITEMS))
+    assert {(row.doc_id, row.item_id): row.coverage for row in leaks.collect()} == {
+        (n, item): size / len(items[item]) for n, (item, _, size) in enumerate(quotes)
+    }
