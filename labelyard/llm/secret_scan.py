@@ -23,6 +23,12 @@ _CANDIDATE = (
     r"""(?<=["'])(?<=[=:]["']|[=:>] ["'])[^\s"']{6,}+(?=["'])"""
     # An unquoted value, as in an environment file or a URL.
     r"""|(?<=\w=)[^\s"'=&;,]{8,}+={0,2}"""
+    # An unquoted value after a colon or a spaced "=", with the blanks that lead up to it.
+    r"|(?:(?<=[=:])[ \t]++|(?<=[ \t]=)(?![=>]))"
+    # If it is itself a URL or an assignment, the other branches look into it.
+    r"""(?![^\s"']*?(?:://|[=:]["']|\w=[^\s"'=&;,]{8}))[^\s"']++"""
+    # The password of a URL.
+    r"""|(?<=:)(?<=://[^\s:/]{0,256}:)[^\s"/]+(?=@)"""
     # Any long run of the characters of keys that has a digit.
     r"|(?<![+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}"
     r")"
@@ -62,13 +68,14 @@ class SecretModel:
 
 
 def _described(found: Column, gaps: Column) -> Column:
-    def describe(candidate: Column, place: Column) -> Column:
-        leading = F.concat_ws("", F.get(found, place - 1), gaps[place])
+    def describe(match: Column, place: Column) -> Column:
+        blanks = F.regexp_extract(match, r"^[ \t]*", 0)
+        leading = F.concat_ws("", F.get(found, place - 1), gaps[place], F.left(blanks, F.lit(1)))
         return F.struct(
-            candidate.alias("candidate"),
+            F.substr(match, F.length(blanks) + 1).alias("candidate"),
             F.right(leading, F.lit(_CONTEXT)).alias("before"),
             F.left(gaps[place + 1], F.lit(_CONTEXT)).alias("after"),
-            (F.length(gaps[place]) + F.length(candidate)).alias("advance"),
+            (F.length(gaps[place]) + F.length(match)).alias("advance"),
         )
 
     return F.transform(found, describe)
@@ -131,6 +138,7 @@ def features(neighbours: Mapping[str, float], dictionary: Sequence[str]) -> dict
         "dictionary_coverage": 1 - F.length(uncovered) / length,
         **{f"path_kind_{number}": path.rlike(kind) for number, kind in enumerate(_PATH_KINDS)},
         "is_assigned": before.rlike(r"""[=:]\s*["']?\z"""),
+        "is_url_password": before.rlike(r"://[^\s:/]*:\z"),
         "nearest_word": F.coalesce(F.get(leanings, 0), F.lit(-1.0)),
         "most_secret_word": F.coalesce(F.array_max(leanings), F.lit(-1.0)),
         "least_secret_word": F.coalesce(F.array_min(leanings), F.lit(2.0)),

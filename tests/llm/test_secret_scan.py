@@ -72,6 +72,25 @@ def test_candidates_are_located_in_odd_rows(spark):
     assert all(text[start:end] == candidate for start, end, candidate in spans)
 
 
+def test_unquoted_settings_and_url_passwords_are_candidates(spark):
+    # Made up for this test.
+    expected = {
+        "password: hunter2!": ["hunter2!"],
+        "db:\n  user: me\n  password: \t  p&s;w,d=\n": ["me", "p&s;w,d="],
+        "password = Tr0ub4&3\npin =4711\npw= x#1": ["Tr0ub4&3", "4711", "x#1"],
+        "url: postgres://me:s3@cr:t@db.example:5432/app": ["s3@cr:t"],
+        "redis://:pw!@cache": ["pw!"],
+        "env: TOKEN=abcdefgh note: key='hunter-two'": ["abcdefgh", "hunter-two"],
+        "see: https://example.org:8080/a@b at 12:30": [],
+    }
+    texts, found = list(expected), {text: [] for text in expected}
+    rows = secret_scan.find_candidates(corpus(spark, enumerate(texts)), "source").orderBy("start")
+    for row in rows.collect():
+        assert texts[row.doc_id][row.start : row.end] == row.candidate
+        found[texts[row.doc_id]].append(row.candidate)
+    assert found == expected
+
+
 def test_features_of_a_worked_example(spark):
     given = ("myKey_77zz", "the apiKey = ", None, "tests/a.py", None)
     finding = spark.createDataFrame([given], FINDINGS)
