@@ -89,28 +89,23 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _counted(
-    texts: DataFrame, keys_of: Callable[[pa.RecordBatch], dict], key_types: str
-) -> DataFrame:
-    """Count the rows that `keys_of` makes of the texts, first within tasks and then over all."""
+    keys_of: Callable[[pa.RecordBatch], dict], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Count the rows that `keys_of` makes of each stretch of texts. A row may have many counts."""
 
     def tally(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
         rows = pa.Table.from_batches(held)
         counts = rows.group_by(rows.column_names, use_threads=False).aggregate([([], "count_all")])
         return counts.to_batches(max_chunksize=2**16)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for part in _parts(batches):
-            held.append(pa.record_batch(keys_of(part)))
-            if sum(map(len, held)) >= _TOKENS_AT_ONCE:
-                yield from tally(held)
-                held = []
-        if held:
+    held = []
+    for part in _parts(batches):
+        held.append(pa.record_batch(keys_of(part)))
+        if sum(map(len, held)) >= _TOKENS_AT_ONCE:
             yield from tally(held)
-
-    partial_counts = texts.mapInArrow(count, f"{key_types}, count_all long")
-    keys = partial_counts.columns[:-1]
-    return partial_counts.groupBy(*keys).agg(F.sum("count_all").alias("count"))
+            held = []
+    if held:
+        yield from tally(held)
 
 
 def _word_keys(part: pa.RecordBatch) -> dict:
@@ -161,6 +156,13 @@ def _bigram_keys(head: _Head, index: pd.Index, part: pa.RecordBatch) -> dict:
     return {"pair": np.roll(units, 1) << 32 | units}
 
 
+def _bigrams(head: _Head, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for counts in _counted(partial(_bigram_keys, head, pd.Index(head.words)), batches):
+        pair = counts["pair"].to_numpy()
+        left, right = (pair >> 32).astype(np.int32), pair.astype(np.int32)
+        yield pa.record_batch({"left": left, "right": right, "count": counts["count_all"]})
+
+
 def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
     """At most `limit` words, most frequent first. A histogram of the counts says which to fetch."""
     level = F.floor(8 * F.log2("count"))
@@ -213,7 +215,10 @@ def train_class_model(
     if n_classes < 2:
         raise InvalidRequest("There must be a class for words besides that of the end.")
     texts = docs.select(text_or_empty().alias("text"))
-    vocabulary = materialize(_counted(texts, _word_keys, "word long, ending short"), "vocabulary")
+    count_words = partial(_counted, _word_keys)
+    words = texts.mapInArrow(count_words, "word long, ending short, count_all long")
+    totals = words.groupBy("word", "ending").agg(F.sum("count_all").alias("count"))
+    vocabulary = materialize(totals, "vocabulary")
     commonest = vocabulary.where("ending > 0").orderBy(F.desc("count")).take(_LEAST_CLUSTERED)
     min_count = min([min_count, *(row["count"] for row in commonest)])
     is_clustered = (F.col("count") >= min_count) & (F.col("ending") > 0)
@@ -233,11 +238,8 @@ def train_class_model(
     tail = _tail_units(vocabulary.where(is_clustered), len(in_head)) if has_tail else None
 
     with releasing_scratch():
-        pairs_of = partial(_bigram_keys, head, pd.Index(head.words))
-        counts = _counted(_with_tail(texts, head, tail), pairs_of, "pair long")
-        left, right = F.shiftright("pair", 32).cast("int"), (F.col("pair") % 2**32).cast("int")
-        bigrams = counts.select(left.alias("left"), right.alias("right"), "count")
-        classes, pairs = exchange_classes(bigrams, len(masses), n_classes, passes)
+        rows, bigrams_of = _with_tail(texts, head, tail), partial(_bigrams, head)
+        classes, pairs = exchange_classes(rows, len(masses), n_classes, passes, bigrams_of)
 
     # Witten-Bell: the more kinds of successor a class has, the more it falls back on class shares.
     shares = (pairs.sum(axis=0) + _SMOOTHING) / (pairs.sum() + _SMOOTHING * n_classes)

@@ -10,7 +10,7 @@ What is clustered is called a *unit*, numbered from 0. Unit 0 marks the ends of
 in class 0. Frequent words should have close numbers, so that each sees the others' moves.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby
 
@@ -27,8 +27,11 @@ _BLOCK_UNITS = 1024
 # A task packs so many bigrams at a time, into pieces of so many neighbours.
 _BIGRAMS_AT_ONCE, _PIECE_ENTRIES = 500_000, 2048
 
+# So many tasks send their corresponding pieces to one task.
+_SENDERS = 64
+
 # Counts travel as packed arrays. A `slot` is twice a unit's place in its block, plus the side.
-_NEIGHBOUR = np.dtype([("slot", "<i2"), ("other", "<i4"), ("count", "<i8")])
+_NEIGHBOUR = np.dtype([("slot", "<i2"), ("other", "<i4"), ("count", "<u2")])
 _CELL = np.dtype([("cell", "<i4"), ("count", "<i8")])
 
 
@@ -89,22 +92,36 @@ def _contexts(classes: np.ndarray, n_classes: int, first: int, pieces: Iterable)
     return cells.reshape(_BLOCK_UNITS, 2, n_classes + 1)
 
 
-def _count_pairs(classes: np.ndarray, n_classes: int, batches: Iterator) -> Iterator:
+def _count_contexts(classes: np.ndarray, n_classes: int, batches: Iterator) -> Iterator:
+    """Yield each block's packed contexts as `counts`, and at last the class `pairs` of them all."""
+
+    def row(first: int | None, counts: bytes | None, pairs: bytes | None) -> pa.RecordBatch:
+        layout = pa.schema({"first": pa.int64(), "counts": pa.binary(), "pairs": pa.binary()})
+        return pa.record_batch([[first], [counts], [pairs]], schema=layout)
+
     pairs = np.zeros((n_classes, n_classes), np.int64)
     for first, pieces in _blocks(batches, _NEIGHBOUR):
+        contexts = _contexts(classes, n_classes, first, pieces)
         own = classes[first : first + _BLOCK_UNITS]
-        after = _contexts(classes, n_classes, first, pieces)[: len(own), 0]
+        after = contexts[: len(own), 0]
         np.add.at(pairs, own, after[:, :-1])
         np.add.at(pairs, (own, own), after[:, -1])
-    yield pa.record_batch({"cell": np.arange(pairs.size), "count": pairs.ravel()})
+        yield row(first, _packed_cells(contexts), None)
+    yield row(None, None, _packed_cells(pairs))
 
 
-def _count_contexts(classes: np.ndarray, n_classes: int, batches: Iterator) -> Iterator:
-    for first, pieces in _blocks(batches, _NEIGHBOUR):
-        counts = _contexts(classes, n_classes, first, pieces).ravel()
-        cells = np.flatnonzero(counts)
-        packed = np.rec.fromarrays([cells, counts[cells]], _CELL).tobytes()
-        yield pa.record_batch({"first": [first], "counts": [packed]})
+def _packed_cells(counts: np.ndarray) -> bytes:
+    cells = np.flatnonzero(counts != 0)
+    return np.rec.fromarrays([cells, counts.ravel()[cells]], _CELL).tobytes()
+
+
+def _class_pairs(counted: DataFrame, n_classes: int) -> np.ndarray:
+    """Add up the `pairs` of `_count_contexts`."""
+    pairs = np.zeros(n_classes**2)
+    for (packed,) in counted.select("pairs").dropna().collect():
+        part = np.frombuffer(packed, _CELL)
+        pairs[part["cell"]] += part["count"]
+    return pairs.reshape(n_classes, n_classes)
 
 
 def _propose(classes: np.ndarray, all_pairs: np.ndarray, batches: Iterator) -> Iterator:
@@ -122,9 +139,19 @@ def _propose(classes: np.ndarray, all_pairs: np.ndarray, batches: Iterator) -> I
         yield pa.record_batch({"first": [first], "chosen": [own.tobytes()]})
 
 
+def _with_small_counts(left: np.ndarray, right: np.ndarray, count: np.ndarray) -> tuple:
+    """Repeat the few bigrams whose count is too large for one entry, and share it out."""
+    most = np.iinfo(_NEIGHBOUR["count"]).max
+    large = np.flatnonzero(count >= most)
+    again = np.repeat(large, count[large] // most)
+    counts = np.append(count % most, np.full(len(again), most)).astype(_NEIGHBOUR["count"])
+    return np.append(left, left[again]), np.append(right, right[again]), counts
+
+
 def _pieces(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """List every bigram under both its units, and cut each block's list into pieces."""
-    left, right, count = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
+    bigrams = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
+    left, right, count = _with_small_counts(*bigrams)
     slots = np.append(2 * left.astype(np.int64), 2 * right.astype(np.int64) + 1)
     order = np.argsort(slots)
     block, slot = np.divmod(slots[order], 2 * _BLOCK_UNITS)
@@ -134,13 +161,13 @@ def _pieces(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for first, own in zip(block[starts] * _BLOCK_UNITS, np.split(entries, starts[1:])):
         cuts = np.arange(0, len(own), _PIECE_ENTRIES)
         packed = [own[cut : cut + _PIECE_ENTRIES].tobytes() for cut in cuts]
-        yield pa.record_batch({"first": np.full(len(cuts), first), "counts": packed})
+        yield pa.record_batch({"first": np.full(len(cuts), first), "cut": cuts, "counts": packed})
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(bigrams_of: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, n_held = [], 0
-    for batch in batches:
-        held.append(batch)
+    for batch in bigrams_of(batches):
+        held.append(batch.select(["left", "right", "count"]))
         n_held += len(batch)
         if n_held >= _BIGRAMS_AT_ONCE:
             yield from _pieces(held)
@@ -149,47 +176,57 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _pieces(held)
 
 
-def _neighbour_lists(bigrams: DataFrame) -> DataFrame:
-    """Each block's neighbours. They come in pieces, so many tasks share those of common words."""
-    pieces = bigrams.select("left", "right", "count").mapInArrow(_pack, "first long, counts binary")
-    return materialize(pieces.repartition("counts").sortWithinPartitions("first"), "neighbours")
+def _neighbour_lists(rows: DataFrame, bigrams_of: Callable) -> DataFrame:
+    """Each block's neighbours, in pieces.
+
+    Pieces are dealt out by their place in the block. Many tasks thus share the neighbours of common
+    words, while those of rare words meet in few tasks, where they add up to few contexts.
+    """
+    pieces = rows.mapInArrow(partial(_pack, bigrams_of), "first long, cut long, counts binary")
+    pieces = pieces.withColumn("senders", F.floor(F.spark_partition_id() / _SENDERS))
+    dealt = pieces.repartition("first", "cut", "senders").select("first", "counts")
+    return materialize(dealt.sortWithinPartitions("first"), "neighbours")
+
+
+def _exchanged(counted: DataFrame, classes: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Return the classes after one pass over all units."""
+    n_cores = counted.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(len(classes) // _BLOCK_UNITS + 1, 2 * n_cores)
+    moves = (
+        counted.select("first", "counts")
+        .dropna()
+        # The work goes by units, so partitions must not be merged for being small in bytes.
+        .repartition(n_tasks, "first")
+        .sortWithinPartitions("first")
+        .mapInArrow(partial(_propose, classes, pairs), "first long, chosen binary")
+    )
+    moved = classes.copy()
+    for first, chosen in moves.collect():
+        moved[first : first + _BLOCK_UNITS] = np.frombuffer(chosen, classes.dtype)
+    return moved
 
 
 @releasing_scratch()
 def exchange_classes(
-    bigrams: DataFrame, n_units: int, n_classes: int, passes: int
+    bigrams: DataFrame, n_units: int, n_classes: int, passes: int, bigrams_of: Callable = iter
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Cluster the units of `bigrams` (`left`, `right`, `count`).
+    """Cluster the units of `bigrams` (`left`, `right`, `count`). Counts of repeated pairs add up.
+
+    Other rows serve too if `bigrams_of` turns their Arrow batches into batches of bigrams. These
+    are then packed in the task that counts them.
 
     Returns each unit's class, and how often each class is followed by each other. Moves in
     different blocks can spoil each other, so the best state that any pass reached is the result.
     """
-    lists = _neighbour_lists(bigrams)
-    n_cores = bigrams.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(n_units // _BLOCK_UNITS + 1, 2 * n_cores)
-
-    def with_pairs(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        count = partial(_count_pairs, classes, n_classes)
-        cells = lists.mapInArrow(count, "cell long, count long").toArrow()
-        pairs = np.bincount(cells["cell"].to_numpy(), cells["count"].to_numpy(), n_classes**2)
-        return classes, pairs.reshape(n_classes, n_classes).astype(float)
-
+    lists = _neighbour_lists(bigrams, bigrams_of)
     in_turn = np.append(0, np.arange(n_units - 1) % (n_classes - 1) + 1)
-    states = [with_pairs(in_turn.astype(np.min_scalar_type(n_classes)))]
-    for _ in range(passes):
-        classes, pairs = states[-1]
-        count = partial(_count_contexts, classes, n_classes)
-        moves = (
-            lists.mapInArrow(count, lists.schema)
-            # The work goes by units, so partitions must not be merged for being small in bytes.
-            .repartition(n_tasks, "first")
-            .sortWithinPartitions("first")
-            .mapInArrow(partial(_propose, classes, pairs), "first long, chosen binary")
-        )
-        moved = classes.copy()
-        for first, chosen in moves.collect():
-            moved[first : first + _BLOCK_UNITS] = np.frombuffer(chosen, classes.dtype)
-        if np.array_equal(moved, classes):
-            break
-        states.append(with_pairs(moved))
+    classes, states = in_turn.astype(np.min_scalar_type(n_classes)), []
+    while not states or not np.array_equal(classes, states[-1][0]):
+        with releasing_scratch():
+            count = partial(_count_contexts, classes, n_classes)
+            counted = lists.mapInArrow(count, "first long, counts binary, pairs binary")
+            is_last = len(states) >= passes
+            counted = counted if is_last else materialize(counted, "contexts")
+            states.append((classes, _class_pairs(counted, n_classes)))
+            classes = classes if is_last else _exchanged(counted, *states[-1])
     return max(states, key=lambda state: log_likelihood(state[1]))

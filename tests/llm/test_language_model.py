@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from labelyard.llm import word_classes
 from labelyard.llm.language_model import score_texts, train_class_model
-from labelyard.llm.word_classes import best_class, log_likelihood
+from labelyard.llm.word_classes import best_class, exchange_classes, log_likelihood
 from labelyard.llm.words import spaced_words
 from tests.llm.corpora import corpus, with_clashing_columns
 
@@ -103,3 +104,25 @@ def test_clustered_words_beyond_the_head_keep_their_classes(spark_in_pieces, mod
     whole, joined = (sorted(score_texts(texts, each).collect()) for each in (model, headed))
     for one, other in zip(whole, joined, strict=True):
         assert one == pytest.approx(other)
+
+
+def test_a_pass_reads_the_neighbours_once_and_counts_stay_exact(spark_in_pieces, monkeypatch):
+    draw = random.Random(0)
+    counts = [1, 2, 65_534, 65_535, 65_536, 131_070, 3_000_000]
+    rows = [(draw.randrange(30), draw.randrange(30), draw.choice(counts)) for _ in range(400)]
+    bigrams = spark_in_pieces.createDataFrame(rows, "left int, right int, count long")
+    original, reads = word_classes._neighbour_lists, []
+
+    def watched(*given):
+        lists = original(*given)
+        read = lists.mapInArrow
+        lists.mapInArrow = lambda *arguments: reads.append(arguments) or read(*arguments)
+        return lists
+
+    monkeypatch.setattr(word_classes, "_neighbour_lists", watched)
+    classes, pairs = exchange_classes(bigrams, n_units=30, n_classes=4, passes=1)
+    expected = np.zeros((4, 4))
+    for left, right, count in rows:
+        expected[classes[left], classes[right]] += count
+    assert np.array_equal(pairs, expected)
+    assert len(reads) == 2
