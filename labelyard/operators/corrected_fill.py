@@ -6,9 +6,10 @@ it, the track shows the distinct outlines of those keyframes that have `outside`
 
 Intervals are worked out from masks of frame numbers. Outlines, which are long, join in afterwards
 and are repeated for each frame as late as possible. No step lists the frames of a segment, so the
-cost follows the annotations and images, wherever a segment may end.
+cost follows the annotations and each job's images, wherever a segment may end.
 """
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -21,8 +22,10 @@ from labelyard.operators.images import across_images, image_counts
 from labelyard.operators.jobs import jobs_with_segment
 from labelyard.operators.keyed_words import counting_only, from_later_word, keyed_words, next_keyed
 from labelyard.operators.live_frames import with_live_extent
-from labelyard.operators.relations import as_lookup
+from labelyard.operators.relations import as_lookup, union_all
+from labelyard.operators.sieve import Sieve
 from labelyard.operators.words import as_words, each_frame, spread_into_words, with_word
+from labelyard.session import at_least_partitions
 from labelyard.sources import Tables
 from labelyard.storage.scratch import materialize
 
@@ -31,6 +34,15 @@ LABEL_TABLE_SCHEMA = (
     "frame int, file_name string, class string, points string"
 )
 
+# The labels that come from so many rows of a source take some 300 MB in a task's sort.
+_SOURCE_ROWS_PER_TASK = 1_000_000
+
+
+def sized_for(tables: Tables) -> AbstractContextManager:
+    """Let the tasks of a block grow in number with the source, so that they needn't spill."""
+    parts = (rows.select(F.lit(0)) for rows in (tables.shapes, tables.keyframes, tables.images))
+    return at_least_partitions(tables.spark, union_all(parts).count() // _SOURCE_ROWS_PER_TASK)
+
 
 def _interval() -> list[Column]:
     last_frame = F.coalesce(next_keyed("frame") - 1, "stop_frame").cast("int")
@@ -64,7 +76,7 @@ class CorrectedFill:
             return cls(tables, jobs, tables.uploads, tables.images, job_columns)
         jobs = materialize(jobs.select(*kept), "jobs")
         uploads = tables.uploads.join(jobs, "data_id", "left_semi")
-        images = tables.images.join(jobs, "data_id", "left_semi")
+        images = Sieve.of(jobs.select("data_id")).passing(tables.images, "data_id")
         return cls(tables, jobs, uploads, images, job_columns)
 
     def undeleted(self, words: DataFrame) -> DataFrame:
@@ -127,22 +139,48 @@ class CorrectedFill:
         )
         return self.jobs.join(as_lookup(extents, "data_id"), "data_id")
 
-    def _drawn_words(self) -> DataFrame:
-        """Return the shapes and track spans as masks of their segments' frames, deleted or not."""
-        kept = ("job_id", "project_id", "data_id", *self.job_columns)
-        kept += ("label_id", "points", "word", "frames")
-        shapes = (
-            as_words(self.tables.shapes)
-            .join(self.jobs, "job_id")
-            .where("frame BETWEEN start_frame AND stop_frame")
-            .selectExpr(*kept, f"'{SHAPE}' AS kind", "shape_id AS source_id")
-        )
+    def _shape_words(self) -> DataFrame:
+        named = self.tables.shapes.withColumnRenamed("shape_id", "source_id")
+        return as_words(named).withColumn("kind", F.lit(SHAPE))
+
+    def _span_words(self) -> DataFrame:
         spans = replace(self, jobs=self.pictured_jobs()).track_spans(self.tables.keyframes)
         pictured = "greatest(first_frame, first_image)", "least(last_frame, last_image)"
-        tracks = spread_into_words(spans, "track_id", *pictured)
-        words = shapes.union(tracks.selectExpr(*kept, f"'{TRACK}'", "track_id"))
+        words = spread_into_words(spans, "track_id", *pictured)
+        return words.withColumnRenamed("track_id", "source_id").withColumn("kind", F.lit(TRACK))
+
+    def _with_class(self, words: DataFrame, *more: str) -> DataFrame:
         classes = self.tables.labels.withColumnRenamed("name", "class")
-        return words.join(classes, "label_id").drop("label_id")
+        return words.join(classes, "label_id").select(
+            "job_id", *more, "points", "word", "frames", "kind", "source_id", "class"
+        )
+
+    def shape_words(self) -> DataFrame:
+        """Return the static shapes of all jobs as masks, whether or not their frames are live."""
+        return self._with_class(self._shape_words())
+
+    def span_words(self) -> DataFrame:
+        """Return the track spans in the columns of `shape_words`, deleted frames included."""
+        return self._with_class(self._span_words())
+
+    def job_words(self) -> DataFrame:
+        """Return per job and word the mask of the live `frames` within its upload's images.
+
+        n_listed is how often the job is listed with a range of frames, normally once.
+        """
+        jobs, has_range = self.pictured_jobs(), F.expr("start_frame <= stop_frame")
+        listed = jobs.groupBy(*jobs.columns).agg(F.count_if(has_range).alias("n_listed"))
+        pictured = "greatest(start_frame, first_image)", "least(stop_frame, last_image)"
+        return self.undeleted(spread_into_words(listed, "job_id", *pictured)).select(
+            "job_id", "project_id", "data_id", *self.job_columns, "word", "frames", "n_listed"
+        )
+
+    def _drawn_words(self) -> DataFrame:
+        """Return the shapes and track spans as masks of their segments' frames, deleted or not."""
+        of_job = ("project_id", "data_id", *self.job_columns)
+        shapes = self._shape_words().join(self.jobs, "job_id")
+        shapes = self._with_class(shapes.where("frame BETWEEN start_frame AND stop_frame"), *of_job)
+        return shapes.union(self._with_class(self._span_words(), *of_job))
 
     def _live_images(self) -> DataFrame:
         """Dropping deleted frames from the images spares the far wider labels a join."""
@@ -167,18 +205,34 @@ class CorrectedFill:
             .withColumn("n_labels", F.bit_count("frames") * F.col("n_copies"))
         )
 
-    def labels(self, words: DataFrame | None = None) -> DataFrame:
-        """Return each static shape and visible track on each image of a live frame.
+    def on_images(self, words: DataFrame, job_words: DataFrame, *conditions: Column) -> DataFrame:
+        """Return the `labels` that shapes and spans give on the frames of `job_words`.
 
-        The columns are those of `LABEL_TABLE_SCHEMA`, where source_id is the shape's or the track's
-        id, and the `job_columns`. `words` stands in for `label_words`.
+        The images are brought to the jobs, so that the far wider outlines are shuffled only once.
+        An outline and a frame of its job must also meet the `conditions`.
         """
-        words = self._drawn_words() if words is None else words
-        return across_images(words, self._live_images()).selectExpr(
+        pictures = (
+            with_word(self.images)
+            .join(job_words, ["data_id", "word"])
+            .where(masks.contains("frames", "frame"))
+            .drop("word", "frames")
+        )
+        # A job that is listed repeatedly repeats its shapes. A track's outlines are distinct.
+        copies = F.expr(f"explode(array_repeat(0, if(kind = '{SHAPE}', int(n_listed), 1)))")
+        placed = across_images(words, pictures, *conditions, owner="job_id")
+        return placed.withColumn("_copy", copies).selectExpr(
             *("project_id", "job_id", "kind", "source_id", "image_id", "frame"),
             *("path AS file_name", "class", "points", *self.job_columns),
         )
 
+    def labels(self) -> DataFrame:
+        """Return each static shape and visible track on each image of a live frame.
+
+        The columns are those of `LABEL_TABLE_SCHEMA`, where source_id is the shape's or the track's
+        id, and the `job_columns`.
+        """
+        return self.on_images(self.shape_words().union(self.span_words()), self.job_words())
+
 
 def label_table(tables: Tables, jobs: DataFrame | None = None) -> DataFrame:
     """Return the corrected labels of `jobs`, by default of all. See `CorrectedFill.labels`."""

@@ -30,21 +30,25 @@ def _in_blocks(words: DataFrame) -> DataFrame:
 
 
 def across_images(
-    words: DataFrame, images: DataFrame, *conditions: Column, keep_bare: bool = False
+    words: DataFrame,
+    images: DataFrame,
+    *conditions: Column,
+    keep_bare: bool = False,
+    owner: str = "data_id",
 ) -> DataFrame:
-    """Pair each row with every image of its data_id whose frame is in the row's mask `frames`.
+    """Pair each row with every image of its `owner` whose frame is in the row's mask `frames`.
 
     A label is shuffled once per block of frames and only becomes one row per frame inside the join.
     Pairs must also meet the `conditions`. With `keep_bare`, images that no row reaches stay. The
-    join's keys are data_id and `block`.
+    join's keys are `owner` and `block`.
     """
-    blocks = _in_blocks(words).withColumnRenamed("data_id", "_upload")
+    blocks = _in_blocks(words).withColumnRenamed(owner, "_owner")
     images = images.withColumn("block", F.expr(f"bigint(frame) >> {_BLOCK_BITS}"))
-    meet = [F.expr("data_id = _upload AND block = _block"), masks.contains("frames", "frame")]
+    meet = [F.expr(f"{owner} = _owner AND block = _block"), masks.contains("frames", "frame")]
     meet += conditions
     # A sorting join buffers its right side key by key, and a block has few images but many rows.
     joined = images.join(blocks, meet, "left") if keep_bare else blocks.join(images, meet)
-    return joined.drop("_upload", "_block", "frames")
+    return joined.drop("_owner", "_block", "frames")
 
 
 def image_counts(images: DataFrame) -> DataFrame:

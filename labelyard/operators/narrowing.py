@@ -3,11 +3,15 @@
 A narrowed source still holds all rows of the chosen jobs, so results don't change.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labelyard.operators.annotations import SHAPE
 from labelyard.operators.jobs import all_jobs
 from labelyard.operators.legacy_jobs import with_namesake_range
+from labelyard.operators.sieve import Sieve
 from labelyard.sources import Tables
 from labelyard.sources.tables import AlteredTables
 
@@ -28,6 +32,39 @@ def around_jobs(tables: Tables, jobs: DataFrame) -> Tables:
     )
 
 
+@dataclass(frozen=True)
+class Reach:
+    """A part of the label table: all labels of some items, and all on some frames of some jobs.
+
+    Attributes:
+        items: kind and source_id of the shapes and tracks that belong to it whole.
+        frames: job_id and frame of the frames that belong to it whole.
+        tracks: at least the ids of all tracks that pass `items` or can show on the `frames`.
+    """
+
+    items: Sieve
+    frames: Sieve
+    tracks: Sieve
+
+    def labels(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows within reach, by their kind, source_id, job_id and frame."""
+        flagged = self.tracks.flag(self._touched(rows, "kind", "source_id"), "_track", "source_id")
+        return flagged.where((F.col("kind") == SHAPE) | F.col("_track")).drop("_track")
+
+    def around(self, tables: Tables) -> Tables:
+        """Keep the shapes and the whole tracks that give the labels within reach."""
+        return AlteredTables(
+            tables,
+            engine_labeledshape=lambda rows: self._touched(rows, F.lit(SHAPE), "id"),
+            engine_labeledtrack=lambda rows: self.tracks.passing(rows, "id"),
+            engine_trackedshape=lambda rows: self.tracks.passing(rows, "track_id"),
+        )
+
+    def _touched(self, rows: DataFrame, *item: Column | str) -> DataFrame:
+        rows = self.frames.flag(self.items.flag(rows, "_item", *item), "_frame", "job_id", "frame")
+        return rows.where("_item OR _frame").drop("_item", "_frame")
+
+
 def around_job(tables: Tables, job_id: int | None) -> Tables:
     """Narrow the large tables to one job, with filters that reach the files or the database."""
     is_chosen = F.col("job_id") == F.lit(job_id)

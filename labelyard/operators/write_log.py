@@ -9,8 +9,15 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labelyard.functions import masks
+from labelyard.operators.annotations import SHAPE, TRACK
 from labelyard.operators.changes import is_delete
-from labelyard.operators.relations import union_all
+from labelyard.operators.deleted_frames import listed_frames
+from labelyard.operators.jobs import jobs_with_task
+from labelyard.operators.narrowing import Reach
+from labelyard.operators.relations import as_lookup, union_all
+from labelyard.operators.sieve import Sieve
+from labelyard.operators.words import each_frame, spread_into_words, with_word
 from labelyard.sources import Tables
 from labelyard.sources.schemas import ID_NAMES, SCHEMAS
 from labelyard.sources.tables import AlteredTables
@@ -21,16 +28,14 @@ OVERLAY_SCHEMA = "row_id bigint, " + ", ".join(
     f"{field.name} {field.dataType.simpleString()}" for field in SCHEMAS["engine_writes"]
 )
 
-# For each table, the column through which a change of one of its rows reaches jobs.
+# The column through which a change of one of a table's rows reaches whole shapes and tracks.
 _LEADS_TO = {
     "engine_label": "label_id",
-    "engine_data": "data_id",
-    "engine_image": "data_id",
     "engine_task": "task_id",
     "engine_segment": "segment_id",
     "engine_job": "job_id",
-    "engine_labeledshape": "job_id",
-    "engine_labeledtrack": "job_id",
+    "engine_labeledshape": "shape_id",
+    "engine_labeledtrack": "track_id",
     "engine_trackedshape": "track_id",
 }
 
@@ -54,8 +59,14 @@ def overlay_at(tables: Tables, instant: Column) -> DataFrame:
 
 
 def _laid_over(overlay: DataFrame, table: str, rows: DataFrame) -> DataFrame:
-    own = overlay.where(F.col("table_name") == table).withColumn("id", F.col("row_id"))
-    return rows.join(own, "id", "left_anti").union(own.where(~is_delete()).select(rows.columns))
+    own = _writes_to(overlay, table)
+    written = own.where(~is_delete()).select(rows.columns)
+    if table != "engine_image":
+        return rows.join(own, "id", "left_anti").union(written)
+    # Unlike annotations, images can't be narrowed beforehand, so most are led past the shuffle.
+    ids = Sieve.of(own.select("id"))
+    doubtful = ids.passing(rows, "id").join(own, "id", "left_anti")
+    return union_all([ids.failing(rows, "id"), doubtful, written])
 
 
 def with_overlay(tables: Tables, overlay: DataFrame) -> Tables:
@@ -63,18 +74,52 @@ def with_overlay(tables: Tables, overlay: DataFrame) -> Tables:
     return AlteredTables(tables, **{name: partial(_laid_over, overlay, name) for name in ID_NAMES})
 
 
-def affected_jobs(before: Tables, after: Tables, writes: DataFrame) -> DataFrame:
-    """Return job_id of all jobs whose labels `writes`, which are rows of an overlay, may change.
+def _writes_to(overlay: DataFrame, table: str) -> DataFrame:
+    return overlay.where(F.col("table_name") == table).withColumn("id", F.col("row_id"))
 
-    A written row counts with its links both before and after. From there on it is enough to follow
-    the links of `after`, since a link that changed is itself among the writes.
-    """
+
+def _earlier(tables: Tables, known: DataFrame, table: str, keys: DataFrame) -> DataFrame:
+    """Return at least the rows under the overlay `known` that have one of `keys`, unshuffled."""
+    rows = tables.read(table)
+    rows = rows.union(_writes_to(known, table).select(rows.columns))
+    return Sieve.of(keys).passing(rows, *keys.columns).withColumnRenamed("id", ID_NAMES[table])
+
+
+def _flipped_frames(before: Tables, writes: DataFrame) -> DataFrame:
+    """Return data_id and frame of the frames that were deleted or restored."""
+    uploads = _writes_to(writes, "engine_data")
+    lists = before.uploads.join(uploads, "data_id", "left_semi"), uploads.where(~is_delete())
+    listed = union_all(listed_frames(each, trim=True).distinct() for each in lists)
+    return listed.groupBy("data_id", "frame").count().where("count = 1").drop("count")
+
+
+def _tracks_keyed_on(tables: Tables, known: DataFrame, flipped: DataFrame) -> DataFrame:
+    """Return the tracks in which a keyframe starts or ceases to count, which moves later frames."""
+    jobs = jobs_with_task(with_overlay(tables, known)).join(flipped, "data_id", "left_semi")
+    jobs = materialize(jobs.select("job_id", "data_id"), "flipped-jobs")
+    tracks = _earlier(tables, known, "engine_labeledtrack", jobs.select("job_id"))
+    return (
+        _earlier(tables, known, "engine_trackedshape", tracks.select("track_id"))
+        .join(tracks.join(jobs, "job_id"), "track_id")
+        .join(flipped, ["data_id", "frame"], "left_semi")
+        .select(F.lit(TRACK).alias("kind"), F.col("track_id").alias("source_id"))
+    )
+
+
+def _linked_items(tables: Tables, known: DataFrame, writes: DataFrame) -> DataFrame:
+    """Return kind and source_id of the shapes and tracks that a write leads to as a whole."""
+    earlier = partial(_earlier, tables, known)
 
     def links(table: str, column: str) -> DataFrame:
-        own = writes.where(F.col("table_name") == table)
-        earlier = before.keyed(table).join(own, ID_NAMES[table], "left_semi")
-        ids = earlier.select(column).union(own.select(column)).toDF("id")
-        return ids.withColumn("link", F.lit(column))
+        own = _writes_to(writes, table)
+        if table == "engine_job":
+            # Of a job, labels depend only on the segment, and most writes just move its stage.
+            moved = own.join(with_overlay(tables, known).jobs, ["job_id", "segment_id"], "anti")
+            own = moved.unionByName(own.where(is_delete()))
+        ids = own.select(column)
+        if column != ID_NAMES[table]:
+            ids = ids.union(earlier(table, own.select("id")).select(column))
+        return ids.toDF("id").withColumn("link", F.lit(column))
 
     found = union_all(links(table, column) for table, column in _LEADS_TO.items())
     found = materialize(found.distinct(), "written-links")
@@ -82,14 +127,48 @@ def affected_jobs(before: Tables, after: Tables, writes: DataFrame) -> DataFrame
     def written(column: str) -> DataFrame:
         return found.where(F.col("link") == column).select(F.col("id").alias(column))
 
-    def through(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
-        return rows.join(ids, ids.columns, "left_semi").select(column).union(written(column))
-
-    tasks = through(after.tasks, written("data_id"), "task_id")
-    jobs = [
-        through(after.jobs, through(after.segments, tasks, "segment_id"), "job_id"),
-        through(after.tracks, written("track_id"), "job_id"),
-        through(after.tracks, written("label_id"), "job_id"),
-        through(after.shapes, written("label_id"), "job_id"),
-    ]
-    return union_all(jobs).distinct()
+    def through(table: str, *ids: DataFrame) -> DataFrame:
+        reached = [earlier(table, each).select(ID_NAMES[table]) for each in ids]
+        return union_all([*reached, written(ID_NAMES[table])])
+
+    jobs = through("engine_job", through("engine_segment", written("task_id")))
+    return union_all(
+        through(table, jobs, written("label_id")).select(F.lit(kind), "*").toDF("kind", "source_id")
+        for kind, table in ((SHAPE, "engine_labeledshape"), (TRACK, "engine_labeledtrack"))
+    )
+
+
+def _affected_frames(
+    tables: Tables, known: DataFrame, writes: DataFrame, flipped: DataFrame
+) -> DataFrame:
+    """Return job_id and frame wherever an image was written, or its frame deleted or restored."""
+    images = _writes_to(writes, "engine_image")
+    hit = [_earlier(tables, known, "engine_image", keys) for keys in (images.select("id"), flipped)]
+    frames = union_all(each.select("data_id", "frame") for each in (images, *hit)).dropna()
+    words = with_word(frames).groupBy("data_id", "word").agg(masks.gather("frame").alias("hit"))
+    words = materialize(words, "written-frames")
+
+    ends = F.min(masks.lowest("hit")).alias("low"), F.max(masks.highest("hit")).alias("high")
+    extents = as_lookup(words.groupBy("data_id").agg(*ends), "data_id")
+    jobs = jobs_with_task(with_overlay(tables, known)).join(extents, "data_id")
+    within = "greatest(start_frame, low)", "least(stop_frame, high)"
+    near = spread_into_words(jobs, "job_id", *within)
+    touched = each_frame(near.join(words, ["data_id", "word"]), "frames & hit")
+    return touched.select("job_id", "frame")
+
+
+def affected_labels(tables: Tables, known: DataFrame, writes: DataFrame) -> Reach:
+    """Return a part of the label table outside which `writes` change nothing.
+
+    `writes` are the rows of an overlay that the earlier one, `known`, lacks. A written row counts
+    with its links both before and after. From there on it is enough to follow the earlier links,
+    since a link that changed is itself among the writes.
+    """
+    flipped = materialize(_flipped_frames(with_overlay(tables, known), writes), "flipped-frames")
+    items = _linked_items(tables, known, writes).union(_tracks_keyed_on(tables, known, flipped))
+    items = materialize(items, "affected-items")
+    frames = materialize(_affected_frames(tables, known, writes, flipped), "affected-frames")
+    crossing = _earlier(tables, known, "engine_labeledtrack", frames.select("job_id"))
+    whole = items.where(F.col("kind") == TRACK).select("source_id")
+    tracks = whole.union(crossing.select("track_id"))
+    return Reach(*(Sieve.of(keys).stored() for keys in (items, frames, tracks)))

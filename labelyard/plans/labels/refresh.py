@@ -3,15 +3,16 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labelyard import defaults
 from labelyard.operators import write_log
-from labelyard.operators.corrected_fill import LABEL_TABLE_SCHEMA, label_table
+from labelyard.operators.corrected_fill import LABEL_TABLE_SCHEMA, label_table, sized_for
 from labelyard.operators.jobs import jobs_with_task
-from labelyard.operators.narrowing import around_jobs
+from labelyard.operators.narrowing import Reach
 from labelyard.operators.relations import empty_table
+from labelyard.operators.words import with_word
 from labelyard.sources import Source, Tables, open_source
 from labelyard.storage.scratch import materialize, releasing_scratch
 from labelyard.storage.versioned import VersionedTable
@@ -19,6 +20,21 @@ from labelyard.storage.warehouse import Destination, Warehouse, open_warehouse
 
 _CHANGES = f"refresh_no int, change string, {LABEL_TABLE_SCHEMA}"
 
+# What a refresh replaces as one: the rows of a shape or track on one frame.
+_KEYS = ["job_id", "kind", "source_id", "frame"]
+
+
+def _difference(labels: DataFrame, stored: DataFrame) -> DataFrame:
+    """Return the distinct rows of all keys that differ, counted as n_before and n_after."""
+    both = labels.withColumn("is_new", F.lit(True)).union(stored.withColumn("is_new", F.lit(False)))
+    # A track's rows on neighbouring frames are nearly equal, and take little room if kept together.
+    together = with_word(both).repartition("source_id", "word")
+    counted = together.groupBy("word", *labels.columns).agg(
+        F.count_if(~F.col("is_new")).alias("n_before"), F.count_if("is_new").alias("n_after")
+    )
+    differs = F.expr("max(n_before != n_after)").over(Window.partitionBy("word", *_KEYS))
+    return counted.withColumn("differs", differs).where("differs").drop("word", "differs")
+
 
 class RefreshedLabels:
     """A stored label table, with the changes and the overlay of writes that led to each version.
@@ -32,7 +48,7 @@ class RefreshedLabels:
             return VersionedTable(store, f"current_labels/{name}", schema, keys, **options)
 
         self.tables, self.store = tables, store
-        self.labels = stored("rows", LABEL_TABLE_SCHEMA, ["job_id"], sorted_by="job_id")
+        self.labels = stored("rows", LABEL_TABLE_SCHEMA, _KEYS, compression="zstd")
         self.changes = stored("changes", _CHANGES)
         self.overlay = stored("overlay", write_log.OVERLAY_SCHEMA, write_log.OVERLAY_KEYS)
         self.reached = stored("reached", "micros bigint")
@@ -42,7 +58,8 @@ class RefreshedLabels:
         """Store the labels of the source's tables as version 0, unless there is one."""
         if self.labels.latest_version() is None:
             self.changes.write_full(0, empty_table(self.store.spark, _CHANGES))
-            self.labels.write_full(0, label_table(self.tables))
+            with sized_for(self.tables):
+                self.labels.write_full(0, label_table(self.tables))
         self._show()
 
     @releasing_scratch()
@@ -62,24 +79,26 @@ class RefreshedLabels:
         writes = materialize(overlay.join(known, "write_id", "left_anti"), "new-writes")
         if earlier and micros == earlier.micros and writes.isEmpty():
             return
-        before, after = (write_log.with_overlay(self.tables, each) for each in (known, overlay))
-        jobs = materialize(write_log.affected_jobs(before, after, writes), "affected-jobs")
-        chosen = jobs_with_task(after).join(jobs, "job_id", "left_semi")
-        labels = materialize(label_table(around_jobs(after, jobs), chosen), "labels")
-        changes = materialize(self._difference(labels, jobs), "changes")
-
-        altered = changes.select("job_id").distinct()
+        reach = write_log.affected_labels(self.tables, known, writes)
+        labels, stored = self._labels_in(reach, overlay), self.labels.read_narrowed(reach.labels)
+        with sized_for(self.tables):
+            altered = materialize(_difference(labels, stored), "changes")
+
+        change = F.expr("if(n_after > n_before, 'added', 'removed')")
+        changes = altered.where("n_before != n_after").withColumn("change", change)
+        rows = altered.withColumn("copy", F.expr("explode(array_repeat(0, int(n_after)))"))
         self.changes.write_delta(have + 1, changes.withColumn("refresh_no", F.lit(have + 1)))
         self.overlay.write_delta(have + 1, writes, keys=writes)
         self.reached.write_full(have + 1, reached)
-        self.labels.write_delta(have + 1, labels.join(altered, "job_id", "left_semi"), keys=altered)
+        self.labels.write_delta(have + 1, rows, keys=altered.where("n_before > 0"))
         self._show()
 
-    def _difference(self, labels: DataFrame, jobs: DataFrame) -> DataFrame:
-        stored = self.labels.read_matching(jobs)
-        signed = labels.withColumn("sign", F.lit(1)).union(stored.withColumn("sign", F.lit(-1)))
-        net = signed.groupBy(*labels.columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
-        return net.withColumn("change", F.expr("if(sign > 0, 'added', 'removed')"))
+    def _labels_in(self, reach: Reach, overlay: DataFrame) -> DataFrame:
+        """Fill `reach` anew. The tables are narrowed before the overlay is joined, and after."""
+        after = reach.around(write_log.with_overlay(reach.around(self.tables), overlay))
+        owners = after.shapes.select("job_id").union(after.tracks.select("job_id")).distinct()
+        chosen = jobs_with_task(after).join(owners, "job_id", "left_semi")
+        return reach.labels(label_table(after, chosen))
 
     def _show(self) -> None:
         self.store.register_view("label_changes", self.changes.sql(self.labels.latest_version()))
@@ -95,7 +114,7 @@ def label_table_refresh(
     """Keep the label table `current_labels` up to date with the log of writes to the database.
 
     It is refreshed to each instant in `refresh_to` in turn, None standing for the newest commit.
-    Only jobs that a write can reach are filled again, and only those whose labels differ are
+    Only shapes and tracks that a write can reach are filled again, and only labels that differ are
     rewritten. Returns `label_changes`: the rows that each refresh so far `added` or `removed`.
     """
     table = RefreshedLabels(open_source(spark, source), open_warehouse(spark, warehouse))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from labelyard import defaults
 from labelyard.operators.changes import leaves_accepted
-from labelyard.operators.corrected_fill import LABEL_TABLE_SCHEMA, label_table
+from labelyard.operators.corrected_fill import LABEL_TABLE_SCHEMA, label_table, sized_for
 from labelyard.operators.jobs import jobs_with_task
 from labelyard.operators.narrowing import around_jobs
 from labelyard.plans.workflow.job_states import JobStates
@@ -28,7 +28,7 @@ def label_table_build(
     table `label_table`, which is divided by project.
     """
     store = open_warehouse(spark, warehouse)
-    with held_source(spark, source) as tables:
+    with held_source(spark, source) as tables, sized_for(tables):
         return store.publish("label_table", label_table(tables), partition_by=["project_id"])
 
 

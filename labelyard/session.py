@@ -4,7 +4,8 @@ Results never depend on these settings: every job also runs on a session that th
 jobs themselves apply `JOIN_SETTINGS` and `STREAM_SETTINGS`, but only where no value is set.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -62,3 +63,21 @@ def set_unless_given(spark: SparkSession, settings: Mapping[str, str]) -> None:
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+
+
+@contextmanager
+def at_least_partitions(spark: SparkSession, n_partitions: int) -> Iterator[None]:
+    """Start the shuffles of a block with at least so many partitions. Spark merges small ones.
+
+    A starting number that the session's owner has set is left alone.
+    """
+    key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    has_enough = n_partitions <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if has_enough or spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, n_partitions)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)

@@ -5,7 +5,7 @@ import re
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,7 +38,7 @@ class VersionedTable:
     the newest full version are no longer read and may be expired.
 
     Rows are stored in the order of the column `sorted_by`, if given, so that `read_matching` skips
-    the files and pages that hold other values.
+    the files and pages that hold other values. `compression` replaces the session's codec.
     """
 
     def __init__(
@@ -49,6 +49,7 @@ class VersionedTable:
         keys: Sequence[str] = (),
         max_deltas: int = 64,
         sorted_by: str | None = None,
+        compression: str | None = None,
     ):
         self.warehouse = warehouse
         self.name = name
@@ -57,6 +58,7 @@ class VersionedTable:
         self.keys = list(keys)
         self.max_deltas = max_deltas
         self.sorted_by = sorted_by
+        self.compression = compression
         self._removals: dict[str, Callable[[], object]] = {}
 
     def latest_version(self) -> int | None:
@@ -69,7 +71,7 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """Return the table as of `version`, by default as it is now. It starts out empty."""
-        return self._read(version, F.lit(True))
+        return self.read_narrowed(lambda rows: rows, version)
 
     def read_matching(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
         """Like `read`, for just the rows whose `sorted_by` value is among those of `wanted`."""
@@ -77,18 +79,22 @@ class VersionedTable:
         if not self._chain(version):
             return self.read(version)
         in_ranges = [F.col(key).between(*ends) for ends in _key_ranges(wanted, key)]
-        rows = self._read(version, reduce(operator.or_, in_ranges, F.lit(False)))
+        in_any = reduce(operator.or_, in_ranges, F.lit(False))
+        rows = self.read_narrowed(lambda rows: rows.where(in_any), version)
         return rows.join(wanted.select(key), key, "left_semi").select(*self.columns)
 
-    def _read(self, version: int | None, condition: Column) -> DataFrame:
+    def read_narrowed(
+        self, narrow: Callable[[DataFrame], DataFrame], version: int | None = None
+    ) -> DataFrame:
+        """Like `read`, with `narrow`, which picks rows by their keys, applied to the files."""
         spark, (row_folders, key_folders) = self.warehouse.spark, self._folders(version)
         if not row_folders:
             return empty_table(spark, self.schema)
         reader = spark.read.schema(f"{self.schema}, _version bigint")
-        rows = reader.parquet(*map(self._path, row_folders)).where(condition)
+        rows = narrow(reader.parquet(*map(self._path, row_folders)))
         if not key_folders:
             return rows.select(*self.columns)
-        keys = reader.parquet(*map(self._path, key_folders)).where(condition)
+        keys = narrow(reader.parquet(*map(self._path, key_folders)))
         return spark.sql(self._query("{rows}", "{keys}"), rows=rows, keys=keys)
 
     def sql(self, version: int | None = None) -> str:
@@ -145,7 +151,7 @@ class VersionedTable:
         if remove := files.claim_folder(self.warehouse.spark, self._path(folder)):
             self._removals[folder] = remove
         stamped = rows.withColumn("_version", F.lit(version).cast("bigint"))
-        self.warehouse.replace(f"{self.name}/{folder}", stamped)
+        self.warehouse.replace(f"{self.name}/{folder}", stamped, (), self.compression)
 
     def _path(self, folder: str) -> str:
         return self.warehouse.path(f"{self.name}/{folder}")

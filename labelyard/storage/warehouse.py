@@ -83,9 +83,15 @@ class Warehouse:
             files.rename(spark, old_path, new_path)
         spark.catalog.refreshByPath(current)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        compression: str | None = None,
+    ) -> DataFrame:
         """Make `rows` the whole content of the Parquet output `name` and return what is stored."""
-        return self._write(name, rows, partition_by, "overwrite")
+        return self._write(name, rows, partition_by, "overwrite", compression)
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Like `replace`, and show the output as a catalog table of the same name."""
@@ -98,13 +104,19 @@ class Warehouse:
         return self._write(name, rows, partition_by, "append")
 
     def _write(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str], mode: str
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str],
+        mode: str,
+        compression: str | None = None,
     ) -> DataFrame:
         if partition_by and self._has_small_input(rows):
             # Each task would write a tiny file per partition. A large result isn't worth a shuffle.
             rows = rows.hint("rebalance", *partition_by)
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(name), partitionBy=list(partition_by) or None)
+        folders = list(partition_by) or None
+        writer.parquet(self.path(name), partitionBy=folders, compression=compression)
         _log.info("Wrote %s", self.path(name))
         return self.read(name, rows.schema).select(*rows.columns)
 

@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import pairwise
 
 from labelyard import plans
+from labelyard.session import at_least_partitions
 from labelyard.sources.schemas import ID_NAMES, SCHEMAS
 from labelyard.storage.warehouse import Warehouse
 from tests.comparison import defined_result, rows_of
@@ -81,3 +82,48 @@ def test_only_jobs_whose_labels_differ_are_rewritten_and_only_once(spark, store,
     written = set(root.rglob("part-*"))
     assert plans.label_table_refresh(spark, source, store).count() == 2
     assert set(root.rglob("part-*")) == written
+
+
+def long_job() -> Rows:
+    """One job with a shape on each of 200 frames, and a track that is drawn on frames 0 and 197."""
+    return tidy_rows() | {
+        "engine_segment": [(1, 1, 0, 199)],
+        "engine_image": [(frame, 1, frame, f"{frame}.png") for frame in range(200) if frame != 197],
+        "engine_labeledshape": [(frame, 1, 1, frame, "1,0,9,9") for frame in range(200)],
+        "engine_trackedshape": [(1, 1, 0, False, "0,0,5,5"), (2, 1, 197, False, "1,1,6,6")],
+    }
+
+
+def test_edits_in_a_long_job_store_only_the_labels_that_they_alter(spark, store, tmp_path):
+    log = [
+        logged(1, 1, "engine_labeledshape", "update", (7, 1, 1, 7, None)),
+        logged(2, 1, "engine_image", "update", (90, 1, 90, "moved.png")),
+        logged(3, 2, "engine_labeledshape", "delete", (7,)),
+    ]
+    rows = long_job() | {"engine_writes": log, "write_commits": [(1, JUNE_2), (2, may(34))]}
+    changes = plans.label_table_refresh(spark, write_source(tmp_path / "source", **rows), store)
+    assert Counter((row.refresh_no, row.frame) for row in changes.collect()) == {
+        (1, 7): 2,
+        (1, 90): 4,
+        (2, 7): 1,
+    }
+    assert spark.read.parquet(store.path("current_labels/rows/0000000001-delta")).count() == 3
+    assert spark.table(store.table_name("current_labels")).count() == 2 * 199 - 1
+
+
+def test_deleting_the_frame_of_a_keyframe_alters_the_later_frames(spark, tmp_path):
+    log = [logged(1, 1, "engine_data", "update", (1, "197"))]
+    rows = long_job() | {"engine_writes": log, "write_commits": [(1, JUNE_2)]}
+    changes = plans.label_table_refresh(spark, write_source(tmp_path, **rows))
+    assert sorted(changes.select("change", "frame", "points").collect()) == [
+        *[("added", frame, "0,0,5,5") for frame in (198, 199)],
+        *[("removed", frame, "1,1,6,6") for frame in (198, 199)],
+    ]
+
+
+def test_partitions_are_raised_only_within_the_block_and_only_if_unset(spark):
+    session, key = spark.newSession(), "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    with at_least_partitions(session, 50), at_least_partitions(session, 90):
+        assert session.conf.get(key) == "50"
+    with at_least_partitions(session, 2):
+        assert session.conf.get(key, None) is None
