@@ -8,6 +8,7 @@ import pytest
 from labelyard import plans
 from tests.comparison import rows_of
 from tests.sources import write_source
+from tests.steps import on_every_write
 from tests.test_operators import overlap
 
 CAR, DOG = 1, 2
@@ -92,3 +93,27 @@ def test_every_object_on_a_shared_frame_appears_exactly_once(spark, tmp_path):
             assert standing_for_it == [number]
         else:
             assert any(drawn[other][0] <= job for other in standing_for_it)
+
+
+def test_crowded_and_sparse_frames_agree_and_unshared_shapes_are_stored_once(spark, tmp_path):
+    chain = [(job, frame, 3 * job) for job in (1, 2, 3) for frame in (0, 1)]
+    crowd = [(2, 1, 100 + 20 * number) for number in range(50)]
+    unshared = [(1, 2, 0)] * 500
+    drawn = chain + crowd + unshared
+    source = write_source(
+        tmp_path,
+        engine_label=[(CAR, "car")],
+        engine_task=[(1, 32, 1)],
+        engine_image=[(frame, 1, frame, f"{frame}.png") for frame in range(3)],
+        engine_segment=[(1, 1, 0, 2), (2, 1, 0, 1)],
+        engine_job=[(1, 1, None, None), (2, 2, None, None), (3, 2, None, None)],
+        engine_labeledshape=[
+            (number, job, CAR, frame, f"{left},0,{left + 10},10")
+            for number, (job, frame, left) in enumerate(drawn)
+        ],
+    )
+    sizes = []
+    with on_every_write(lambda rows: sizes.append(rows.count())):
+        merged = plans.overlap_merged_export(spark, source).collect()
+    assert sorted(row.source_id for row in merged) == [0, 1, *range(4, len(drawn))]
+    assert [size for size in sizes if size >= len(unshared)] == [len(merged)]
