@@ -225,12 +225,17 @@ class CorrectedFill:
             *("path AS file_name", "class", "points", *self.job_columns),
         )
 
-    def labels(self) -> DataFrame:
+    def labels(self, words: DataFrame | None = None) -> DataFrame:
         """Return each static shape and visible track on each image of a live frame.
 
         The columns are those of `LABEL_TABLE_SCHEMA`, where source_id is the shape's or the track's
-        id, and the `job_columns`.
+        id, and the `job_columns`. `words` stands in for `label_words`.
         """
+        if words is not None:
+            return across_images(words, self._live_images()).selectExpr(
+                *("project_id", "job_id", "kind", "source_id", "image_id", "frame"),
+                *("path AS file_name", "class", "points", *self.job_columns),
+            )
         return self.on_images(self.shape_words().union(self.span_words()), self.job_words())
 
 
